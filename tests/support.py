@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.entities import BRONZE_LINEAGE, ENTITIES, INGESTION_TS, Entity
+from tillhouse.sources.tables import Table
 
 
 def data_folder(scale: str) -> str:
@@ -68,6 +71,31 @@ def data_files(path: str) -> set[Path]:
     return {file for file in Path(path).rglob("*.parquet") if file.is_file()}
 
 
+class Stop(Exception):
+    """Stands in for a crash of the application."""
+
+
+def stop_after(last_step: str) -> Callable[[str], None]:
+    """A listener that ends a run as soon as the given step is stored."""
+
+    def on_stored(step: str) -> None:
+        if step == last_step:
+            raise Stop
+
+    return on_stored
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """`rows`, except that every task that computes one of them fails."""
+    return rows.where(F.assert_true(F.rand() > F.rand() + 1, "task failed on purpose").isNull())
+
+
+def damage(table: Table) -> None:
+    """Leave a table as a write does that fails after it has removed the old files."""
+    with pytest.raises(Exception, match="task failed on purpose"):
+        table.replace(failing(table.spark.range(1)))
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

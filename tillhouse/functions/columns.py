@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """Any text as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def literal_column(name: str) -> Column:
     """The column called exactly `name`, even if a file header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def differs(left: Column | str, right: Column | str) -> Column:

@@ -93,6 +93,8 @@ def _restore_rows(table: Table, deliveries: DataFrame, in_batch: Column, scratch
 def _redo_versions(history: StoredHistory, log: DataFrame, in_batch: Column, scratch: str) -> int:
     """Rebuild the versions of the keys in the batch from their other deliveries."""
     keys = materialize(log.where(in_batch).select(*history.keys).distinct(), scratch)
+    if keys.isEmpty():
+        return 0
     others = skew_join(log.where(~in_batch), keys, history.keys, "semi")
     versions = materialize(history.versions_of(others), scratch)
     former = skew_join(history.table.read(schema=versions.schema), keys, history.keys, "semi")

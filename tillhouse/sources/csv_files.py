@@ -14,13 +14,15 @@ from collections.abc import Collection, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.sources.filesystem import escape_glob
 
 _FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] Encountered error while reading file (\S+)\. ")
 
-# A field in double quotes, within which a backslash protects the next character.
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.|"")*+"'
+# Within quotes, a backslash before a quote makes it part of the value. Other backslashes stay.
+_DIALECT = {"header": True, "quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\0"}
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\"?+|"")*+"'
 
 
 def column_names(
@@ -60,7 +62,7 @@ def read_csv_files(
     # With a column to prune, the parser pads and cuts lines instead of raising on each of them.
     fields = [f"_field{position}" for position in range(max(map(len, headers)))]
     schema = ", ".join(f"{field} string" for field in (*fields, "_unused"))
-    lines = spark.read.csv([escape_glob(path) for path in locations.values()], schema, header=True)
+    lines = spark.read.csv([escape_glob(path) for path in locations.values()], schema, **_DIALECT)
 
     values = F.array(*fields)
     columns = [F.get(values, F.get("_positions", at)).alias(name) for at, name in enumerate(names)]
@@ -75,7 +77,9 @@ def read_lines(spark: SparkSession, locations: Mapping[str, str], constants: pa.
 
 def with_file_constants(scan: DataFrame, uris: Collection[str], constants: pa.Table) -> DataFrame:
     """Join the rows of a file scan to their file's constants. A row without any fails the job."""
-    per_file = scan.sparkSession.createDataFrame(constants.append_column("_uri", [list(uris)]))
+    table = constants.append_column("_uri", [list(uris)])
+    schema = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    per_file = scan.sparkSession.createDataFrame(table, schema)
     read_from = F.col("_read_from")
     joined = scan.withColumn("_read_from", F.col("_metadata.file_path")).join(
         F.broadcast(per_file), read_from == F.col("_uri"), "left"
@@ -93,4 +97,4 @@ def field_count(line: Column) -> Column:
 def failed_file(error: Exception) -> str | None:
     """The URI of the file that a failed scan could not read, if that is why it failed."""
     match = _FAILED_FILE.search(str(error))
-    return match[1] if match else None
+    return match[1].replace(":///", ":/", 1) if match else None

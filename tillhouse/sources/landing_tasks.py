@@ -94,4 +94,5 @@ def _read_head(files: pyarrow.fs.FileSystem, path: str) -> tuple[list[str], bool
         # A compressed file shows only at its end whether it is whole.
         while ending in _CODECS and stream.read(_BLOCK_BYTES):
             pass
-    return next(csv.reader([header_line.rstrip("\n")], escapechar="\\")), data_line is not None
+    names = next(csv.reader([header_line.rstrip("\n").replace('\\"', '""')]))
+    return names, data_line is not None

@@ -7,18 +7,21 @@ from pyspark.sql import SparkSession
 
 from tests.odd_bronze import write_odd_bronze
 from tests.support import write_bronze
+from tillhouse.lake import Lake
 from tillhouse.session import build_session
-from tillhouse.sources.tables import Lake
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, for which the optimizing compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    # Like a cluster, this session tries a failed task again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

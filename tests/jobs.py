@@ -3,9 +3,10 @@
 from tillhouse.analytics import customers, products, sales
 from tillhouse.models import baskets, identity
 from tillhouse.plans import queries
-from tillhouse.quality import deliveries, keys, values
+from tillhouse.quality import deliveries, keys, lineage, values
 
 EXACT_JOBS = [
+    queries.raw_transactions,
     queries.conform_customers,
     queries.conform_products,
     queries.conform_stores,
@@ -31,9 +32,14 @@ EXACT_JOBS = [
     queries.silver_refresh,
     queries.gold_refresh,
     values.cast_quarantine,
+    values.spelling_variants,
     keys.orphan_keys,
     keys.stale_dimension_keys,
-    deliveries.loaded_files,
+    keys.history_integrity,
+    lineage.loaded_files,
+    lineage.routing_audit,
+    lineage.batch_inventory,
+    lineage.feed_volume_check,
     deliveries.redelivery_audit,
     deliveries.copied_files,
     deliveries.layer_reconciliation,

@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 from tests.odd_bronze import odd_rows
 from tests.support import assert_same_rows, records, sql_rows, write_bronze
 from tillhouse.entities import DIMENSIONS, ENTITIES, Entity
-from tillhouse.plans.bronze import raw_table
-from tillhouse.sources.tables import Lake, Table
+from tillhouse.lake import Lake, raw_table
+from tillhouse.sources.tables import Table
 from tillhouse.sql import load_sql
 
 SILVER_STATEMENTS = {

@@ -40,8 +40,9 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         [None, None, "0", "0.50", "1e2", "10%", ""],
         ["Card", "Card", "card", "Cash", "Cash ", "", None],
     )
-    copied = [(day, "T-copied", "2026-01-02", "C1", "P1", "S1", "1", None, "Card") for day in (6, 7, 8, 8)]
-    shifted = [(9, "T-copied", "2026-01-02", "C1", "P1", "S1", None, "1", "Card")]
+    sale = ("T-copied", "2026-01-02", "C1", "P1", "S1")
+    copied = [(day, *sale, "1", None, "Card") for day in (6, 7, 8, 8)]
+    shifted = [(9, *sale, None, "1", "Card")]
     baskets = [
         (20, f"T-{day}-{product}", f"2026-01-1{day}", "C2", product, "S2", "1", None, "Cash")
         for day in range(6)
@@ -57,15 +58,16 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         ["Ayr", "ayr", "", None],
         _DATES * 2 + _BAD_DATES,
     )
-    products = draw(
-        80, _PRODUCTS, ["Tea", 'Pan 8"', "🍵"], ["Food", "FOOD", None], ["Tins", None], _PRICES, _PRICES
-    )
-    stores = draw(40, _STORES, ["Hall", None], ["Ayr", ""], ["West", "west", "Ærlund", "East", None])
+    names, categories = ["Tea", 'Pan 8"', "🍵"], ["Food", "FOOD", None]
+    products = draw(80, _PRODUCTS, names, categories, ["Tins", None], _PRICES, _PRICES)
+    products.append((-50, "P-gone", "Lamp", "Home", None, "99999999.00", "1"))
+    products.append((45, "P-new", "Mat", None, None, "4"))
+    regions = ["West", "west", "Ærlund", "East", None]
+    stores = draw(40, _STORES, ["Hall", None], ["Ayr", ""], regions)
     return {
         "transactions": transactions + copied + shifted + baskets,
         "customers": customers + [(-50, "C-gone")],
-        "products": products
-        + [(-50, "P-gone", "Lamp", "Home", None, "99999999.00", "1"), (45, "P-new", "Mat", None, None, "4")],
+        "products": products,
         "stores": stores,
     }
 

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +91,25 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.rand() > F.rand() + 1, "task failed on purpose").isNull())
 
 
+def flaky(rows: DataFrame) -> DataFrame:
+    """`rows`, except that each task dies at its first attempt, after it has passed them on."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost on purpose")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
+def final_plan(rows: DataFrame, capsys: pytest.CaptureFixture) -> str:
+    """Compute `rows` and return the physical plan that adaptive execution settled on."""
+    rows.collect()
+    capsys.readouterr()
+    rows.explain()
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+
 def damage(table: Table) -> None:
     """Leave a table as a write does that fails after it has removed the old files."""
     with pytest.raises(Exception, match="task failed on purpose"):

@@ -6,31 +6,53 @@ import pytest
 
 from tests.jobs import EXACT_JOBS
 from tests.support import assert_same_rows, data_folder, records, sql_rows
+from tillhouse.lake import Lake
+from tillhouse.plans.bronze import import_bronze
 from tillhouse.plans.events import event_type_history
+from tillhouse.plans.gold import refresh_gold
+from tillhouse.plans.silver import update_silver
+from tillhouse.reports import REPORTS
 from tillhouse.sql import load_sql
 
-each_job = pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
 
+def each(jobs):
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
-def check(spark, job, folder):
-    assert_same_rows(records(job(spark, folder)), sql_rows(load_sql(job.__name__), folder))
 
+def check(spark, job, folder, bronze=None):
+    expected = sql_rows(load_sql(job.__name__), bronze or folder)
+    assert_same_rows(records(job(spark, folder)), expected)
 
-@each_job
+
+@pytest.fixture(scope="module")
+def odd_lake(spark, odd_bronze, tmp_path_factory) -> str:
+    lake = Lake(str(tmp_path_factory.mktemp("lake")))
+    import_bronze(spark, odd_bronze, lake.root)
+    update_silver(spark, lake.bronze, lake.silver)
+    refresh_gold(spark, lake.silver, lake.gold)
+    return lake.root
+
+
+@each(EXACT_JOBS)
 def test_on_the_sample_tables(spark, job):
     check(spark, job, data_folder("sf0.001"))
 
 
-@each_job
+@each(EXACT_JOBS)
 def test_on_odd_rows_in_any_session(spark, configure, odd_bronze, job):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": "false"})
     check(spark, job, odd_bronze)
 
 
-@each_job
+@each(EXACT_JOBS)
 def test_on_empty_tables(spark, empty_bronze, job):
     check(spark, job, empty_bronze)
 
 
+@each([job for job in EXACT_JOBS if job in REPORTS.values()])
+def test_on_the_stored_tables_of_a_lake(spark, odd_lake, odd_bronze, job):
+    check(spark, job, odd_lake, odd_bronze)
+
+
 def test_event_type_history(spark):
     check(spark, event_type_history, data_folder("sf0.01"))

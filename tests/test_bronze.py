@@ -7,20 +7,33 @@ import gzip
 
 import pytest
 
-from tests.support import Stop, data_files, load_time, stop_after, tuples, write_bronze, write_files
+from tests.support import (
+    Stop,
+    damage,
+    data_files,
+    load_time,
+    stop_after,
+    tuples,
+    write_bronze,
+    write_files,
+)
 from tillhouse.entities import EntityRule
+from tillhouse.lake import raw_table
 from tillhouse.plans.bronze import (
     LoadOptions,
     UnreadableFileError,
     import_bronze,
     ingest_landing,
-    raw_table,
+    plan_ingest,
+    preview_landing,
     summarise_ingest,
 )
-from tillhouse.quality.deliveries import loaded_files
 from tillhouse.quality.layout import check_layout
+from tillhouse.quality.lineage import loaded_files
 from tillhouse.quality.values import column_fill
 from tillhouse.sources.landing import landing_manifest
+from tillhouse.sources.ledger import FileLedger
+from tillhouse.sources.tables import Table
 
 ONE_STORE = "store_id,region\nS1,West"
 
@@ -31,7 +44,8 @@ def landing(tmp_path):
 
 
 def outcomes(report):
-    return {path: (status, rows) for path, status, rows in tuples(report, "file_path", "status", "rows_loaded")}
+    files = tuples(report, "file_path", "status", "rows_loaded")
+    return {path: (status, rows) for path, status, rows in files}
 
 
 def stores(spark, lake):
@@ -40,7 +54,8 @@ def stores(spark, lake):
 
 def test_the_manifest_lists_every_file_at_any_depth(spark, landing):
     files = {f"landing/day_{day}/a/b/Stores.csv": "é" for day in range(40)}
-    files |= {"x/landing/_SUCCESS": "", "x/landing/day_1/.products": "ab", "x/landing/.a.csv.crc": "x"}
+    files |= {"x/landing/_SUCCESS": "", "x/landing/day_1/.products": "ab"}
+    files |= {"x/landing/.a.csv.crc": "a checksum file, which is no delivery"}
     manifest = tuples(landing_manifest(spark, write_files(landing, files)))
     assert len(manifest) == 42
     assert manifest[0] == ("landing/day_0/a/b/Stores.csv", "Stores.csv", 2, "landing", "stores")
@@ -69,7 +84,8 @@ def test_every_file_gets_one_outcome_and_a_second_run_appends_nothing(spark, lan
     assert outcomes(first) == expected | {"day_1/stores.csv": ("loaded", 1)}
     assert outcomes(second) == expected | {"day_1/stores.csv": ("already_loaded", 0)}
     assert ("stores", "empty", 4, 0) in tuples(summarise_ingest(first))
-    assert raw_table(spark, lake.bronze, "stores").parts() == [1] and stored_files <= data_files(lake.bronze)
+    assert raw_table(spark, lake.bronze, "stores").parts() == [1]
+    assert stored_files <= data_files(lake.bronze)
     assert tuples(stores(spark, lake).drop("ingestion_ts")) == [
         ("S1", "West", "day_1/stores.csv", "stores.csv", "day_1", "stores")
     ]
@@ -77,9 +93,13 @@ def test_every_file_gets_one_outcome_and_a_second_run_appends_nothing(spark, lan
 
 def test_each_file_is_read_by_its_own_header(spark, landing, lake):
     files = {
-        "stores_a.csv": "store_id,city,region\nA1,Ayr,West\nA2,Ayr\n\n  \nA3,,East,surplus\n#A4, padded ,\n",
-        "stores_b.csv": "﻿REGION,STORE_ID\r\nNorth,B1\r\n\r\nREGION,STORE_ID\r\n",
-        "stores_c.csv": '\n \n"store_id","city","floor.area"\n"C1","Ayr, \\"Old\\" Town",""\nC2,a\\b,7',
+        "stores_a.csv": (
+            "store_id,city,region\nA1,Ayr,West\nA2,Ayr\n\n  \nA3,,East,surplus\n#A4, padded ,\n"
+        ),
+        "stores_b.csv": "\ufeffREGION,STORE_ID\r\nNorth,B1\r\n\r\nREGION,STORE_ID\r\n",
+        "stores_c.csv": (
+            '\n \n"store_id","city","floor.area"\n"C1","Ayr, \\"Old\\" Town",""\nC2,a\\b,7'
+        ),
     }
     ingest_landing(spark, write_files(landing, files), lake.root)
     assert tuples(stores(spark, lake), "store_id", "city", "region", "`floor.area`") == [
@@ -97,7 +117,8 @@ def test_each_file_is_read_by_its_own_header(spark, landing, lake):
 def test_a_backslash_only_escapes_a_quote(spark, landing, lake):
     files = {"stores.csv": 'store_id,city\nS1,"a\\b"\nS2,"a\\\\b"\nS3,a\\\\b'}
     ingest_landing(spark, write_files(landing, files), lake.root)
-    assert tuples(stores(spark, lake), "store_id", "city") == [("S1", "a\\b"), ("S2", "a\\\\b"), ("S3", "a\\\\b")]
+    cities = tuples(stores(spark, lake), "store_id", "city")
+    assert cities == [("S1", "a\\b"), ("S2", "a\\\\b"), ("S3", "a\\\\b")]
 
 
 def test_awkward_header_names_lose_no_field(spark, landing, lake):
@@ -110,24 +131,27 @@ def test_awkward_header_names_lose_no_field(spark, landing, lake):
 def test_awkward_file_names_and_compressed_files_load(spark, landing, lake):
     names = ["a b+c 100%25.csv", "[1]{2}*?.csv", "ü,é#.txt", "10:30.csv", "x._COPYING_"]
     files = {f"day_1/stores {name}": ONE_STORE for name in names}
-    files |= dict.fromkeys(["_stores.csv", ".stores", "_old/stores.csv", "day=2/stores.csv"], ONE_STORE)
-    files |= {"day=3/hour=1/stores.csv": ONE_STORE, "stores.csv.bz2": bz2.compress(ONE_STORE.encode())}
+    files |= dict.fromkeys(["_stores.csv", ".stores", "_old/stores.csv"], ONE_STORE)
+    files |= dict.fromkeys(["day=2/stores.csv", "day=3/hour=1/stores.csv"], ONE_STORE)
+    files |= {"stores.csv.bz2": bz2.compress(ONE_STORE.encode())}
     files |= dict.fromkeys(["stores.csv.gz", "_stores.GZ"], gzip.compress(ONE_STORE.encode()))
     report = ingest_landing(spark, write_files(landing, files), lake.root)
     assert outcomes(report) == dict.fromkeys(files, ("loaded", 1))
-    assert tuples(stores(spark, lake), "source_file_path", "region") == sorted((f, "West") for f in files)
+    stored = tuples(stores(spark, lake), "source_file_path", "region")
+    assert stored == sorted((path, "West") for path in files)
 
 
 def test_a_large_file_is_split_among_tasks(spark, configure, landing, lake):
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
     lines = ["region,store_id", *(f"West,S{number}" for number in range(3000))]
     ingest_landing(spark, write_files(landing, {"stores.csv": "\n".join(lines)}), lake.root)
-    assert tuples(stores(spark, lake), "store_id") == sorted((f"S{number}",) for number in range(3000))
+    assert tuples(stores(spark, lake), "store_id") == sorted((f"S{n}",) for n in range(3000))
     assert len(stores(spark, lake).inputFiles()) > 4
 
 
 def test_a_file_is_known_by_its_path(spark, landing, lake):
-    ingest_landing(spark, write_files(landing, {"stores.csv": ONE_STORE, "stores.gz": "junk"}), lake.root)
+    write_files(landing, {"stores.csv": ONE_STORE, "stores.gz": "junk"})
+    ingest_landing(spark, str(landing), lake.root)
     changed = {
         "stores.csv": "store_id\nEDITED",
         "stores copy.csv": ONE_STORE,
@@ -150,10 +174,12 @@ def test_load_times_rise_in_order_of_arrival(spark, configure, tmp_path, landing
 
 
 def test_a_stopped_load_resumes_without_loss_or_repeats(spark, landing, lake):
-    files = {f"day_{day}/{name}.csv": "id\n1\n1" for day in (1, 2) for name in ("stores", "products")}
-    in_steps = LoadOptions(files_per_load=3)
+    paths = [f"day_{day}/{name}.csv" for day in (1, 2) for name in ("stores", "products")]
+    files = dict.fromkeys(paths, "id\n1\n1")
+    write_files(landing, files)
+    in_steps, stop = LoadOptions(files_per_load=3), stop_after("bronze.load")
     with pytest.raises(Stop):
-        ingest_landing(spark, write_files(landing, files), lake.root, options=in_steps, on_stored=stop_after("bronze.load"))
+        ingest_landing(spark, str(landing), lake.root, options=in_steps, on_stored=stop)
     assert loaded_files(spark, lake.bronze).count() == 3
     ingest_landing(spark, str(landing), lake.root)
     stored = tuples(loaded_files(spark, lake.bronze), "source_file_path", "row_count", "load_times")
@@ -168,8 +194,11 @@ def test_a_file_that_breaks_during_the_load_costs_only_itself(spark, landing, la
         (landing / "stores 4.csv.gz").write_bytes(b"no longer compressed")
 
     in_steps = LoadOptions(files_per_load=2)
-    report = ingest_landing(spark, str(landing), lake.root, options=in_steps, on_stored=break_last_file)
-    assert outcomes(report) == dict.fromkeys(files, ("loaded", 1)) | {"stores 4.csv.gz": ("error", 0)}
+    report = ingest_landing(
+        spark, str(landing), lake.root, options=in_steps, on_stored=break_last_file
+    )
+    expected = dict.fromkeys(files, ("loaded", 1)) | {"stores 4.csv.gz": ("error", 0)}
+    assert outcomes(report) == expected
 
 
 def test_fail_fast_stops_at_an_unreadable_file(spark, landing, lake):
@@ -218,8 +247,54 @@ def test_imported_tables_are_widened_and_not_loaded_again(spark, tmp_path, landi
     ]
 
 
+def test_a_dry_run_tells_the_outcomes_and_writes_nothing(spark, landing, lake):
+    ingest_landing(spark, write_files(landing, {"stores_old.csv": ONE_STORE}), lake.root)
+    files = {"stores.csv": ONE_STORE, "stores.gz": "junk", "stores_none.csv": "a", "staff.csv": ""}
+    stored_files = data_files(lake.root)
+    plan = plan_ingest(spark, write_files(landing, files), lake.bronze)
+    assert dict(tuples(plan, "file_path", "status")) == {
+        "stores_old.csv": "already_loaded",
+        "stores.csv": "pending",
+        "stores.gz": "error",
+        "stores_none.csv": "empty",
+        "staff.csv": "unmatched",
+    }
+    assert data_files(lake.root) == stored_files
+
+
+def test_a_preview_unites_the_files_of_one_entity_by_column_name(spark, landing):
+    files = {"a/stores.csv": ONE_STORE, "b/_stores.csv": "City,STORE_ID\nAyr,S2", "stores.gz": "x"}
+    write_files(landing, files | {"products.csv": "product_id\nP1"})
+    rows = preview_landing(spark, str(landing), "stores", options=LoadOptions(files_per_load=1))
+    assert tuples(rows, "store_id", "region", "city", "snapshot_batch") == [
+        ("S1", "West", None, "a"),
+        ("S2", None, "Ayr", "b"),
+    ]
+    assert preview_landing(spark, str(landing), "customers").isEmpty()
+
+
+def test_the_ledger_follows_bronze_when_it_is_behind_or_damaged(spark, landing, lake):
+    for name in ("stores_1.csv", "stores_2.csv"):
+        ingest_landing(spark, write_files(landing, {name: ONE_STORE}), lake.root)
+    raw = raw_table(spark, lake.bronze, "stores")
+    summary, expected = Table(spark, f"{raw.path}/_ledger", "files"), [(1, 1), (2, 1)]
+    assert summary.parts() == [1]
+    assert tuples(FileLedger(raw).read(), "table_part", "row_count") == expected
+
+    damage(summary)
+    assert tuples(FileLedger(raw).read(), "table_part", "row_count") == expected
+    assert ingest_landing(spark, str(landing), lake.root).where("rows_loaded > 0").isEmpty()
+    assert tuples(summary.read_with_part(), "table_part", "row_count") == expected
+
+
+def test_a_mistyped_export_is_not_imported_as_an_empty_one(spark, tmp_path, lake):
+    with pytest.raises(FileNotFoundError):
+        import_bronze(spark, str(tmp_path / "typo"), lake.root)
+
+
 def test_the_layout_check_reports_columns_and_line_lengths(spark, landing):
-    lines = ["Region,store_id,zone,Area", 'a,"b,\\",c",d,e', "a,b,c,", " ", "a,b", '"a"', "a,b,c,d,"]
+    lines = ["Region,store_id,zone,Area"]
+    lines += ['a,"b,\\",c",d,e', "a,b,c,", " ", "a,b", '"a"', "a,b,c,d,"]
     files = {
         "stores.csv": "\r\n".join(lines),
         "_stores_ok.csv": "store_id,store_name,city,region\n,,,",

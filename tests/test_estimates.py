@@ -21,7 +21,8 @@ def bronze(request, odd_bronze, empty_bronze):
 
 
 def paired(estimates, exact, *key):
-    found, wanted = ({tuple(row[k] for k in key): row for row in rows} for rows in (estimates, exact))
+    found = {tuple(row[name] for name in key): row for row in estimates}
+    wanted = {tuple(row[name] for name in key): row for row in exact}
     assert found.keys() == wanted.keys() and len(found) == len(estimates)
     return [(found[group], wanted[group]) for group in found]
 
@@ -32,12 +33,15 @@ def is_close(estimate, truth):
 
 def test_distinct_customers(spark, bronze):
     exact = f"""
-        WITH visits AS (FROM ({load_sql("enrich_with_region")}) WHERE sale_date NOTNULL AND customer_id NOTNULL)
+        WITH visits AS (
+            FROM ({load_sql("enrich_with_region")}) WHERE sale_date NOTNULL AND customer_id NOTNULL
+        )
         SELECT DISTINCT region, sale_date,
                count(*) OVER day AS sales,
                count(DISTINCT customer_id) OVER day AS daily,
                count(DISTINCT customer_id) OVER (
-                   PARTITION BY region ORDER BY sale_date RANGE INTERVAL 27 DAYS PRECEDING) AS monthly
+                   PARTITION BY region ORDER BY sale_date RANGE INTERVAL 27 DAYS PRECEDING
+               ) AS monthly
         FROM visits WINDOW day AS (PARTITION BY region, sale_date)"""
     estimates = records(approx_distinct_customers(spark, bronze))
     for found, truth in paired(estimates, sql_rows(exact, bronze), "region", "sale_date"):
@@ -56,7 +60,8 @@ def test_sale_quantiles(spark, bronze):
         amounts, count = truth["amounts"], found["sale_count"]
         assert count == len(amounts)
         for name, quantile in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
-            ranks = range(bisect_left(amounts, found[name]) + 1, bisect_right(amounts, found[name]) + 1)
+            amount = found[name]
+            ranks = range(bisect_left(amounts, amount) + 1, bisect_right(amounts, amount) + 1)
             assert any(abs(rank - quantile * count) <= 0.005 * count + 1 for rank in ranks)
 
 
@@ -86,7 +91,8 @@ def test_a_heavy_hitter_is_found_among_more_values_than_the_sketch_holds(spark,
 
 def test_bronze_profile(spark, bronze):
     exact = " UNION ALL ".join(
-        f"""SELECT '{entity.name}' AS entity_name, date_trunc('month', ingestion_ts)::DATE AS load_month,
+        f"""SELECT '{entity.name}' AS entity_name,
+                   date_trunc('month', ingestion_ts)::DATE AS load_month,
                    column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
                    max(length(text)) AS max_length, count(DISTINCT text) AS distinct_estimate
             FROM {entity.name}_raw UNPIVOT INCLUDE NULLS (
@@ -94,7 +100,8 @@ def test_bronze_profile(spark, bronze):
             GROUP BY ALL"""
         for entity in ENTITIES
     )
-    estimates, key = records(approx_bronze_profile(spark, bronze)), ("entity_name", "load_month", "column_name")
+    estimates = records(approx_bronze_profile(spark, bronze))
+    key = ("entity_name", "load_month", "column_name")
     for found, truth in paired(estimates, sql_rows(exact, bronze), *key):
         assert is_close(found.pop("distinct_estimate"), truth.pop("distinct_estimate"))
         assert found == truth

@@ -44,13 +44,15 @@ def history_by_hand(changes):
 def random_changes(seed, count, keys, times):
     """A third of the changes belong to one key."""
     chance = random.Random(seed)
-    pools = ([0] * (keys // 2) + [*range(keys), None], [*range(times), None], ["a", "a", "a", "b", "", None])
+    ids = [0] * (keys // 2) + [*range(keys), None]
+    pools = (ids, [*range(times), None], ["a", "a", "a", "b", "", None])
     return [tuple(map(chance.choice, pools)) for _ in range(count)]
 
 
 def test_versions_open_only_on_change(spark):
-    changes = [(1, 1, None), (1, 2, "A"), (1, 3, "A"), (1, 4, "B"), (1, 5, "A"), (2, 1, "A"), (2, 2, None)]
-    history = build_history(log_of(spark, changes).withColumn("file", F.col("at")), ["id"], "at", ["file"])
+    changes = [(1, 1, None), (1, 2, "A"), (1, 3, "A"), (1, 4, "B"), (1, 5, "A")]
+    log = log_of(spark, [*changes, (2, 1, "A"), (2, 2, None)]).withColumn("file", F.col("at"))
+    history = build_history(log, ["id"], "at", exclude=["file"])
     assert tuples(history, "id", "start_at", "end_at", "value") == [
         (1, 1, 2, None),
         (1, 2, 4, "A"),
@@ -63,8 +65,8 @@ def test_versions_open_only_on_change(spark):
 
 
 def test_keys_can_span_columns(spark):
-    changes = log_of(spark, [(1, 1, "x"), (1, 2, "y"), (1, 3, "x")]).withColumn("price", F.col("at"))
-    history = build_history(changes, ["id", "value"], "at")
+    changes = log_of(spark, [(1, 1, "x"), (1, 2, "y"), (1, 3, "x")])
+    history = build_history(changes.withColumn("price", F.col("at")), ["id", "value"], "at")
     assert tuples(history) == [(1, "x", 1, 1, 3), (1, "x", 3, 3, None), (1, "y", 2, 2, None)]
 
 
@@ -79,8 +81,8 @@ def test_slicing_does_not_change_the_history(spark, slice_width):
 def test_minute_slices_never_fall_at_a_clock_change(spark, configure):
     configure({"spark.sql.session.timeZone": "Europe/Amsterdam"})
     times = [datetime(2026, 3, 29, 1) + timedelta(minutes=minute) for minute in range(180)]
-    minutes = spark.createDataFrame(zip(times), "at timestamp_ntz").select("at", minute_index(F.col("at")))
-    numbers = [number for _, number in tuples(minutes)]
+    moments = spark.createDataFrame(zip(times), "at timestamp_ntz")
+    numbers = [number for _, number in tuples(moments.select("at", minute_index(F.col("at"))))]
     assert numbers == list(range(numbers[0], numbers[0] + 180))
 
 

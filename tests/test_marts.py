@@ -15,9 +15,10 @@ TRANSACTION = (
 
 def priced(spark, product, store, quantity, discount, price=10.0, money="double"):
     row = ("T1", "2026-03-15", "C1", product, store, quantity, discount, "Card")
+    products = [("P1", price), (None, price)]
     sales = marts.price_sales(
         spark.createDataFrame([row], TRANSACTION.format(money=money)),
-        spark.createDataFrame([("P1", price), (None, price)], f"product_id string, unit_price {money}"),
+        spark.createDataFrame(products, f"product_id string, unit_price {money}"),
         spark.createDataFrame([("S1", "West"), (None, "East")], "store_id string, region string"),
     )
     assert sales.columns == list(marts.SALES_COLUMNS)
@@ -53,9 +54,9 @@ def sales_of(spark, rows):
 @pytest.mark.parametrize(
     "amounts, winner",
     [
-        pytest.param([("West", 30.0), ("East", 20.0), ("East", 30.0)], ("East", 50.0), id="by total"),
+        pytest.param([("West", 30.0), ("East", 20.0), ("East", 30.0)], ("East", 50.0), id="summed"),
         pytest.param([("West", 50.0), ("East", 50.0)], ("East", 50.0), id="tie by name"),
-        pytest.param([("West", 0.1), ("West", 0.2), ("East", 0.3)], ("East", 0.3), id="tie in cents"),
+        pytest.param([("West", 0.1), ("West", 0.2), ("East", 0.3)], ("East", 0.3), id="in cents"),
         pytest.param([("East", 5.0), (None, 5.0)], (None, 5.0), id="null region wins a tie"),
         pytest.param([("East", None), ("West", -5.0)], ("West", -5.0), id="null total is last"),
         pytest.param([("West", None), ("East", None)], ("East", None), id="no amounts"),

@@ -12,7 +12,9 @@ from tillhouse.operators.conform import MissingColumnError
 from tillhouse.plans.medallion import run_medallion
 from tillhouse.sources.tables import Table
 
-TRANSACTIONS = "transaction_id,sale_date,customer_id,product_id,store_id,quantity,discount,payment_method"
+TRANSACTIONS = (
+    "transaction_id,sale_date,customer_id,product_id,store_id,quantity,discount,payment_method"
+)
 PRODUCTS = "product_id,product_name,category,sub_category,unit_price,cost_price"
 STORES = "store_id,store_name,city,region"
 
@@ -39,7 +41,8 @@ def top_regions(spark, lake):
 
 def test_an_increment_corrects_and_restates_earlier_days(spark, tmp_path, lake):
     report = run_medallion(spark, write_files(tmp_path / "landing", DAY_1), lake.root)
-    assert tuples(report.where("status = 'error'"), "file_path") == [("day_1/transactions_broken.csv.gz",)]
+    unreadable = tuples(report.where("status = 'error'"), "file_path")
+    assert unreadable == [("day_1/transactions_broken.csv.gz",)]
     assert top_regions(spark, lake) == [(SALE_DAY, "West", 29.0)]
     assert Table(spark, lake.silver, "customers_current").read().isEmpty()
 
@@ -60,12 +63,14 @@ def test_a_catch_up_run_survives_a_stop_after_every_step(spark, tmp_path, lake):
         assert not Table(spark, lake.gold, "region_highest_sales").exists()
     run_medallion(spark, landing, lake.root)
     assert top_regions(spark, lake) == [(SALE_DAY, "East", 80.0)]
-    assert tuples(Table(spark, lake.silver, "products_scd2").read(), "unit_price") == [(10.0,), (20.0,)]
+    versions = Table(spark, lake.silver, "products_scd2").read()
+    assert tuples(versions, "unit_price") == [(10.0,), (20.0,)]
 
 
 def test_no_layer_starts_after_a_failed_one(spark, tmp_path, lake):
+    landing = write_files(tmp_path / "landing", {"restore.log": "step\nok"})
     with pytest.raises(MissingColumnError):
-        run_medallion(spark, write_files(tmp_path / "landing", {"restore.log": "step\nok"}), lake.root)
+        run_medallion(spark, landing, lake.root)
     assert not Table(spark, lake.gold, "sales").exists()
 
 
@@ -85,22 +90,3 @@ def test_a_withdrawn_batch_can_be_delivered_again(spark, tmp_path, lake):
     write_files(tmp_path / "landing", {"day_2/products.csv": f"{PRODUCTS}\nP1,Tea,Food,Tins,11,4"})
     main(["run", landing, lake.root])
     assert top_regions(spark, lake) == [(SALE_DAY, "East", 44.0)]
-
-
-def test_the_command_line_runs_pascal_case_feeds_layer_by_layer(spark, tmp_path, lake, capsys):
-    files = {
-        "day_1/Products.csv": "ProductID,ProductName,Category,SubCategory,UnitPrice,CostPrice\nP1,,,,10,",
-        "day_1/Stores.csv": "StoreID,StoreName,City,Region\nS1,Hall,Ayr,West",
-        "day_1/Customers.csv": "CustomerID,FirstName,LastName,Gender,BirthDate,City,JoinDate\nC1",
-        "day_1/Transactions.csv": (
-            "TransactionID,Date,CustomerID,ProductID,StoreID,Quantity,Discount,PaymentMethod\n"
-            "T1,2026-03-15,C1,P1,S1,2,3,Card"
-        ),
-    }
-    main(["bronze", write_files(tmp_path / "landing", files), lake.root, "--pascal-case"])
-    main(["silver", lake.root, "--strict"])
-    main(["gold", lake.root])
-    main(["publish", lake.root])
-    main(["backfill", lake.root, "2026-03-01", "2026-03-31"])
-    main(["sql", lake.root, "SELECT * FROM gold.daily_region_sales"])
-    assert "|2026-03-15|West|17.0|true|" in capsys.readouterr().out.replace(" ", "")

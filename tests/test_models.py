@@ -51,7 +51,8 @@ def test_frequent_sets_equal_counting_every_subset(spark, odd_bronze):
     baskets = defaultdict(set)
     for sale in purchases(odd_bronze):
         if sale["store_id"] is not None:
-            baskets[sale["customer_id"], sale["store_id"], sale["sale_date"]].add(sale["product_id"])
+            visit = (sale["customer_id"], sale["store_id"], sale["sale_date"])
+            baskets[visit].add(sale["product_id"])
     counts = Counter(
         subset
         for basket in baskets.values()
@@ -59,7 +60,8 @@ def test_frequent_sets_equal_counting_every_subset(spark, odd_bronze):
         for subset in combinations(sorted(basket), size)
     )
     for least in (1, 6, 1000):
-        expected = [(",".join(s), len(s), n, n / len(baskets)) for s, n in counts.items() if n >= least]
+        frequent = [(subset, n) for subset, n in counts.items() if n >= least]
+        expected = [(",".join(subset), len(subset), n, n / len(baskets)) for subset, n in frequent]
         assert tuples(frequent_product_sets(spark, odd_bronze, least)) == sorted(expected)
 
 
@@ -88,15 +90,16 @@ def test_forecast(spark, bronze, sample):
         SELECT region, day::DATE AS sale_date,
                coalesce(sum(net_sales_amount) FILTER (sales.sale_date = day), 0) AS actual_sales,
                coalesce(sum(net_sales_amount) FILTER (is_recent), 0) / 28 AS baseline_sales
-        FROM (SELECT *, sale_date BETWEEN '2026-01-19' AND '2026-02-15' AS is_recent FROM sales) AS sales,
+        FROM (SELECT *, sale_date BETWEEN '2026-01-19' AND '2026-02-15' AS is_recent FROM sales)
+                 AS sales,
              generate_series(DATE '2026-02-16', DATE '2026-03-01', INTERVAL 1 DAY) AS days(day)
         WHERE region NOTNULL GROUP BY region, day HAVING bool_or(is_recent)"""
     assert_same_rows(found, from_sales(facts, bronze))
     assert all(map(math.isfinite, forecasts))
     if bronze == sample:
         table = pd.DataFrame(found)
-        error, naive_error = ((table.actual_sales - f).abs().sum() for f in (forecasts, table.baseline_sales))
-        assert error <= 0.9 * naive_error
+        error = (table.actual_sales - forecasts).abs().sum()
+        assert error <= 0.9 * (table.actual_sales - table.baseline_sales).abs().sum()
 
 
 def test_payment_prediction(spark, bronze, sample):
@@ -105,8 +108,8 @@ def test_payment_prediction(spark, bronze, sample):
     later = f"""SELECT transaction_id, payment_method AS actual_method FROM sales
                 WHERE sale_date >= '{SPLIT}' AND transaction_id NOTNULL"""
     assert_same_rows(found, from_sales(later, bronze))
-    earlier = from_sales(f"FROM sales WHERE sale_date < '{SPLIT}' AND payment_method NOTNULL", bronze)
-    methods = Counter(sale["payment_method"] for sale in earlier)
+    earlier = f"FROM sales WHERE sale_date < '{SPLIT}' AND payment_method NOTNULL"
+    methods = Counter(sale["payment_method"] for sale in from_sales(earlier, bronze))
     assert set(predictions) <= set(methods)
     if bronze == sample:
         table = pd.DataFrame(found).assign(predicted=predictions).dropna()
@@ -146,7 +149,8 @@ def test_recommendations(spark, bronze, sample):
     hits = naive_hits = 0
     for customer, owned in early.items():
         eligible = [product for product in best_sellers if product not in owned]
-        assert len(picks[customer]) == len(set(picks[customer]) & set(eligible)) == len(eligible[:10])
+        assert len(picks[customer]) == len(eligible[:10])
+        assert len(picks[customer]) == len(set(picks[customer]) & set(eligible))
         hits += len(later[customer] & set(picks[customer]))
         naive_hits += len(later[customer] & set(eligible[:10]))
     if bronze == sample:
@@ -175,8 +179,9 @@ def test_later_sales_do_not_affect_predictions(spark, tmp_path, model, outcome):
     changes = {"payment_method": "'Barter'", "product_id": "'P0000001'", "quantity": "'9'"}
     if model is not payment_method_prediction:
         changes["customer_id"] = "'C00000001'"
-    replaced = [f"if(try_cast(sale_date AS DATE) >= '{SPLIT}', {v}, {c}) AS {c}" for c, v in changes.items()]
-    altered = duckdb.sql(f"SELECT * REPLACE ({', '.join(replaced)}) FROM '{bronze}/transactions_raw.parquet'")
+    is_later = f"try_cast(sale_date AS DATE) >= '{SPLIT}'"
+    replaced = ", ".join(f"if({is_later}, {new}, {old}) AS {old}" for old, new in changes.items())
+    altered = duckdb.sql(f"SELECT * REPLACE ({replaced}) FROM '{bronze}/transactions_raw.parquet'")
     altered.write_parquet(str(tmp_path / "transactions_raw.parquet"))
 
     before, after = (records(model(spark, folder)) for folder in (bronze, str(tmp_path)))

@@ -35,7 +35,8 @@ def test_summaries_cover_all_rows_of_a_key(spark):
 
 
 def test_top_per_group_numbers_its_rows(spark):
-    rows = spark.createDataFrame([("g", "x", at, 0) for at in (1, 2, 3)] + [(None, "y", 1, 0)], SCHEMA)
+    group = [("g", "x", at, 0) for at in (1, 2, 3)]
+    rows = spark.createDataFrame([*group, (None, "y", 1, 0)], SCHEMA)
     best = top_per_group(rows, ["id"], [F.desc("at")], count=2, place="place")
     assert tuples(best, "id", "place", "at") == [(None, 1, 1), ("g", 1, 3), ("g", 2, 2)]
 

@@ -16,9 +16,9 @@ from tests.support import (
     write_bronze,
 )
 from tillhouse.entities import STORES
+from tillhouse.lake import raw_table
 from tillhouse.operators.conform import MissingColumnError
 from tillhouse.plans.backfill import backfill_daily_sales, publish_daily_sales
-from tillhouse.plans.bronze import raw_table
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.marts import SALES_COLUMNS
 from tillhouse.plans.rollback import withdraw_batch
@@ -70,7 +70,8 @@ def test_damaged_tables_are_rebuilt_from_bronze(spark, lake, odd_bronze):
 
 
 def test_silver_names_a_column_that_bronze_lacks(spark, lake, odd_bronze):
-    raw_table(spark, lake.bronze, "stores").append(Views(spark, odd_bronze).raw(STORES).drop("city"))
+    without_city = Views(spark, odd_bronze).raw(STORES).drop("city")
+    raw_table(spark, lake.bronze, "stores").append(without_city)
     with pytest.raises(MissingColumnError, match="city"):
         update_silver(spark, lake.bronze, lake.silver)
 
@@ -149,9 +150,10 @@ def test_a_backfill_replaces_its_range_and_nothing_else(spark, lake):
     def sales(*rows):
         return spark.createDataFrame(rows, "sale_date date, region string, net_sales_amount double")
 
-    before, first, last, after = date(2025, 12, 30), date(2025, 12, 31), date(2026, 2, 1), date(2026, 2, 2)
-    emptied_month = date(2026, 1, 10)
-    publish_daily_sales(sales(*[(day, "West", 1.0) for day in (None, before, first, emptied_month)]), lake.gold)
+    before, first = date(2025, 12, 30), date(2025, 12, 31)
+    in_emptied_month, last, after = date(2026, 1, 10), date(2026, 2, 1), date(2026, 2, 2)
+    published = sales(*[(day, "West", 1.0) for day in (None, before, first, in_emptied_month)])
+    publish_daily_sales(published, lake.gold)
     for _ in range(2):
         today = sales(*[(day, "East", 2.0) for day in (None, before, first, last, after)])
         assert tuples(backfill_daily_sales(today, lake.gold, first, last)) == [
@@ -174,7 +176,8 @@ def test_withdrawing_a_batch_equals_never_loading_it(spark, lake, odd_bronze, wi
     stored_raw = records(raw_table(spark, lake.bronze, "transactions").read())
     assert_same_rows(stored_raw, sql_rows("FROM transactions_raw", remaining))
     for name, *figures in tuples(report):
-        before, after = (sql_rows(load_sql(SILVER_STATEMENTS[name]), f) for f in (odd_bronze, remaining))
+        statement = load_sql(SILVER_STATEMENTS[name])
+        before, after = sql_rows(statement, odd_bronze), sql_rows(statement, remaining)
         assert figures == [len(before), len(after), sum(row not in before for row in after)]
 
 

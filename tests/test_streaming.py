@@ -3,14 +3,20 @@ from __future__ import annotations
 from functools import partial
 from pathlib import Path
 
-import pytest
-
 from tests.lakes import append_to_bronze, odd_subset
-from tests.support import assert_same_rows, damage, records, sql_rows, tuples, write_bronze, write_files
+from tests.support import (
+    assert_same_rows,
+    damage,
+    records,
+    sql_rows,
+    tuples,
+    write_bronze,
+    write_files,
+)
 from tillhouse.entities import CUSTOMERS, INGESTION_TS, PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.plans.marts import price_sales
 from tillhouse.plans.views import Views
-from tillhouse.quality.deliveries import loaded_files
+from tillhouse.quality.lineage import loaded_files
 from tillhouse.sources.tables import Table
 from tillhouse.sql import load_sql
 from tillhouse.streaming.gold import stream_sales_feed, stream_top_region
@@ -28,7 +34,7 @@ def forget_last_commit(folder):
 
 
 def run_with_restarts(spark, lake, entity, stream, folder):
-    """Feed the odd rows in three arbitrary batches, with a restart and a replay after the second."""
+    """Feed the odd rows in three arbitrary batches; restart and replay after the second."""
     thirds = [odd_subset(lake, lambda _, number: number % 3 == third) for third in range(3)]
     for export in thirds[:2]:
         append_to_bronze(spark, lake, export, entity)
@@ -62,12 +68,14 @@ def test_streamed_history_equals_the_batch_result(spark, lake, odd_bronze):
 def test_the_sales_feed_holds_every_delivery_once(spark, lake, odd_bronze):
     products, stores = dimensions(spark, odd_bronze)
     stream = partial(stream_sales_feed, spark, lake.bronze, products, stores, lake.gold)
-    expected = price_sales(Views(spark, odd_bronze).typed(TRANSACTIONS), products, stores, INGESTION_TS)
-    assert_same_rows(run_with_restarts(spark, lake, TRANSACTIONS, stream, lake.gold), records(expected))
+    deliveries = Views(spark, odd_bronze).typed(TRANSACTIONS)
+    expected = records(price_sales(deliveries, products, stores, INGESTION_TS))
+    assert_same_rows(run_with_restarts(spark, lake, TRANSACTIONS, stream, lake.gold), expected)
 
 
 def test_the_streamed_ranking_equals_the_batch_result(spark, lake, odd_bronze):
-    stream = partial(stream_top_region, spark, lake.bronze, *dimensions(spark, odd_bronze), lake.gold)
+    products, stores = dimensions(spark, odd_bronze)
+    stream = partial(stream_top_region, spark, lake.bronze, products, stores, lake.gold)
     expected = sql_rows(load_sql("region_highest_sales"), odd_bronze)
     assert_same_rows(run_with_restarts(spark, lake, TRANSACTIONS, stream, lake.gold), expected)
     damage(Table(spark, lake.gold, "live_sales"))
@@ -76,11 +84,11 @@ def test_the_streamed_ranking_equals_the_batch_result(spark, lake, odd_bronze):
 
 
 def test_a_correction_takes_its_amount_out_of_the_old_day(spark, tmp_path, lake):
-    known = write_bronze(
-        tmp_path / "known", products=[(1, "P1", "", "", "", "5")], stores=[(1, "S1", "", "", "West")]
-    )
+    product, store = (1, "P1", "", "", "", "5"), (1, "S1", "", "", "West")
+    known = write_bronze(tmp_path / "known", products=[product], stores=[store])
     for day, sale_date in [(1, "2026-01-01"), (90, "2026-01-02")]:
-        export = write_bronze(tmp_path / sale_date, transactions=[(day, "T1", sale_date, "C1", "P1", "S1", "2")])
+        sale = (day, "T1", sale_date, "C1", "P1", "S1", "2")
+        export = write_bronze(tmp_path / sale_date, transactions=[sale])
         append_to_bronze(spark, lake, export, TRANSACTIONS)
         ranking = stream_top_region(spark, lake.bronze, *dimensions(spark, known), lake.gold)
         assert [(str(day), *rest) for day, *rest in tuples(ranking)] == [(sale_date, "West", 10.0)]
@@ -92,12 +100,12 @@ def test_each_trigger_loads_the_new_landing_files_once(spark, tmp_path, lake):
         return dict(tuples(loaded_files(spark, lake.bronze), "source_file_path", "row_count"))
 
     # The file contents are made up for the test.
-    first = {"day_2/deep/stores 100%.csv": "a\n1\n2", "stores.gz": "junk", "stores_filled_later.csv": "a"}
+    first = {"day_2/deep/stores 100%.csv": "a\n1\n2", "stores.gz": "junk", "stores_later.csv": "a"}
     assert trigger({}, 0) == {}
     assert trigger(first, 0) == {"day_2/deep/stores 100%.csv": 2}
 
     forget_last_commit(lake.bronze)
-    second = dict.fromkeys(["day_1/products.csv", "_stores.csv", "stores_filled_later.csv"], "b,a\n1,2")
+    second = dict.fromkeys(["day_1/products.csv", "_stores.csv", "stores_later.csv"], "b,a\n1,2")
     expected = {"day_2/deep/stores 100%.csv": 2, **dict.fromkeys(second, 1)}
     assert trigger(second, arrived=-400 * 86_400) == expected
     assert trigger({}, 0) == expected

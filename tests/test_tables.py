@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import damage, data_files, failing, tuples
+from tests.support import damage, data_files, failing, flaky, tuples
 from tillhouse.sources.catalog import register_lake
 from tillhouse.sources.scratch import materialize, scratch_root, temporary_folder
 from tillhouse.sources.tables import PART, DamagedTableError, Table, store
@@ -44,6 +44,11 @@ def test_a_failed_append_leaves_nothing_behind(spark, table):
     assert not table.exists() and not data_files(table.path)
 
 
+def test_an_append_whose_tasks_are_retried_stores_each_row_once(spark, table):
+    table.append(flaky(spark.range(6, numPartitions=2)))
+    assert tuples(table.read()) == [(number,) for number in range(6)]
+
+
 def test_parts_can_be_rewritten_from_themselves_and_emptied(spark, table):
     table.replace(numbered(spark, 1, 2, 3))
     kept = table.read_with_part([1, 2]).where("value = 10").withColumn("value", F.col("value") + 1)
@@ -94,7 +99,8 @@ def test_catalog_views_show_new_columns_and_later_rows(spark, lake):
     raw.append(spark.createDataFrame([("b2",)], "b string"))
     assert register_lake(spark, lake.root, prefix="trial_") == ["trial_bronze.things_raw"]
     raw.append(spark.createDataFrame([("a3",)], "a string"))
-    assert tuples(spark.table("trial_bronze.things_raw")) == [(None, "b2"), ("a1", None), ("a3", None)]
+    view = spark.table("trial_bronze.things_raw")
+    assert tuples(view) == [(None, "b2"), ("a1", None), ("a3", None)]
 
 
 def cluster_session(settings):
@@ -103,7 +109,8 @@ def cluster_session(settings):
 
 
 def test_scratch_space_on_a_cluster_is_the_shared_folder():
-    assert scratch_root(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_root(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(cluster_session({}))
 

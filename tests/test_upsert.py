@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import damage, data_files, tuples
+from tests.support import damage, data_files, final_plan, flaky, tuples
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.upsert import LatestRows
 from tillhouse.sources.tables import DamagedTableError, Table
@@ -15,8 +16,9 @@ SCHEMA = "id string, value string, at int"
 
 @pytest.fixture
 def latest(spark, tmp_path):
-    """Files each new key under the tens of its sequence value."""
-    return LatestRows(Table(spark, str(tmp_path), "latest"), "id", "at", (F.col("at") / 10).cast("int"))
+    """Files each row under the tens of its sequence value."""
+    tens = (F.col("at") / 10).cast("int")
+    return LatestRows(Table(spark, str(tmp_path), "latest"), "id", "at", tens)
 
 
 def test_corrections_replace_rows_and_stale_deliveries_do_not(spark, latest):
@@ -26,7 +28,7 @@ def test_corrections_replace_rows_and_stale_deliveries_do_not(spark, latest):
         [("a", "stale", 5), ("b", "first", 15), ("d", "late", 2)],
     ]
     for run in (1, 2, 3, 3, 2):
-        latest.upsert(spark.createDataFrame(runs[run - 1], SCHEMA), run)
+        latest.upsert_run(spark.createDataFrame(runs[run - 1], SCHEMA), run)
     assert tuples(latest.table.read()) == [
         (None, "second", 23, 1, 2),
         ("a", None, 21, 1, 2),
@@ -44,7 +46,36 @@ def test_only_touched_parts_are_rewritten(spark, latest):
     assert old_files and old_files <= data_files(latest.table.path)
 
 
-def test_any_split_into_increments_equals_one_deduplication(spark, latest):
+def test_a_key_that_keeps_coming_does_not_hold_its_first_part_open(spark, latest):
+    latest.rebuild(spark.createDataFrame([("old", "x", 1), (None, "x", 1)], SCHEMA))
+    assert latest.upsert(spark.createDataFrame([(None, "y", 21)], SCHEMA)) == [0, 2]
+    assert latest.upsert(spark.createDataFrame([(None, "z", 22)], SCHEMA)) == [2]
+
+
+@pytest.mark.parametrize("limit, rival_ids", [(1, ["b"]), (0, ["a", "b"])])
+def test_contested_keys_are_broadcast_only_up_to_a_limit(spark, latest, capsys, limit, rival_ids):
+    stored = [("a", "x", 1), ("b", "x", 2), ("c", "x", 11), ("d", "x", 21)]
+    latest.rebuild(spark.createDataFrame(stored, SCHEMA))
+    limited = replace(latest, max_broadcast_keys=limit)
+    increment = spark.createDataFrame([("b", "y", 12)], SCHEMA)
+    with limited.overlap(latest.table.read_with_part(), increment) as (parts, rivals, bystanders):
+        assert parts == [0, 1]
+        assert [row[0] for row in tuples(rivals)] == rival_ids
+        assert tuples(rivals.union(bystanders), "id") == [("a",), ("b",), ("c",)]
+        plan = final_plan(bystanders, capsys)
+    assert "Exchange hashpartitioning" not in plan
+    assert ("BroadcastExchange" in plan) == (limit > 0)
+
+
+def test_lost_tasks_neither_lose_nor_repeat_rows(spark, latest):
+    for increment in ([("a", "x", 1), ("b", "x", 1)], [("b", "y", 11), ("c", "y", 11)]):
+        latest.upsert(flaky(spark.createDataFrame(increment, SCHEMA).coalesce(1)))
+    assert tuples(latest.table.read()) == [("a", "x", 1), ("b", "y", 11), ("c", "y", 11)]
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_any_split_into_increments_equals_one_deduplication(spark, latest, limit):
+    latest = replace(latest, max_broadcast_keys=limit)
     chance = random.Random(3)
     pools = (["hot"] * 20 + [*map(str, range(40)), None], ["x", "y", None], range(0, 40, 7))
     rows = [tuple(map(chance.choice, pools)) for _ in range(300)]

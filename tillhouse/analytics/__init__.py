@@ -1 +1 @@
-"""Reports on sales, products and customers. Each takes a session and a bronze folder."""
+"""Reports on sales, products and customers. Each takes a session and a lake or bronze folder."""

@@ -7,23 +7,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, TRANSACTIONS
+from tillhouse.cutoffs import REPORTING_DAY
+from tillhouse.entities import CUSTOMERS
 from tillhouse.functions.dates import month_index, month_start
 from tillhouse.operators.temporal import field_changes
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import open_views
 
 
-def customer_change_log(spark: SparkSession, bronze: str) -> DataFrame:
+def customer_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """An audit trail: one row per change to one field of a customer, with old and new value."""
-    return field_changes(Views(spark, bronze).history(CUSTOMERS), [CUSTOMERS.key])
+    return field_changes(open_views(spark, folder).history(CUSTOMERS), [CUSTOMERS.key])
 
 
-def customer_value(spark: SparkSession, bronze: str, as_of: date = date(2026, 3, 13)) -> DataFrame:
+def customer_value(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Recency, frequency, spend and usual payment method of every current customer.
 
     Only sales before `as_of` count. Customers without any stay, with zero counts.
     """
-    views = Views(spark, bronze)
+    views = open_views(spark, folder)
     sales = views.priced().where((F.col("sale_date") < as_of) & F.isnotnull("customer_id"))
 
     # One pass reduces even the walk-in account to a row per day and a row per payment method.
@@ -46,16 +47,16 @@ def customer_value(spark: SparkSession, bronze: str, as_of: date = date(2026, 3,
     return customers.fillna(0, ["sale_count", "active_days"])
 
 
-def cohort_retention(spark: SparkSession, bronze: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each month's new customers that buys in that month and in each later one."""
-    views = Views(spark, bronze)
+    views = open_views(spark, folder)
     members = (
         views.current(CUSTOMERS, "join_date")
         .where(F.isnotnull("join_date"))
         .select("customer_id", month_start("join_date").alias("cohort_month"))
     )
     active_months = (
-        views.latest(TRANSACTIONS, "sale_date", "customer_id")
+        views.transactions("sale_date", "customer_id")
         .select("customer_id", month_index("sale_date").alias("month"))
         .distinct()
     )

@@ -5,28 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import STORES, TRANSACTIONS
+from tillhouse.entities import STORES
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.plans.marts import with_region
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import open_views
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approx_distinct_customers(spark: SparkSession, bronze: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's distinct customers per day and over the trailing 28 days, to about 1%.
 
     The daily sketches are merged for the longer span, so each sale is counted only once.
     """
-    views = Views(spark, bronze)
-    visits = views.latest(TRANSACTIONS, "sale_date", "customer_id", "store_id").where(
+    views = open_views(spark, folder)
+    visits = views.transactions("sale_date", "customer_id", "store_id").where(
         F.isnotnull("sale_date") & F.isnotnull("customer_id")
     )
+    customers = distinct_sketch(F.col("customer_id"))
     days = (
         with_region(visits, views.current(STORES, "region"))
         .groupBy("region", "sale_date")
-        .agg(F.count("*").alias("sale_count"), distinct_sketch(F.col("customer_id")).alias("sketch"))
+        .agg(F.count("*").alias("sale_count"), customers.alias("sketch"))
     )
     four_weeks = Window.partitionBy("region").orderBy(F.unix_date("sale_date")).rangeBetween(-27, 0)
     return days.select(
@@ -38,14 +39,14 @@ def approx_distinct_customers(spark: SparkSession, bronze: str) -> DataFrame:
     )
 
 
-def approx_sale_quantiles(spark: SparkSession, bronze: str, accuracy: int = 2000) -> DataFrame:
+def approx_sale_quantiles(spark: SparkSession, folder: str, accuracy: int = 2000) -> DataFrame:
     """The median, 90th and 99th percentile of the net sale amount per month and region.
 
     Each is an actual amount whose rank is off by at most the group's size over `accuracy`.
     """
     quantiles = F.percentile_approx("net_sales_amount", list(_QUANTILES.values()), accuracy)
     return (
-        Views(spark, bronze)
+        open_views(spark, folder)
         .sales()
         .where(F.isnotnull("net_sales_amount"))
         .groupBy(month_start("sale_date").alias("sale_month"), "region")

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import as_sold
-from tillhouse.entities import PRODUCTS, TRANSACTIONS
+from tillhouse.cutoffs import NEW_CATALOGUE, OLD_CATALOGUE
+from tillhouse.entities import PRODUCTS
 from tillhouse.functions.dates import moment
 from tillhouse.operators.history import START
 from tillhouse.operators.temporal import snapshot_diff, with_previous
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import open_views
 
 
 def product_snapshot_diff(
     spark: SparkSession,
-    bronze: str,
-    old_moment: date = date(2025, 12, 1),
-    new_moment: date = date(2026, 3, 1),
+    folder: str,
+    old_moment: date = OLD_CATALOGUE,
+    new_moment: date = NEW_CATALOGUE,
 ) -> DataFrame:
     """The products that were added to the catalogue or changed between two dates or datetimes."""
-    history = Views(spark, bronze).history(PRODUCTS)
+    history = open_views(spark, folder).history(PRODUCTS)
     return snapshot_diff(history, [PRODUCTS.key], moment(old_moment), moment(new_moment)).select(
         PRODUCTS.key,
         "change_type",
@@ -32,13 +33,13 @@ def product_snapshot_diff(
     )
 
 
-def price_change_effect(spark: SparkSession, bronze: str, days: int = 7) -> DataFrame:
+def price_change_effect(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """For every price change, the units sold in the `days` before it and in those from it on.
 
     Each change looks up the days it covers in the daily totals, so a best seller's many sales
     never meet its many changes.
     """
-    views = Views(spark, bronze)
+    views = open_views(spark, folder)
     changes = (
         with_previous(views.history(PRODUCTS), [PRODUCTS.key])
         .select(
@@ -50,7 +51,7 @@ def price_change_effect(spark: SparkSession, bronze: str, days: int = 7) -> Data
         .where("old_price <> new_price")
     )
     daily_units = (
-        views.latest(TRANSACTIONS, "sale_date", "product_id", "quantity")
+        views.transactions("sale_date", "product_id", "quantity")
         .groupBy("product_id", "sale_date")
         .agg(F.sum("quantity").alias("units"))
     )
@@ -67,15 +68,15 @@ def price_change_effect(spark: SparkSession, bronze: str, days: int = 7) -> Data
     )
 
 
-def price_elasticity(spark: SparkSession, bronze: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, the percentage by which the quantity bought moves per percent of price.
 
     This is the least-squares slope of log quantity on log price, at the price of the sale date,
     with both centred per product: only a product's own price changes count, not the difference
     between cheap and dear products. Returns and products that sold at one price are left out.
     """
-    views = Views(spark, bronze)
-    purchases = views.latest(TRANSACTIONS, "sale_date", "product_id", "quantity").where("quantity > 0")
+    views = open_views(spark, folder)
+    purchases = views.transactions("sale_date", "product_id", "quantity").where("quantity > 0")
     price = F.col("unit_price")
     log_price, log_quantity = F.log(price), F.log("quantity")
     products = (

@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cutoffs import LAST_PUBLICATION
 from tillhouse.entities import INGESTION_TS, PRODUCTS, STORES, TRANSACTIONS, Entity
 from tillhouse.functions.columns import differs, in_cents
 from tillhouse.functions.dates import moment, month_start
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.temporal import join_as_of
 from tillhouse.plans.marts import SALES_COLUMNS, price_sales, with_amounts
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import Views, open_views
 
 
 def as_sold(transactions: DataFrame, views: Views, dimension: Entity, column: str) -> DataFrame:
@@ -22,53 +23,30 @@ def as_sold(transactions: DataFrame, views: Views, dimension: Entity, column: st
     return join_as_of(transactions, views.history(dimension), dimension.key, noon, [column])
 
 
-def sales_point_in_time(spark: SparkSession, bronze: str) -> DataFrame:
+def sales_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact at the price and region of the sale date, which later changes don't restate.
 
     Both are null for a sale without a date, or from before its product or store was first listed.
     """
-    views = Views(spark, bronze)
-    priced = as_sold(views.latest(TRANSACTIONS), views, PRODUCTS, "unit_price")
+    views = open_views(spark, folder)
+    priced = as_sold(views.transactions(), views, PRODUCTS, "unit_price")
     return with_amounts(as_sold(priced, views, STORES, "region")).select(*SALES_COLUMNS)
 
 
 def sales_restatement(
-    spark: SparkSession, bronze: str, published_before: date = date(2026, 2, 1)
+    spark: SparkSession, folder: str, published_before: date = LAST_PUBLICATION
 ) -> DataFrame:
     """The sales published from the loads before a given day that a rebuild today would change.
 
     The flags say why: the transaction was `corrected`, its price differs (`repriced`), or its
     region does (`moved`).
     """
-    key = TRANSACTIONS.key
-    then, now = Views(spark, bronze, published_before), Views(spark, bronze)
-
-    # One aggregation finds both versions of a transaction, so the fact is never joined to itself.
-    delivery = F.struct(INGESTION_TS, F.struct(*TRANSACTIONS.attributes).alias("state"))
-    was_published = F.col(INGESTION_TS) < moment(published_before)
-    rows = (
-        now.typed(TRANSACTIONS)
-        .where(F.isnotnull(key))
-        .select(key, delivery.alias("delivery"), was_published.alias("was_published"))
-        .groupBy(key)
-        .agg(
-            F.max(F.when(F.col("was_published"), F.col("delivery")))["state"].alias("old"),
-            F.max("delivery")["state"].alias("new"),
-        )
-        .where(F.isnotnull("old"))
-    )
-    for side, views in (("old", then), ("new", now)):
-        carried = rows.columns[1:]
-        products, stores = views.current(PRODUCTS, "unit_price"), views.current(STORES, "region")
-        rows = price_sales(rows.select("*", f"{side}.*"), products, stores, *carried).select(
-            key,
-            *carried,
-            F.col("unit_price").alias(f"{side}_price"),
-            F.col("region").alias(f"{side}_region"),
-            F.col("net_sales_amount").alias(f"{side}_net"),
-        )
-    return rows.select(
-        key,
+    views = open_views(spark, folder)
+    pairs = _old_and_new(views.typed(TRANSACTIONS), published_before)
+    pairs = _price_side(pairs, "old", views.before(published_before))
+    pairs = _price_side(pairs, "new", views)
+    return pairs.select(
+        TRANSACTIONS.key,
         differs("old", "new").alias("corrected"),
         differs("old_price", "new_price").alias("repriced"),
         differs("old_region", "new_region").alias("moved"),
@@ -79,13 +57,41 @@ def sales_restatement(
     ).where("corrected OR repriced OR moved")
 
 
-def category_margin(spark: SparkSession, bronze: str) -> DataFrame:
+def _old_and_new(deliveries: DataFrame, cutoff: date) -> DataFrame:
+    """Each transaction as it stood at `cutoff` and as it stands now, without a self-join."""
+    delivery = F.struct(INGESTION_TS, F.struct(*TRANSACTIONS.attributes).alias("state"))
+    was_loaded = F.col(INGESTION_TS) < moment(cutoff)
+    return (
+        deliveries.where(F.isnotnull(TRANSACTIONS.key))
+        .select(TRANSACTIONS.key, delivery.alias("delivery"), was_loaded.alias("was_loaded"))
+        .groupBy(TRANSACTIONS.key)
+        .agg(
+            F.max(F.when(F.col("was_loaded"), F.col("delivery")))["state"].alias("old"),
+            F.max("delivery")["state"].alias("new"),
+        )
+        .where(F.isnotnull("old"))
+    )
+
+
+def _price_side(pairs: DataFrame, side: str, views: Views) -> DataFrame:
+    """Add the price, region and net amount that `views` give to the `side` of each pair."""
+    products, stores = views.current(PRODUCTS, "unit_price"), views.current(STORES, "region")
+    carried = [name for name in pairs.columns if name != TRANSACTIONS.key]
+    return price_sales(pairs.select("*", f"{side}.*"), products, stores, *carried).select(
+        *pairs.columns,
+        F.col("unit_price").alias(f"{side}_price"),
+        F.col("region").alias(f"{side}_region"),
+        F.col("net_sales_amount").alias(f"{side}_net"),
+    )
+
+
+def category_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales, cost of goods and margin per month and category, at current prices.
 
     The three amounts cover only the `costed_count` sales that have both a net amount and a cost,
     so a missing cost never passes for profit.
     """
-    sales = Views(spark, bronze).priced("category", "sub_category", "cost_price")
+    sales = open_views(spark, folder).priced("category", "sub_category", "cost_price")
     is_costed = F.isnotnull("net_sales_amount") & F.isnotnull("cost_price")
     net_sales = F.sum(F.when(is_costed, F.col("net_sales_amount")))
     cost_of_goods = F.sum(F.when(is_costed, F.col("quantity") * F.col("cost_price")))
@@ -99,10 +105,10 @@ def category_margin(spark: SparkSession, bronze: str) -> DataFrame:
     )
 
 
-def top_products_by_region(spark: SparkSession, bronze: str, count: int = 10) -> DataFrame:
+def top_products_by_region(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The `count` products with the highest net sales in each month and region."""
     totals = (
-        Views(spark, bronze)
+        open_views(spark, folder)
         .sales()
         .where(F.isnotnull("sale_date") & F.isnotnull("net_sales_amount"))
         .groupBy(month_start("sale_date").alias("sale_month"), "region", "product_id")
@@ -113,7 +119,7 @@ def top_products_by_region(spark: SparkSession, bronze: str, count: int = 10) ->
     return best.select("sale_month", "region", "place", "product_id", "units", "total_sales")
 
 
-def sales_rollup(spark: SparkSession, bronze: str) -> DataFrame:
+def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, units and distinct customers per month and store, with subtotals and a grand total.
 
     `grain` tells a subtotal from a group whose store, region or month is null in the data.
@@ -121,7 +127,7 @@ def sales_rollup(spark: SparkSession, bronze: str) -> DataFrame:
     levels = ("sale_month", "region", "store_id")
     # The rollup repeats each input row four times, so it starts from one row per customer.
     visits = (
-        Views(spark, bronze)
+        open_views(spark, folder)
         .sales()
         .withColumn("sale_month", month_start("sale_date"))
         .groupBy(*levels, "customer_id")
@@ -142,13 +148,13 @@ def sales_rollup(spark: SparkSession, bronze: str) -> DataFrame:
     return totals.select("grain", *levels, "sale_count", "customer_count", "units", "total_sales")
 
 
-def store_rolling_sales(spark: SparkSession, bronze: str) -> DataFrame:
+def store_rolling_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's daily net sales beside its trailing week, month to date and a week earlier.
 
     The spans are calendar days, however many of them had sales. The windows see one row per day.
     """
     days = (
-        Views(spark, bronze)
+        open_views(spark, folder)
         .priced()
         .where("store_id IS NOT NULL AND sale_date IS NOT NULL AND net_sales_amount IS NOT NULL")
         .groupBy("store_id", "sale_date")

@@ -1,7 +1,9 @@
 WITH fields AS (
     SELECT customer_id, start_at AS changed_at,
-           unnest(['first_name', 'last_name', 'gender', 'birth_date', 'city', 'join_date']) AS column_name,
-           unnest([first_name, last_name, gender, birth_date::VARCHAR, city, join_date::VARCHAR]) AS new_value
+           unnest(['first_name', 'last_name', 'gender', 'birth_date', 'city', 'join_date'])
+               AS column_name,
+           unnest([first_name, last_name, gender, birth_date::VARCHAR, city, join_date::VARCHAR])
+               AS new_value
     FROM {{customers_scd2}}
 )
 SELECT customer_id, changed_at, column_name, lag(new_value) OVER timeline AS old_value, new_value

@@ -1,6 +1,6 @@
 WITH transactions AS (SELECT *, sale_date + TIME '12:00' AS noon FROM {{dedup_transactions}})
-SELECT transaction_id, sale_date, customer_id, t.product_id, t.store_id, region, quantity, unit_price,
-       discount, payment_method,
+SELECT transaction_id, sale_date, customer_id, t.product_id, t.store_id, region, quantity,
+       unit_price, discount, payment_method,
        quantity * unit_price AS gross_sales_amount,
        quantity * unit_price - coalesce(discount, 0) AS net_sales_amount
 FROM transactions AS t

@@ -102,24 +102,5 @@ RETAIL_RULES = (
     EntityRule("transaction", "transactions"),
 )
 
-# Header names of feeds that write PascalCase, and the columns they stand for.
-PASCAL_CASE_HEADERS = {
-    "CustomerID": "customer_id",
-    "FirstName": "first_name",
-    "LastName": "last_name",
-    "BirthDate": "birth_date",
-    "JoinDate": "join_date",
-    "ProductID": "product_id",
-    "ProductName": "product_name",
-    "SubCategory": "sub_category",
-    "UnitPrice": "unit_price",
-    "CostPrice": "cost_price",
-    "StoreID": "store_id",
-    "StoreName": "store_name",
-    "TransactionID": "transaction_id",
-    "Date": "sale_date",
-    "PaymentMethod": "payment_method",
-}
-
 # The account that tills use for shoppers without a customer card.
 WALK_IN_CUSTOMER = "C00000000"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def ddl(types: Mapping[str, str]) -> str:
+    """A schema, as text, from column names and their types."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+
+
 def literal_column(name: str) -> Column:
     """The column called exactly `name`, even if a file header put dots or backticks in it."""
     return F.col(quoted(name))

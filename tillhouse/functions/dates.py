@@ -30,6 +30,12 @@ def year_month(day: Column | str) -> Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
+def year_months(first_day: date, last_day: date) -> list[int]:
+    """The values that `year_month` takes from one day to another."""
+    first, last = (day.year * 100 + day.month for day in (first_day, last_day))
+    return [number for number in range(first, last + 1) if 1 <= number % 100 <= 12]
+
+
 def minute_index(timestamp: Column) -> Column:
     """A number that rises by one with each minute of a zoneless timestamp."""
     return F.floor((timestamp - moment(date(1970, 1, 1))).cast("bigint") / 60)

@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillhouse.entities import TRANSACTIONS, WALK_IN_CUSTOMER
-from tillhouse.plans.views import Views
+from tillhouse.entities import WALK_IN_CUSTOMER
+from tillhouse.plans.views import Views, open_views
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import no_rows
 
+# Each task holds a tree of baskets in memory, so their number has to grow with the baskets.
+_BASKETS_PER_TASK = 200_000
+
 
 def purchases(views: Views) -> DataFrame:
     """Dated sales of a product to one person: no returns, and not the shared walk-in account."""
-    rows = views.latest(TRANSACTIONS, "sale_date", "customer_id", "product_id", "store_id", "quantity")
+    rows = views.transactions("sale_date", "customer_id", "product_id", "store_id", "quantity")
     is_purchase = (F.col("quantity") > 0) & (F.col("customer_id") != WALK_IN_CUSTOMER)
     return rows.where(is_purchase).dropna(subset=["sale_date", "product_id"])
 
 
-def frequent_product_sets(spark: SparkSession, bronze: str, min_baskets: int = 5) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, folder: str, min_baskets: int = 5) -> DataFrame:
     """Every set of two or more products that at least `min_baskets` baskets contain.
 
     A basket is what one customer bought in one store on one day, and `support` is a set's share
@@ -29,21 +31,23 @@ def frequent_product_sets(spark: SparkSession, bronze: str, min_baskets: int = 5
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
     baskets = materialize(
-        purchases(Views(spark, bronze))
+        purchases(open_views(spark, folder))
         .where(F.isnotnull("store_id"))
         .groupBy("customer_id", "store_id", "sale_date")
         .agg(F.collect_set("product_id").alias("items"))
         .select("items")
     )
-    basket_count = baskets.count()
-    shared = baskets.where(F.size("items") > 1)
-    shared_count = shared.count()
+    has_several = F.size("items") > 1
+    basket_count, shared_count = baskets.select(F.count("*"), F.count_if(has_several)).first()
     if shared_count < min_baskets:
-        sets = no_rows(spark, StructType.fromDDL("items array<string>, freq bigint"))
+        sets = no_rows(spark, "items array<string>, freq bigint")
     else:
         # The threshold is a fraction; half a basket less keeps it from landing just too high.
-        sets = FPGrowth(minSupport=(min_baskets - 0.5) / shared_count).fit(shared).freqItemsets
-    return sets.where(F.size("items") > 1).select(
+        least_share = (min_baskets - 0.5) / shared_count
+        tasks = max(spark.sparkContext.defaultParallelism, shared_count // _BASKETS_PER_TASK)
+        miner = FPGrowth(minSupport=least_share, numPartitions=tasks)
+        sets = miner.fit(baskets.where(has_several)).freqItemsets
+    return sets.where(has_several).select(
         F.array_join(F.sort_array("items"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("basket_count"),

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cutoffs import HOLDOUT_START
 from tillhouse.plans.marts import region_totals
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import open_views
 from tillhouse.sources.scratch import materialize
 
 _LEVEL_DAYS = 28
@@ -16,7 +17,7 @@ _PATTERN_DAYS = 56
 
 
 def region_sales_forecast(
-    spark: SparkSession, bronze: str, first_day: date = date(2026, 2, 16), days: int = 14
+    spark: SparkSession, folder: str, first_day: date = HOLDOUT_START, days: int = 14
 ) -> DataFrame:
     """Forecast `days` days from `first_day` on, from earlier sales only, beside what happened.
 
@@ -27,7 +28,7 @@ def region_sales_forecast(
     """
     day, amount = F.col("day"), F.coalesce("total_sales", F.lit(0.0))
     totals = materialize(
-        region_totals(Views(spark, bronze).sales())
+        region_totals(open_views(spark, folder).sales())
         .withColumn("day", F.datediff("sale_date", F.lit(first_day)))
         .where(F.isnotnull("region") & day.between(-_PATTERN_DAYS, days - 1))
         .select("region", "day", "total_sales")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import skew_join
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import open_views
 
 # What sources write when they don't know a birth date.
 UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
@@ -31,14 +31,14 @@ def personal_details(typed: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_customer_groups(spark: SparkSession, bronze: str) -> DataFrame:
+def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group accounts that ever shared a full name and birth date, directly or through others.
 
     Old deliveries count, so a changed surname links the accounts under the old and the new name.
     Every account gets a row, with the least id of its group and the group's size.
     """
     identity = ["first_name", "last_name", "birth_date"]
-    details = personal_details(Views(spark, bronze).typed(CUSTOMERS))
+    details = personal_details(open_views(spark, folder).typed(CUSTOMERS))
     claims = details.select("customer_id", *identity).dropna().distinct()
     # Linking each account to the first with its identity connects as much as all pairs would.
     firsts = claims.groupBy(*identity).agg(F.min("customer_id").alias("first_id"))

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import TRANSACTIONS
-from tillhouse.plans.views import Views
+from tillhouse.cutoffs import LAPSE_HOLDOUT_START
+from tillhouse.plans.views import open_views
 from tillhouse.sources.scratch import materialize
 
 # Visits are counted over fixed spans, so that they mean the same when learning and when scoring.
@@ -19,7 +19,7 @@ _LOOKBACK_DAYS = 70
 
 
 def customer_lapse_prediction(
-    spark: SparkSession, bronze: str, as_of: date = date(2026, 2, 9), days: int = 28
+    spark: SparkSession, folder: str, as_of: date = LAPSE_HOLDOUT_START, days: int = 28
 ) -> DataFrame:
     """Score the chance that a customer has no sale in the `days` from `as_of` on.
 
@@ -27,15 +27,16 @@ def customer_lapse_prediction(
     by `as_of`. Later sales only fill `lapsed`, the outcome to hold `lapse_score` against.
     """
     visits = (
-        Views(spark, bronze)
-        .latest(TRANSACTIONS, "sale_date", "customer_id")
+        open_views(spark, folder)
+        .transactions("sale_date", "customer_id")
         .select("customer_id", "sale_date")
         .dropna()
         .distinct()
     )
+    past, now = _record(as_of - timedelta(days), days), _record(as_of, days)
     customers = materialize(
         visits.groupBy("customer_id")
-        .agg(_record(as_of - timedelta(days), days).alias("past"), _record(as_of, days).alias("now"))
+        .agg(past.alias("past"), now.alias("now"))
         .where(F.isnotnull("now.recency_days"))
     )
     examples = _with_features(customers.select("past.*").where(F.isnotnull("recency_days")))

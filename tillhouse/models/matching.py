@@ -18,7 +18,7 @@ from tillhouse.entities import CUSTOMERS
 from tillhouse.models.identity import personal_details
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import open_views
 from tillhouse.sources.scratch import materialize
 
 
@@ -43,7 +43,7 @@ AGREEMENT = {
 
 
 def fuzzy_customer_matching(
-    spark: SparkSession, bronze: str, min_score: float = 0.5, duplicates_per_account: float = 0.2
+    spark: SparkSession, folder: str, min_score: float = 0.5, duplicates_per_account: float = 0.2
 ) -> DataFrame:
     """Pairs of accounts with the probability, `score`, that they belong to one person.
 
@@ -51,10 +51,12 @@ def fuzzy_customer_matching(
     from the two delivered versions that agree best. `duplicates_per_account` is the prior: how
     many other accounts of its owner an account is expected to have.
 
-    Accounts that share a match key are each paired with the first of them, not with one another.
-    The pairs connect the same people as all pairs would, but grow only linearly.
+    Accounts that share a match key are each paired with the first of them, not with one another,
+    so the pairs grow only linearly. Two accounts that agree in more than the key also share a
+    finer key, whose first account agrees with both just as well. They are therefore connected,
+    directly or through it, however crowded the coarser key is.
     """
-    details = materialize(personal_details(Views(spark, bronze).typed(CUSTOMERS)).distinct())
+    details = materialize(personal_details(open_views(spark, folder).typed(CUSTOMERS)).distinct())
     levels = {f"{name}_match": _agreement_level(name) for name in AGREEMENT}
     pairs = _with_evidence(_candidate_pairs(details).withColumns(levels), details)
 
@@ -86,14 +88,20 @@ def _candidate_pairs(details: DataFrame) -> DataFrame:
 
 
 def _with_match_keys(details: DataFrame) -> DataFrame:
-    """Keys for: any two of the names and the birth date, a typo in the date, a typo in a name."""
+    """One row per version of an account and match key.
+
+    The keys are any two of the names and the birth date, with and without the city, and all three
+    with a typing error in the date or in a name.
+    """
     first, last, born = (F.col(name) for name in ("first_name", "last_name", "birth_date"))
 
     def key(kind: str, *pieces: Column) -> Column:
         is_complete = reduce(and_, map(F.isnotnull, pieces))
         return F.when(is_complete, F.xxhash64(F.lit(kind), *pieces))
 
-    keys = [key("first", first, born), key("last", last, born), key("name", first, last)]
+    two_fields = {"first": (first, born), "last": (last, born), "name": (first, last)}
+    keys = [key(kind, *fields) for kind, fields in two_fields.items()]
+    keys += [key(kind, *fields, F.col("city")) for kind, fields in two_fields.items()]
     keys += [key("date", first, last, variant) for variant in _date_variants(born)]
     version, full_name = F.struct(*details.columns).alias("one"), F.concat(first, F.lit(" "), last)
     plain = details.select(version, F.explode(F.array(*keys)).alias("key"))
@@ -138,7 +146,7 @@ def _agreement_level(name: str) -> Column:
 
 
 def _with_evidence(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Add the product of the fields' likelihood ratios. Agreeing on a rare value counts for more."""
+    """Add the product of the fields' likelihood ratios. A shared rare value counts for more."""
     # Accounts with equal details count once, or one person's many accounts would look common.
     people = details.drop("customer_id").distinct()
     as_text = [F.col(name).cast("string").alias(name) for name in AGREEMENT]

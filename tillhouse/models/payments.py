@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import TRANSACTIONS, WALK_IN_CUSTOMER
+from tillhouse.cutoffs import HOLDOUT_START
+from tillhouse.entities import WALK_IN_CUSTOMER
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import open_views
 from tillhouse.sources.scratch import materialize
 
 # Spark's grouping ids for the counts per customer, per store and over the whole chain.
@@ -18,7 +19,7 @@ _CUSTOMER, _STORE, _CHAIN = 1, 2, 3
 
 
 def payment_method_prediction(
-    spark: SparkSession, bronze: str, first_day: date = date(2026, 2, 16)
+    spark: SparkSession, folder: str, first_day: date = HOLDOUT_START
 ) -> DataFrame:
     """Predict the method of each transaction from `first_day` on, beside the actual one, if any.
 
@@ -26,7 +27,7 @@ def payment_method_prediction(
     is the customer's most used method. For anonymous, walk-in and new customers it is that of the
     store, and for a new store that of the chain.
     """
-    transactions = Views(spark, bronze).latest(TRANSACTIONS)
+    transactions = open_views(spark, folder).transactions()
     tallies = (
         transactions.where((F.col("sale_date") < first_day) & F.isnotnull("payment_method"))
         .groupingSets(

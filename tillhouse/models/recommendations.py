@@ -9,23 +9,26 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.cutoffs import HOLDOUT_START
 from tillhouse.models.baskets import purchases
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import open_views
 from tillhouse.sources.scratch import materialize
 
 # Each taste group also counts this share of all buyers, which ranks the products it never bought.
 _SMOOTHING = 0.01
 
+_PURCHASE = ["customer_id", "product_id"]
+
 
 def product_recommendations(
     spark: SparkSession,
-    bronze: str,
-    as_of: date = date(2026, 2, 16),
+    folder: str,
+    as_of: date = HOLDOUT_START,
     count: int = 10,
     tastes: int = 16,
     shortlist: int = 200,
@@ -37,9 +40,7 @@ def product_recommendations(
     """
     is_early = F.col("sale_date") < as_of
     history = materialize(
-        purchases(Views(spark, bronze))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(is_early).alias("early"))
+        purchases(open_views(spark, folder)).groupBy(*_PURCHASE).agg(F.max(is_early).alias("early"))
     )
     bought = history.where("early").drop("early")
     members = materialize(_assign_tastes(bought, _seed_tastes(bought, tastes), tastes))
@@ -48,8 +49,8 @@ def product_recommendations(
     customers = members.select("customer_id", F.col("tastes")[0].alias("taste"))
 
     best = _best_unbought(customers, bought, scores, count, max(shortlist, count))
-    later = history.where(~F.col("early")).select("customer_id", "product_id", F.lit(True).alias("hit"))
-    checked = best.join(later, ["customer_id", "product_id"], "left").fillna(False, "hit")
+    bought_later = history.where(~F.col("early")).select(*_PURCHASE, F.lit(True).alias("hit"))
+    checked = best.join(bought_later, _PURCHASE, "left").fillna(False, "hit")
     return checked.select("customer_id", "place", "product_id", "hit")
 
 
@@ -64,13 +65,13 @@ def _seed_tastes(bought: DataFrame, tastes: int) -> DataFrame:
 
 def _popularity(bought: DataFrame, members: DataFrame, tastes: int) -> DataFrame:
     """Per product, an array with its smoothed number of buyers in each taste group."""
-    weight = 1 / F.size("tastes")
-    buyers = [
-        F.sum(F.when(F.array_contains("tastes", taste), weight).otherwise(0)) + F.count("*") * _SMOOTHING
-        for taste in range(tastes)
-    ]
+
+    def buyers_in(taste: int) -> Column:
+        share = F.when(F.array_contains("tastes", taste), 1 / F.size("tastes")).otherwise(0)
+        return F.sum(share) + F.count("*") * _SMOOTHING
+
     joined = skew_join(bought, members, ["customer_id"], "left")
-    return joined.groupBy("product_id").agg(F.array(*buyers).alias("buyers"))
+    return joined.groupBy("product_id").agg(F.array(*map(buyers_in, range(tastes))).alias("buyers"))
 
 
 def _assign_tastes(bought: DataFrame, members: DataFrame, tastes: int) -> DataFrame:
@@ -100,6 +101,29 @@ def _best_unbought(
     """
     order = [F.desc("score"), F.asc("product_id")]
     listed = materialize(top_per_group(scores, ["taste"], order, shortlist, place="rank"))
+    picks = materialize(_pick_from_shortlists(customers, bought, listed, count, shortlist))
+
+    settled = picks.where("settled").select(
+        "customer_id", F.posexplode("picks").alias("position", "product_id")
+    )
+    settled = settled.withColumn("place", F.col("position") + 1)
+    remaining = (
+        picks.where(~F.col("settled"))
+        .select("customer_id", "taste")
+        .join(scores, "taste")
+        .join(bought, _PURCHASE, "anti")
+    )
+    searched = top_per_group(remaining, ["customer_id"], order, count, place="place")
+    return settled.select(*_PURCHASE, "place").union(searched.select(*_PURCHASE, "place"))
+
+
+def _pick_from_shortlists(
+    customers: DataFrame, bought: DataFrame, listed: DataFrame, count: int, shortlist: int
+) -> DataFrame:
+    """Each customer's `picks`, which are `settled` if the shortlist was long enough for them.
+
+    Every array here is bounded by the parameters: `shortlist` products for each taste.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
     lists = listed.groupBy("taste").agg(in_order.alias("listed"))
     owned = (
@@ -107,23 +131,11 @@ def _best_unbought(
         .groupBy("customer_id")
         .agg(F.collect_list("product_id").alias("owned"))
     )
-    # The lists are bounded by the parameters: `shortlist` products for each taste.
-    picks = (
+    unbought = F.coalesce(F.array_except("listed", "owned"), "listed")
+    return (
         customers.join(owned, "customer_id", "left")
         .join(F.broadcast(lists), "taste")
-        .withColumn("picks", F.slice(F.coalesce(F.array_except("listed", "owned"), "listed"), 1, count))
+        .withColumn("picks", F.slice(unbought, 1, count))
         .withColumn("settled", (F.size("picks") == count) | (F.size("listed") < shortlist))
-    )
-    picks = materialize(picks.select("customer_id", "taste", "picks", "settled"))
-
-    settled = picks.where("settled").select("customer_id", F.posexplode("picks").alias("at", "product_id"))
-    remaining = (
-        picks.where(~F.col("settled"))
-        .select("customer_id", "taste")
-        .join(scores, "taste")
-        .join(bought, ["customer_id", "product_id"], "anti")
-    )
-    searched = top_per_group(remaining, ["customer_id"], order, count, place="place")
-    return settled.select("customer_id", (F.col("at") + 1).alias("place"), "product_id").unionByName(
-        searched.select("customer_id", "place", "product_id")
+        .select("customer_id", "taste", "picks", "settled")
     )

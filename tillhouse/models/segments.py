@@ -9,15 +9,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.cutoffs import REPORTING_DAY
 from tillhouse.entities import WALK_IN_CUSTOMER
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import Views, open_views
 from tillhouse.sources.scratch import materialize
 
 _MEASURES = ("recency_days", "active_days", "spend")
 
 
 def customer_segments(
-    spark: SparkSession, bronze: str, as_of: date = date(2026, 3, 13), segments: int = 5
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, segments: int = 5
 ) -> DataFrame:
     """Give every customer with a sale before `as_of` one of `segments` k-means clusters.
 
@@ -25,9 +26,10 @@ def customer_segments(
     or its outliers. The centres are fitted on a grid of a tenth of a standard deviation, weighted
     by customers, so the iterations cost the same however many customers there are.
     """
-    customers = materialize(_measures(Views(spark, bronze), as_of))
+    customers = materialize(_measures(open_views(spark, folder), as_of))
     logs = [F.log1p(name) for name in _MEASURES]
-    means, spreads = customers.select(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = [F.array(*map(statistic, logs)) for statistic in (F.avg, F.stddev_pop)]
+    means, spreads = customers.select(*moments).first()
     if not any(spreads):
         return customers.withColumn("segment", F.lit(0))
 

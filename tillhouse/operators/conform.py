@@ -24,7 +24,7 @@ def conform(raw: DataFrame, entity: Entity, strict: bool = False) -> DataFrame:
     present = {name.lower() for name in raw.columns}
     missing = [name for name in (*entity.columns, *SILVER_LINEAGE) if name.lower() not in present]
     if missing:
-        raise MissingColumnError(f"bronze {entity.name} lack required columns: {', '.join(missing)}")
+        raise MissingColumnError(f"bronze {entity.name} lack the columns {', '.join(missing)}")
 
     def typed(name: str, data_type: str) -> Column | str:
         if data_type == "string":

@@ -30,6 +30,10 @@ class StoredHistory:
     exclude: Sequence[str] = ()
     slice_by: Column | None = None
 
+    def current(self) -> DataFrame:
+        """The open version of every key. The files of closed versions are not read."""
+        return self.table.read([OPEN_PART])
+
     def versions_of(self, changes: DataFrame) -> DataFrame:
         return build_history(changes, self.keys, self.sequence, self.exclude, self.slice_by)
 
@@ -45,28 +49,29 @@ class StoredHistory:
         time 1 and A at 3 there is one version, yet a late B at 2 has to give A, B, A. Rows that
         are merged a second time change nothing.
         """
-        new, earlier = self._tracked(new), self._tracked(earlier)
+        new = self._tracked(new)
         if not self.table.is_mergeable():
-            self.rebuild(earlier.unionByName(new))
+            self.rebuild(self._tracked(earlier).unionByName(new))
             return
 
-        current = self.table.read([OPEN_PART], self.versions_of(new).schema)
-        openers = current.drop(END).withColumnRenamed(START, self.sequence)
-        horizon = earlier.unionByName(openers).select(F.max(self.sequence)).scalar()
-        is_late = F.coalesce(F.col(self.sequence) <= horizon, F.lit(False))
-        any_late = new.select(is_late.alias("late")).select(F.max("late")).first()[0]
-        if any_late is None:
+        # An open version acts like the change that opened it.
+        schema = new.withColumnRenamed(self.sequence, START).schema
+        openers = self.table.read([OPEN_PART], schema).withColumnRenamed(START, self.sequence)
+        seen = earlier.select(self.sequence).union(openers.select(self.sequence))
+        has_rows, has_late_rows = self._compare_in_time(new, seen)
+        if not has_rows:
             return
 
         touched = new.select(*self.keys).distinct()
         changes = new.unionByName(openers.join(touched, list(self.keys), "semi"))
-        if not any_late:
+        if not has_late_rows:
             self._write(self.versions_of(changes), touched, rebuilt=None)
             return
+        late_rows = new.where(F.col(self.sequence) <= seen.select(F.max(self.sequence)).scalar())
         with temporary_folder(self.table.spark) as scratch:
-            late = materialize(new.where(is_late).select(*self.keys).distinct(), scratch)
-            changes = changes.unionByName(skew_join(earlier, late, self.keys, "semi"))
-            self._write(self.versions_of(changes), touched, rebuilt=late)
+            late = materialize(late_rows.select(*self.keys).distinct(), scratch)
+            logged = skew_join(self._tracked(earlier), late, self.keys, "semi")
+            self._write(self.versions_of(changes.unionByName(logged)), touched, rebuilt=late)
 
     def replace_keys(self, keys: DataFrame, versions: DataFrame) -> None:
         """Make `versions` the whole history of the distinct `keys`."""
@@ -76,13 +81,21 @@ class StoredHistory:
         untracked = [name for name in self.exclude if name != self.sequence]
         return changes.where(is_placeable(self.keys, self.sequence)).drop(*untracked)
 
+    def _compare_in_time(self, new: DataFrame, seen: DataFrame) -> tuple[bool, bool]:
+        """Whether there are `new` rows at all, and whether any is no later than a `seen` one."""
+        times = new.select(F.col(self.sequence).alias("new")).unionByName(
+            seen.toDF("seen"), allowMissingColumns=True
+        )
+        count, overlaps = times.select(F.count("new"), F.min("new") <= F.max("seen")).first()
+        return count > 0, bool(overlaps)
+
     def _write(self, versions: DataFrame, touched: DataFrame, rebuilt: DataFrame | None) -> None:
         """Swap in `versions`: `touched` keys lose their open version, `rebuilt` keys lose all."""
         stored_parts, schema = self.table.parts(), versions.schema
         new_part = max(stored_parts) + 1
         parts = [OPEN_PART, new_part]
         current = self.table.read_with_part([OPEN_PART], schema)
-        rows = _filed(versions, new_part).unionByName(current.join(touched, list(self.keys), "anti"))
+        rows = _filed(versions, new_part).unionByName(current.join(touched, [*self.keys], "anti"))
         if rebuilt is not None:
             closed = self.table.read_with_part(set(stored_parts) - {OPEN_PART}, schema)
             outdated = distinct_parts(skew_join(closed, rebuilt, self.keys, "semi"))

@@ -66,6 +66,25 @@ def field_changes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def timeline_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Flag each version that breaks a rule of type-2 histories.
+
+    A version must end where the next one starts: earlier leaves a `gap`, later or never is an
+    `overlap`. It is `redundant` if the next one holds the same values, and `unfinished` if it is
+    a key's last and yet closed.
+    """
+    timeline = Window.partitionBy(*keys).orderBy(START, F.asc_nulls_last(END))
+    state, end = F.struct(*_attributes(history, keys)), F.col(END)
+    next_start = F.lead(START).over(timeline)
+    faults = {
+        "gap": end < next_start,
+        "overlap": next_start.isNotNull() & (end.isNull() | (end > next_start)),
+        "redundant": F.equal_null(state, F.lead(state).over(timeline)),
+        "unfinished": next_start.isNull() & end.isNotNull(),
+    }
+    return history.withColumns(faults).fillna(False, list(faults))
+
+
 def snapshot_diff(
     history: DataFrame, keys: Sequence[str], old_moment: Column, new_moment: Column
 ) -> DataFrame:

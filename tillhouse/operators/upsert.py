@@ -2,88 +2,133 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.sources.tables import PART, Table, distinct_parts
+from tillhouse.sources.scratch import materialize, temporary_folder
+from tillhouse.sources.tables import PART, Table
 
-IS_STORED = "_is_stored"
 INSERTED_RUN = "inserted_run"
 LAST_RUN = "last_run"
 
+# A broadcast table of this many 64-bit hashes takes about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
+_KEY_HASH = "_key_hash"
+
+
+class Overlap(NamedTuple):
+    """The stored `parts` that an increment touches, and their rows in two groups.
+
+    The `rivals` include every row whose key is in the increment. The `bystanders` can't change.
+    """
+
+    parts: list[int]
+    rivals: DataFrame
+    bystanders: DataFrame
+
 
 @dataclass(frozen=True, eq=False)
 class LatestRows:
     """Keeps `table` equal to `latest_per_key` over all the rows it has been given.
 
-    `part_of` says where a row with a new key goes, for instance into its month of loading. A key
-    stays in that part for good. Recent keys, which get most corrections, thus lie together, and
-    old parts are left alone.
+    `part_of` says where a row goes, for instance into its month of loading. Recent keys, which get
+    most corrections, then lie together, and old parts are left alone.
     """
 
     table: Table
     key: str
     sequence: str
     part_of: Column
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS
+
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the part that each belongs in."""
+        return rows.withColumn(PART, self.part_of)
+
+    def latest(self, rows: DataFrame, **summaries: Column) -> DataFrame:
+        return latest_per_key(rows, [self.key], self.sequence, **summaries)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the table by the latest of `rows`."""
-        latest = latest_per_key(rows, [self.key], self.sequence)
-        self.table.replace(latest.withColumn(PART, self.part_of))
+        self.table.replace(self.filed(self.latest(rows)))
 
-    def upsert(self, rows: DataFrame, run: int | None = None) -> list[int]:
+    def upsert(
+        self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None
+    ) -> list[int]:
         """Insert new keys and replace superseded rows; return the parts that were rewritten.
 
         A row that is older than the stored one replaces nothing, and ties break as they do in
         `latest_per_key`. Increments can therefore be applied in any order, and more than once.
 
-        With a `run` number, each row records the first run that held its key (`inserted_run`) and
-        the first that held the row itself (`last_run`).
+        `enrich` may add columns to the rows. It runs once, while their keys are read thrice.
+        """
+        return self._merge(rows, enrich(rows) if enrich else rows, self.latest)
+
+    def upsert_run(self, rows: DataFrame, run: int) -> list[int]:
+        """Like `upsert`, for a table that records where its rows came from.
+
+        `inserted_run` is the first run that held the key, `last_run` the first that held the row.
         """
-        pick = self.winners
-        if run is not None:
-            rows = rows.withColumns({INSERTED_RUN: F.lit(run), LAST_RUN: F.lit(run)})
-            pick = self._winners_with_runs
-        incoming = self.incoming(rows)
+
+        def latest_of_first_run(contenders: DataFrame) -> DataFrame:
+            # The greatest row wins, so the run is negated to let the earlier of two copies stay.
+            negated, summaries = -F.col(LAST_RUN), {INSERTED_RUN: F.min(INSERTED_RUN)}
+            winners = self.latest(contenders.withColumn(LAST_RUN, negated), **summaries)
+            return winners.withColumn(LAST_RUN, negated)
+
+        numbered = rows.withColumns({INSERTED_RUN: F.lit(run), LAST_RUN: F.lit(run)})
+        return self._merge(rows, numbered, latest_of_first_run)
+
+    @contextmanager
+    def overlap(
+        self, stored: DataFrame, rows: DataFrame, more_parts: Collection[int] = ()
+    ) -> Iterator[Overlap]:
+        """What `rows` touch of the `stored` table. The result can be used within the block.
+
+        Only keys are read to find it, and only those in the range of the increment: where keys
+        rise with time, Parquet's statistics skip all old files. If few stored keys are contested,
+        they are broadcast to set their rows apart, and the bystanders are never shuffled. Beyond
+        that limit, all rows of the touched parts count as rivals. The rows of `more_parts` are
+        added to the bystanders, for a caller that has other reasons to rewrite them.
+        """
+        key, key_hash = F.col(self.key), F.xxhash64(self.key)
+        extent = self.filed(rows).select(F.min(key), F.max(key), F.collect_set(PART))
+        least, greatest, receiving_parts = extent.first()
+        candidates = stored.where(key.isNull() | key.between(F.lit(least), F.lit(greatest)))
+        delivered = rows.select(key_hash.alias(_KEY_HASH)).distinct()
+        known = candidates.select(key_hash.alias(_KEY_HASH), PART)
+
+        with temporary_folder(self.table.spark) as scratch:
+            contested = materialize(known.join(delivered, _KEY_HASH, "semi"), scratch)
+            key_count, losing_parts = contested.select(F.count("*"), F.collect_set(PART)).first()
+            parts = sorted({*receiving_parts, *losing_parts, *more_parts})
+            contested_rows = stored.where(F.col(PART).isin(losing_parts))
+            bystanders = stored.where(F.col(PART).isin(list(set(parts) - set(losing_parts))))
+            if key_count > self.max_broadcast_keys:
+                yield Overlap(parts, contested_rows, bystanders)
+                return
+            hashes = F.broadcast(contested.select(_KEY_HASH))
+            rivals = contested_rows.join(hashes, key_hash == F.col(_KEY_HASH), "semi")
+            spared = contested_rows.join(hashes, key_hash == F.col(_KEY_HASH), "anti")
+            yield Overlap(parts, rivals, bystanders.unionByName(spared))
+
+    def _merge(
+        self, keys: DataFrame, rows: DataFrame, pick: Callable[[DataFrame], DataFrame]
+    ) -> list[int]:
+        """Merge `rows`, which have the same keys and sequence values as the cheaper `keys`."""
+        incoming = self.filed(rows)
         if not self.table.is_mergeable():
-            self.create(pick(incoming))
+            self.table.create(pick(incoming))
             return self.table.parts()
-
         stored = self.table.read_with_part(schema=rows.schema)
-        parts = self.touched_parts(stored, incoming)
-        rivals = stored.where(F.col(PART).isin(parts)).withColumn(IS_STORED, F.lit(True))
-        self.table.replace_parts(pick(rivals.unionByName(incoming)), parts)
+        with self.overlap(stored, keys) as (parts, rivals, bystanders):
+            winners = pick(rivals.unionByName(incoming))
+            self.table.replace_parts(winners.unionByName(bystanders), parts)
         return parts
-
-    def create(self, rows: DataFrame) -> None:
-        """Store a first increment, unless that would take the place of earlier rows."""
-        self.table.refuse_damage()
-        if self.table.exists():
-            raise ValueError(f"can't merge into {self.table.path}: it is not divided into parts")
-        self.table.replace(rows)
-
-    def incoming(self, rows: DataFrame) -> DataFrame:
-        """Mark `rows` as not stored yet, and name the part they go to if their key is new."""
-        return rows.withColumns({PART: self.part_of, IS_STORED: F.lit(False)})
-
-    def touched_parts(self, stored: DataFrame, incoming: DataFrame) -> list[int]:
-        """The parts that hold an incoming key or may receive one. Only the keys are read."""
-        keys = incoming.select(F.col(self.key).alias("_key")).distinct()
-        known = stored.join(keys, F.equal_null(self.key, "_key"), "semi")
-        return distinct_parts(known.select(PART).union(incoming.select(PART)))
-
-    def winners(self, contenders: DataFrame, **summaries: Column) -> DataFrame:
-        """The latest of each key's stored and incoming rows, in the part where the key lives."""
-        home = F.coalesce(F.max(F.when(F.col(IS_STORED), F.col(PART))), F.min(PART))
-        summaries = {**summaries, PART: home, IS_STORED: F.max(IS_STORED)}
-        return latest_per_key(contenders, [self.key], self.sequence, **summaries).drop(IS_STORED)
-
-    def _winners_with_runs(self, contenders: DataFrame) -> DataFrame:
-        # The greatest row wins, so the run is negated to let the earlier of two copies stay.
-        negated = -F.col(LAST_RUN)
-        first_run = {INSERTED_RUN: F.min(INSERTED_RUN)}
-        winners = self.winners(contenders.withColumn(LAST_RUN, negated), **first_run)
-        return winners.withColumn(LAST_RUN, negated)

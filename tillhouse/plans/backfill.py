@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import year_month
+from tillhouse.functions.dates import year_month, year_months
 from tillhouse.plans.marts import region_totals
 from tillhouse.sources.tables import PART, Table
 
@@ -27,8 +27,7 @@ def backfill_daily_sales(sales: DataFrame, gold: str, first_day: date, last_day:
     """
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
-    first, last = (day.year * 12 + day.month - 1 for day in (first_day, last_day))
-    months = [year * 100 + month + 1 for year, month in (divmod(i, 12) for i in range(first, last + 1))]
+    months = year_months(first_day, last_day)
     in_range = F.col("sale_date").between(first_day, last_day)
 
     table = Table(sales.sparkSession, gold, DAILY_TOTALS)

@@ -3,54 +3,49 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from functools import partial, reduce
+from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from tillhouse.entities import BRONZE_LINEAGE, ENTITIES, INGESTION_TS, RETAIL_RULES, EntityRule
-from tillhouse.session import concurrently
+from tillhouse.functions.columns import ddl
+from tillhouse.lake import Lake, raw_table
+from tillhouse.session import concurrently, log_stored
 from tillhouse.sources.csv_files import column_names, failed_file, read_csv_files
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.landing import FILES_PER_SCAN, Landing, in_arrival_order, with_routing
-from tillhouse.sources.scratch import materialize, temporary_folder
-from tillhouse.sources.tables import PART, Lake, Table, no_rows
+from tillhouse.sources.ledger import FileLedger
+from tillhouse.sources.scratch import materialize, scratch_folder, temporary_folder
+from tillhouse.sources.tables import PART, no_rows
 
 logger = logging.getLogger(__name__)
 
+# What can become of a file. A run turns each pending one into a loaded one, or into an error.
 UNMATCHED = "unmatched"
 ALREADY_LOADED = "already_loaded"
 ERROR = "error"
 EMPTY = "empty"
+PENDING = "pending"
 LOADED = "loaded"
 
-_TICK = timedelta(microseconds=1)
-
-_LEDGER_SCHEMA = (
-    StructType()
-    .add("source_file_path", StringType())
-    .add("snapshot_batch", StringType())
-    .add(INGESTION_TS, TimestampNTZType())
-    .add("row_count", LongType())
-)
+_BROKE_OFF = "the file could not be read to its end"
+_FILE_KEY = ["entity_name", "file_path"]
 
 
 class UnreadableFileError(OSError):
     """A landing file can't be read, and the load was told not to go on without it."""
 
 
-def log_stored(step: str) -> None:
-    """The default listener for finished steps."""
-    logger.info("stored %s", step)
-
-
 @dataclass(frozen=True)
 class LoadOptions:
     """How files are loaded.
@@ -65,45 +60,20 @@ class LoadOptions:
     fail_fast: bool = False
 
 
-def raw_table(spark: SparkSession, bronze: str, entity_name: str) -> Table:
-    """An entity's bronze table. Each load is one part of it."""
-    return Table(spark, bronze, f"{entity_name}_raw")
-
-
-class FileLedger:
-    """The files that a bronze table holds, so that no run has to scan all of bronze for them.
+class _Delivery(NamedTuple):
+    """A file that is about to be read: its header, then the lineage that its rows get."""
 
-    The bronze rows stay the record of what was loaded. The ledger only summarises them, load by
-    load, and catches up by itself with any load it lacks.
-    """
+    header: list[str]
+    source_file_path: str
+    source_file_name: str
+    snapshot_batch: str
+    ingestion_ts: datetime
+    entity_name: str
 
-    def __init__(self, raw: Table):
-        self._raw = raw
-        self._table = Table(raw.spark, f"{raw.path}/_ledger", "files")
-
-    def read(self) -> DataFrame:
-        """One row per load and file, with its batch label, load time and number of rows."""
-        if not self._raw.exists():
-            return no_rows(self._raw.spark, _LEDGER_SCHEMA).withColumn(PART, F.lit(0))
-        loads = self._raw.parts()
-        if not loads:
-            raise ValueError(f"{self._raw.path} is read-only; copy it to a lake with import_bronze")
-        if not self._table.is_mergeable():
-            self._table.replace(self._summarise(loads))
-        elif missing := set(loads) - set(self._table.parts()):
-            self.refresh(missing)
-        return self._table.read_with_part(schema=_LEDGER_SCHEMA)
-
-    def refresh(self, loads: Collection[int]) -> None:
-        """Summarise these loads again."""
-        self._table.replace_parts(self._summarise(loads), loads)
-
-    def _summarise(self, loads: Collection[int]) -> DataFrame:
-        return (
-            self._raw.read_with_part(loads, _LEDGER_SCHEMA[:-1])
-            .groupBy("source_file_path", "snapshot_batch", PART)
-            .agg(F.max(INGESTION_TS).alias(INGESTION_TS), F.count("*").alias("row_count"))
-        )
+    @classmethod
+    def of(cls, file: Row, load_time: datetime) -> _Delivery:
+        lineage = (file.file_path, file.file_name, file.snapshot_batch, load_time, file.entity_name)
+        return cls(file.header, *lineage)
 
 
 class BronzeLoader:
@@ -121,127 +91,126 @@ class BronzeLoader:
             raise ValueError("at least one entity rule is needed")
         self._spark = landing.spark
         self._landing = landing
+        self._bronze = bronze
         self._rules = rules
         self._options = options
         self._on_stored = on_stored
         self._tables = {rule.entity: raw_table(self._spark, bronze, rule.entity) for rule in rules}
-        FileSystem(self._spark, bronze).make_folder(bronze)
+        self._ledgers = {name: FileLedger(table) for name, table in self._tables.items()}
+
+    def plan(self, files: DataFrame) -> DataFrame:
+        """Give each of `files`, a listing of the landing folder, its status. Nothing is written."""
+        return self._classify(files, self._stored_files())
 
     def load(self, files: DataFrame, scratch: str | None = None) -> DataFrame:
-        """Load the new ones among `files`, a listing of the landing folder, and report on all.
+        """Load the pending ones among `files`, and return them all with their status before.
 
-        The report reads a file list that is kept in the folder `scratch`, or in scratch space.
+        The result is kept in the folder `scratch`, or in scratch space.
         """
-        plan = materialize(self._classify(files), scratch)
-        newest = plan.select(F.max("loaded_at")).first()[0]
-        earlier_loads = {name: table.parts() for name, table in self._tables.items()}
-        failures: dict[str, str] = {}
+        FileSystem(self._spark, self._bronze).make_folder(self._bronze)
+        concurrently(self._spark, [ledger.catch_up for ledger in self._ledgers.values()])
+        stored = self._stored_files()
+        steps = [
+            partial(materialize, self._classify(files, stored), scratch),
+            stored.select(F.max(INGESTION_TS)).first,
+        ]
+        plan, (newest,) = concurrently(self._spark, steps)
 
-        to_do = plan.where(F.col("status").isin(LOADED, ERROR))
+        load_times = _load_times(after=newest)
+        to_do = plan.where(F.col("status").isin(PENDING, ERROR))
         for page in in_arrival_order(to_do, self._options.files_per_load):
-            clock = datetime.now(timezone.utc).replace(tzinfo=None)
-            newest = max(clock, newest or clock)
-            pending: dict[str, dict[datetime, Row]] = {}
+            by_entity = defaultdict(list)
             for file in page:
                 if file.status == ERROR:
                     self._give_up_on(file.file_path, file.error)
                 else:
-                    newest += _TICK
-                    pending.setdefault(file.entity_name, {})[newest] = file
-            appends = [partial(self._append, self._tables[name], pending[name]) for name in pending]
-            for failed in concurrently(self._spark, appends):
-                failures.update(failed)
+                    by_entity[file.entity_name].append(_Delivery.of(file, next(load_times)))
+            concurrently(self._spark, [partial(self._append, *load) for load in by_entity.items()])
             self._on_stored("bronze.load")
-        return self._report(plan, earlier_loads, failures)
+        return plan
+
+    def report(self, plan: DataFrame) -> DataFrame:
+        """What has become of each file of a `plan`, judged by what bronze holds now."""
+        was_pending, is_stored = F.col("status") == PENDING, F.isnotnull("row_count")
+        outcome = F.when(~was_pending, F.col("status")).when(is_stored, LOADED).otherwise(ERROR)
+        return plan.join(self._stored_files(), _FILE_KEY, "left").select(
+            "file_path",
+            "entity_name",
+            outcome.alias("status"),
+            F.when(was_pending & is_stored, F.col("row_count")).otherwise(0).alias("rows_loaded"),
+            F.coalesce("error", F.when(was_pending & ~is_stored, _BROKE_OFF)).alias("error"),
+        )
 
-    def _classify(self, files: DataFrame) -> DataFrame:
-        """Give every file its status. Loaded files that have left the folder get a null one."""
-        ledgers = concurrently(self._spark, [FileLedger(t).read for t in self._tables.values()])
+    def _stored_files(self) -> DataFrame:
+        """One row per entity and loaded path, with its load time and its number of rows."""
+        ledgers = concurrently(self._spark, [ledger.read for ledger in self._ledgers.values()])
         named = [
-            ledger.withColumn("entity_name", F.lit(name))
-            for name, ledger in zip(self._tables, ledgers)
+            files.withColumn("entity_name", F.lit(name))
+            for name, files in zip(self._ledgers, ledgers)
         ]
-        loaded = (
+        return (
             reduce(DataFrame.unionByName, named)
             .groupBy("entity_name", F.col("source_file_path").alias("file_path"))
-            .agg(F.max(INGESTION_TS).alias("loaded_at"))
+            .agg(F.max(INGESTION_TS).alias(INGESTION_TS), F.sum("row_count").alias("row_count"))
         )
-        known = with_routing(files, self._rules).join(loaded, ["entity_name", "file_path"], "full")
-        is_new = F.isnotnull("entity_name") & F.isnull("loaded_at")
+
+    def _classify(self, files: DataFrame, stored: DataFrame) -> DataFrame:
+        """Only files that are routed and new are opened, and only for their first two lines."""
+        seen = stored.select(*_FILE_KEY, F.lit(True).alias("is_stored"))
+        known = with_routing(files, self._rules).join(seen, _FILE_KEY, "left")
+        is_new = F.isnotnull("entity_name") & F.isnull("is_stored")
         status = (
-            F.when(F.isnull("size_bytes"), None)
-            .when(F.isnull("entity_name"), UNMATCHED)
-            .when(F.isnotnull("loaded_at"), ALREADY_LOADED)
+            F.when(F.isnull("entity_name"), UNMATCHED)
+            .when(F.col("is_stored"), ALREADY_LOADED)
             .when(F.isnotnull("error"), ERROR)
-            .when(F.col("has_rows"), LOADED)
+            .when(F.col("has_rows"), PENDING)
             .otherwise(EMPTY)
         )
         return self._landing.with_headers(known, is_new).withColumn("status", status)
 
-    def _append(self, table: Table, files: dict[datetime, Row]) -> dict[str, str]:
-        """Store files, given by load time, as one load. Return the errors of those left out.
+    def _append(self, entity_name: str, files: list[_Delivery]) -> None:
+        """Store files as one load.
 
         A file can still break after its header was read. The load is then repeated without it,
         rather than keeping a part of the file that no later run would complete.
         """
-        failures = {}
         while files:
             with temporary_folder(self._spark) as scratch:
-                locations = self._landing.locate([f.file_path for f in files.values()], scratch)
+                locations = self._landing.locate([file.source_file_path for file in files], scratch)
+                rows = _read(self._spark, files, locations, self._options.renames)
                 try:
-                    table.append(self._read(files, locations))
-                    break
+                    self._tables[entity_name].append(rows)
+                    return
                 except (PySparkException, Py4JJavaError) as error:
                     culprit = dict(zip(locations, files)).get(failed_file(error))
                     if culprit is None:
                         raise
-                    file_path = files.pop(culprit).file_path
-                    failures[file_path] = "the file could not be read to its end"
-                    self._give_up_on(file_path, failures[file_path])
-        return failures
-
-    def _read(self, files: Mapping[datetime, Row], locations: Mapping[str, str]) -> DataFrame:
-        reserved = {*BRONZE_LINEAGE, PART}
-        headers = [column_names(f.header, reserved, self._options.renames) for f in files.values()]
-        lineage = [
-            {
-                "source_file_path": file.file_path,
-                "source_file_name": file.file_name,
-                "snapshot_batch": file.snapshot_batch,
-                INGESTION_TS: load_time,
-                "entity_name": file.entity_name,
-            }
-            for load_time, file in files.items()
-        ]
-        return read_csv_files(self._spark, locations, headers, pa.Table.from_pylist(lineage))
+            self._give_up_on(culprit.source_file_path, _BROKE_OFF)
+            files = [file for file in files if file is not culprit]
 
     def _give_up_on(self, file_path: str, reason: str) -> None:
         if self._options.fail_fast:
             raise UnreadableFileError(f"{file_path}: {reason}")
         logger.warning("%s was not loaded and will be tried again: %s", file_path, reason)
 
-    def _report(
-        self, plan: DataFrame, earlier_loads: Mapping[str, list[int]], failures: Mapping[str, str]
-    ) -> DataFrame:
-        paths = _LEDGER_SCHEMA[:1]
-        appended = no_rows(self._spark, paths)
-        for name, table in self._tables.items():
-            if new_loads := set(table.parts()) - set(earlier_loads[name]):
-                appended = appended.union(table.read(new_loads, paths))
-        counts = appended.groupBy(F.col("source_file_path").alias("file_path")).count()
-        late_errors = [F.when(F.col("file_path") == path, text) for path, text in failures.items()]
-        error = F.coalesce("error", *late_errors)
-        return (
-            plan.where(F.isnotnull("status"))
-            .join(counts, "file_path", "left")
-            .select(
-                "file_path",
-                "entity_name",
-                F.when(error.isNotNull(), ERROR).otherwise(F.col("status")).alias("status"),
-                F.coalesce("count", F.lit(0)).alias("rows_loaded"),
-                error.alias("error"),
-            )
-        )
+
+def _load_times(after: datetime | None) -> Iterator[datetime]:
+    """Distinct, rising times from now on, or from `after` on if the clock is behind it."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    start = max(now, after or now)
+    return (start + timedelta(microseconds=tick) for tick in count(1))
+
+
+def _read(
+    spark: SparkSession,
+    files: Sequence[_Delivery],
+    locations: Mapping[str, str],
+    renames: Mapping[str, str],
+) -> DataFrame:
+    """The data lines of `files` as bronze rows."""
+    headers = [column_names(file.header, {*BRONZE_LINEAGE, PART}, renames) for file in files]
+    lineage = pa.table({name: [getattr(file, name) for file in files] for name in BRONZE_LINEAGE})
+    return read_csv_files(spark, locations, headers, lineage)
 
 
 def ingest_landing(
@@ -267,7 +236,45 @@ def ingest_landing(
     """
     folder = Landing(spark, landing)
     loader = BronzeLoader(folder, Lake(lake).bronze, rules, options, on_stored)
-    return loader.load(folder.list_files())
+    return loader.report(loader.load(folder.list_files()))
+
+
+def plan_ingest(
+    spark: SparkSession, landing: str, bronze: str, rules: Sequence[EntityRule] = RETAIL_RULES
+) -> DataFrame:
+    """A dry run: what a load into the folder `bronze` would do with each landing file.
+
+    The statuses are those of `ingest_landing`, with `pending` for the files that it would load.
+    """
+    folder = Landing(spark, landing)
+    plan = BronzeLoader(folder, bronze, rules).plan(folder.list_files())
+    return plan.select(
+        "file_path", "entity_name", "snapshot_batch", "size_bytes", "status", "error"
+    )
+
+
+def preview_landing(
+    spark: SparkSession,
+    landing: str,
+    entity_name: str,
+    rules: Sequence[EntityRule] = RETAIL_RULES,
+    options: LoadOptions = LoadOptions(),
+) -> DataFrame:
+    """The rows of all readable landing files of one entity, as a load would read them.
+
+    Columns are matched by name across the files, and are null where a file lacks them. Nothing is
+    stored, so the rows have their lineage but no load time.
+    """
+    folder, scratch = Landing(spark, landing), scratch_folder(spark)
+    routed = with_routing(folder.list_files(), rules).where(F.col("entity_name") == entity_name)
+    files = materialize(folder.with_headers(routed, F.lit(True)).where("has_rows"), scratch)
+    rows, load_times = no_rows(spark, ddl(BRONZE_LINEAGE)), _load_times(after=None)
+    for page in in_arrival_order(files, options.files_per_load):
+        locations = folder.locate([file.file_path for file in page], scratch)
+        deliveries = [_Delivery.of(file, next(load_times)) for file in page]
+        scan = _read(spark, deliveries, locations, options.renames)
+        rows = scan.unionByName(rows, allowMissingColumns=True)
+    return rows.drop(INGESTION_TS)
 
 
 def summarise_ingest(report: DataFrame) -> DataFrame:
@@ -290,4 +297,6 @@ def import_bronze(spark: SparkSession, source: str, lake: str) -> None:
         if exported.exists() and not target.exists():
             target.append(exported.read())
 
+    if not FileSystem(spark, source).exists(source):
+        raise FileNotFoundError(f"there is no export at {source}")
     concurrently(spark, [partial(copy, entity.name) for entity in ENTITIES])

@@ -8,20 +8,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import DIMENSIONS, PRODUCTS, STORES, Entity
-from tillhouse.operators.history import open_versions
-from tillhouse.operators.stored_history import OPEN_PART
+from tillhouse.entities import DIMENSIONS, PRODUCTS, STORES
+from tillhouse.lake import SilverDimension, latest_transactions
 from tillhouse.plans import marts
-from tillhouse.plans.bronze import log_stored
-from tillhouse.plans.silver import stored_history, stored_transactions
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, log_stored
 from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import Table, store
 
-
-def current_rows(spark: SparkSession, silver: str, dimension: Entity) -> DataFrame:
-    """The open versions of a stored history; the files of closed versions are not read."""
-    return open_versions(stored_history(spark, silver, dimension).table.read([OPEN_PART]))
+MARTS = ("sales", "region_highest_sales", "payment_preference")
 
 
 def refresh_gold(
@@ -33,46 +27,47 @@ def refresh_gold(
     that is why the marts are rebuilt. Nothing depends on what the six tables held before, so an
     interrupted run is simply run again.
     """
-    current = {dimension: current_rows(spark, silver, dimension) for dimension in DIMENSIONS}
-    transactions = stored_transactions(spark, silver).table.read()
+    reads = [SilverDimension(spark, silver, dimension).history.current for dimension in DIMENSIONS]
+    reads.append(latest_transactions(spark, silver).table.read)
+    *open_versions, transactions = concurrently(spark, reads)
+    current = dict(zip(DIMENSIONS, open_versions))
+
     sales = marts.price_sales(transactions, current[PRODUCTS], current[STORES])
     writes = [partial(store, sales, gold, "sales")]
     writes += [partial(store, rows, silver, f"{d.name}_current") for d, rows in current.items()]
     stored_sales = concurrently(spark, writes)[0]
     on_stored("gold.sales")
+    refresh_rankings(stored_sales, gold)
+    on_stored("gold.rankings")
 
+
+def refresh_rankings(sales: DataFrame, gold: str) -> None:
+    """Replace `region_highest_sales` and `payment_preference`, in one pass over the `sales`."""
+    spark = sales.sparkSession
     with temporary_folder(spark) as scratch:
-        # One pass over the sales serves both rankings.
-        by_method = materialize(marts.payment_totals(stored_sales), scratch)
+        by_method = materialize(marts.payment_totals(sales), scratch)
         by_region = marts.region_totals(by_method, "total_sales")
         rankings = {
             "region_highest_sales": marts.top_region_per_day(by_region),
             "payment_preference": marts.top_payment_per_region(by_method),
         }
         concurrently(spark, [partial(store, rows, gold, name) for name, rows in rankings.items()])
-    on_stored("gold.rankings")
 
 
 def describe_gold(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """One row per table of `refresh_gold`: its rows, rows without a region, and summed amount."""
-    tables = [(silver, f"{d.name}_current", "region" in d.attributes, None) for d in DIMENSIONS]
-    tables += [
-        (gold, "sales", True, "net_sales_amount"),
-        (gold, "region_highest_sales", True, "total_sales"),
-        (gold, "payment_preference", True, "total_sales"),
-    ]
-    figures = [
-        _describe(Table(spark, folder, name), has_region, amount)
-        for folder, name, has_region, amount in tables
-    ]
-    return reduce(DataFrame.union, figures)
+    tables = [Table(spark, silver, f"{dimension.name}_current") for dimension in DIMENSIONS]
+    tables += [Table(spark, gold, name) for name in MARTS]
+    return reduce(DataFrame.union, concurrently(spark, [partial(_describe, t) for t in tables]))
 
 
-def _describe(table: Table, has_region: bool, amount: str | None) -> DataFrame:
-    without_region = F.count_if(F.isnull("region")) if has_region else F.lit(None)
-    return table.read().select(
+def _describe(table: Table) -> DataFrame:
+    rows, nothing = table.read(), F.lit(None)
+    amounts = [name for name in ("net_sales_amount", "total_sales") if name in rows.columns]
+    without_region = F.count_if(F.isnull("region")) if "region" in rows.columns else nothing
+    return rows.select(
         F.lit(table.name).alias("table_name"),
         F.count("*").alias("row_count"),
         without_region.cast("bigint").alias("null_region_rows"),
-        (F.sum(amount) if amount else F.lit(None)).cast("double").alias("amount"),
+        (F.sum(amounts[0]) if amounts else nothing).cast("double").alias("amount"),
     )

@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import RETAIL_RULES, EntityRule
-from tillhouse.plans.bronze import LoadOptions, ingest_landing, log_stored
+from tillhouse.lake import Lake
+from tillhouse.plans.bronze import LoadOptions, ingest_landing
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.silver import update_silver
-from tillhouse.sources.tables import Lake
+from tillhouse.session import log_stored
 
 
 def run_medallion(

@@ -38,6 +38,11 @@ def gold_refresh(
     return describe_gold(spark, silver, gold)
 
 
+def raw_transactions(spark: SparkSession, bronze: str) -> DataFrame:
+    """The stored bronze transactions, with every column that any file has brought."""
+    return Views(spark, bronze).raw(TRANSACTIONS)
+
+
 def conform_customers(spark: SparkSession, bronze: str, silver: str | None = None) -> DataFrame:
     """Store `customers_source`: every delivered customer row, with both dates parsed."""
     return store(Views(spark, bronze).typed(CUSTOMERS), silver, "customers_source")
@@ -126,13 +131,13 @@ def stores_current(spark: SparkSession, bronze: str, silver: str | None = None)
 def enrich_with_price(spark: SparkSession, bronze: str) -> DataFrame:
     """Every transaction with the current price of its product; null for an unknown one."""
     views = Views(spark, bronze)
-    return marts.with_price(views.latest(TRANSACTIONS), views.current(PRODUCTS, "unit_price"))
+    return marts.with_price(views.transactions(), views.current(PRODUCTS, "unit_price"))
 
 
 def enrich_with_region(spark: SparkSession, bronze: str) -> DataFrame:
     """Every transaction with the current region of its store; null for an unknown one."""
     views = Views(spark, bronze)
-    return marts.with_region(views.latest(TRANSACTIONS), views.current(STORES, "region"))
+    return marts.with_region(views.transactions(), views.current(STORES, "region"))
 
 
 def sales_fact(spark: SparkSession, bronze: str, gold: str | None = None) -> DataFrame:

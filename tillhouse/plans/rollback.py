@@ -9,16 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, INGESTION_TS, TRANSACTIONS, Entity
+from tillhouse.entities import ENTITIES, TRANSACTIONS, Entity
+from tillhouse.lake import Lake, SilverDimension, latest_transactions, raw_rows, raw_table
+from tillhouse.operators.conform import conform
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.ranking import latest_per_key
-from tillhouse.operators.stored_history import StoredHistory
-from tillhouse.plans.bronze import FileLedger, raw_table
-from tillhouse.plans.silver import source_table, stored_history, stored_transactions, update_silver
-from tillhouse.plans.views import Views
+from tillhouse.operators.upsert import LatestRows
+from tillhouse.plans.silver import update_silver
 from tillhouse.session import concurrently
+from tillhouse.sources.ledger import FileLedger
 from tillhouse.sources.scratch import materialize, temporary_folder
-from tillhouse.sources.tables import PART, Lake, Table, distinct_parts
+from tillhouse.sources.tables import PART, Table, distinct_parts
 
 
 def withdraw_batch(spark: SparkSession, lake: str, batch: str) -> DataFrame:
@@ -34,38 +34,79 @@ def withdraw_batch(spark: SparkSession, lake: str, batch: str) -> DataFrame:
     """
     layers = Lake(lake)
     update_silver(spark, layers.bronze, layers.silver)
-    in_batch = F.col("snapshot_batch") == batch
     with temporary_folder(spark) as scratch:
-        jobs = [partial(_withdraw, spark, layers, entity, in_batch, scratch) for entity in ENTITIES]
-        outcomes = [outcome for tables in concurrently(spark, jobs) for outcome in tables]
+        withdrawal = _Withdrawal(spark, layers, F.col("snapshot_batch") == batch, scratch)
+        per_entity = concurrently(spark, [partial(withdrawal.run, entity) for entity in ENTITIES])
+    outcomes = [outcome for tables in per_entity for outcome in tables]
     return spark.createDataFrame(pa.Table.from_pylist(outcomes))
 
 
-def _withdraw(
-    spark: SparkSession, layers: Lake, entity: Entity, in_batch: Column, scratch: str
-) -> list[dict]:
-    if entity is TRANSACTIONS:
-        table = stored_transactions(spark, layers.silver).table
-        typed = Views(spark, layers.bronze).typed(entity)
-        outcomes = [_measured(table, lambda: _restore_rows(table, typed, in_batch, scratch))]
-    else:
-        source = source_table(spark, layers.silver, entity)
-        history = stored_history(spark, layers.silver, entity)
-        outcomes = [
-            _measured(history.table, lambda: _redo_versions(history, source.read(), in_batch, scratch)),
-            _measured(source, lambda: _drop_from_source(source, in_batch)),
-        ]
-
-    raw = raw_table(spark, layers.bronze, entity.name)
-    ledger = FileLedger(raw)
-    if loads := distinct_parts(ledger.read().where(in_batch)):
-        raw.replace_parts(raw.read_with_part(loads).where(~in_batch), loads)
-        ledger.refresh(loads)
-    return outcomes
+class _Withdrawal:
+    """The steps of one withdrawal. Each repair returns the number of rows that it made anew."""
+
+    def __init__(self, spark: SparkSession, lake: Lake, in_batch: Column, scratch: str):
+        self._spark = spark
+        self._lake = lake
+        self._in_batch = in_batch
+        self._scratch = scratch
+
+    def run(self, entity: Entity) -> list[dict]:
+        if entity is TRANSACTIONS:
+            latest = latest_transactions(self._spark, self._lake.silver)
+            outcomes = [_measured(latest.table, partial(self._restore_rows, latest))]
+        else:
+            stored = SilverDimension(self._spark, self._lake.silver, entity)
+            outcomes = [
+                _measured(stored.history.table, partial(self._redo_versions, stored)),
+                _measured(stored.source, partial(self._drop_from_source, stored.source)),
+            ]
+        self._drop_from_bronze(raw_table(self._spark, self._lake.bronze, entity.name))
+        return outcomes
+
+    def _restore_rows(self, latest: LatestRows) -> int:
+        """Replace each transaction from the batch by its latest other delivery, if there is one."""
+        deliveries = conform(raw_rows(self._spark, self._lake.bronze, TRANSACTIONS), TRANSACTIONS)
+        stored = latest.table.read_with_part(schema=deliveries.schema)
+        withdrawn = stored.where(self._in_batch).select(F.col(latest.key).alias("_key"), PART)
+        withdrawn = materialize(withdrawn, self._scratch)
+        parts = distinct_parts(withdrawn)
+        if not parts:
+            return 0
+        others = deliveries.where(~self._in_batch).join(withdrawn, F.equal_null(latest.key, "_key"))
+        restored = materialize(latest.latest(others.drop("_key")), self._scratch)
+        kept = stored.where(F.col(PART).isin(parts) & ~self._in_batch)
+        latest.table.replace_parts(kept.unionByName(restored), parts)
+        return restored.count()
+
+    def _redo_versions(self, stored: SilverDimension) -> int:
+        """Rebuild the versions of the keys in the batch from their other deliveries."""
+        history, log = stored.history, stored.source.read()
+        delivered = log.where(self._in_batch).select(*history.keys)
+        keys = materialize(delivered.distinct(), self._scratch)
+        if keys.isEmpty():
+            return 0
+        others = skew_join(log.where(~self._in_batch), keys, history.keys, "semi")
+        versions = materialize(history.versions_of(others), self._scratch)
+        former = skew_join(history.table.read(schema=versions.schema), keys, history.keys, "semi")
+        new_versions = versions.exceptAll(former).count()
+        history.replace_keys(keys, versions)
+        return new_versions
+
+    def _drop_from_source(self, source: Table) -> int:
+        stored = source.read_with_part()
+        parts = distinct_parts(stored.where(self._in_batch))
+        source.replace_parts(stored.where(F.col(PART).isin(parts) & ~self._in_batch), parts)
+        return 0
+
+    def _drop_from_bronze(self, raw: Table) -> None:
+        ledger = FileLedger(raw)
+        if loads := distinct_parts(ledger.read().where(self._in_batch)):
+            raw.replace_parts(raw.read_with_part(loads).where(~self._in_batch), loads)
+            ledger.refresh(loads)
 
 
 def _measured(table: Table, repair: Callable[[], int]) -> dict:
-    """Run `repair`, which returns its number of new rows, between two counts of the table."""
+    """Run `repair` between two counts of the table."""
     before = table.read()
     rows_before = before.count()
     rows_rewritten = repair()
@@ -75,37 +116,3 @@ def _measured(table: Table, repair: Callable[[], int]) -> dict:
         "rows_after": table.read(schema=before.schema).count(),
         "rows_rewritten": rows_rewritten,
     }
-
-
-def _restore_rows(table: Table, deliveries: DataFrame, in_batch: Column, scratch: str) -> int:
-    """Replace each transaction that came from the batch by its latest other delivery, if any."""
-    key = TRANSACTIONS.key
-    stored = table.read_with_part(schema=deliveries.schema)
-    withdrawn = materialize(stored.where(in_batch).select(F.col(key).alias("_key"), PART), scratch)
-    parts = distinct_parts(withdrawn)
-    others = deliveries.where(~in_batch).join(withdrawn, F.equal_null(key, "_key")).drop("_key")
-    restored = materialize(latest_per_key(others, [key], INGESTION_TS), scratch)
-    kept = stored.where(F.col(PART).isin(parts) & ~in_batch)
-    table.replace_parts(kept.unionByName(restored), parts)
-    return restored.count()
-
-
-def _redo_versions(history: StoredHistory, log: DataFrame, in_batch: Column, scratch: str) -> int:
-    """Rebuild the versions of the keys in the batch from their other deliveries."""
-    keys = materialize(log.where(in_batch).select(*history.keys).distinct(), scratch)
-    if keys.isEmpty():
-        return 0
-    others = skew_join(log.where(~in_batch), keys, history.keys, "semi")
-    versions = materialize(history.versions_of(others), scratch)
-    former = skew_join(history.table.read(schema=versions.schema), keys, history.keys, "semi")
-    new_versions = versions.exceptAll(former).count()
-    history.replace_keys(keys, versions)
-    return new_versions
-
-
-def _drop_from_source(source: Table, in_batch: Column) -> int:
-    """Remove the batch's rows; no row takes their place."""
-    stored = source.read_with_part()
-    parts = distinct_parts(stored.where(in_batch))
-    source.replace_parts(stored.where(F.col(PART).isin(parts) & ~in_batch), parts)
-    return 0

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import INGESTION_TS, PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.functions.columns import differs
-from tillhouse.functions.dates import moment
+from tillhouse.functions.dates import moment, year_month
+from tillhouse.lake import SilverDimension, latest_transactions
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.upsert import IS_STORED
-from tillhouse.plans.gold import current_rows
 from tillhouse.plans.marts import SALES_COLUMNS, price_sales
-from tillhouse.plans.silver import stored_transactions
-from tillhouse.sources.tables import PART, Table, distinct_parts
+from tillhouse.sources.tables import PART, distinct_parts
 
 CHANGED_RUN = "changed_run"
 
@@ -34,42 +32,30 @@ def merge_sales(
     """Upsert typed transaction `deliveries`, and restate sales whose price or region is outdated.
 
     `products` and `stores` hold the current row of every key. Only months that hold a delivered
-    transaction or an outdated row are rewritten, and only the former are shuffled by transaction.
+    transaction or an outdated row are rewritten.
     """
-    sales = stored_transactions(deliveries.sparkSession, gold, "sales")
-    incoming = sales.incoming(deliveries.select(*TRANSACTIONS.columns, INGESTION_TS))
+    sales = latest_transactions(deliveries.sparkSession, gold, "sales")
+    incoming = sales.filed(deliveries.select(*TRANSACTIONS.columns, INGESTION_TS))
     if not sales.table.is_mergeable():
-        rows = price_sales(sales.winners(incoming), products, stores, INGESTION_TS, PART)
-        sales.create(rows.withColumn(CHANGED_RUN, F.lit(run)))
+        sales.table.create(_first_priced(sales.latest(incoming), products, stores, run))
         return
 
     stored = sales.table.read_with_part()
-    delivered_parts = sales.touched_parts(stored, incoming)
     repriced = _outdated(stored, products, PRODUCTS.key, "unit_price")
     moved = _outdated(stored, stores, STORES.key, "region")
-    is_delivered = F.col(PART).isin(delivered_parts)
-    restated_parts = distinct_parts(repriced.union(moved).where(~is_delivered))
+    restated_parts = distinct_parts(repriced.union(moved))
 
     before = F.struct(F.struct(*_COMPARED).alias("row"), CHANGED_RUN).alias(_BEFORE)
-    old = stored.select(*TRANSACTIONS.columns, INGESTION_TS, PART, before)
-    contenders = old.where(is_delivered).withColumn(IS_STORED, F.lit(True))
-    contenders = contenders.unionByName(incoming, allowMissingColumns=True)
-    transactions = sales.winners(contenders, **{_BEFORE: F.max(_BEFORE)}).unionByName(
-        old.where(F.col(PART).isin(restated_parts))
-    )
-
-    priced = price_sales(transactions, products, stores, INGESTION_TS, PART, _BEFORE)
-    changed = differs(f"{_BEFORE}.row", F.struct(*_COMPARED))
-    changed_run = F.when(changed, run).otherwise(F.col(f"{_BEFORE}.{CHANGED_RUN}"))
-    rows = priced.select(*SALES_COLUMNS, INGESTION_TS, changed_run.alias(CHANGED_RUN), PART)
-    sales.table.replace_parts(rows, delivered_parts + restated_parts)
-
-
-def _outdated(stored: DataFrame, dimension: DataFrame, key: str, column: str) -> DataFrame:
-    """The parts in which a sale's `column` is no longer that of its `key` in the dimension."""
-    used = stored.select(key, F.col(column).alias("_used"), PART).distinct()
-    compared = skew_join(used, dimension.select(key, column), [key], "left")
-    return compared.where(differs("_used", column)).select(PART)
+    old = stored.select(*incoming.columns, before)
+    with sales.overlap(old, incoming, restated_parts) as (parts, rivals, bystanders):
+        contenders = rivals.unionByName(incoming, allowMissingColumns=True)
+        winners = sales.latest(contenders, **{_BEFORE: F.max(_BEFORE)})
+        transactions = winners.unionByName(bystanders)
+        priced = price_sales(transactions, products, stores, INGESTION_TS, PART, _BEFORE)
+        changed = differs(f"{_BEFORE}.row", F.struct(*_COMPARED))
+        changed_run = F.when(changed, run).otherwise(F.col(f"{_BEFORE}.{CHANGED_RUN}"))
+        rows = priced.select(*SALES_COLUMNS, INGESTION_TS, changed_run.alias(CHANGED_RUN), PART)
+        sales.table.replace_parts(rows, parts)
 
 
 def update_sales(spark: SparkSession, silver: str, gold: str, run: int) -> None:
@@ -78,14 +64,26 @@ def update_sales(spark: SparkSession, silver: str, gold: str, run: int) -> None:
     Load times only rise, so the new transactions are those loaded after the newest stored sale.
     A table that is missing, damaged or was last written by a rebuild is created afresh.
     """
-    table = Table(spark, gold, "sales")
-    deliveries = stored_transactions(spark, silver).table.read()
-    products, stores = (current_rows(spark, silver, dimension) for dimension in (PRODUCTS, STORES))
-    if not table.is_mergeable():
-        filed = stored_transactions(spark, gold, "sales").incoming(deliveries)
-        rows = price_sales(filed, products, stores, INGESTION_TS, PART)
-        table.replace(rows.withColumn(CHANGED_RUN, F.lit(run)))
+    sales = latest_transactions(spark, gold, "sales").table
+    deliveries = latest_transactions(spark, silver).table.read_with_part()
+    products = SilverDimension(spark, silver, PRODUCTS).history.current()
+    stores = SilverDimension(spark, silver, STORES).history.current()
+    if not sales.is_mergeable():
+        sales.replace(_first_priced(deliveries, products, stores, run))
         return
-    if newest := table.read().select(F.max(INGESTION_TS)).first()[0]:
-        deliveries = deliveries.where(F.col(INGESTION_TS) > moment(newest))
+    if newest := sales.read().select(F.max(INGESTION_TS)).first()[0]:
+        in_recent_part = F.col(PART) >= year_month(moment(newest))
+        deliveries = deliveries.where(in_recent_part & (F.col(INGESTION_TS) > moment(newest)))
     merge_sales(deliveries, products, stores, gold, run)
+
+
+def _first_priced(latest: DataFrame, products: DataFrame, stores: DataFrame, run: int) -> DataFrame:
+    sales = price_sales(latest, products, stores, INGESTION_TS, PART)
+    return sales.withColumn(CHANGED_RUN, F.lit(run))
+
+
+def _outdated(stored: DataFrame, dimension: DataFrame, key: str, column: str) -> DataFrame:
+    """The parts in which a sale's `column` is no longer that of its `key` in the dimension."""
+    used = stored.select(key, F.col(column).alias("_used"), PART).distinct()
+    compared = skew_join(used, dimension.select(key, column), [key], "left")
+    return compared.where(differs("_used", column)).select(PART)

@@ -2,46 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import (
-    DIMENSIONS,
-    ENTITIES,
-    INGESTION_TS,
-    SILVER_LINEAGE,
-    TRANSACTIONS,
-    Entity,
-)
-from tillhouse.functions.dates import year_month
+from tillhouse.entities import DIMENSIONS, ENTITIES, INGESTION_TS, TRANSACTIONS, Entity
+from tillhouse.lake import SilverDimension, latest_transactions, raw_rows, raw_table, silver_tables
 from tillhouse.operators.conform import conform
 from tillhouse.operators.history import START
-from tillhouse.operators.stored_history import StoredHistory
-from tillhouse.operators.upsert import LatestRows
-from tillhouse.plans.bronze import raw_table
-from tillhouse.plans.views import Views
 from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.tables import PART, Table
+from tillhouse.sources.tables import Table
 
-
-def source_table(spark: SparkSession, silver: str, dimension: Entity) -> Table:
-    """Every typed delivery of a dimension: the change log behind its history."""
-    return Table(spark, silver, f"{dimension.name}_source")
-
-
-def stored_history(spark: SparkSession, silver: str, dimension: Entity) -> StoredHistory:
-    """A dimension's type-2 history. Load time orders the changes; lineage is not tracked."""
-    table = Table(spark, silver, f"{dimension.name}_scd2")
-    return StoredHistory(table, [dimension.key], INGESTION_TS, SILVER_LINEAGE)
-
-
-def stored_transactions(spark: SparkSession, folder: str, name: str = "transactions") -> LatestRows:
-    """The latest delivery of every transaction, filed by month of loading."""
-    table = Table(spark, folder, name)
-    return LatestRows(table, TRANSACTIONS.key, INGESTION_TS, year_month(INGESTION_TS))
+logger = logging.getLogger(__name__)
 
 
 def update_silver(
@@ -56,87 +31,54 @@ def update_silver(
 
     With `strict`, a value that doesn't parse fails the run instead of becoming null.
     """
-    jobs = [_EntityJob(spark, bronze, silver, entity, strict) for entity in ENTITIES]
-    concurrently(spark, [partial(job.run, full_refresh) for job in jobs])
-
+    update = partial(_update_entity, spark, bronze, silver, full_refresh, strict)
+    concurrently(spark, [partial(update, entity) for entity in ENTITIES])
 
-class _EntityJob:
-    """The silver work for one entity, which is independent of the others."""
 
-    def __init__(self, spark: SparkSession, bronze: str, silver: str, entity: Entity, strict: bool):
-        self._spark = spark
-        self._bronze = bronze
-        self._silver = silver
-        self._entity = entity
-        self._strict = strict
+def _update_entity(
+    spark: SparkSession, bronze: str, silver: str, full_refresh: bool, strict: bool, entity: Entity
+) -> None:
+    target, progress = silver_tables(spark, silver, entity), _Progress(spark, silver, entity)
+    loads, applied = raw_table(spark, bronze, entity.name).parts(), progress.read()
+    can_merge = applied in loads and all(table.is_mergeable() for table in target.tables)
+
+    if full_refresh or not can_merge:
+        logger.info("building silver %s from all of bronze", entity.name)
+        typed = conform(raw_rows(spark, bronze, entity, loads), entity, strict)
+        progress.write(None)
+        target.rebuild(typed)
+    elif new_loads := [load for load in loads if load > applied]:
+        logger.info("merging loads %s into silver %s", new_loads, entity.name)
+        typed = conform(raw_rows(spark, bronze, entity, new_loads), entity, strict)
+        target.merge(typed, increment=new_loads[0])
+    else:
+        return
+    progress.write(max(loads, default=None))
+
+
+class _Progress:
+    """A note of the last bronze load that an entity's silver tables hold in full."""
+
+    def __init__(self, spark: SparkSession, silver: str, entity: Entity):
         self._files = FileSystem(spark, silver)
-        self._progress = f"{silver}/_progress/{entity.name}"
-
-    def run(self, full_refresh: bool) -> None:
-        raw = raw_table(self._spark, self._bronze, self._entity.name)
-        loads, applied = raw.parts(), self._last_applied_load()
-        if full_refresh or applied not in loads or not all(t.is_mergeable() for t in self._tables()):
-            rows = raw.read(loads) if loads else Views(self._spark, self._bronze).raw(self._entity)
-            typed = conform(rows, self._entity, self._strict)
-            self._files.write_text(self._progress, "")
-            self._rebuild(typed)
-        elif new_loads := [load for load in loads if load > applied]:
-            self._merge(conform(raw.read(new_loads), self._entity, self._strict), new_loads[0])
-        self._files.write_text(self._progress, str(max(loads, default="")))
-
-    def _last_applied_load(self) -> int | None:
-        note = self._files.read_text(self._progress)
-        return int(note) if note else None
+        self._path = f"{silver}/_progress/{entity.name}"
 
-    def _tables(self) -> list[Table]:
-        if self._entity is TRANSACTIONS:
-            return [stored_transactions(self._spark, self._silver).table]
-        place = (self._spark, self._silver, self._entity)
-        return [source_table(*place), stored_history(*place).table]
-
-    def _rebuild(self, typed: DataFrame) -> None:
-        if self._entity is TRANSACTIONS:
-            stored_transactions(self._spark, self._silver).rebuild(typed)
-        else:
-            rebuild_dimension(typed, self._silver, self._entity)
-
-    def _merge(self, typed: DataFrame, first_load: int) -> None:
-        if self._entity is TRANSACTIONS:
-            stored_transactions(self._spark, self._silver).upsert(typed)
-        else:
-            merge_dimension(typed, self._silver, self._entity, first_load)
-
-
-def rebuild_dimension(typed: DataFrame, silver: str, dimension: Entity) -> None:
-    """Replace a dimension's source table and history by those of the deliveries `typed`."""
-    place = (typed.sparkSession, silver, dimension)
-    writes = [
-        partial(source_table(*place).replace, typed.withColumn(PART, F.lit(0))),
-        partial(stored_history(*place).rebuild, typed),
-    ]
-    concurrently(typed.sparkSession, writes)
-
-
-def merge_dimension(typed: DataFrame, silver: str, dimension: Entity, increment: int) -> None:
-    """Add new deliveries to a dimension's source table and merge them into its history.
+    def read(self) -> int | None:
+        note = self._files.read_text(self._path)
+        return int(note) if note else None
 
-    `increment` numbers the calls in rising order. Repeating the last one replaces its rows in the
-    source table instead of adding them twice.
-    """
-    place = (typed.sparkSession, silver, dimension)
-    source = source_table(*place)
-    source.replace_parts(typed.withColumn(PART, F.lit(increment)), [increment])
-    new = source.read([increment], typed.schema)
-    stored_history(*place).merge(new, earlier=source.read(range(increment), typed.schema))
+    def write(self, load: int | None) -> None:
+        self._files.write_text(self._path, "" if load is None else str(load))
 
 
 def describe_silver(spark: SparkSession, silver: str) -> DataFrame:
     """One row per stored silver table: its rows, distinct ids, rows without an id, newest time."""
-    tables = [(stored_transactions(spark, silver).table, TRANSACTIONS.key, INGESTION_TS)]
+    figures = [_describe(latest_transactions(spark, silver).table, TRANSACTIONS.key, INGESTION_TS)]
     for dimension in DIMENSIONS:
-        tables.append((source_table(spark, silver, dimension), dimension.key, INGESTION_TS))
-        tables.append((stored_history(spark, silver, dimension).table, dimension.key, START))
-    return reduce(DataFrame.union, [_describe(*entry) for entry in tables])
+        stored = SilverDimension(spark, silver, dimension)
+        figures.append(_describe(stored.source, dimension.key, INGESTION_TS))
+        figures.append(_describe(stored.history.table, dimension.key, START))
+    return reduce(DataFrame.union, figures)
 
 
 def _describe(table: Table, key: str, time: str) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT transaction_id, sale_date, customer_id, product_id, store_id, quantity, discount, payment_method,
-       region
+SELECT transaction_id, sale_date, customer_id, product_id, store_id, quantity, discount,
+       payment_method, region
 FROM {{dedup_transactions}}
 LEFT JOIN {{stores_current}} USING (store_id)

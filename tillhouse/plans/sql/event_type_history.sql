@@ -6,7 +6,9 @@ WITH sightings AS (
 ), changes AS (
     SELECT * FROM sightings
     WINDOW timeline AS (PARTITION BY user_id ORDER BY ts)
-    QUALIFY row_number() OVER timeline = 1 OR event_type IS DISTINCT FROM lag(event_type) OVER timeline
+    QUALIFY row_number() OVER timeline = 1
+        OR event_type IS DISTINCT FROM lag(event_type) OVER timeline
 )
-SELECT user_id, event_type, ts AS start_at, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS end_at
+SELECT user_id, event_type, ts AS start_at,
+       lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS end_at
 FROM changes

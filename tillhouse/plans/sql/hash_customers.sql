@@ -1,4 +1,4 @@
 SELECT *,
-       sha256(concat(first_name, '||', last_name, '||', gender, '||', birth_date, '||', city, '||', join_date))
-           AS record_hash
+       sha256(concat(first_name, '||', last_name, '||', gender, '||',
+                     birth_date, '||', city, '||', join_date)) AS record_hash
 FROM {{conform_customers}}

@@ -4,8 +4,9 @@ WITH sightings AS (
     WHERE product_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY product_id, ingestion_ts
-        ORDER BY product_name DESC NULLS LAST, category DESC NULLS LAST, sub_category DESC NULLS LAST,
-                 unit_price DESC NULLS LAST, cost_price DESC NULLS LAST
+        ORDER BY product_name DESC NULLS LAST, category DESC NULLS LAST,
+                 sub_category DESC NULLS LAST, unit_price DESC NULLS LAST,
+                 cost_price DESC NULLS LAST
     ) = 1
 ), changes AS (
     SELECT * FROM sightings

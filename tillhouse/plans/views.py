@@ -1,7 +1,8 @@
-"""Silver and gold rows derived on the fly from a bronze folder.
+"""The silver and gold rows that reports, checks and models start from.
 
-Reports start here, so they need nothing but bronze and are never behind it. The scheduled jobs
-store the same rows, by the same operators.
+They all take one `folder`. Given a lake, they read its stored tables and so skip the typing and
+the deduplication. Given just a folder of bronze tables, they derive the same rows on the fly, by
+the operators that the scheduled jobs use.
 """
 
 from __future__ import annotations
@@ -10,47 +11,47 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tillhouse.entities import (
-    BRONZE_LINEAGE,
-    INGESTION_TS,
-    PRODUCTS,
-    SILVER_LINEAGE,
-    STORES,
-    TRANSACTIONS,
-    Entity,
-)
+
+from tillhouse.entities import INGESTION_TS, PRODUCTS, SILVER_LINEAGE, STORES, TRANSACTIONS, Entity
 from tillhouse.functions.dates import moment
+from tillhouse.lake import Lake, SilverDimension, latest_transactions, raw_rows
 from tillhouse.operators.conform import conform
 from tillhouse.operators.history import build_history
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.plans.bronze import raw_table
-from tillhouse.plans.marts import price_sales, with_amounts, with_price
+from tillhouse.plans.marts import SALES_COLUMNS, price_sales, with_amounts, with_price
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.tables import no_rows
+from tillhouse.sources.tables import Table
+
+
+def open_views(spark: SparkSession, folder: str) -> Views:
+    """The views of `folder`, which is the root of a lake or holds the four bronze tables."""
+    lake = Lake(folder)
+    if FileSystem(spark, folder).exists(lake.bronze):
+        return StoredViews(spark, lake)
+    return Views(spark, folder)
 
 
 class Views:
-    """The bronze tables in the folder `bronze`, optionally as they stood before some moment."""
+    """Rows derived from the tables in `bronze`, optionally as those stood before some moment."""
 
     def __init__(self, spark: SparkSession, bronze: str, loaded_before: date | None = None):
         self._spark = spark
         self._bronze = bronze
         self._loaded_before = loaded_before
+        self._opened: dict[Entity, DataFrame] = {}
+
+    def before(self, cutoff: date) -> Views:
+        """The views as they were when only the loads before `cutoff` had been made."""
+        return Views(self._spark, self._bronze, cutoff)
 
     def raw(self, entity: Entity) -> DataFrame:
-        """The bronze rows. An entity for which no file has been loaded yet has none."""
-        table = raw_table(self._spark, self._bronze, entity.name)
-        if not table.exists():
-            if not FileSystem(self._spark, self._bronze).exists(self._bronze):
-                raise FileNotFoundError(f"there is no bronze layer at {self._bronze}")
-            types = {**dict.fromkeys(entity.columns, "string"), **BRONZE_LINEAGE}
-            schema = StructType.fromDDL(", ".join(f"{name} {types[name]}" for name in types))
-            return no_rows(self._spark, schema)
-        if self._loaded_before is None:
-            return table.read()
-        return table.read().where(F.col(INGESTION_TS) < moment(self._loaded_before))
+        """The bronze rows. Each table is listed once, so all parts of a report see the same."""
+        if entity not in self._opened:
+            rows = raw_rows(self._spark, self._bronze, entity)
+            if self._loaded_before is not None:
+                rows = rows.where(F.col(INGESTION_TS) < moment(self._loaded_before))
+            self._opened[entity] = rows
+        return self._opened[entity]
 
     def typed(self, entity: Entity) -> DataFrame:
         """Every delivered row, in the silver schema."""
@@ -60,28 +61,50 @@ class Views:
         """The type-2 history of a dimension, sequenced by load time."""
         return build_history(self.typed(dimension), [dimension.key], INGESTION_TS, SILVER_LINEAGE)
 
-    def latest(self, entity: Entity, *columns: str) -> DataFrame:
-        """The key and `columns` (by default all attributes) of each key's latest delivery.
-
-        Ties are broken from left to right, so columns to the right of the last one asked for
-        can't change the result. They are neither read nor shuffled.
-        """
-        typed, wanted = self.typed(entity), columns or tuple(entity.attributes)
-        order = [name for name in typed.columns if name != INGESTION_TS]
-        deciding = order[: max(map(order.index, wanted)) + 1]
-        winners = latest_per_key(typed.select(*deciding, INGESTION_TS), [entity.key], INGESTION_TS)
-        return winners.select(entity.key, *wanted)
+    def transactions(self, *columns: str) -> DataFrame:
+        """The id and `columns` (by default all attributes) of each transaction's latest row."""
+        return self._latest(TRANSACTIONS, columns)
 
     def current(self, dimension: Entity, *columns: str) -> DataFrame:
-        """The attributes of each open version, without the cost of building the history."""
-        return self.latest(dimension, *columns).where(F.isnotnull(dimension.key))
+        """The key and `columns` (by default all attributes) of each open version."""
+        return self._latest(dimension, columns).where(F.isnotnull(dimension.key))
 
     def priced(self, *product_columns: str) -> DataFrame:
         """The sales without their region, but with any further columns of the current product."""
         products = self.current(PRODUCTS, "unit_price", *product_columns)
-        return with_amounts(with_price(self.latest(TRANSACTIONS), products, *product_columns))
+        return with_amounts(with_price(self.transactions(), products, *product_columns))
 
     def sales(self) -> DataFrame:
         """The latest delivery of every transaction, at the current price and region."""
         products, stores = self.current(PRODUCTS, "unit_price"), self.current(STORES, "region")
-        return price_sales(self.latest(TRANSACTIONS), products, stores)
+        return price_sales(self.transactions(), products, stores)
+
+    def _latest(self, entity: Entity, columns: tuple[str, ...]) -> DataFrame:
+        # Ties are broken from left to right, so columns to the right of the last one asked for
+        # can't change the result. They are neither read nor shuffled.
+        typed, wanted = self.typed(entity), columns or tuple(entity.attributes)
+        order = [name for name in typed.columns if name != INGESTION_TS]
+        deciding = order[: max(map(order.index, wanted)) + 1]
+        winners = latest_per_key(typed.select(*deciding, INGESTION_TS), [entity.key], INGESTION_TS)
+        return winners.select(entity.key, *wanted)
+
+
+class StoredViews(Views):
+    """The same rows, read from a lake's silver and gold tables as its last run left them."""
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake.bronze)
+        self._lake = lake
+
+    def history(self, dimension: Entity) -> DataFrame:
+        return SilverDimension(self._spark, self._lake.silver, dimension).history.table.read()
+
+    def sales(self) -> DataFrame:
+        return Table(self._spark, self._lake.gold, "sales").read().select(*SALES_COLUMNS)
+
+    def _latest(self, entity: Entity, columns: tuple[str, ...]) -> DataFrame:
+        if entity is TRANSACTIONS:
+            rows = latest_transactions(self._spark, self._lake.silver).table.read()
+        else:
+            rows = SilverDimension(self._spark, self._lake.silver, entity).history.current()
+        return rows.select(entity.key, *(columns or entity.attributes))

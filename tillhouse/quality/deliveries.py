@@ -7,45 +7,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import (
-    DIMENSIONS,
-    ENTITIES,
-    INGESTION_TS,
-    PRODUCTS,
-    STORES,
-    TRANSACTIONS,
-    Entity,
-)
+from tillhouse.entities import DIMENSIONS, INGESTION_TS, PRODUCTS, STORES, TRANSACTIONS, Entity
 from tillhouse.functions.dates import next_working_day
 from tillhouse.functions.hashing import content_fingerprint, record_hash
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.plans.marts import price_sales
-from tillhouse.plans.views import Views
+from tillhouse.plans.views import open_views
 
 
-def loaded_files(spark: SparkSession, bronze: str) -> DataFrame:
-    """Count the stored rows and load times of every file. Two load times mean a double load."""
-    views = Views(spark, bronze)
-    lineage = [
-        views.raw(entity).select(F.lit(entity.name).alias("entity_name"), "source_file_path", INGESTION_TS)
-        for entity in ENTITIES
-    ]
-    return (
-        reduce(DataFrame.union, lineage)
-        .groupBy("entity_name", "source_file_path")
-        .agg(F.count("*").alias("row_count"), F.count_distinct(INGESTION_TS).alias("load_times"))
-    )
-
-
-def redelivery_audit(spark: SparkSession, bronze: str) -> DataFrame:
+def redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Explain what deduplication removes: one row per transaction that came more than once.
 
     The verdict is `conflict` if one load held different rows for it, so that only the tie-break
     decided; else `corrected` if its typed values ever changed; else `repeated`.
     """
     key = TRANSACTIONS.key
-    typed = Views(spark, bronze).typed(TRANSACTIONS)
+    typed = open_views(spark, folder).typed(TRANSACTIONS)
     resent = typed.groupBy(key).count().where(F.col("count") > 1).select(key)
     state = F.struct(*TRANSACTIONS.attributes).alias("state")
     # Distinct counts multiply their input, so they only see the few ids that were sent again.
@@ -67,14 +45,14 @@ def redelivery_audit(spark: SparkSession, bronze: str) -> DataFrame:
     )
 
 
-def copied_files(spark: SparkSession, bronze: str) -> DataFrame:
+def copied_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per transaction file; `copy_of` names the first loaded file with the same rows.
 
     Loading skips known paths, not known content, so a copy loads again and can undo corrections
-    made since the original. Files are compared by fingerprint, in one pass and without a join.
+    made since the original. Files are compared by fingerprint, so no row meets another.
     """
     files = (
-        Views(spark, bronze)
+        open_views(spark, folder)
         .raw(TRANSACTIONS)
         .groupBy("source_file_path")
         .agg(
@@ -83,18 +61,22 @@ def copied_files(spark: SparkSession, bronze: str) -> DataFrame:
             content_fingerprint(TRANSACTIONS.columns).alias("content"),
         )
     )
-    equal_files = Window.partitionBy("row_count", "content").orderBy("loaded_at", "source_file_path")
-    copy_of = F.nullif(F.first("source_file_path").over(equal_files), F.col("source_file_path"))
-    return files.select("source_file_path", "row_count", "loaded_at", copy_of.alias("copy_of"))
+    content = ["row_count", "content"]
+    first_loaded = F.min(F.struct("loaded_at", "source_file_path"))["source_file_path"]
+    originals = files.groupBy(*content).agg(first_loaded.alias("original"))
+    copy_of = F.nullif(F.col("original"), F.col("source_file_path"))
+    return skew_join(files, originals, content, "inner").select(
+        "source_file_path", "row_count", "loaded_at", copy_of.alias("copy_of")
+    )
 
 
-def layer_reconciliation(spark: SparkSession, bronze: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery batch, follow the transaction rows from bronze through silver to gold.
 
     Dropped rows lost to a later delivery. Of the survivors, the unpriced ones add nothing to any
     total, and those without a region are ranked under the null region.
     """
-    views = Views(spark, bronze)
+    views = open_views(spark, folder)
     delivered = (
         views.raw(TRANSACTIONS)
         .groupBy("snapshot_batch")
@@ -103,7 +85,7 @@ def layer_reconciliation(spark: SparkSession, bronze: str) -> DataFrame:
             F.count("*").alias("bronze_rows"),
         )
     )
-    survivors = views.latest(TRANSACTIONS, *TRANSACTIONS.attributes, "snapshot_batch")
+    survivors = views.transactions(*TRANSACTIONS.attributes, "snapshot_batch")
     products, stores = views.current(PRODUCTS, "unit_price"), views.current(STORES, "region")
     kept = (
         price_sales(survivors, products, stores, "snapshot_batch")
@@ -126,14 +108,14 @@ def layer_reconciliation(spark: SparkSession, bronze: str) -> DataFrame:
     )
 
 
-def late_arrival_profile(spark: SparkSession, bronze: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per sale date, how long its transactions took to first reach the lake.
 
     A sale is due on the next working day, and late after that. The delays tell when a day's
     figures can be trusted.
     """
     key = TRANSACTIONS.key
-    typed = Views(spark, bronze).typed(TRANSACTIONS).where(F.isnotnull(key))
+    typed = open_views(spark, folder).typed(TRANSACTIONS).where(F.isnotnull(key))
     first_loaded = F.min(INGESTION_TS).cast("date")
     transactions = latest_per_key(
         typed.select(key, "sale_date", INGESTION_TS), [key], INGESTION_TS, arrival_day=first_loaded
@@ -151,9 +133,9 @@ def late_arrival_profile(spark: SparkSession, bronze: str) -> DataFrame:
     )
 
 
-def hash_change_counts(spark: SparkSession, bronze: str) -> DataFrame:
-    """Per dimension and load, how many keys were new, changed or merely repeated, by record hash."""
-    views = Views(spark, bronze)
+def hash_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension and load, how many keys were new, changed or only repeated, by record hash."""
+    views = open_views(spark, folder)
     sightings = reduce(DataFrame.union, [_sightings(views.typed(d), d) for d in DIMENSIONS])
     timeline = Window.partitionBy("entity_name", "record_id").orderBy(INGESTION_TS)
     has_key, state, earlier = F.isnotnull("record_id"), F.col("state"), F.col("earlier_state")

@@ -7,19 +7,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import DIMENSIONS, INGESTION_TS, TRANSACTIONS, Entity
+from tillhouse.entities import DIMENSIONS, INGESTION_TS, Entity
+from tillhouse.operators.history import END
 from tillhouse.operators.joins import skew_join
-from tillhouse.plans.views import Views
+from tillhouse.operators.temporal import timeline_faults
+from tillhouse.plans.views import Views, open_views
 
 _KEY = ["entity_name", "record_id"]
 
 
-def orphan_keys(spark: SparkSession, bronze: str) -> DataFrame:
+def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that transactions use but their dimension has never delivered; null is one of them.
 
     Such sales stay in gold without a price or region. Each row says how many there are, and when.
     """
-    views = Views(spark, bronze)
+    views = open_views(spark, folder)
     delivered = [views.raw(d).select(F.lit(d.name), d.key).toDF(*_KEY) for d in DIMENSIONS]
     used = (
         _key_uses(views)
@@ -34,13 +36,13 @@ def orphan_keys(spark: SparkSession, bronze: str) -> DataFrame:
     return orphans.withColumnRenamed("record_id", "orphan_id")
 
 
-def stale_dimension_keys(spark: SparkSession, bronze: str, grace_days: int = 35) -> DataFrame:
+def stale_dimension_keys(spark: SparkSession, folder: str, grace_days: int = 35) -> DataFrame:
     """Keys that their source has not sent for more than `grace_days` before its newest load.
 
     Histories never close a key, so these still count as current. `sales_since` tells whether
     transactions have used the key after the day it was last sent.
     """
-    views = Views(spark, bronze)
+    views = open_views(spark, folder)
     absences = reduce(DataFrame.union, [_absences(views.raw(d), d) for d in DIMENSIONS])
     stale = absences.where(F.col("days_absent") > grace_days)
     sold_since = F.col("sale_date") > F.col("last_seen").cast("date")
@@ -50,6 +52,29 @@ def stale_dimension_keys(spark: SparkSession, bronze: str, grace_days: int = 35)
     )
 
 
+def history_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per history, its keys and versions, and how many versions break each rule of a timeline.
+
+    The sales join relies on one open version per key: a second would count every sale twice. Run
+    this after a history has been edited or restored by hand; the last four counts must be 0.
+    """
+    views = open_views(spark, folder)
+    checks = [
+        timeline_faults(views.history(dimension), [dimension.key]).select(
+            F.lit(dimension.name).alias("entity_name"),
+            F.count_distinct(dimension.key).alias("key_count"),
+            F.count("*").alias("version_count"),
+            F.count_if(F.isnull(END)).alias("open_versions"),
+            F.count_if("gap").alias("gaps"),
+            F.count_if("overlap").alias("overlapping"),
+            F.count_if("redundant").alias("redundant"),
+            F.count_if("unfinished").alias("unfinished"),
+        )
+        for dimension in DIMENSIONS
+    ]
+    return reduce(DataFrame.union, checks)
+
+
 def _absences(raw: DataFrame, dimension: Entity) -> DataFrame:
     newest_day = raw.select(F.max(INGESTION_TS).cast("date")).scalar()
     return (
@@ -67,5 +92,6 @@ def _absences(raw: DataFrame, dimension: Entity) -> DataFrame:
 
 def _key_uses(views: Views) -> DataFrame:
     """Three rows per transaction: its sale date beside each dimension id that it uses."""
-    transactions = views.latest(TRANSACTIONS, "sale_date", *[d.key for d in DIMENSIONS])
-    return transactions.unpivot("sale_date", [F.col(d.key).alias(d.name) for d in DIMENSIONS], *_KEY)
+    transactions = views.transactions("sale_date", *[d.key for d in DIMENSIONS])
+    ids = [F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS]
+    return transactions.unpivot("sale_date", ids, *_KEY)

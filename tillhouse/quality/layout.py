@@ -7,7 +7,6 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.entities import ENTITIES, RETAIL_RULES, Entity, EntityRule
 from tillhouse.sources.csv_files import field_count, read_lines
@@ -34,7 +33,7 @@ def check_layout(
     routed = with_routing(folder.list_files(), rules).where(F.isnotnull("entity_name"))
     files = materialize(folder.with_headers(routed, F.lit(True)).where(F.isnull("error")), scratch)
 
-    counts = no_rows(spark, StructType.fromDDL(_LINE_COUNTS))
+    counts = no_rows(spark, _LINE_COUNTS)
     for page in in_arrival_order(files.where("has_rows")):
         counts = counts.union(_count_lines(folder, page, scratch))
 

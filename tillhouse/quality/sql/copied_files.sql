@@ -6,6 +6,6 @@ WITH files AS (
     GROUP BY source_file_path
 )
 SELECT source_file_path, row_count, loaded_at,
-       nullif(first(source_file_path) OVER (PARTITION BY content ORDER BY loaded_at, source_file_path),
-              source_file_path) AS copy_of
+       nullif(first(source_file_path) OVER equal_files, source_file_path) AS copy_of
 FROM files
+WINDOW equal_files AS (PARTITION BY content ORDER BY loaded_at, source_file_path)

@@ -1,8 +1,4 @@
-SELECT entity_name, source_file_path, count(*) AS row_count, count(DISTINCT ingestion_ts) AS load_times
-FROM (
-    SELECT 'customers' AS entity_name, source_file_path, ingestion_ts FROM customers_raw
-    UNION ALL SELECT 'products', source_file_path, ingestion_ts FROM products_raw
-    UNION ALL SELECT 'stores', source_file_path, ingestion_ts FROM stores_raw
-    UNION ALL SELECT 'transactions', source_file_path, ingestion_ts FROM transactions_raw
-)
+SELECT entity_name, source_file_path, sum(row_count)::BIGINT AS row_count,
+       count(DISTINCT ingestion_ts) AS load_times
+FROM {{file_loads}}
 GROUP BY entity_name, source_file_path

@@ -1,5 +1,7 @@
 WITH deliveries AS (
-    SELECT *, (sale_date, customer_id, product_id, store_id, quantity, discount, payment_method) AS state
+    SELECT *,
+           (sale_date, customer_id, product_id, store_id, quantity, discount, payment_method)
+               AS state
     FROM {{conform_transactions}}
     WHERE transaction_id IS NOT NULL
 ), conflicts AS (

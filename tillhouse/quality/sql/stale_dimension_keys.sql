@@ -1,6 +1,7 @@
 WITH absences AS (
     SELECT entity_name, record_id, max(ingestion_ts) AS last_seen,
-           ((max(last_seen) OVER (PARTITION BY entity_name))::DATE - last_seen::DATE)::INT AS days_absent
+           ((max(last_seen) OVER (PARTITION BY entity_name))::DATE - last_seen::DATE)::INT
+               AS days_absent
     FROM {{delivered_keys}}
     GROUP BY entity_name, record_id
 )

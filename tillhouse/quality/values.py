@@ -1,4 +1,4 @@
-"""Checks on raw values: those that don't parse, those that dominate, and how columns drift."""
+"""Checks on values: those that don't parse, vary in spelling or dominate, and column drift."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from tillhouse.entities import (
     DIMENSIONS,
     ENTITIES,
     INGESTION_TS,
+    PRODUCTS,
+    STORES,
     TRANSACTIONS,
     Entity,
 )
@@ -20,16 +22,17 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.parsing import is_malformed
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.heavy_hitters import heavy_hitters
-from tillhouse.plans.views import Views
+from tillhouse.operators.joins import skew_join
+from tillhouse.plans.views import open_views
 from tillhouse.sources.tables import store
 
 
-def cast_quarantine(spark: SparkSession, bronze: str, silver: str | None = None) -> DataFrame:
+def cast_quarantine(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
     """Store `quarantine`: each raw value that typing turns into null, with its record and file.
 
     Superseded and repeated deliveries count too: the table is for whoever has to fix the source.
     """
-    views = Views(spark, bronze)
+    views = open_views(spark, folder)
     failures = [
         malformed_values(views.raw(entity), entity)
         for entity in ENTITIES
@@ -61,21 +64,53 @@ def malformed_values(raw: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def approx_hot_keys(spark: SparkSession, bronze: str, share: float = 0.01) -> DataFrame:
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment methods, categories and regions that differ from a commoner one only in spelling.
+
+    The marts match text exactly, so `west ` is ranked against `West` and takes sales from it. Each
+    row gives a `variant` in case or surrounding white space, the number of transactions, products
+    or stores that currently hold it, and the `usual_spelling` that it should probably have.
+    """
+    views = open_views(spark, folder)
+    holders = {
+        "payment_method": views.transactions("payment_method"),
+        "category": views.current(PRODUCTS, "category"),
+        "region": views.current(STORES, "region"),
+    }
+    values = [
+        rows.select(F.lit(name).alias("column_name"), F.col(name).alias("variant"))
+        for name, rows in holders.items()
+    ]
+    spellings = (
+        reduce(DataFrame.union, values)
+        .groupBy("column_name", "variant")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", F.lower(F.btrim("variant", F.lit(" \t\r\n"))))
+    )
+    commonest = F.min(F.struct(-F.col("row_count"), "variant"))["variant"]
+    usual = spellings.groupBy("column_name", "folded").agg(commonest.alias("usual_spelling"))
+    return (
+        skew_join(spellings, usual, ["column_name", "folded"], "inner")
+        .where("variant <> usual_spelling")
+        .select("column_name", "variant", "row_count", "usual_spelling")
+    )
+
+
+def approx_hot_keys(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """The customers, products and stores that hold at least `share` of the raw transaction rows.
 
     These are the keys that skew joins. See `heavy_hitters` for the error bounds.
     """
     keys = [dimension.key for dimension in DIMENSIONS]
-    return heavy_hitters(Views(spark, bronze).raw(TRANSACTIONS), keys, share)
+    return heavy_hitters(open_views(spark, folder).raw(TRANSACTIONS), keys, share)
 
 
-def approx_bronze_profile(spark: SparkSession, bronze: str) -> DataFrame:
+def approx_bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every raw column per load month, to show when a source starts to drift.
 
     Rows, nulls and the longest value are exact; the number of distinct values is an estimate.
     """
-    views = Views(spark, bronze)
+    views = open_views(spark, folder)
     return reduce(DataFrame.union, [_profile(views.raw(entity), entity) for entity in ENTITIES])
 
 
@@ -99,12 +134,12 @@ def _profile(raw: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def column_fill(spark: SparkSession, bronze: str, earlier_bronze: str) -> DataFrame:
+def column_fill(spark: SparkSession, folder: str, earlier_folder: str) -> DataFrame:
     """How well each bronze column is filled, and whether an earlier copy of bronze lacked it.
 
     Run after a load, this shows which columns new files have added to the tables.
     """
-    now, before = Views(spark, bronze), Views(spark, earlier_bronze)
+    now, before = open_views(spark, folder), open_views(spark, earlier_folder)
     tables = [_fill(now.raw(entity), before.raw(entity), entity) for entity in ENTITIES]
     return reduce(DataFrame.union, tables)
 

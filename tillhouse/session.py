@@ -1,7 +1,8 @@
-"""Session set-up, and a helper that submits independent Spark jobs side by side."""
+"""Session set-up, and what all jobs share: running steps side by side and reporting progress."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,14 +10,25 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
+# No result depends on these settings; the jobs run in any session.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key's partition even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Judged by measured sizes, a price list of a few million products is still worth a broadcast.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
+    # A task writes to a few parts at most, which it can do without sorting its rows by part.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # A run repeats many plan shapes, more than Spark keeps the compiled code of by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs over a millisecond for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -40,3 +52,8 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def log_stored(step: str) -> None:
+    """The default listener for finished steps."""
+    logger.info("stored %s", step)

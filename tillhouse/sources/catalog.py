@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from tillhouse.functions.columns import quoted
 from tillhouse.sources.filesystem import FileSystem, escape_glob
-from tillhouse.sources.tables import Lake, Table
+from tillhouse.sources.tables import Table
+
+LAYERS = ("bronze", "silver", "gold")
 
 
-def register_lake(spark: SparkSession, lake: str, prefix: str = "") -> list[str]:
+def register_lake(
+    spark: SparkSession, lake: str, prefix: str = "", column_name: Callable[[str], str] = str
+) -> list[str]:
     """Create a catalog view such as `gold.sales` for every stored table, and return their names.
 
     A view reads the files as they are when it is queried, so it has to be registered again only
     to show new tables or columns. `prefix` goes before the database names, to keep lakes apart.
+    `column_name` gives the name under which a view shows a stored column.
     """
-    layers, views = Lake(lake), []
-    for layer, folder in {"bronze": layers.bronze, "silver": layers.silver, "gold": layers.gold}.items():
-        database, files = prefix + layer, FileSystem(spark, folder)
+    files, views = FileSystem(spark, lake), []
+    for layer in LAYERS:
+        database, folder = prefix + layer, files.qualify(f"{lake}/{layer}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         for entry in files.names(folder, "*.parquet"):
-            table = Table(spark, files.qualify(folder), entry.removesuffix(".parquet"))
+            table = Table(spark, folder, entry.removesuffix(".parquet"))
             if table.exists():
+                shown = [f"{quoted(c)} AS {quoted(column_name(c))}" for c in table.read().columns]
                 spark.sql(
                     f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(table.name)}"
-                    f" AS SELECT {', '.join(map(quoted, table.read().columns))}"
-                    f" FROM parquet.{quoted(escape_glob(table.path))}"
+                    f" AS SELECT {', '.join(shown)} FROM parquet.{quoted(escape_glob(table.path))}"
                     f" WITH (mergeSchema = {layer == 'bronze'})"
                 )
                 views.append(f"{database}.{table.name}")

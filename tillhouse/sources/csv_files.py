@@ -18,10 +18,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.sources.filesystem import escape_glob
 
-_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] Encountered error while reading file (\S+)\. ")
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] [\w ]+ reading file (\S+)\. ")
 
 # Within quotes, a backslash before a quote makes it part of the value. Other backslashes stay.
 _DIALECT = {"header": True, "quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\0"}
+_NOT_BLANK = r"[^\x00- ]"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\"?+|"")*+"'
 
 
@@ -70,9 +71,9 @@ def read_csv_files(
 
 
 def read_lines(spark: SparkSession, locations: Mapping[str, str], constants: pa.Table) -> DataFrame:
-    """The non-blank lines of all files, headers included, as `value` beside the file's constants."""
+    """The non-blank lines of all files, headers too, as `value` beside the file's constants."""
     lines = spark.read.text([escape_glob(path) for path in locations.values()])
-    return with_file_constants(lines, locations, constants).where(F.col("value").rlike(r"[^\x00- ]"))
+    return with_file_constants(lines, locations, constants).where(F.col("value").rlike(_NOT_BLANK))
 
 
 def with_file_constants(scan: DataFrame, uris: Collection[str], constants: pa.Table) -> DataFrame:
@@ -85,7 +86,8 @@ def with_file_constants(scan: DataFrame, uris: Collection[str], constants: pa.Ta
         F.broadcast(per_file), read_from == F.col("_uri"), "left"
     )
     unexpected = F.raise_error(F.concat(F.lit("read a file that was not asked for: "), read_from))
-    return joined.where(F.when(F.isnull("_uri"), unexpected).otherwise(True)).drop("_uri", "_read_from")
+    checked = joined.where(F.when(F.isnull("_uri"), unexpected).otherwise(True))
+    return checked.drop("_uri", "_read_from")
 
 
 def field_count(line: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
@@ -77,11 +78,11 @@ class Landing:
         """
         scratch = FileSystem(self.spark, scratch).qualify(scratch)
         paths, copies = [], []
-        for number, file_path in enumerate(file_paths):
+        for file_path in file_paths:
             path = source = f"{self.root}/{file_path}"
             if re.search(_CLOSED_TO_SPARK, file_path):
                 ending = re.search(r"(\.[A-Za-z0-9]+)?$", file_path)[0]
-                path = f"{scratch}/{number}{ending}"
+                path = f"{scratch}/{uuid.uuid4().hex}{ending}"
                 copies.append({"source": self._arrow_uri(source), "target": self._arrow_uri(path)})
             paths.append(path)
         if copies:

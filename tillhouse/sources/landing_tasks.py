@@ -32,6 +32,9 @@ _BLOCK_BYTES = 1 << 20
 LISTING_SCHEMA = pa.schema(
     {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()}
 )
+HEADER_SCHEMA = pa.schema(
+    {"header": pa.list_(pa.string()), "has_rows": pa.bool_(), "error": pa.string()}
+)
 
 
 def open_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -60,7 +63,6 @@ def list_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def read_headers(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add `header`, `has_rows` and `error`; they stay null in rows that are not `wanted`."""
     files, root = open_location(root_uri)
-    added = pa.schema({"header": pa.list_(pa.string()), "has_rows": pa.bool_(), "error": pa.string()})
     for batch in batches:
         rows = batch.to_pylist()
         for row in rows:
@@ -69,7 +71,7 @@ def read_headers(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                     row["header"], row["has_rows"] = _read_head(files, f"{root}/{row['file_path']}")
                 except (OSError, ValueError, csv.Error) as error:
                     row["error"] = str(error)
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([*batch.schema, *added]))
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([*batch.schema, *HEADER_SCHEMA]))
 
 
 def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

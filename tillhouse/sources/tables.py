@@ -9,8 +9,7 @@ the open versions in a history. A lake has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,34 +27,15 @@ class DamagedTableError(RuntimeError):
     """A write was cut off while it swapped files, so the table has to be built again."""
 
 
-@dataclass(frozen=True)
-class Lake:
-    """The folders of the three layers below one root."""
-
-    root: str
-
-    @property
-    def bronze(self) -> str:
-        return f"{self.root}/bronze"
-
-    @property
-    def silver(self) -> str:
-        return f"{self.root}/silver"
-
-    @property
-    def gold(self) -> str:
-        return f"{self.root}/gold"
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    null_row = F.lit(None).cast(_as_struct(schema)).alias("row")
+    return spark.range(1).select(null_row).select("row.*").limit(0)
 
 
 def distinct_parts(rows: DataFrame) -> list[int]:
     """The parts that `rows` lie in: one number per folder, however many rows there are."""
-    return sorted(row[PART] for row in rows.select(PART).distinct().collect())
+    return sorted(rows.select(F.collect_set(PART)).first()[0])
 
 
 def store(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
@@ -67,7 +47,11 @@ def store(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
 
 
 class Table:
-    """The table `name` in the layer `folder`, whether or not it exists yet."""
+    """The table `name` in the layer `folder`, whether or not it exists yet.
+
+    Parquet has no transactions, so a marker file stands beside the table while a write replaces
+    files. A marker that outlives its write tells later runs not to trust, or build on, the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
@@ -83,7 +67,12 @@ class Table:
     def is_damaged(self) -> bool:
         """Whether a write began to change the stored files and did not finish."""
         note = self._files.read_text(self._marker)
-        return note is not None and note != json.dumps(self._first_files())
+        if note is None:
+            return False
+        if not note:
+            return True
+        files_before = {int(part): name for part, name in json.loads(note).items()}
+        return files_before != self._first_files(files_before)
 
     def refuse_damage(self) -> None:
         if self.is_damaged():
@@ -109,14 +98,13 @@ class Table:
     ) -> DataFrame:
         """Like `read`, but the rows of a partitioned table say which part they lie in."""
         self.refuse_damage()
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         reader, stored = self.spark.read, self.parts()
         if not stored:
             return (reader.schema(schema) if schema else reader).parquet(escape_glob(self.path))
 
         # The last part has every column (see `append`), so there are no schemas to merge.
         schema = schema or self.spark.read.parquet(escape_glob(self._part_path(stored[-1]))).schema
-        fields = [field for field in schema if field.name != PART]
+        fields = [field for field in _as_struct(schema) if field.name != PART]
         schema = StructType([*fields, StructField(PART, IntegerType())])
         paths = [self.path] if parts is None else [self._part_path(p) for p in stored if p in parts]
         if not paths:
@@ -126,11 +114,17 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows and schema. It is partitioned if `rows` has a part column."""
         partitioning = [PART] if PART in rows.columns else []
-        with self._files.marker(self._marker, "replacing every file"):
+        with self._files.marker(self._marker, ""):
             rows.write.parquet(self.path, mode="overwrite", partitionBy=partitioning)
             if partitioning:
                 self._keep_schema(rows)
 
+    def create(self, rows: DataFrame) -> None:
+        """Like `replace`, for a first increment that must not take the place of earlier rows."""
+        self.refuse_damage()
+        self._refuse_single_piece()
+        self.replace(rows)
+
     def replace_parts(self, rows: DataFrame, parts: Collection[int]) -> None:
         """Make `rows` the whole content of `parts`, and leave the other parts alone.
 
@@ -140,15 +134,14 @@ class Table:
         self.refuse_damage()
         if not parts:
             return
-        before = self._first_files()
-        if not before and self.exists():
-            raise ValueError(f"can't replace parts of {self.path}: it is not divided into parts")
-        with self._files.marker(self._marker, json.dumps(before)):
+        self._refuse_single_piece()
+        files_before = self._first_files(parts)
+        with self._files.marker(self._marker, json.dumps(files_before)):
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite", partitionBy=PART)
             # Spark leaves a part untouched if there are no rows for it.
-            for part in before.keys() & parts:
-                if self._first_file(part) == before[part]:
+            for part, name in self._first_files(parts).items():
+                if name and name == files_before[part]:
                     self._write_empty_part(part, rows)
             self._keep_schema(rows)
 
@@ -157,26 +150,29 @@ class Table:
 
         Columns are matched by name. New ones widen the table, and missing ones are null.
         """
+        self._refuse_single_piece()
         stored = self.parts()
         if stored:
             rows = self.read(parts=()).unionByName(rows, allowMissingColumns=True)
-        elif self.exists():
-            raise ValueError(f"can't append to {self.path}: it is not divided into parts")
         part = max(stored, default=0) + 1
         with self._files.temporary_folder(self.path) as staging:
             rows.write.parquet(f"{staging}/rows")
             self._files.rename(f"{staging}/rows", self._part_path(part))
         return part
 
+    def _refuse_single_piece(self) -> None:
+        if not any(self._files.names(self.path, f"{PART}=*")) and self.exists():
+            raise ValueError(f"can't add to {self.path}: it is not divided into parts")
+
     def _part_path(self, part: int) -> str:
         return f"{self.path}/{PART}={part}"
 
-    def _first_file(self, part: int) -> str | None:
+    def _first_files(self, parts: Iterable[int]) -> dict[int, str | None]:
         """Every write names its files anew, so one name tells whether a part was replaced."""
-        return next(self._files.names(self._part_path(part), _VISIBLE_NAMES), None)
-
-    def _first_files(self) -> dict[int, str | None]:
-        return {part: self._first_file(part) for part in self.parts()}
+        return {
+            part: next(self._files.names(self._part_path(part), _VISIBLE_NAMES), None)
+            for part in parts
+        }
 
     def _keep_schema(self, rows: DataFrame) -> None:
         """A partitioned write without rows leaves no file that a reader could get columns from."""
@@ -186,3 +182,7 @@ class Table:
     def _write_empty_part(self, part: int, like: DataFrame) -> None:
         empty = no_rows(self.spark, like.schema).drop(PART)
         empty.write.parquet(self._part_path(part), mode="overwrite")
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import INGESTION_TS, TRANSACTIONS
+from tillhouse.lake import latest_transactions
 from tillhouse.plans.marts import price_sales, region_totals, top_region_per_day
-from tillhouse.plans.silver import stored_transactions
 from tillhouse.plans.views import Views
 from tillhouse.sources.tables import PART, Table
 from tillhouse.streaming.runner import (
@@ -21,6 +21,8 @@ from tillhouse.streaming.runner import (
     typed_stream,
 )
 
+_SUMMED_COLUMNS = "sale_date date, region string, net_sales_amount double"
+
 
 def stream_sales_feed(
     spark: SparkSession,
@@ -56,7 +58,7 @@ def stream_top_region(
     `live_region_totals`, from which the ranking is taken. Summing again, rather than adding and
     subtracting, retracts corrected amounts exactly and counts nothing twice on a replay.
     """
-    sales = stored_transactions(spark, gold, "live_sales")
+    sales = latest_transactions(spark, gold, "live_sales")
     totals = Table(spark, gold, "live_region_totals")
     ranking = Table(spark, gold, "live_top_region")
 
@@ -70,9 +72,8 @@ def stream_top_region(
         return groups.agg(F.sum("net_sales_amount").alias("total_sales"))
 
     def apply(batch: DataFrame, _: int) -> None:
-        rows = priced(batch)
-        parts = sales.upsert(rows)
-        fresh = summed(sales.table.read_with_part(parts, rows.schema))
+        parts = sales.upsert(batch, enrich=priced)
+        fresh = summed(sales.table.read_with_part(parts, _SUMMED_COLUMNS))
         totals.replace_parts(fresh, parts)
         by_region = region_totals(totals.read(schema=fresh.schema), "total_sales")
         ranking.replace(top_region_per_day(by_region))

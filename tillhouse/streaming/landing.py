@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import RETAIL_RULES, EntityRule
+from tillhouse.lake import Lake
 from tillhouse.plans.bronze import BronzeLoader, LoadOptions
 from tillhouse.sources.filesystem import escape_glob
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import temporary_folder
-from tillhouse.sources.tables import Lake
 from tillhouse.streaming.runner import FILE_SOURCE_OPTIONS, for_each_batch
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

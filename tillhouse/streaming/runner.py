@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.entities import Entity
+from tillhouse.lake import raw_table
 from tillhouse.operators.conform import conform
-from tillhouse.plans.bronze import raw_table
 from tillhouse.sources.filesystem import escape_glob
 
 FILES_PER_BATCH = 10_000

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import TRANSACTIONS, Entity
-from tillhouse.plans.silver import merge_dimension, stored_history, stored_transactions
+from tillhouse.lake import SilverDimension, SilverTransactions
 from tillhouse.plans.views import Views
 from tillhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, typed_stream
 
@@ -17,12 +17,12 @@ def stream_transactions(
 
     The latest delivery wins whichever batch brings it, so order and replays don't matter.
     """
-    transactions = stored_transactions(spark, silver)
-    if transactions.table.is_damaged():
-        transactions.rebuild(Views(spark, bronze).typed(TRANSACTIONS))
+    stored = SilverTransactions(spark, silver)
+    if stored.latest.table.is_damaged():
+        stored.rebuild(Views(spark, bronze).typed(TRANSACTIONS))
     rows = typed_stream(spark, bronze, TRANSACTIONS, files_per_batch)
-    for_each_batch(rows, lambda batch, _: transactions.upsert(batch), silver, TRANSACTIONS.name)
-    return transactions.table.read(schema=rows.schema)
+    for_each_batch(rows, stored.merge, silver, TRANSACTIONS.name)
+    return stored.latest.table.read(schema=rows.schema)
 
 
 def stream_history(
@@ -34,12 +34,10 @@ def stream_history(
 ) -> DataFrame:
     """Merge each new batch into a dimension's source table and history; return the history.
 
-    Versions follow the load time of the rows, not the order in which the stream reads them.
+    Versions follow the load time of the rows, not the order in which the stream reads them. The
+    batch number names the batch's part of the source table, so a replay adds no row twice.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_dimension(batch, silver, dimension, increment=batch_id)
-
+    stored = SilverDimension(spark, silver, dimension)
     rows = typed_stream(spark, bronze, dimension, files_per_batch)
-    for_each_batch(rows, merge, silver, dimension.name)
-    return stored_history(spark, silver, dimension).table.read()
+    for_each_batch(rows, stored.merge, silver, dimension.name)
+    return stored.history.table.read()

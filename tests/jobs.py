@@ -3,7 +3,7 @@
 from tillhouse.analytics import customers, products, sales
 from tillhouse.models import baskets, identity
 from tillhouse.plans import queries
-from tillhouse.quality import deliveries, keys, lineage, values
+from tillhouse.quality import deliveries, keys, lineage, prices, values
 
 EXACT_JOBS = [
     queries.raw_transactions,
@@ -33,6 +33,7 @@ EXACT_JOBS = [
     queries.gold_refresh,
     values.cast_quarantine,
     values.spelling_variants,
+    prices.suspect_prices,
     keys.orphan_keys,
     keys.stale_dimension_keys,
     keys.history_integrity,
@@ -47,6 +48,7 @@ EXACT_JOBS = [
     deliveries.hash_change_counts,
     sales.sales_point_in_time,
     sales.sales_restatement,
+    sales.top_region_restatement,
     sales.category_margin,
     sales.top_products_by_region,
     sales.sales_rollup,

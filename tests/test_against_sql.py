@@ -7,9 +7,9 @@ import pytest
 from tests.jobs import EXACT_JOBS
 from tests.support import assert_same_rows, data_folder, records, sql_rows
 from tillhouse.lake import Lake
-from tillhouse.plans.bronze import import_bronze
 from tillhouse.plans.events import event_type_history
 from tillhouse.plans.gold import refresh_gold
+from tillhouse.plans.migration import import_bronze
 from tillhouse.plans.silver import update_silver
 from tillhouse.reports import REPORTS
 from tillhouse.sql import load_sql

@@ -22,12 +22,12 @@ from tillhouse.lake import raw_table
 from tillhouse.plans.bronze import (
     LoadOptions,
     UnreadableFileError,
-    import_bronze,
     ingest_landing,
     plan_ingest,
     preview_landing,
     summarise_ingest,
 )
+from tillhouse.plans.migration import import_bronze
 from tillhouse.quality.layout import check_layout
 from tillhouse.quality.lineage import loaded_files
 from tillhouse.quality.values import column_fill
@@ -186,6 +186,19 @@ def test_a_stopped_load_resumes_without_loss_or_repeats(spark, landing, lake):
     assert stored == sorted((path, 2, 1) for path in files)
 
 
+def test_a_file_that_is_cut_short_is_never_loaded_in_part(spark, configure, landing, lake):
+    configure({"spark.sql.files.ignoreCorruptFiles": "true"})
+    packed = gzip.compress("\n".join(["store_id", *map(str, range(200_000))]).encode())
+    write_files(landing, {"stores.csv": ONE_STORE, "stores.csv.gz": packed})
+
+    def cut_short(_step):
+        (landing / "stores.csv.gz").write_bytes(packed[: len(packed) // 2])
+
+    one_by_one = LoadOptions(files_per_load=1)
+    report = ingest_landing(spark, str(landing), lake.root, options=one_by_one, on_stored=cut_short)
+    assert outcomes(report) == {"stores.csv": ("loaded", 1), "stores.csv.gz": ("error", 0)}
+
+
 def test_a_file_that_breaks_during_the_load_costs_only_itself(spark, landing, lake):
     files = dict.fromkeys(["stores_1.csv", "stores_2.csv", "stores_3.csv"], ONE_STORE)
     write_files(landing, files | {"stores 4.csv.gz": gzip.compress(ONE_STORE.encode())})

@@ -8,10 +8,11 @@ from tests.support import tuples, write_bronze
 from tillhouse.entities import DIMENSIONS, STORES, EntityRule
 from tillhouse.lake import SilverDimension
 from tillhouse.operators.temporal import timeline_faults
-from tillhouse.plans.bronze import import_bronze
+from tillhouse.plans.migration import import_bronze
 from tillhouse.plans.silver import update_silver
 from tillhouse.quality.keys import history_integrity
 from tillhouse.quality.lineage import feed_volume_check, routing_audit
+from tillhouse.quality.prices import suspect_prices
 from tillhouse.quality.values import spelling_variants
 
 FAULTS = ("gap", "overlap", "redundant", "unfinished")
@@ -73,3 +74,18 @@ def test_variants_point_to_the_commonest_spelling(spark, tmp_path):
         ("region", "WEST\t", 1, "west"),
         ("region", "West", 1, "west"),
     ]
+
+
+def test_each_kind_of_suspect_price_is_named_with_its_sales(spark, tmp_path):
+    prices = {"placeholder": "99999999", "none": "n/a", "free": "0", "nan": "NaN", "loss": "1"}
+    prices |= {f"sound {number}": "4" for number in range(9)}
+    products = [(1, name, None, None, None, price, "2") for name, price in prices.items()]
+    sales = [(1, f"T{number}", None, None, "placeholder", None, "2") for number in range(3)]
+    suspects = suspect_prices(spark, write_bronze(tmp_path, products=products, transactions=sales))
+    assert tuples(suspects, "product_id", "verdict", "sale_count", "net_sales") == [
+        ("free", "invalid", 0, None),
+        ("loss", "below_cost", 0, None),
+        ("nan", "invalid", 0, None),
+        ("none", "missing", 0, None),
+        ("placeholder", "outlier", 3, 599_999_994.0),
+    ]

@@ -74,6 +74,26 @@ def test_the_landing_folder_can_be_inspected_before_a_load(landing, lake, printe
     assert "|store_id,store_name|storeid,storename|1|" in printed("check-layout", landing)
 
 
+def test_inspections_follow_the_rules_and_names_of_the_load(landing, printed):
+    layout = printed("check-layout", landing, "--pascal-case", "--rule", "tore=stores")
+    assert "|day_1/Stores.csv|stores|||1|0|0|" in layout and "Products" not in layout
+    with pytest.raises(SystemExit):
+        main(["check-layout", landing, "--rule", "stores"])
+
+
+def test_a_load_is_logged(built, printed):
+    query = "SELECT status, count(logged_at), sum(rows_loaded) FROM bronze.load_log GROUP BY 1"
+    assert "|loaded|4|4|" in printed("sql", built, query)
+
+
+def test_a_streamed_merged_and_compacted_lake_passes_its_audit(landing, lake, printed):
+    main(["bronze", landing, lake.root, "--pascal-case"])
+    main(["stream-silver", lake.root])
+    main(["merge-gold", lake.root, "1"])
+    main(["compact", lake.root])
+    assert printed("audit", lake.root).count("|1|1|true|") == 8
+
+
 def test_a_stream_loads_what_the_batch_load_would(landing, lake, printed):
     main(["stream", landing, lake.root])
     assert "day_1" not in printed("plan", landing, lake.root)

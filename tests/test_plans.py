@@ -13,8 +13,8 @@ from tillhouse.functions.dates import minute_index
 from tillhouse.operators.history import build_history
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ranking import latest_per_key, top_per_group
-from tillhouse.plans.bronze import import_bronze
 from tillhouse.plans.gold import refresh_gold
+from tillhouse.plans.migration import import_bronze
 from tillhouse.plans.queries import daily_region_sales
 from tillhouse.plans.silver import update_silver
 from tillhouse.plans.views import open_views

@@ -21,7 +21,8 @@ from tillhouse.operators.conform import MissingColumnError
 from tillhouse.plans.backfill import backfill_daily_sales, publish_daily_sales
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.marts import SALES_COLUMNS
-from tillhouse.plans.rollback import withdraw_batch
+from tillhouse.plans.queries import products_scd2
+from tillhouse.plans.rollback import withdraw_batch, withdraw_files
 from tillhouse.plans.sales_merge import update_sales
 from tillhouse.plans.silver import update_silver
 from tillhouse.plans.views import Views
@@ -95,6 +96,13 @@ def test_gold_replaces_whatever_its_tables_held(spark, lake, odd_bronze):
     assert_tables_match(spark, lake.gold, {"sales": "sales_fact", **rankings}, odd_bronze)
 
 
+def test_gold_takes_only_open_versions_from_a_history_that_was_rebuilt(spark, lake, odd_bronze):
+    update_silver(spark, odd_bronze, lake.silver)
+    products_scd2(spark, odd_bronze, lake.silver)
+    refresh_gold(spark, lake.silver, lake.gold)
+    assert_tables_match(spark, lake.gold, {"sales": "sales_fact"}, odd_bronze)
+
+
 def test_merged_sales_equal_rebuilt_sales(spark, lake):
     for run, (start, end) in enumerate([(-99, 10), (10, 40), (40, 99)], 1):
         append_to_bronze(spark, lake, odd_subset(lake, lambda day, _: start <= day < end))
@@ -188,3 +196,12 @@ def test_withdrawing_an_absent_batch_changes_nothing(spark, lake, odd_bronze):
     report = withdraw_batch(spark, lake.root, "DAY_31")
     assert report.where("rows_before <> rows_after OR rows_rewritten > 0").isEmpty()
     assert report.count() == 7 and data_files(lake.silver) == files
+
+
+def test_withdrawing_a_copied_file_brings_back_the_correction_it_undid(spark, tmp_path, lake):
+    deliveries = [sale(1, "T1"), sale(2, "T1", quantity="5"), sale(3, "T1")]
+    append_to_bronze(spark, lake, write_bronze(tmp_path / "export", transactions=deliveries))
+    report = withdraw_files(spark, lake.root, ["lake/landing/day_3/transactions.csv"])
+    assert ("transactions", 1, 1, 1) in tuples(report)
+    assert tuples(Table(spark, lake.silver, "transactions").read(), "quantity") == [(5,)]
+    assert raw_table(spark, lake.bronze, "transactions").read().count() == 2

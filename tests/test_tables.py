@@ -29,6 +29,13 @@ def test_replace_replaces_rows_and_schema(spark, table):
     assert table.parts() == []
 
 
+def test_replace_removes_all_former_parts_in_any_session(spark, configure, table):
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    table.replace(numbered(spark, 1, 2))
+    table.replace(numbered(spark, 2))
+    assert table.parts() == [2]
+
+
 def test_append_matches_columns_by_name_and_widens_the_table(spark, table):
     table.append(spark.createDataFrame([("a1", "b1")], "a string, b string"))
     table.append(spark.createDataFrame([("c2", "a2")], "`c.d` string, A string"))

@@ -13,7 +13,13 @@ from tillhouse.functions.columns import differs, in_cents
 from tillhouse.functions.dates import moment, month_start
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.temporal import join_as_of
-from tillhouse.plans.marts import SALES_COLUMNS, price_sales, with_amounts
+from tillhouse.plans.marts import (
+    SALES_COLUMNS,
+    price_sales,
+    region_totals,
+    top_region_per_day,
+    with_amounts,
+)
 from tillhouse.plans.views import Views, open_views
 
 
@@ -85,6 +91,25 @@ def _price_side(pairs: DataFrame, side: str, views: Views) -> DataFrame:
     )
 
 
+def top_region_restatement(
+    spark: SparkSession, folder: str, published_before: date = LAST_PUBLICATION
+) -> DataFrame:
+    """The days whose top region, as published from the loads before a given day, no longer wins.
+
+    Late sales, corrections, new prices and moved stores all count. A day that has lost all of its
+    sales has no winner to name, and is left out.
+    """
+    views = open_views(spark, folder)
+    old = top_region_per_day(region_totals(views.before(published_before).sales()))
+    new = top_region_per_day(region_totals(views.sales()))
+    return (
+        old.toDF("sale_date", "old_region", "old_total")
+        .join(new.toDF("_day", "new_region", "new_total"), F.equal_null("sale_date", "_day"))
+        .where(differs("old_region", "new_region"))
+        .drop("_day")
+    )
+
+
 def category_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales, cost of goods and margin per month and category, at current prices.
 

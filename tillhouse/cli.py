@@ -2,182 +2,117 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse.lake import Lake
-from tillhouse.naming import PASCAL_CASE_HEADERS, pascal_case
-from tillhouse.plans import bronze
-from tillhouse.plans.backfill import backfill_daily_sales, publish_daily_sales
-from tillhouse.plans.gold import refresh_gold
-from tillhouse.plans.medallion import run_medallion
-from tillhouse.plans.rollback import withdraw_batch
-from tillhouse.plans.silver import update_silver
-from tillhouse.plans.views import open_views
-from tillhouse.quality.layout import check_layout
-from tillhouse.reports import REPORTS
-from tillhouse.session import build_session
-from tillhouse.sources.catalog import register_lake
-from tillhouse.sources.tables import store
-from tillhouse.streaming.landing import stream_landing
-
-Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], DataFrame | None]
-
-# How the text of a report's option is read, by the type of the parameter's default.
-_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
-
-
-def _run(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load the new files, update silver and rebuild gold."""
-    report = run_medallion(spark, args.landing, args.lake, options=_load_options(args))
-    return bronze.summarise_ingest(report)
-
-
-def _bronze(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load the new files."""
-    report = bronze.ingest_landing(spark, args.landing, args.lake, options=_load_options(args))
-    return bronze.summarise_ingest(report)
-
-
-def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Load the new files by a triggered stream."""
-    stream_landing(spark, args.landing, args.lake, options=_load_options(args))
-
-
-def _silver(spark: SparkSession, args: Arguments) -> None:
-    """Bring silver up to date with bronze."""
-    lake = Lake(args.lake)
-    update_silver(spark, lake.bronze, lake.silver, args.full_refresh, args.strict)
-
-
-def _gold(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the current dimensions and the marts."""
-    lake = Lake(args.lake)
-    refresh_gold(spark, lake.silver, lake.gold)
-
-
-def _plan(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show what a load would do with each file that is not loaded yet."""
-    plan = bronze.plan_ingest(spark, args.landing, Lake(args.lake).bronze)
-    return plan.where(plan.status != bronze.ALREADY_LOADED).orderBy("file_path")
-
-
-def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show an entity's landing files as a load would read them."""
-    return bronze.preview_landing(spark, args.landing, args.entity)
-
-
-def _check_layout(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Check headers and line lengths without loading."""
-    return check_layout(spark, args.landing).orderBy("file_path")
-
-
-def _import(spark: SparkSession, args: Arguments) -> None:
-    """Start a lake from exported bronze tables."""
-    bronze.import_bronze(spark, args.source, args.lake)
-
-
-def _withdraw(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Take a delivery batch out of all layers."""
-    outcome = withdraw_batch(spark, args.lake, args.batch)
-    _gold(spark, args)
-    return outcome
-
-
-def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Store the daily totals of the sales table."""
-    publish_daily_sales(open_views(spark, args.lake).sales(), Lake(args.lake).gold)
-
-
-def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Recompute a date range of the published totals."""
-    sales = open_views(spark, args.lake).sales()
-    backfill_daily_sales(sales, Lake(args.lake).gold, args.first_day, args.last_day)
-
-
-def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a query over tables such as gold.sales."""
-    register_lake(spark, args.lake, column_name=pascal_case if args.pascal_case else str)
-    return spark.sql(args.query)
-
-
-def _report(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a report, a check or a model."""
-    report = REPORTS[args.name]
-    rows = report(spark, args.lake, **{name: getattr(args, name) for name in _options_of(report)})
-    return store(rows, args.store_in, args.name) if args.store_in else rows
+from pyspark.sql import SparkSession
 
+from tillhouse import commands
+from tillhouse.entities import EntityRule
+from tillhouse.reports import OPTION_READERS, REPORTS, options_of
+from tillhouse.session import build_session
 
-def _load_options(args: Arguments) -> bronze.LoadOptions:
-    renames = PASCAL_CASE_HEADERS if args.pascal_case else {}
-    return bronze.LoadOptions(renames=renames, fail_fast=args.fail_fast)
+# Adds a command by its name, its function and the names of its text arguments.
+AddCommand = Callable[..., ArgumentParser]
 
 
-def _options_of(report: Callable[..., DataFrame]) -> dict[str, object]:
-    """The parameters of a report that are numbers or dates, with their defaults."""
-    parameters = inspect.signature(report).parameters.values()
-    return {p.name: p.default for p in parameters if type(p.default) in _OPTION_TYPES}
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print its result, if it has one."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    if result is not None:
+        result.show(args.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="CSV drops to lake tables.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillhouse", description="CSV drops to lake tables.")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *positionals: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Callable, *positionals: str) -> ArgumentParser:
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for positional in positionals:
             subparser.add_argument(positional)
         return subparser
 
-    for name, command in {"run": _run, "bronze": _bronze, "stream": _stream}.items():
-        loading = add(name, command, "landing", "lake")
-        loading.add_argument("--fail-fast", action="store_true", help="stop at an unreadable file")
-        loading.add_argument("--pascal-case", action="store_true", help="headers are like StoreID")
-    silver = add("silver", _silver, "lake")
+    _add_landing_commands(add)
+    _add_layer_commands(add)
+    _add_upkeep_commands(add)
+    _add_query_commands(add)
+    return parser
+
+
+def _add_landing_commands(add: AddCommand) -> None:
+    loads = [
+        add("run", commands.run, "landing", "lake"),
+        add("bronze", commands.bronze, "landing", "lake"),
+        add("stream", commands.stream, "landing", "lake"),
+    ]
+    inspections = [
+        add("preview", commands.preview, "landing", "entity"),
+        add("check-layout", commands.layout, "landing"),
+    ]
+    plan = add("plan", commands.plan, "landing", "lake")
+    for parser in (*loads, *inspections, plan):
+        hint = "route files by a word in their name; repeat it for all rules, in order"
+        parser.add_argument("--rule", action="append", type=_rule, metavar="WORD=ENTITY", help=hint)
+    for parser in (*loads, *inspections):
+        _add_pascal_case(parser)
+    for parser in loads:
+        parser.add_argument("--fail-fast", action="store_true", help="stop at an unreadable file")
+
+
+def _add_layer_commands(add: AddCommand) -> None:
+    silver = add("silver", commands.silver, "lake")
     silver.add_argument("--full-refresh", action="store_true", help="rebuild from all of bronze")
     silver.add_argument("--strict", action="store_true", help="fail on a value that doesn't parse")
-    add("gold", _gold, "lake")
-    add("plan", _plan, "landing", "lake")
-    add("preview", _preview, "landing", "entity")
-    add("check-layout", _check_layout, "landing")
-    add("import", _import, "source", "lake")
-    add("withdraw", _withdraw, "lake", "batch")
-    add("publish", _publish, "lake")
-    backfill = add("backfill", _backfill, "lake")
+    add("stream-silver", commands.stream_silver, "lake")
+    add("gold", commands.gold, "lake")
+    add("merge-gold", commands.merge_gold, "lake").add_argument("run", type=int)
+
+
+def _add_upkeep_commands(add: AddCommand) -> None:
+    migrate = add("import", commands.migrate, "export", "lake")
+    migrate.add_argument("--former-landing", metavar="FOLDER", help="cut this off stored paths")
+    _add_pascal_case(migrate)
+    faulty = add("withdraw", commands.withdraw, "lake").add_mutually_exclusive_group(required=True)
+    faulty.add_argument("batch", nargs="?")
+    faulty.add_argument("--file", action="append", metavar="PATH", help="as in source_file_path")
+    add("publish", commands.publish, "lake")
+    backfill = add("backfill", commands.backfill, "lake")
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
-    sql = add("sql", _sql, "lake", "query")
-    sql.add_argument("--pascal-case", action="store_true", help="columns are named like StoreID")
-    _add_reports(add("report", _report))
-    return parser
+    add("compact", commands.compact, "lake")
+    add("audit", commands.audit, "lake")
 
 
-def _add_reports(parser: argparse.ArgumentParser) -> None:
-    reports = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+def _add_query_commands(add: AddCommand) -> None:
+    _add_pascal_case(add("sql", commands.sql, "lake", "query"))
+    reports = add("report", commands.report)
+    names = reports.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, report in REPORTS.items():
         description = inspect.getdoc(report)
         summary = description.partition("\n")[0].replace("%", "%%")
-        subparser = reports.add_parser(name, help=summary, description=description)
-        subparser.add_argument("lake", help="a lake, or a folder of bronze tables")
-        subparser.add_argument("--store-in", metavar="FOLDER", help="store the result as a table")
-        for option, default in _options_of(report).items():
-            flag, read = "--" + option.replace("_", "-"), _OPTION_TYPES[type(default)]
-            subparser.add_argument(flag, type=read, default=default, help=f"default: {default}")
+        parser = names.add_parser(name, help=summary, description=description)
+        parser.add_argument("lake", help="a lake, or a folder of bronze tables")
+        parser.add_argument("--store-in", metavar="FOLDER", help="store the result as a table")
+        for option, default in options_of(report).items():
+            flag, read = "--" + option.replace("_", "-"), OPTION_READERS[type(default)]
+            parser.add_argument(flag, type=read, default=default, help=f"default: {default}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print its result, if it has one."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillhouse").setLevel(logging.INFO)
-    result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    if result is not None:
-        result.show(args.show, truncate=False)
+def _add_pascal_case(parser: ArgumentParser) -> None:
+    parser.add_argument("--pascal-case", action="store_true", help="columns are named like StoreID")
+
+
+def _rule(text: str) -> EntityRule:
+    word, _, entity = text.partition("=")
+    if not word or not entity.isidentifier():
+        raise ArgumentTypeError(f"{text} is not of the form WORD=ENTITY")
+    return EntityRule(word, entity)

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FRIDAY, _SATURDAY = 4, 5
+_EPOCH = date(1970, 1, 1)
 
 
 def moment(value: date) -> Column:
@@ -15,6 +16,11 @@ def moment(value: date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A timestamp with a time zone as the zoneless timestamp that a clock in UTC shows."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), moment(_EPOCH))
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")
@@ -38,7 +44,7 @@ def year_months(first_day: date, last_day: date) -> list[int]:
 
 def minute_index(timestamp: Column) -> Column:
     """A number that rises by one with each minute of a zoneless timestamp."""
-    return F.floor((timestamp - moment(date(1970, 1, 1))).cast("bigint") / 60)
+    return F.floor((timestamp - moment(_EPOCH)).cast("bigint") / 60)
 
 
 def next_working_day(day: Column | str) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.history import END, START, build_history, is_placeable
+from tillhouse.operators.history import END, START, build_history, is_placeable, open_versions
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import PART, Table, distinct_parts
@@ -32,7 +32,7 @@ class StoredHistory:
 
     def current(self) -> DataFrame:
         """The open version of every key. The files of closed versions are not read."""
-        return self.table.read([OPEN_PART])
+        return open_versions(self.table.read([OPEN_PART]))
 
     def versions_of(self, changes: DataFrame) -> DataFrame:
         return build_history(changes, self.keys, self.sequence, self.exclude, self.slice_by)

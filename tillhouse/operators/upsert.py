@@ -55,6 +55,11 @@ class LatestRows:
     def latest(self, rows: DataFrame, **summaries: Column) -> DataFrame:
         return latest_per_key(rows, [self.key], self.sequence, **summaries)
 
+    def key_within(self, least: object, greatest: object) -> Column:
+        """Whether the key is null or in a range: a test that Parquet's statistics can answer."""
+        key = F.col(self.key)
+        return key.isNull() | key.between(F.lit(least), F.lit(greatest))
+
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the table by the latest of `rows`."""
         self.table.replace(self.filed(self.latest(rows)))
@@ -98,10 +103,10 @@ class LatestRows:
         that limit, all rows of the touched parts count as rivals. The rows of `more_parts` are
         added to the bystanders, for a caller that has other reasons to rewrite them.
         """
-        key, key_hash = F.col(self.key), F.xxhash64(self.key)
-        extent = self.filed(rows).select(F.min(key), F.max(key), F.collect_set(PART))
+        key_hash = F.xxhash64(self.key)
+        extent = self.filed(rows).select(F.min(self.key), F.max(self.key), F.collect_set(PART))
         least, greatest, receiving_parts = extent.first()
-        candidates = stored.where(key.isNull() | key.between(F.lit(least), F.lit(greatest)))
+        candidates = stored.where(self.key_within(least, greatest))
         delivered = rows.select(key_hash.alias(_KEY_HASH)).distinct()
         known = candidates.select(key_hash.alias(_KEY_HASH), PART)
 

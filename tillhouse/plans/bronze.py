@@ -17,8 +17,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import BRONZE_LINEAGE, ENTITIES, INGESTION_TS, RETAIL_RULES, EntityRule
+from tillhouse.entities import BRONZE_LINEAGE, INGESTION_TS, RETAIL_RULES, EntityRule
 from tillhouse.functions.columns import ddl
+from tillhouse.functions.dates import in_utc
 from tillhouse.lake import Lake, raw_table
 from tillhouse.session import concurrently, log_stored
 from tillhouse.sources.csv_files import column_names, failed_file, read_csv_files
@@ -26,7 +27,7 @@ from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.landing import FILES_PER_SCAN, Landing, in_arrival_order, with_routing
 from tillhouse.sources.ledger import FileLedger
 from tillhouse.sources.scratch import materialize, scratch_folder, temporary_folder
-from tillhouse.sources.tables import PART, no_rows
+from tillhouse.sources.tables import PART, Table, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -284,19 +285,12 @@ def summarise_ingest(report: DataFrame) -> DataFrame:
     )
 
 
-def import_bronze(spark: SparkSession, source: str, lake: str) -> None:
-    """Start a lake from bronze tables that were exported elsewhere, as `<entity>_raw.parquet`.
+def log_ingest(report: DataFrame, lake: str) -> None:
+    """Add a run's report to the bronze table `load_log`, without the files loaded before.
 
-    The rows keep their lineage, so their files are not loaded again. Tables that the lake already
-    has are left alone, which makes it safe to repeat an import.
+    Empty, unmatched and unreadable files leave no other trace, so this is where to look up since
+    when a file has been passed over, and why.
     """
-
-    def copy(entity_name: str) -> None:
-        exported = raw_table(spark, source, entity_name)
-        target = raw_table(spark, Lake(lake).bronze, entity_name)
-        if exported.exists() and not target.exists():
-            target.append(exported.read())
-
-    if not FileSystem(spark, source).exists(source):
-        raise FileNotFoundError(f"there is no export at {source}")
-    concurrently(spark, [partial(copy, entity.name) for entity in ENTITIES])
+    news = report.where(F.col("status") != ALREADY_LOADED)
+    log = Table(report.sparkSession, Lake(lake).bronze, "load_log")
+    log.append(news.withColumn("logged_at", in_utc(F.current_timestamp())))

@@ -1,8 +1,8 @@
-"""Take a faulty delivery batch out of the lake as if it had never been loaded."""
+"""Take faulty deliveries out of the lake as if they had never been loaded."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -32,10 +32,19 @@ def withdraw_batch(spark: SparkSession, lake: str, batch: str) -> DataFrame:
     Returns one row per silver table: `rows_before`, `rows_after`, and `rows_rewritten`, the rows
     that it holds now and did not hold before.
     """
+    return _withdraw(spark, lake, F.col("snapshot_batch") == batch)
+
+
+def withdraw_files(spark: SparkSession, lake: str, paths: Sequence[str]) -> DataFrame:
+    """Like `withdraw_batch` for single files, such as a copy that has undone later corrections."""
+    return _withdraw(spark, lake, F.col("source_file_path").isin(list(paths)))
+
+
+def _withdraw(spark: SparkSession, lake: str, is_faulty: Column) -> DataFrame:
     layers = Lake(lake)
     update_silver(spark, layers.bronze, layers.silver)
     with temporary_folder(spark) as scratch:
-        withdrawal = _Withdrawal(spark, layers, F.col("snapshot_batch") == batch, scratch)
+        withdrawal = _Withdrawal(spark, layers, is_faulty, scratch)
         per_entity = concurrently(spark, [partial(withdrawal.run, entity) for entity in ENTITIES])
     outcomes = [outcome for tables in per_entity for outcome in tables]
     return spark.createDataFrame(pa.Table.from_pylist(outcomes))
@@ -44,10 +53,10 @@ def withdraw_batch(spark: SparkSession, lake: str, batch: str) -> DataFrame:
 class _Withdrawal:
     """The steps of one withdrawal. Each repair returns the number of rows that it made anew."""
 
-    def __init__(self, spark: SparkSession, lake: Lake, in_batch: Column, scratch: str):
+    def __init__(self, spark: SparkSession, lake: Lake, is_faulty: Column, scratch: str):
         self._spark = spark
         self._lake = lake
-        self._in_batch = in_batch
+        self._is_faulty = is_faulty
         self._scratch = scratch
 
     def run(self, entity: Entity) -> list[dict]:
@@ -64,28 +73,30 @@ class _Withdrawal:
         return outcomes
 
     def _restore_rows(self, latest: LatestRows) -> int:
-        """Replace each transaction from the batch by its latest other delivery, if there is one."""
+        """Replace each faulty transaction by its latest other delivery, if there is one."""
         deliveries = conform(raw_rows(self._spark, self._lake.bronze, TRANSACTIONS), TRANSACTIONS)
         stored = latest.table.read_with_part(schema=deliveries.schema)
-        withdrawn = stored.where(self._in_batch).select(F.col(latest.key).alias("_key"), PART)
+        withdrawn = stored.where(self._is_faulty).select(F.col(latest.key).alias("_key"), PART)
         withdrawn = materialize(withdrawn, self._scratch)
-        parts = distinct_parts(withdrawn)
+        extent = withdrawn.select(F.min("_key"), F.max("_key"), F.collect_set(PART))
+        least, greatest, parts = extent.first()
         if not parts:
             return 0
-        others = deliveries.where(~self._in_batch).join(withdrawn, F.equal_null(latest.key, "_key"))
+        candidates = deliveries.where(~self._is_faulty & latest.key_within(least, greatest))
+        others = candidates.join(withdrawn, F.equal_null(latest.key, "_key"))
         restored = materialize(latest.latest(others.drop("_key")), self._scratch)
-        kept = stored.where(F.col(PART).isin(parts) & ~self._in_batch)
+        kept = stored.where(F.col(PART).isin(parts) & ~self._is_faulty)
         latest.table.replace_parts(kept.unionByName(restored), parts)
         return restored.count()
 
     def _redo_versions(self, stored: SilverDimension) -> int:
-        """Rebuild the versions of the keys in the batch from their other deliveries."""
+        """Rebuild the versions of the keys with a faulty delivery from their other ones."""
         history, log = stored.history, stored.source.read()
-        delivered = log.where(self._in_batch).select(*history.keys)
+        delivered = log.where(self._is_faulty).select(*history.keys)
         keys = materialize(delivered.distinct(), self._scratch)
         if keys.isEmpty():
             return 0
-        others = skew_join(log.where(~self._in_batch), keys, history.keys, "semi")
+        others = skew_join(log.where(~self._is_faulty), keys, history.keys, "semi")
         versions = materialize(history.versions_of(others), self._scratch)
         former = skew_join(history.table.read(schema=versions.schema), keys, history.keys, "semi")
         new_versions = versions.exceptAll(former).count()
@@ -94,14 +105,14 @@ class _Withdrawal:
 
     def _drop_from_source(self, source: Table) -> int:
         stored = source.read_with_part()
-        parts = distinct_parts(stored.where(self._in_batch))
-        source.replace_parts(stored.where(F.col(PART).isin(parts) & ~self._in_batch), parts)
+        parts = distinct_parts(stored.where(self._is_faulty))
+        source.replace_parts(stored.where(F.col(PART).isin(parts) & ~self._is_faulty), parts)
         return 0
 
     def _drop_from_bronze(self, raw: Table) -> None:
         ledger = FileLedger(raw)
-        if loads := distinct_parts(ledger.read().where(self._in_batch)):
-            raw.replace_parts(raw.read_with_part(loads).where(~self._in_batch), loads)
+        if loads := distinct_parts(ledger.read().where(self._is_faulty)):
+            raw.replace_parts(raw.read_with_part(loads).where(~self._is_faulty), loads)
             ledger.refresh(loads)
 
 

@@ -73,19 +73,25 @@ class _Progress:
 
 def describe_silver(spark: SparkSession, silver: str) -> DataFrame:
     """One row per stored silver table: its rows, distinct ids, rows without an id, newest time."""
-    figures = [_describe(latest_transactions(spark, silver).table, TRANSACTIONS.key, INGESTION_TS)]
+    tables = {latest_transactions(spark, silver).table: (TRANSACTIONS.key, INGESTION_TS)}
     for dimension in DIMENSIONS:
         stored = SilverDimension(spark, silver, dimension)
-        figures.append(_describe(stored.source, dimension.key, INGESTION_TS))
-        figures.append(_describe(stored.history.table, dimension.key, START))
-    return reduce(DataFrame.union, figures)
-
-
-def _describe(table: Table, key: str, time: str) -> DataFrame:
-    return table.read(schema=f"{key} string, {time} timestamp_ntz").select(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(key).alias("key_count"),
-        F.count_if(F.isnull(key)).alias("null_key_rows"),
-        F.max(time).alias("newest"),
+        tables[stored.source] = (dimension.key, INGESTION_TS)
+        tables[stored.history.table] = (dimension.key, START)
+    rows = [_ids_and_times(table, *columns) for table, columns in tables.items()]
+
+    # Each name also stands on its own, so that an empty table is described too.
+    names = spark.range(1).select(F.explode(F.lit([t.name for t in tables])).alias("table_name"))
+    padded = reduce(DataFrame.union, rows).unionByName(names, allowMissingColumns=True)
+    return padded.groupBy("table_name").agg(
+        F.count("is_row").alias("row_count"),
+        F.count_distinct("id").alias("key_count"),
+        (F.count("is_row") - F.count("id")).alias("null_key_rows"),
+        F.max("time").alias("newest"),
     )
+
+
+def _ids_and_times(table: Table, key: str, time: str) -> DataFrame:
+    rows = table.read(schema=f"{key} string, {time} timestamp_ntz")
+    labelled = rows.select(F.lit(table.name), F.lit(True), key, time)
+    return labelled.toDF("table_name", "is_row", "id", "time")

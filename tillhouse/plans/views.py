@@ -83,9 +83,9 @@ class Views:
         # Ties are broken from left to right, so columns to the right of the last one asked for
         # can't change the result. They are neither read nor shuffled.
         typed, wanted = self.typed(entity), columns or tuple(entity.attributes)
-        order = [name for name in typed.columns if name != INGESTION_TS]
+        order = [INGESTION_TS, *(name for name in typed.columns if name != INGESTION_TS)]
         deciding = order[: max(map(order.index, wanted)) + 1]
-        winners = latest_per_key(typed.select(*deciding, INGESTION_TS), [entity.key], INGESTION_TS)
+        winners = latest_per_key(typed.select(*deciding), [entity.key], INGESTION_TS)
         return winners.select(entity.key, *wanted)
 
 

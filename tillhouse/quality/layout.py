@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,12 +22,13 @@ def check_layout(
     landing: str,
     rules: Sequence[EntityRule] = RETAIL_RULES,
     entities: Sequence[Entity] = ENTITIES,
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per readable file that is routed to an entity. Nothing is loaded.
 
     `missing_columns` are required by the entity and absent from the header, `extra_columns` the
     reverse. `short_lines` and `long_lines` count the `data_lines` with fewer and with more fields
-    than the header.
+    than the header. Header names count in lower case, and after the `renames` of the load.
     """
     folder, scratch = Landing(spark, landing), scratch_folder(spark)
     routed = with_routing(folder.list_files(), rules).where(F.isnotnull("entity_name"))
@@ -38,7 +39,7 @@ def check_layout(
         counts = counts.union(_count_lines(folder, page, scratch))
 
     nothing = F.array().cast("array<string>")
-    header = F.transform(F.coalesce("header", nothing), lambda name: F.lower(name))
+    header = F.transform(F.coalesce("header", nothing), lambda name: _renamed(name, renames or {}))
     columns_of = [F.when(F.col("entity_name") == e.name, F.lit(e.columns)) for e in entities]
     required = F.coalesce(*columns_of, nothing)
     return files.join(counts, "file_path", "left").select(
@@ -63,5 +64,11 @@ def _count_lines(folder: Landing, files: Sequence[Row], scratch: str) -> DataFra
     )
 
 
+def _renamed(name: Column, renames: Mapping[str, str]) -> Column:
+    lowered = F.lower(name)
+    new_names = [F.when(lowered == old.lower(), new) for old, new in renames.items()]
+    return F.coalesce(*new_names, lowered)
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(names), ",")

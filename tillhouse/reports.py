@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame
+
 from tillhouse.analytics import customers, estimates, products, sales
 from tillhouse.models import (
     baskets,
@@ -13,13 +19,14 @@ from tillhouse.models import (
     recommendations,
     segments,
 )
-from tillhouse.quality import deliveries, keys, lineage, values
+from tillhouse.quality import deliveries, keys, lineage, prices, values
 
 REPORTS = {
     report.__name__: report
     for report in (
         sales.sales_point_in_time,
         sales.sales_restatement,
+        sales.top_region_restatement,
         sales.category_margin,
         sales.top_products_by_region,
         sales.sales_rollup,
@@ -36,6 +43,7 @@ REPORTS = {
         values.spelling_variants,
         values.approx_hot_keys,
         values.approx_bronze_profile,
+        prices.suspect_prices,
         keys.orphan_keys,
         keys.stale_dimension_keys,
         keys.history_integrity,
@@ -58,3 +66,12 @@ REPORTS = {
         forecast.region_sales_forecast,
     )
 }
+
+# How the text of a report's option is read, by the type of the parameter's default.
+OPTION_READERS = {int: int, float: float, date: date.fromisoformat}
+
+
+def options_of(report: Callable[..., DataFrame]) -> dict[str, object]:
+    """The parameters of a report that are numbers or dates, with their defaults."""
+    parameters = inspect.signature(report).parameters.values()
+    return {p.name: p.default for p in parameters if type(p.default) in OPTION_READERS}

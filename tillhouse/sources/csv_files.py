@@ -22,6 +22,10 @@ _FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] [\w ]+ reading file (\S+)
 
 # Within quotes, a backslash before a quote makes it part of the value. Other backslashes stay.
 _DIALECT = {"header": True, "quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\0"}
+
+# Whatever the session says: the rest of a file that was stored in part would never be loaded.
+_ALL_OR_NOTHING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+
 _NOT_BLANK = r"[^\x00- ]"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\"?+|"")*+"'
 
@@ -63,7 +67,8 @@ def read_csv_files(
     # With a column to prune, the parser pads and cuts lines instead of raising on each of them.
     fields = [f"_field{position}" for position in range(max(map(len, headers)))]
     schema = ", ".join(f"{field} string" for field in (*fields, "_unused"))
-    lines = spark.read.csv([escape_glob(path) for path in locations.values()], schema, **_DIALECT)
+    reader = spark.read.options(**_DIALECT, **_ALL_OR_NOTHING)
+    lines = reader.csv([escape_glob(path) for path in locations.values()], schema)
 
     values = F.array(*fields)
     columns = [F.get(values, F.get("_positions", at)).alias(name) for at, name in enumerate(names)]

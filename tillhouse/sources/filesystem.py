@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,11 @@ def escape_glob(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
+class FolderSize(NamedTuple):
+    files: int
+    bytes: int
+
+
 class FileSystem:
     """The file system that holds `folder`."""
 
@@ -48,6 +54,10 @@ class FileSystem:
         for status in self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or ():
             yield status.getPath().getName()
 
+    def size(self, folder: str) -> FolderSize:
+        summary = self._fs.getContentSummary(self._path(folder))
+        return FolderSize(summary.getFileCount(), summary.getLength())
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

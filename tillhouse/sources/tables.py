@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillhouse.sources.filesystem import FileSystem, escape_glob
+from tillhouse.sources.filesystem import FileSystem, FolderSize, escape_glob
 from tillhouse.sources.scratch import scratch_folder
 
 PART = "table_part"
@@ -87,6 +87,10 @@ class Table:
         names = self._files.names(self.path, f"{PART}=*")
         return sorted(int(name.partition("=")[2]) for name in names)
 
+    def part_size(self, part: int) -> FolderSize:
+        """The number of files in a part, and their bytes."""
+        return self._files.size(self._part_path(part))
+
     def read(
         self, parts: Collection[int] | None = None, schema: StructType | str | None = None
     ) -> DataFrame:
@@ -115,7 +119,8 @@ class Table:
         """Replace the table's rows and schema. It is partitioned if `rows` has a part column."""
         partitioning = [PART] if PART in rows.columns else []
         with self._files.marker(self._marker, ""):
-            rows.write.parquet(self.path, mode="overwrite", partitionBy=partitioning)
+            writer = rows.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, mode="overwrite", partitionBy=partitioning)
             if partitioning:
                 self._keep_schema(rows)
 

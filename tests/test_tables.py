@@ -63,6 +63,12 @@ def test_parts_can_be_rewritten_from_themselves_and_emptied(spark, table):
     assert tuples(table.read_with_part()) == [(11, 1), (30, 3)]
 
 
+def test_putting_a_part_twice_keeps_only_the_second_rows(spark, table):
+    for value, part in [(1, 5), (2, 7), (3, 7)]:
+        table.put_part(spark.range(value, value + 1), part)
+    assert tuples(table.read_with_part()) == [(1, 5), (3, 7)]
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, table):
     table.replace(numbered(spark))
     assert table.read().columns == ["value"] and table.read().isEmpty()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def struct_of(names: Iterable[str]) -> Column:
+    """A struct of the columns called exactly `names`."""
+    return F.expr(f"struct({', '.join(map(quoted, names))})")
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """A schema, as text, from column names and their types."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())

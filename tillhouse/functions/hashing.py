@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import quoted
+
 # Stands between the attributes in the hashed text. Stored hashes depend on it.
 FIELD_SEPARATOR = "||"
 
@@ -21,13 +23,17 @@ def record_hash(columns: Iterable[str]) -> Column:
     return F.sha2(F.array_join(texts, FIELD_SEPARATOR, null_replacement=""), 256)
 
 
+def row_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row, of a type in which their sums can't overflow."""
+    # The hash passes over nulls, so without these flags (a, null) would equal (null, a).
+    row = ", ".join(f"{name}, isnull({name})" for name in map(quoted, columns))
+    return [F.expr(f"CAST(xxhash64({seed}, {row}) AS decimal(28, 0))") for seed in (1, 2)]
+
+
 def content_fingerprint(columns: Sequence[str]) -> Column:
     """An aggregate that is equal for groups with the same rows, equally often, in any order.
 
-    It adds up two independent 64-bit hashes of each row, so partial sums combine across tasks. Two
-    different groups share a fingerprint with a chance of about one in 2^128.
+    It adds up the `row_hashes`, so partial sums combine across tasks. Two different groups share a
+    fingerprint with a chance of about one in 2^128.
     """
-    # The hash passes over nulls, so without these flags (a, null) would equal (null, a).
-    row = [*columns, *map(F.isnull, columns)]
-    hashes = [F.xxhash64(F.lit(seed), *row).cast("decimal(28, 0)") for seed in (1, 2)]
-    return F.array(*map(F.sum, hashes))
+    return F.array(*map(F.sum, row_hashes(columns)))

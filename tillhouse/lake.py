@@ -105,9 +105,8 @@ class SilverDimension:
         the source table instead of adding them twice.
         """
         earlier = self.source.read(range(increment), typed.schema) if increment else typed.limit(0)
-        filed = typed.withColumn(PART, F.lit(increment))
         writes = [
-            partial(self.source.replace_parts, filed, [increment]),
+            partial(self.source.put_part, typed, increment),
             partial(self.history.merge, typed, earlier),
         ]
         concurrently(typed.sparkSession, writes)

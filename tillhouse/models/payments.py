@@ -27,7 +27,10 @@ def payment_method_prediction(
     is the customer's most used method. For anonymous, walk-in and new customers it is that of the
     store, and for a new store that of the chain.
     """
-    transactions = open_views(spark, folder).transactions()
+    views = open_views(spark, folder)
+    transactions = views.reusable(
+        views.transactions("sale_date", "customer_id", "store_id", "payment_method")
+    )
     tallies = (
         transactions.where((F.col("sale_date") < first_day) & F.isnotnull("payment_method"))
         .groupingSets(

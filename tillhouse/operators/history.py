@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import differs
+from tillhouse.functions.columns import differs, quoted, struct_of
 
 START = "start_at"
 END = "end_at"
@@ -21,7 +19,7 @@ _FIRST = "_first"
 
 def is_placeable(keys: Sequence[str], sequence: str) -> Column:
     """Whether a change has the key and the sequence value it needs to enter a history."""
-    return reduce(and_, [F.isnotnull(name) for name in (*keys, sequence)])
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in (*keys, sequence)))
 
 
 def build_history(
@@ -47,7 +45,7 @@ def build_history(
     states = (
         changes.where(is_placeable(keys, sequence))
         .groupBy(*keys, sequence)
-        .agg(F.max(F.struct(*attributes)).alias(_STATE))
+        .agg(F.max(struct_of(attributes)).alias(_STATE))
     )
     if slice_by is None:
         versions = _versions_within(states.withColumnRenamed(sequence, START), keys)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import quoted, struct_of
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], sequence: str, **summaries: Column
@@ -22,11 +24,11 @@ def latest_per_key(
     """
     others = [name for name in rows.columns if name not in (*keys, sequence, *summaries)]
     winners = rows.groupBy(*keys).agg(
-        F.max(F.struct(sequence, *others)).alias("_winner"),
+        F.max(struct_of([sequence, *others])).alias("_winner"),
         *[summary.alias(name) for name, summary in summaries.items()],
     )
-    added = [name for name in summaries if name not in rows.columns]
-    return winners.select(*keys, "_winner.*", *summaries).select(*rows.columns, *added)
+    columns = dict.fromkeys([*rows.columns, *summaries])
+    return winners.selectExpr("*", "_winner.*").selectExpr(*map(quoted, columns))
 
 
 def top_per_group(

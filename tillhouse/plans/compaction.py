@@ -44,7 +44,7 @@ def compact(table: Table, key: Sequence[str], file_bytes: int = TARGET_FILE_BYTE
     parts = [part for part, size in sizes.items() if size.files > 2 * needed[part] + 1]
     if parts:
         logger.info("compacting parts %s of %s", parts, table.name)
-        tasks = math.ceil(sum(sizes[part].bytes for part in parts) / file_bytes)
+        tasks = sum(needed[part] for part in parts)
         rows = table.read_with_part(parts).repartitionByRange(tasks, PART, *key)
         table.replace_parts(rows.sortWithinPartitions(PART, *key), parts)
     return parts

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import DIMENSIONS, PRODUCTS, STORES
 from tillhouse.lake import SilverDimension, latest_transactions
+from tillhouse.operators.summaries import IS_ROW, grouped_by_name
 from tillhouse.plans import marts
 from tillhouse.session import concurrently, log_stored
 from tillhouse.sources.scratch import materialize, temporary_folder
@@ -58,16 +59,20 @@ def describe_gold(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """One row per table of `refresh_gold`: its rows, rows without a region, and summed amount."""
     tables = [Table(spark, silver, f"{dimension.name}_current") for dimension in DIMENSIONS]
     tables += [Table(spark, gold, name) for name in MARTS]
-    return reduce(DataFrame.union, concurrently(spark, [partial(_describe, t) for t in tables]))
-
-
-def _describe(table: Table) -> DataFrame:
-    rows, nothing = table.read(), F.lit(None)
-    amounts = [name for name in ("net_sales_amount", "total_sales") if name in rows.columns]
-    without_region = F.count_if(F.isnull("region")) if "region" in rows.columns else nothing
-    return rows.select(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        without_region.cast("bigint").alias("null_region_rows"),
-        (F.sum(amounts[0]) if amounts else nothing).cast("double").alias("amount"),
+    stored = dict(zip([t.name for t in tables], concurrently(spark, [t.read for t in tables])))
+    with_region = [name for name, rows in stored.items() if "region" in rows.columns]
+    without_value = F.count(IS_ROW) - F.count("region")
+    narrowed = {name: _region_and_amount(rows) for name, rows in stored.items()}
+    return grouped_by_name(narrowed, "table_name").agg(
+        F.count(IS_ROW).alias("row_count"),
+        F.when(F.col("table_name").isin(with_region), without_value).alias("null_region_rows"),
+        F.sum("amount").alias("amount"),
     )
+
+
+def _region_and_amount(rows: DataFrame) -> DataFrame:
+    def first_of(*names: str) -> str:
+        return next((name for name in names if name in rows.columns), "NULL")
+
+    region, amount = first_of("region"), first_of("net_sales_amount", "total_sales")
+    return rows.selectExpr(f"string({region}) AS region", f"double({amount}) AS amount")

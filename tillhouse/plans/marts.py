@@ -52,7 +52,7 @@ def price_sales(
 ) -> DataFrame:
     """The sales fact: every transaction with its price, its region and its amounts."""
     sales = with_amounts(with_region(with_price(transactions, products), stores))
-    return sales.select(*SALES_COLUMNS, *more_columns)
+    return sales.selectExpr(*SALES_COLUMNS, *more_columns)
 
 
 def region_totals(sales: DataFrame, amount: str = "net_sales_amount") -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from tillhouse.entities import DIMENSIONS, ENTITIES, INGESTION_TS, TRANSACTIONS,
 from tillhouse.lake import SilverDimension, latest_transactions, raw_rows, raw_table, silver_tables
 from tillhouse.operators.conform import conform
 from tillhouse.operators.history import START
+from tillhouse.operators.summaries import IS_ROW, grouped_by_name
 from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -73,25 +73,17 @@ class _Progress:
 
 def describe_silver(spark: SparkSession, silver: str) -> DataFrame:
     """One row per stored silver table: its rows, distinct ids, rows without an id, newest time."""
-    tables = {latest_transactions(spark, silver).table: (TRANSACTIONS.key, INGESTION_TS)}
+    tables = [(latest_transactions(spark, silver).table, TRANSACTIONS.key, INGESTION_TS)]
     for dimension in DIMENSIONS:
-        stored = SilverDimension(spark, silver, dimension)
-        tables[stored.source] = (dimension.key, INGESTION_TS)
-        tables[stored.history.table] = (dimension.key, START)
-    rows = [_ids_and_times(table, *columns) for table, columns in tables.items()]
-
-    # Each name also stands on its own, so that an empty table is described too.
-    names = spark.range(1).select(F.explode(F.lit([t.name for t in tables])).alias("table_name"))
-    padded = reduce(DataFrame.union, rows).unionByName(names, allowMissingColumns=True)
-    return padded.groupBy("table_name").agg(
-        F.count("is_row").alias("row_count"),
+        source, history = SilverDimension(spark, silver, dimension).tables
+        tables += [(source, dimension.key, INGESTION_TS), (history, dimension.key, START)]
+    rows = {
+        table.name: table.read(schema=f"{key} string, {time} timestamp_ntz").toDF("id", "time")
+        for table, key, time in tables
+    }
+    return grouped_by_name(rows, "table_name").agg(
+        F.count(IS_ROW).alias("row_count"),
         F.count_distinct("id").alias("key_count"),
-        (F.count("is_row") - F.count("id")).alias("null_key_rows"),
+        (F.count(IS_ROW) - F.count("id")).alias("null_key_rows"),
         F.max("time").alias("newest"),
     )
-
-
-def _ids_and_times(table: Table, key: str, time: str) -> DataFrame:
-    rows = table.read(schema=f"{key} string, {time} timestamp_ntz")
-    labelled = rows.select(F.lit(table.name), F.lit(True), key, time)
-    return labelled.toDF("table_name", "is_row", "id", "time")

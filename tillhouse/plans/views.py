@@ -20,6 +20,7 @@ from tillhouse.operators.history import build_history
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.plans.marts import SALES_COLUMNS, price_sales, with_amounts, with_price
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 
@@ -79,14 +80,18 @@ class Views:
         products, stores = self.current(PRODUCTS, "unit_price"), self.current(STORES, "region")
         return price_sales(self.transactions(), products, stores)
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Rows of these views in a form that can be read twice without being derived twice."""
+        return materialize(rows)
+
     def _latest(self, entity: Entity, columns: tuple[str, ...]) -> DataFrame:
         # Ties are broken from left to right, so columns to the right of the last one asked for
         # can't change the result. They are neither read nor shuffled.
         typed, wanted = self.typed(entity), columns or tuple(entity.attributes)
         order = [INGESTION_TS, *(name for name in typed.columns if name != INGESTION_TS)]
         deciding = order[: max(map(order.index, wanted)) + 1]
-        winners = latest_per_key(typed.select(*deciding), [entity.key], INGESTION_TS)
-        return winners.select(entity.key, *wanted)
+        winners = latest_per_key(typed.selectExpr(*deciding), [entity.key], INGESTION_TS)
+        return winners.selectExpr(entity.key, *wanted)
 
 
 class StoredViews(Views):
@@ -102,6 +107,9 @@ class StoredViews(Views):
     def sales(self) -> DataFrame:
         return Table(self._spark, self._lake.gold, "sales").read().select(*SALES_COLUMNS)
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _latest(self, entity: Entity, columns: tuple[str, ...]) -> DataFrame:
         if entity is TRANSACTIONS:
             rows = latest_transactions(self._spark, self._lake.silver).table.read()

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import DIMENSIONS, SILVER_LINEAGE, TRANSACTIONS
-from tillhouse.functions.hashing import content_fingerprint
+from tillhouse.functions.hashing import row_hashes
 from tillhouse.lake import Lake, SilverDimension
+from tillhouse.operators.summaries import grouped_by_name
 from tillhouse.plans.views import StoredViews, Views
 
 
@@ -17,42 +16,34 @@ def audit_lake(spark: SparkSession, lake: str) -> DataFrame:
     """Hold the seven silver tables and the sales against the same rows derived from bronze.
 
     A table that is not `in_step` is behind bronze, or has been edited or has lost files. If a run
-    doesn't bring it back, a full refresh does. Each side is reduced to a fingerprint of its rows,
+    doesn't bring it back, a full refresh does. Each side is reduced to sums of its rows' hashes,
     so nothing is written and no stored row is shuffled or joined.
     """
     layers = Lake(lake)
     stored, derived = StoredViews(spark, layers), Views(spark, layers.bronze)
     columns = (*TRANSACTIONS.attributes, *SILVER_LINEAGE)
-    pairs = {
-        "transactions": (stored.transactions(*columns), derived.transactions(*columns)),
-        "sales": (stored.sales(), derived.sales()),
+    tables = {
+        "transactions": _hashed(stored.transactions(*columns), derived.transactions(*columns)),
+        "sales": _hashed(stored.sales(), derived.sales()),
     }
     for dimension in DIMENSIONS:
         source, history = SilverDimension(spark, layers.silver, dimension).tables
-        pairs[source.name] = (source.read(), derived.typed(dimension))
-        pairs[history.name] = (stored.history(dimension), derived.history(dimension))
-
-    sides = [
-        _summary(rows, name, is_stored)
-        for name, pair in pairs.items()
-        for rows, is_stored in zip(pair, (True, False))
-    ]
-    is_stored, rows = F.col("is_stored"), F.col("rows")
-    return (
-        reduce(DataFrame.union, sides)
-        .groupBy("table_name")
-        .agg(
-            F.max(F.when(is_stored, rows)).alias("stored_rows"),
-            F.max(F.when(~is_stored, rows)).alias("expected_rows"),
-            (F.min("fingerprint") == F.max("fingerprint")).alias("in_step"),
-        )
-    )
+        tables[source.name] = _hashed(source.read(), derived.typed(dimension))
+        tables[history.name] = _hashed(history.read(), derived.history(dimension))
+
+    is_stored = F.col("is_stored")
 
+    def sums_agree(name: str) -> Column:
+        return F.equal_null(*[F.sum(F.when(side, F.col(name))) for side in (is_stored, ~is_stored)])
 
-def _summary(rows: DataFrame, table_name: str, is_stored: bool) -> DataFrame:
-    return rows.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(is_stored).alias("is_stored"),
-        F.count("*").alias("rows"),
-        content_fingerprint(rows.columns).alias("fingerprint"),
+    return grouped_by_name(tables, "table_name").agg(
+        F.count_if(is_stored).alias("stored_rows"),
+        F.count_if(~is_stored).alias("expected_rows"),
+        (sums_agree("first_hash") & sums_agree("second_hash")).alias("in_step"),
     )
+
+
+def _hashed(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    hashes = row_hashes(expected.columns)
+    both = stored.select(F.lit(True), *hashes).union(expected.select(F.lit(False), *hashes))
+    return both.toDF("is_stored", "first_hash", "second_hash")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import DIMENSIONS, INGESTION_TS, Entity
 from tillhouse.operators.history import END
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.summaries import IS_ROW, grouped_by_name
 from tillhouse.operators.temporal import timeline_faults
 from tillhouse.plans.views import Views, open_views
 
@@ -59,20 +60,21 @@ def history_integrity(spark: SparkSession, folder: str) -> DataFrame:
     this after a history has been edited or restored by hand; the last four counts must be 0.
     """
     views = open_views(spark, folder)
-    checks = [
-        timeline_faults(views.history(dimension), [dimension.key]).select(
-            F.lit(dimension.name).alias("entity_name"),
-            F.count_distinct(dimension.key).alias("key_count"),
-            F.count("*").alias("version_count"),
-            F.count_if(F.isnull(END)).alias("open_versions"),
-            F.count_if("gap").alias("gaps"),
-            F.count_if("overlap").alias("overlapping"),
-            F.count_if("redundant").alias("redundant"),
-            F.count_if("unfinished").alias("unfinished"),
+    flagged = {
+        d.name: timeline_faults(views.history(d), [d.key]).select(
+            F.col(d.key).alias("key"), END, "gap", "overlap", "redundant", "unfinished"
         )
-        for dimension in DIMENSIONS
-    ]
-    return reduce(DataFrame.union, checks)
+        for d in DIMENSIONS
+    }
+    return grouped_by_name(flagged, "entity_name").agg(
+        F.count_distinct("key").alias("key_count"),
+        F.count(IS_ROW).alias("version_count"),
+        (F.count(IS_ROW) - F.count(END)).alias("open_versions"),
+        F.count_if("gap").alias("gaps"),
+        F.count_if("overlap").alias("overlapping"),
+        F.count_if("redundant").alias("redundant"),
+        F.count_if("unfinished").alias("unfinished"),
+    )
 
 
 def _absences(raw: DataFrame, dimension: Entity) -> DataFrame:

@@ -70,9 +70,9 @@ def read_csv_files(
     reader = spark.read.options(**_DIALECT, **_ALL_OR_NOTHING)
     lines = reader.csv([escape_glob(path) for path in locations.values()], schema)
 
-    values = F.array(*fields)
-    columns = [F.get(values, F.get("_positions", at)).alias(name) for at, name in enumerate(names)]
-    return with_file_constants(lines, locations, per_file).select(*columns, *constants.column_names)
+    values = [f"get(array({', '.join(fields)}), _positions[{at}])" for at in range(len(names))]
+    rows = with_file_constants(lines, locations, per_file)
+    return rows.selectExpr(*values, *constants.column_names).toDF(*names, *constants.column_names)
 
 
 def read_lines(spark: SparkSession, locations: Mapping[str, str], constants: pa.Table) -> DataFrame:

@@ -48,8 +48,9 @@ class FileLedger:
         """Store the summary of these loads anew, after their rows have changed."""
         if self._table.is_damaged():
             self._table.replace(self._summary_of(self._raw.parts()))
-        else:
-            self._table.replace_parts(self._summary_of(loads), loads)
+            return
+        for load in loads:
+            self._table.put_part(self._summary_of([load]).drop(PART), load)
 
     def _listed_loads(self) -> set[int]:
         return set() if self._table.is_damaged() else set(self._table.parts())

@@ -160,10 +160,22 @@ class Table:
         if stored:
             rows = self.read(parts=()).unionByName(rows, allowMissingColumns=True)
         part = max(stored, default=0) + 1
+        self._add_part(rows, part)
+        return part
+
+    def put_part(self, rows: DataFrame, part: int) -> None:
+        """Make `rows` the whole content of one part. A new part appears all at once."""
+        if self._files.exists(self._part_path(part)):
+            self.replace_parts(rows.withColumn(PART, F.lit(part)), [part])
+            return
+        self.refuse_damage()
+        self._refuse_single_piece()
+        self._add_part(rows, part)
+
+    def _add_part(self, rows: DataFrame, part: int) -> None:
         with self._files.temporary_folder(self.path) as staging:
             rows.write.parquet(f"{staging}/rows")
             self._files.rename(f"{staging}/rows", self._part_path(part))
-        return part
 
     def _refuse_single_piece(self) -> None:
         if not any(self._files.names(self.path, f"{PART}=*")) and self.exists():

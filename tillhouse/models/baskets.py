@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import WALK_IN_CUSTOMER
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.plans.views import Views, open_views
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import no_rows
-
-# Each task holds a tree of baskets in memory, so their number has to grow with the baskets.
-_BASKETS_PER_TASK = 200_000
 
 
 def purchases(views: Views) -> DataFrame:
@@ -26,30 +21,13 @@ def frequent_product_sets(spark: SparkSession, folder: str, min_baskets: int = 5
     """Every set of two or more products that at least `min_baskets` baskets contain.
 
     A basket is what one customer bought in one store on one day, and `support` is a set's share
-    of all baskets. Parallel FP-growth finds the sets exactly, without listing a basket's subsets.
+    of all baskets.
     """
-    if min_baskets < 1:
-        raise ValueError("min_baskets must be at least 1")
-    baskets = materialize(
-        purchases(open_views(spark, folder))
-        .where(F.isnotnull("store_id"))
-        .groupBy("customer_id", "store_id", "sale_date")
-        .agg(F.collect_set("product_id").alias("items"))
-        .select("items")
-    )
-    has_several = F.size("items") > 1
-    basket_count, shared_count = baskets.select(F.count("*"), F.count_if(has_several)).first()
-    if shared_count < min_baskets:
-        sets = no_rows(spark, "items array<string>, freq bigint")
-    else:
-        # The threshold is a fraction; half a basket less keeps it from landing just too high.
-        least_share = (min_baskets - 0.5) / shared_count
-        tasks = max(spark.sparkContext.defaultParallelism, shared_count // _BASKETS_PER_TASK)
-        miner = FPGrowth(minSupport=least_share, numPartitions=tasks)
-        sets = miner.fit(baskets.where(has_several)).freqItemsets
-    return sets.where(has_several).select(
-        F.array_join(F.sort_array("items"), ",").alias("product_ids"),
+    lines = purchases(open_views(spark, folder)).where(F.isnotnull("store_id"))
+    sets = frequent_sets(lines, ["customer_id", "store_id", "sale_date"], "product_id", min_baskets)
+    return sets.select(
+        F.array_join("items", ",").alias("product_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        F.try_divide("freq", F.lit(basket_count)).alias("support"),
+        "basket_count",
+        "support",
     )

@@ -71,3 +71,11 @@ def whole_groups(
         held.append(batch[last_group:])
     if held:
         yield pa.concat_batches(held)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each integer, by the finaliser of SplitMix64."""
+    values = values.astype(np.uint64)
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31

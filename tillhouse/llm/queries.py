@@ -17,9 +17,12 @@ from tillhouse.llm.boilerplate import drop_boilerplate_lines
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.exact_dedup import exact_duplicates
 from tillhouse.llm.kernels.byte_pairs import ID_BYTES
+from tillhouse.llm.kernels.minhash import Similarity
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.markup import visible_text
+from tillhouse.llm.near_dedup import near_duplicates
 from tillhouse.llm.packing import cut_into_pieces, pack
+from tillhouse.llm.perplexity_filter import classify_by_perplexity, trusted_documents
 from tillhouse.llm.repetition import judge_repetition
 from tillhouse.llm.sharding import shuffle_into_shards
 from tillhouse.llm.substring_dedup import remove_repeated_bytes
@@ -99,6 +102,18 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    return classify_by_perplexity(docs, trusted_documents(docs, read_table(spark, folder, "labels")))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that share four fifths of their word pairs, and which one stays."""
+    groups = near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words=2))
+    return groups.withColumn("kept", F.equal_null("doc_id", "component_id"))
+
+
 def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The documents as token ids, ended and cut so that each piece fits a sequence."""
     encoded = bpe.encode(docs, _ranks("byte_bpe_50k.json", tokenizers))

@@ -39,7 +39,7 @@ def odd_documents() -> list[Document]:
         (903, prose(902, 90)),
         (903, prose(902, 90)),
         (903, prose(903, 90)),
-        (-1, "漢字 😀 x\0y"),
+        (-1, "漢字 😀\u00a0x\0y"),
         (904, prose(904, 30_000)),
     ]
 

@@ -18,7 +18,7 @@ from tillhouse.llm.kernels.byte_pairs import SPLIT_PATTERN, character_classes, m
 from tillhouse.llm.vocabulary import read_ranks
 
 CLASSES = character_classes()
-PARTS = ["'", "s", "re", "l", "ve", " ", "  ", "\n", " ", " ", "é", "漢", "😀", "1", "!"]
+PARTS = ["'", "s", "re", "l", "ve", " ", "  ", "\n", "\u00a0", "\u2003", "é", "漢", "😀", "1", "!"]
 
 
 def packed(ids: list[int]) -> bytes:

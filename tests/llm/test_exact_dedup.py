@@ -16,7 +16,7 @@ from tillhouse.sql import load_sql
 
 ROWS = [
     *[(500 - i, "hot" if i % 3 == 0 else f"text {i % 50}") for i in range(300)],
-    *enumerate(["a b", "a \t\r\n b", "a\vb", " a b", "a b ", "A b", "a b"]),
+    *enumerate(["a b", "a \t\r\n b", "a\vb", " a b", "a b ", "A b", "a\u00a0b"]),
     (None, "hot"),
     *odd_documents(),
 ]

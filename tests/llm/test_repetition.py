@@ -32,7 +32,7 @@ def brute_force(text: str) -> tuple:
 
 def test_measures_equal_brute_force(spark):
     chance = random.Random(4)
-    parts = ["a ", "b\n", "é# ", "c\t", "a b c d e f ", "\n", "x ", " "]
+    parts = ["a ", "b\n", "é# ", "c\t", "a b c d e f ", "\n", "x\u00a0", " "]
     texts = ["".join(chance.choices(parts, k=size)) for size in range(150)] + ["a " * 150]
     rows = [*enumerate(texts), *odd_documents()]
     found = counted(judge_repetition(documents(spark, rows)), "doc_id", *MEASURES)

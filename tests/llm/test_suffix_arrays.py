@@ -22,6 +22,7 @@ TEXTS = st.lists(st.builds(bytes.__mul__, UNITS, st.integers(1, 9)), max_size=5)
 @given(TEXTS)
 @example(b"a" * 1500)
 @example(b"abaababaabaab" * 120)
+@example(bytes(bin(place).count("1") % 2 for place in range(3000)))
 def test_both_sorts_and_the_prefixes_equal_brute_force(text):
     symbols = np.frombuffer(text, np.uint8)
     order = sorted(range(len(text)), key=lambda start: text[start:])

@@ -18,7 +18,7 @@ FRAGMENTS = (
 REPEATS = "digest_high long, digest_low long, repeat_start int, repeat_end int"
 
 SECTION_BYTES = 1 << 16
-_SHARD_BYTES = 1 << 21
+_SHARD_BYTES = 3 << 20
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15

@@ -9,6 +9,7 @@ from tillhouse.llm.kernels.arrays import run_starts
 
 _PENDING = -1
 _LONGEST_WAVE = 1 << 15
+_SUFFIXES_PER_BUCKET = 8
 _WIDEST_COMPARISON = 256
 _PAIRS_AT_ONCE = 1 << 15
 
@@ -19,7 +20,8 @@ def sort_by_induction(text: np.ndarray) -> np.ndarray:
     A suffix is "smaller" or "larger" than the one after it. Once the leftmost suffixes of the runs
     of smaller ones are in order, two sweeps induce the order of all others. The same sweeps first
     sort the substrings between those suffixes, whose ranks form a text of at most half the length
-    that is sorted recursively.
+    that is sorted recursively. The recursion ends at a text whose symbols are nearly all different,
+    where doubling settles the few ties faster than sweeps over tiny buckets would.
     """
     if len(text) < 2:
         return np.arange(len(text), dtype=np.int32)
@@ -42,7 +44,8 @@ def sort_by_induction(text: np.ndarray) -> np.ndarray:
     if not is_new.all():
         names = np.zeros(len(leftmost), np.int32)
         names[numbers[1:]] = np.cumsum(is_new, dtype=np.int32)
-        ranked = leftmost[sort_by_induction(names)]
+        has_deep_buckets = len(names) >= _SUFFIXES_PER_BUCKET * names.max()
+        ranked = leftmost[(sort_by_induction if has_deep_buckets else sort_by_doubling)(names)]
     return induce(ranked)
 
 

@@ -24,7 +24,9 @@ CLASHING = (
 def prose(seed: int, words: int) -> str:
     """Random words, among which hardly a pair repeats."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdeéfghß", k=chance.randint(3, 7))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices("abcdeéfghß", k=chance.randint(3, 7))) for _ in range(words)
+    )
 
 
 def odd_documents() -> list[Document]:

@@ -38,7 +38,9 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
 
 
 def test_the_threshold_short_texts_and_odd_rows(spark):
-    texts = ["a b c d e", "a b c d e f", "g h i j", "g h i j k", "One", "oNE\n", "É", "é", "one one"]
+    texts = [
+        "a b c d e", "a b c d e f", "g h i j", "g h i j k", "One", "oNE\n", "É", "é", "one one"
+    ]
     rows = [*enumerate(texts), *odd_documents(), (905, odd_documents()[-1][1] + " more")]
     found = counted(near_duplicates(documents(spark, rows), Similarity(shingle_words=2)))
     assert found == brute_force(rows, 2)

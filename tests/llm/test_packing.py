@@ -73,7 +73,9 @@ def test_sequences_hold_every_token_at_its_offset(spark):
 
 
 def test_odd_rows_each_get_their_own_place(spark):
-    pieces = documents(spark, odd_documents()).withColumns({"length": F.lit(2), "offset": F.lit("")})
+    pieces = documents(spark, odd_documents()).withColumns(
+        {"length": F.lit(2), "offset": F.lit("")}
+    )
     placed = pack(pieces, 4)
     assert counted(placed, "doc_id", "text") == Counter(odd_documents())
     assert sorted(counted(placed, "sequence_id", "offset")) == [divmod(2 * i, 4) for i in range(11)]

@@ -64,7 +64,9 @@ def in_language(docs):
 
 def test_perplexities_equal_the_textbook_model(spark):
     chance = random.Random(8)
-    texts = [" ".join(f"w{int(chance.paretovariate(0.6))}" for _ in range(n)) for n in range(1, 120)]
+    texts = [
+        " ".join(f"w{int(chance.paretovariate(0.6))}" for _ in range(n)) for n in range(1, 120)
+    ]
     textbook = TextbookModel(texts[::2], 90)
     for context in (("w1", "w2"), ("<s>", "<s>"), ("</s>", "</s>")):
         total = sum(textbook.probability((*context, w)) for w in (*textbook.known, "<unk>", "</s>"))
@@ -78,7 +80,9 @@ def test_perplexities_equal_the_textbook_model(spark):
 
 
 def test_held_out_documents_are_told_apart_in_each_language(spark):
-    docs, labels = (read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels")
+    )
     trusted = trusted_documents(docs, labels.where("doc_id % 2 = 0"))
     verdicts = classify_by_perplexity(docs, trusted).join(labels, "doc_id", "left").toPandas()
     assert verdicts.groupby("lang").kept.mean().between(0.9, 0.91).all()

@@ -59,7 +59,9 @@ def test_a_passage_in_every_document_is_split_without_loss(spark, monkeypatch):
 
     monkeypatch.setattr(substring_dedup, "_search", measured_search)
     monkeypatch.setattr(substring_dedup, "_FRAGMENTS_PER_ANCHOR", 5)
-    texts = [prose(i, 12) + prose(0, 20)[: 50 + i % 2 * 60] + prose(i + 500, 12) for i in range(200)]
+    texts = [
+        prose(i, 12) + prose(0, 20)[: 50 + i % 2 * 60] + prose(i + 500, 12) for i in range(200)
+    ]
     assert_equals_brute_force(spark, list(enumerate(texts)), 64)
     assert len(largest) == 3 and max(largest) <= 5
 

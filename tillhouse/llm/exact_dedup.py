@@ -44,7 +44,9 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 4, compare_texts: bool = Tru
     return _verdicts(docs, fan_in, compare_texts).drop(*ROW_KEY, "n_bytes", "witness")
 
 
-def drop_exact_duplicates(docs: DataFrame, fan_in: int = 4, compare_texts: bool = True) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, fan_in: int = 4, compare_texts: bool = True
+) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns unchanged."""
     return keep_rows(docs, _verdicts(docs, fan_in, compare_texts).where("kept"))
 

@@ -33,7 +33,9 @@ def character_classes() -> np.ndarray:
     plain_bytes = {bytes([byte]): byte for byte in range(256)}
     classes = np.full(1 << 21, _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
-        sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=plain_bytes, special_tokens={})
+        sieve = tiktoken.Encoding(
+            "", pat_str=pattern, mergeable_ranks=plain_bytes, special_tokens={}
+        )
         members = bytes(sieve.encode_ordinary(points)).decode()
         classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return classes
@@ -84,7 +86,9 @@ def _byte_classes(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 def boundaries_in(marks: pa.Array, start: int, length: int) -> pa.Array:
     """Where pre-tokens begin within one stretch of each chunk, counted from the stretch's start."""
-    found = [np.frombuffer(row, bool)[start : start + length].nonzero()[0] for row in marks.tolist()]
+    found = [
+        np.frombuffer(row, bool)[start : start + length].nonzero()[0] for row in marks.tolist()
+    ]
     return pa.array([row.astype(np.int32) for row in found], pa.list_(pa.int32()))
 
 
@@ -104,7 +108,9 @@ def encode_pieces(
     starts = byte_view(marks)[0].view(bool).nonzero()[0]
     pieces = binary_column(data, np.r_[starts, len(data)]).dictionary_encode()
     distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-    encoded = pa.array([memory.get(piece) or merged(piece) for piece in distinct], pa.large_binary())
+    encoded = pa.array(
+        [memory.get(piece) or merged(piece) for piece in distinct], pa.large_binary()
+    )
     ids, piece_offsets = byte_view(encoded.take(pieces.indices))
     return binary_column(ids, piece_offsets[np.searchsorted(starts, offsets)])
 

@@ -31,8 +31,8 @@ def cut_fragments(
 
     A window's anchor is the least hash among its substrings of `anchor_width` bytes, so equal
     windows have equal anchors. A fragment is a run of windows with one anchor, and every window of
-    `width` bytes belongs to exactly one fragment. Only a `periodic` fragment, which holds its anchor
-    more than once, can have equal windows within itself.
+    `width` bytes belongs to exactly one fragment. Only a `periodic` fragment, which holds its
+    anchor more than once, can have equal windows within itself.
     """
     choices = width - anchor_width + 1
     powers, inverse_powers = (

@@ -129,7 +129,9 @@ def _least_estimate(similarity: Similarity) -> float:
     return threshold - _MARGIN * variance**0.5 / (1 - chance)
 
 
-def link_cells(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def link_cells(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
     """For texts sorted by `cell`, just enough confirmed links to join their similar components."""
     for batch in whole_groups(batches, "cell", _BATCH_BYTES):
         batch = batch.take(np.unique(batch["node"], return_index=True)[1])
@@ -152,7 +154,8 @@ def _spanning_links(batch: pa.RecordBatch, similarity: Similarity) -> set[tuple[
             holder[numbers[starts[text] :][: sizes[text]]] = text
             held = holder[numbers[ranges(starts[others], sizes[others])]] == text
             shared = np.add.reduceat(held, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-            similar = 100 * shared >= similarity.min_percent * (sizes[text] + sizes[others] - shared)
+            union = sizes[text] + sizes[others] - shared
+            similar = 100 * shared >= similarity.min_percent * union
             joined = component[np.append(others[similar], text)]
             component[np.isin(component, joined)] = joined.min()
     return {(old, new) for old, new in zip(before.tolist(), component.tolist()) if old != new}

@@ -3,7 +3,8 @@
 A trigram u v w is one integer of three word ids in the order v, w, u, so sorted keys are grouped by
 the last two words. With a discount D and a back-off weight g for each context,
 
-    p(w | u v) = g(u v) * (r(u v w) + p(w | v)),   r = (count - D) / (the context's discounted mass).
+    p(w | u v) = g(u v) * (r(u v w) + p(w | v))
+    r(u v w) = (count - D) / (the mass that the discounts take from the context u v)
 
 The shard of a pair holds r for the trigrams that end in it, and its own g as a context. It counts
 those trigrams to get the pair's continuation count, and charges g to the word before the one that
@@ -92,7 +93,9 @@ def gather_shard(batches: Batches) -> Batches:
     """One shard's entries as a single sorted packet."""
     if rows := list(each_row(batches)):
         keys, values = _summed([unpack(row["packet"], np.float32) for row in rows])
-        yield pa.record_batch({"shard": np.int32([rows[0]["shard"]]), "packet": [pack(keys, values)]})
+        yield pa.record_batch(
+            {"shard": np.int32([rows[0]["shard"]]), "packet": [pack(keys, values)]}
+        )
 
 
 def word_statistics(batches: Batches) -> Batches:

@@ -37,7 +37,9 @@ class TrigramModel(NamedTuple):
     shards: DataFrame
 
 
-def train(docs: DataFrame, vocabulary_size: int = 100_000, folder: str | None = None) -> TrigramModel:
+def train(
+    docs: DataFrame, vocabulary_size: int = 100_000, folder: str | None = None
+) -> TrigramModel:
     """Estimate a model from every `text`, and store its shards below `folder` or in scratch space.
 
     Words are lower-cased and split at ASCII white space; a text is one sentence. The vocabulary is
@@ -151,7 +153,9 @@ def _beside_shards(requests: DataFrame, model: TrigramModel) -> DataFrame:
     loads = requests.groupBy("shard").agg(F.sum(F.octet_length("packet")).alias("bytes")).toArrow()
     load = loads["bytes"].to_numpy()
     copies = np.ceil(load * (len(load) / max(2 * load.sum(), 1))).astype(np.int64)
-    routes = pa.table({"shard": loads["shard"], "copies": copies, "first": copies.cumsum() - copies})
+    routes = pa.table(
+        {"shard": loads["shard"], "copies": copies, "first": copies.cumsum() - copies}
+    )
     copy = F.when(F.isnull("block"), F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("block"), "copies"))
     )

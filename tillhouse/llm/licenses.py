@@ -62,7 +62,9 @@ def scan_licenses(
 
         def scored(template: Column) -> Column:
             shared = F.size(F.array_intersect(passage["known"], template["bigrams"]))
-            return F.struct((-dice(shared, template)).alias("rank"), template["license"].alias("id"))
+            return F.struct(
+                (-dice(shared, template)).alias("rank"), template["license"].alias("id")
+            )
 
         return F.array_min(F.transform(F.filter(catalogue, within_bounds), scored))
 

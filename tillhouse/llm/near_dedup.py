@@ -110,7 +110,9 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """
     rank = F.shiftleft("n_shingles", 32) + F.hash("row_check")
     entries = nodes.select("node", rank.alias("rank"), F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("rank").alias("family"))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("rank").alias("family")
+    )
     return skew_join(entries, buckets.where("size > 1"), ["bucket"], "inner").drop("rank", "size")
 
 

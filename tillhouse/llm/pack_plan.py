@@ -19,7 +19,7 @@ from tillhouse.llm.least_squares import fit_non_negative
 
 
 class Pattern(NamedTuple):
-    """`repeats` sequences that each hold `pieces[length]` pieces of a length, and have `room` left."""
+    """`repeats` sequences that each hold `pieces[length]` pieces of a length, with `room` left."""
 
     pieces: Mapping[int, int]
     repeats: int

@@ -15,7 +15,9 @@ from tillhouse.llm.kernels.byte_pairs import ID_BYTES
 from tillhouse.llm.pack_plan import Pattern, plan_patterns
 from tillhouse.llm.steps import stored
 
-_PLACE_COLUMNS = ("place_length", "first_rank", "end_rank", "times", "first_sequence", "first_offset")
+_PLACE_COLUMNS = (
+    "place_length", "first_rank", "end_rank", "times", "first_sequence", "first_offset"
+)
 
 
 def cut_into_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
@@ -50,8 +52,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     place for that length, so ties go by the order of the table.
 
     All columns are returned, but for any called `sequence_id` or `offset`, which are replaced. Only
-    the length is looked at, so nulls elsewhere and repeated rows are packed like any other. A length
-    that is null or doesn't fit raises `ValueError`. An empty table gives an empty result.
+    the length is looked at, so nulls elsewhere and repeated rows are packed like any other. A
+    length that is null or doesn't fit raises `ValueError`. An empty table gives an empty result.
     """
     rows = pieces.select(whole_row(), "length").sortWithinPartitions("length")
     rows = stored(rows.select("*", address()))
@@ -74,7 +76,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its pieces' `doc_ids` and `lengths`, `n_tokens` and `token_ids`."""
+    """One row per `sequence_id`: its `doc_ids`, their `lengths`, `n_tokens` and `token_ids`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda done, more: F.concat(done, more))
     return (

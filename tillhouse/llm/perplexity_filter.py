@@ -16,18 +16,21 @@ _LEVELS_PER_UNIT = 1000
 _BROADCAST_IDS = 1_000_000
 
 
-def classify_by_perplexity(docs: DataFrame, trusted: DataFrame, keep_percent: int = 90) -> DataFrame:
+def classify_by_perplexity(
+    docs: DataFrame, trusted: DataFrame, keep_percent: int = 90
+) -> DataFrame:
     """For each row its `doc_id`, `lang`, `n_words`, `perplexity`, `threshold` and `kept`.
 
     A Kneser-Ney model is trained on every text of `trusted`. Perplexities can't be compared between
-    languages, so each `lang` has its own threshold, below which `keep_percent` of its documents lie.
-    Documents that tie with the threshold, to a thousandth, are all kept. Those that are themselves
-    trusted score better than unseen text would.
+    languages, so each `lang` has its own threshold, below which `keep_percent` of its documents
+    lie. Documents that tie with the threshold, to a thousandth, are all kept. Those that are
+    themselves trusted score better than unseen text would.
 
     A null `lang` is one more language. A null or blank text has no perplexity, is not kept and
-    doesn't count towards a quantile. Rows with null or repeated ids and repeated rows each count and
-    get their own result. Texts are scored whole, in memory that is linear in the longest. Without
-    trusted text all documents tie. Other columns are ignored; an empty table gives an empty result.
+    doesn't count towards a quantile. Rows with null or repeated ids and repeated rows each count
+    and get their own result. Texts are scored whole, in memory that is linear in the longest.
+    Without trusted text all documents tie. Other columns are ignored; an empty table gives an empty
+    result.
     """
     if not 0 < keep_percent <= 100:
         raise ValueError("keep_percent must be above 0 and at most 100")
@@ -53,7 +56,8 @@ def classify_by_perplexity(docs: DataFrame, trusted: DataFrame, keep_percent: in
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents of which every label says that they are of good `quality` and not `toxic`."""
     good = F.col("quality").eqNullSafe(1) & F.col("toxic").eqNullSafe(0)
-    ids = stored(labels.groupBy("doc_id").agg(F.every(good).alias("good")).where("good").drop("good"))
+    verdicts = labels.groupBy("doc_id").agg(F.every(good).alias("good"))
+    ids = stored(verdicts.where("good").drop("good"))
     return docs.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", "semi")
 
 

@@ -40,7 +40,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of each page, less the lines that over a tenth of its site shares."""
     pages = read_table(spark, folder, "pages")
-    return drop_boilerplate_lines(pages.select("page_id", "url", visible_text("html").alias("text")))
+    return drop_boilerplate_lines(
+        pages.select("page_id", "url", visible_text("html").alias("text"))
+    )
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,9 +105,11 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's perplexity under a model of the well-labelled ones, and whether it is kept."""
+    """Each document's perplexity under a model of the well-labelled ones, and its verdict."""
     docs = read_table(spark, folder, "documents")
-    return classify_by_perplexity(docs, trusted_documents(docs, read_table(spark, folder, "labels")))
+    return classify_by_perplexity(
+        docs, trusted_documents(docs, read_table(spark, folder, "labels"))
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 def _target_block(
     spark: SparkSession, source_sizes: dict[int, int], block_sizes: np.ndarray, seed: int
 ) -> Column:
-    """The block that the matrix sends each `address` to. A task draws only its own sources' rows."""
+    """The block that the matrix sends each `address` to. A task draws only the rows it needs."""
     row_sums = np.zeros(max(source_sizes, default=0) + 1, np.int64)
     row_sums[list(source_sizes)] = list(source_sizes.values())
     sums = spark.sparkContext.broadcast((row_sums, block_sizes))

@@ -70,8 +70,8 @@ def drop_repeated_passages(
     """Cut long repeated passages out of each `text`, and drop the rows that lose all their words.
 
     Passages are the spans of `remove_repeated_bytes`, narrowed to whole characters. One that has
-    neither over `max_words` words nor over `max_bytes` bytes is taken for a stock phrase, and stays.
-    Other columns, and null and empty texts, are returned unchanged.
+    neither over `max_words` words nor over `max_bytes` bytes is taken for a stock phrase, and
+    stays. Other columns, and null and empty texts, are returned unchanged.
     """
 
     def is_long(span: Column) -> Column:
@@ -172,7 +172,9 @@ def _distinct_with_data(fragments: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.sum("copies").alias("copies"), F.min(F.struct(*ROW_KEY, "start")).alias("first"))
         .select("*", "first.*")
         .groupBy(ROW_KEY)
-        .agg(F.collect_list(F.struct("anchor", *_DIGEST, "copies", "start", "length")).alias("cuts"))
+        .agg(
+            F.collect_list(F.struct("anchor", *_DIGEST, "copies", "start", "length")).alias("cuts")
+        )
     )
 
     def with_data(cut: Column) -> Column:

@@ -21,7 +21,8 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 def _ranks_of_tokenizer(tokenizer: dict) -> dict[bytes, int]:
     splitter, ids = tokenizer["pre_tokenizer"] or {}, tokenizer["model"]["vocab"]
-    if tokenizer["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+    is_plain = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+    if tokenizer["normalizer"] or not is_plain:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
     merged = [ids["".join(merge).replace(" ", "")] for merge in tokenizer["model"]["merges"]]
     if merged != sorted(merged):

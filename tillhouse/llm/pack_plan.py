@@ -17,6 +17,8 @@ import numpy as np
 
 from tillhouse.llm.least_squares import fit_non_negative
 
+_NOISE = 1e-6
+
 
 class Pattern(NamedTuple):
     """`repeats` sequences that each hold `pieces[length]` pieces of a length, with `room` left."""
@@ -39,7 +41,8 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     for index in np.argsort(-fitted, kind="stable")[: np.count_nonzero(fitted)]:
         pieces = Counter(length for length in lengths[candidates[index]].tolist() if length)
         available = min(left[length] // times for length, times in pieces.items())
-        if repeats := min(round(fitted[index]), available):
+        # Rounding up would spend short pieces that the long ones left over need as partners.
+        if repeats := min(int(fitted[index] + _NOISE), available):
             plan.append(Pattern(pieces, repeats))
             left.subtract({length: times * repeats for length, times in pieces.items()})
     return plan + best_fit(+left, capacity)

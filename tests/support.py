@@ -7,6 +7,7 @@ import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -17,11 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import BRONZE_LINEAGE, ENTITIES, INGESTION_TS, Entity
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import Table
 
 
 def data_folder(scale: str) -> str:
     """The folder with the sample tables of one scale, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -111,9 +115,13 @@ def final_plan(rows: DataFrame, capsys: pytest.CaptureFixture) -> str:
 
 
 def damage(table: Table) -> None:
-    """Leave a table as a write does that fails after it has removed the old files."""
-    with pytest.raises(Exception, match="task failed on purpose"):
-        table.replace(failing(table.spark.range(1)))
+    """Leave a table as a write does that is cut off while it swaps the files."""
+    with mock.patch.object(FileSystem, "rename", side_effect=Stop), pytest.raises(Stop):
+        table.replace(table.spark.range(1))
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -36,6 +36,35 @@ def test_replace_removes_all_former_parts_in_any_session(spark, configure, table
     assert table.parts() == [2]
 
 
+def test_a_failed_replace_leaves_the_old_rows_and_no_new_file(spark, table):
+    table.replace(numbered(spark, 1, 2))
+    files = data_files(table.folder)
+    with pytest.raises(Exception, match="task failed on purpose"):
+        table.replace(spark.range(4).union(failing(spark.range(1))))
+    assert tuples(table.read()) == [(10,), (20,)] and data_files(table.folder) == files
+
+
+def test_a_table_can_be_replaced_from_itself(spark, table):
+    table.replace(numbered(spark, 1, 2))
+    table.replace(table.read().select(F.sum("value")))
+    assert tuples(table.read()) == [(30,)]
+
+
+def test_superseded_rows_are_hidden_from_every_reader(spark, lake):
+    table = Table(spark, lake.silver, "things")
+    table.replace(numbered(spark, 1, 2).withColumn("name", F.lit("old")), key="value")
+    register_lake(spark, lake.root, prefix="keyed_")
+    assert spark.table("keyed_silver.things").count() == 2
+    table.supersede(
+        numbered(spark, 1), spark.createDataFrame([(10, "new")], "value int, name string")
+    )
+    assert tuples(table.read()) == [(10, "new"), (20, "old")]
+    assert tuples(spark.table("keyed_silver.things")) == tuples(table.read())
+    assert tuples(table.read([1, 2], "name string")) == [("old",)]
+    with pytest.raises(ValueError, match="superseded"):
+        table.replace_parts(table.read_with_part([1]), [1])
+
+
 def test_append_matches_columns_by_name_and_widens_the_table(spark, table):
     table.append(spark.createDataFrame([("a1", "b1")], "a string, b string"))
     table.append(spark.createDataFrame([("c2", "a2")], "`c.d` string, A string"))

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.functions.columns import quoted
 from tillhouse.sources.filesystem import FileSystem, escape_glob
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import PART, Table
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -19,8 +19,9 @@ def register_lake(
     """Create a catalog view such as `gold.sales` for every stored table, and return their names.
 
     A view reads the files as they are when it is queried, so it has to be registered again only
-    to show new tables or columns. `prefix` goes before the database names, to keep lakes apart.
-    `column_name` gives the name under which a view shows a stored column.
+    for new tables or columns, as when the sales are first merged instead of rebuilt. `prefix` goes
+    before the database names, to keep lakes apart. `column_name` gives the name under which a view
+    shows a stored column.
     """
     files, views = FileSystem(spark, lake), []
     for layer in LAYERS:
@@ -32,8 +33,20 @@ def register_lake(
                 shown = [f"{quoted(c)} AS {quoted(column_name(c))}" for c in table.read().columns]
                 spark.sql(
                     f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(table.name)}"
-                    f" AS SELECT {', '.join(shown)} FROM parquet.{quoted(escape_glob(table.path))}"
-                    f" WITH (mergeSchema = {layer == 'bronze'})"
+                    f" AS SELECT {', '.join(shown)} FROM {_source(table, layer == 'bronze')}"
                 )
                 views.append(f"{database}.{table.name}")
     return views
+
+
+def _source(table: Table, widens: bool) -> str:
+    """The table's files as a FROM clause that leaves superseded rows out."""
+    files = f"parquet.{quoted(escape_glob(table.path))} WITH (mergeSchema = {widens}) AS stored"
+    pattern = table.key_list_pattern()
+    if not pattern:
+        return files
+    key = quoted(table.spark.read.parquet(pattern, recursiveFileLookup=True).columns[0])
+    return (
+        f"{files} ANTI JOIN parquet.{quoted(pattern)} WITH (recursiveFileLookup = true) AS gone"
+        f" ON stored.{key} <=> gone.{key} AND stored.{PART} = gone.{PART}"
+    )

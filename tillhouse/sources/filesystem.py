@@ -6,15 +6,19 @@ session's credentials. This is the only module that talks to the JVM directly.
 
 from __future__ import annotations
 
+import io
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+_COPIED_BYTES = 1 << 20
 
 
 def escape_glob(path: str) -> str:
@@ -27,6 +31,35 @@ class FolderSize(NamedTuple):
     bytes: int
 
 
+@contextmanager
+def _as_os_errors() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        raise OSError(error.java_exception.toString()) from error
+
+
+class _Input(io.RawIOBase):
+    """A JVM input stream as a Python file."""
+
+    def __init__(self, stream):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    @_as_os_errors()
+    def readinto(self, buffer) -> int:
+        data = self._stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
 class FileSystem:
     """The file system that holds `folder`."""
 
@@ -49,10 +82,28 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def names(self, folder: str, pattern: str) -> Iterator[str]:
-        """Names in `folder` that match a glob pattern, sorted; none if the folder is absent."""
+    def paths(self, folder: str, pattern: str) -> Iterator[str]:
+        """Paths below `folder` that match a glob pattern, sorted; none if the folder is absent."""
         for status in self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or ():
-            yield status.getPath().getName()
+            yield status.getPath().toString()
+
+    def names(self, folder: str, pattern: str) -> Iterator[str]:
+        """The last names of the same paths."""
+        return (path.rpartition("/")[2] for path in self.paths(folder, pattern))
+
+    def entries(self, folder: str) -> Iterator[tuple[str, int | None, int]]:
+        """Each entry's name, its size unless it is a folder, and its time in microseconds."""
+        for status in self._fs.listStatus(self._path(folder)):
+            size = None if status.isDirectory() else status.getLen()
+            yield status.getPath().getName(), size, status.getModificationTime() * 1000
+
+    @_as_os_errors()
+    def open(self, path: str) -> io.RawIOBase:
+        return _Input(self._fs.open(self._path(path)))
+
+    def write_from(self, path: str, source: io.RawIOBase) -> None:
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            shutil.copyfileobj(source, stream, _COPIED_BYTES)
 
     def size(self, folder: str) -> FolderSize:
         summary = self._fs.getContentSummary(self._path(folder))

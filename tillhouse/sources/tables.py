@@ -4,23 +4,46 @@ The table `sales` of a layer lies at `<layer>/sales.parquet`. A table that chang
 partitioned by one integer column, `table_part`, so that a change rewrites only the parts it
 touches. What a part stands for is up to the table: a load in bronze, a month in the transactions,
 the open versions in a history. A lake has one writer at a time.
+
+In a table with a key, a new part can also supersede single rows of older parts. It lists their keys
+in a hidden folder, and readers leave those rows out until a compaction drops them.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tillhouse.functions.columns import literal_column
+from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import FileSystem, FolderSize, escape_glob
 from tillhouse.sources.scratch import scratch_folder
 
 PART = "table_part"
 
+# Parts that supersede rows are numbered from here on, above every month.
+FIRST_INCREMENT = 1_000_000
+
+# Lists of superseded keys are broadcast up to this size on disk, a few million keys.
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 _VISIBLE_NAMES = "[^_.]*"
+_SUPERSEDED = "_superseded"
+_OF_PART = "of_part"
+
+
+class Supersession(NamedTuple):
+    """The `folder` in which the part `newer` lists the keys that it took from the part `older`."""
+
+    newer: int
+    older: int
+    folder: str
 
 
 class DamagedTableError(RuntimeError):
@@ -59,6 +82,7 @@ class Table:
         self.name = name
         self.path = f"{folder}/{name}.parquet"
         self._marker = f"{folder}/_{name}.writing"
+        self._empty_key_list = f"{self.path}/{_SUPERSEDED}/{_OF_PART}=none"
         self._files = FileSystem(spark, folder)
 
     def exists(self) -> bool:
@@ -84,13 +108,29 @@ class Table:
 
     def parts(self) -> list[int]:
         """The stored parts in rising order; none if the table is absent or not partitioned."""
-        names = self._files.names(self.path, f"{PART}=*")
-        return sorted(int(name.partition("=")[2]) for name in names)
+        return sorted(map(_number_in, self._files.names(self.path, f"{PART}=*")))
 
     def part_size(self, part: int) -> FolderSize:
         """The number of files in a part, and their bytes."""
         return self._files.size(self._part_path(part))
 
+    def supersessions(self) -> list[Supersession]:
+        """The lists of superseded rows that no compaction has folded in yet."""
+        if not self.key_list_pattern():
+            return []
+        folders = self._files.paths(self.path, f"{PART}=*/{_SUPERSEDED}/{_OF_PART}=*")
+        return [Supersession(*map(_number_in, path.split("/")[-3::2]), path) for path in folders]
+
+    def key_list_pattern(self) -> str | None:
+        """A glob pattern for present and future lists of superseded keys; None without a key."""
+        if not self._files.exists(self._empty_key_list):
+            return None
+        return f"{escape_glob(self.path)}/{{{_SUPERSEDED},{PART}=*/{_SUPERSEDED}}}/{_OF_PART}=*"
+
+    def unfolded_parts(self) -> set[int]:
+        """The parts that hold superseded rows or list them. They can only be rewritten together."""
+        return {part for newer, older, _ in self.supersessions() for part in (newer, older)}
+
     def read(
         self, parts: Collection[int] | None = None, schema: StructType | str | None = None
     ) -> DataFrame:
@@ -110,25 +150,58 @@ class Table:
         schema = schema or self.spark.read.parquet(escape_glob(self._part_path(stored[-1]))).schema
         fields = [field for field in _as_struct(schema) if field.name != PART]
         schema = StructType([*fields, StructField(PART, IntegerType())])
-        paths = [self.path] if parts is None else [self._part_path(p) for p in stored if p in parts]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return reader.schema(schema).option("basePath", self.path).parquet(*map(escape_glob, paths))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the table's rows and schema. It is partitioned if `rows` has a part column."""
-        partitioning = [PART] if PART in rows.columns else []
-        with self._files.marker(self._marker, ""):
-            writer = rows.write.option("partitionOverwriteMode", "static")
-            writer.parquet(self.path, mode="overwrite", partitionBy=partitioning)
-            if partitioning:
-                self._keep_schema(rows)
-
-    def create(self, rows: DataFrame) -> None:
+        wanted = {part for part in stored if parts is None or part in parts}
+        lists = [found for found in self.supersessions() if found.older in wanted]
+        if not lists:
+            return self._scan(None if parts is None else wanted, schema)
+        whole = self._scan(wanted - {found.older for found in lists}, schema)
+        return whole.union(self._remaining_rows(lists, schema))
+
+    def replace(self, rows: DataFrame, key: str | None = None) -> None:
+        """Replace the table's rows and schema. It is partitioned if `rows` has a part column.
+
+        The rows are first written beside the table, which stays readable, and as it was if that
+        fails. Only then is the table overwritten, by moving the finished files into it. Name the
+        `key` if single rows will later be superseded.
+        """
+        with self._files.temporary_folder(self.folder) as staging:
+            staged = Table(self.spark, staging, self.name)
+            rows.write.parquet(staged.path, partitionBy=[PART] if PART in rows.columns else [])
+            staged._keep_schema(rows)
+            if key:
+                staged._declare_key(rows.select(literal_column(key), PART))
+            with self._files.marker(self._marker, ""):
+                nothing = no_rows(self.spark, f"value int, {PART} int")
+                writer = nothing.write.option("partitionOverwriteMode", "static")
+                writer.parquet(self.path, mode="overwrite", partitionBy=PART)
+                for name in self._files.names(staged.path, f"{{{_VISIBLE_NAMES},{_SUPERSEDED}}}"):
+                    self._files.rename(f"{staged.path}/{name}", f"{self.path}/{name}")
+
+    def create(self, rows: DataFrame, key: str | None = None) -> None:
         """Like `replace`, for a first increment that must not take the place of earlier rows."""
         self.refuse_damage()
         self._refuse_single_piece()
-        self.replace(rows)
+        self.replace(rows, key)
+
+    def supersede(self, former: DataFrame, rows: DataFrame) -> None:
+        """In one step, add `rows` and hide the `former` ones, which are given by key and part."""
+        self.refuse_damage()
+        self._refuse_single_piece()
+        self._declare_key(former)
+        part = max([FIRST_INCREMENT - 1, *self.parts()]) + 1
+        with self._files.temporary_folder(self.path) as staging:
+            lists = former.withColumn(_OF_PART, F.col(PART)).write.partitionBy(_OF_PART)
+            writes = {f"{staging}/rows": rows.write, f"{staging}/lists": lists}
+            concurrently(self.spark, [partial(by.parquet, path) for path, by in writes.items()])
+            self._files.rename(f"{staging}/lists", f"{staging}/rows/{_SUPERSEDED}")
+            self._files.rename(f"{staging}/rows", self._part_path(part))
+
+    def read_note(self, name: str) -> str | None:
+        """A remark that a job has left on the stored rows. It is gone once they are replaced."""
+        return self._files.read_text(f"{self.path}/_{name}") or None
+
+    def write_note(self, name: str, text: str) -> None:
+        self._files.write_text(f"{self.path}/_{name}", text)
 
     def replace_parts(self, rows: DataFrame, parts: Collection[int]) -> None:
         """Make `rows` the whole content of `parts`, and leave the other parts alone.
@@ -140,6 +213,8 @@ class Table:
         if not parts:
             return
         self._refuse_single_piece()
+        if not self.unfolded_parts() <= set(parts):
+            raise ValueError(f"the parts of {self.path} with superseded rows must all be rewritten")
         files_before = self._first_files(parts)
         with self._files.marker(self._marker, json.dumps(files_before)):
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
@@ -172,6 +247,32 @@ class Table:
         self._refuse_single_piece()
         self._add_part(rows, part)
 
+    def _scan(self, parts: Collection[int] | None, schema: StructType) -> DataFrame:
+        paths = [self.path] if parts is None else [self._part_path(part) for part in sorted(parts)]
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(escape_glob, paths))
+
+    def _remaining_rows(self, lists: Collection[Supersession], schema: StructType) -> DataFrame:
+        """The rows of the parts that `lists` refer to, without those that they name."""
+        folders = [found.folder for found in lists]
+        keys = self.spark.read.parquet(*map(escape_glob, folders), recursiveFileLookup=True)
+        key = keys.schema[0]
+        keys = keys.toDF("_key", "_part")
+        if sum(self._files.size(folder).bytes for folder in folders) <= MAX_BROADCAST_BYTES:
+            keys = F.broadcast(keys)
+        with_key = schema if key.name in schema.names else StructType([key, *schema])
+        is_listed = [
+            literal_column(key.name).eqNullSafe(keys["_key"]), F.col(PART) == keys["_part"]
+        ]
+        rows = self._scan({found.older for found in lists}, with_key).join(keys, is_listed, "anti")
+        return rows.select(*map(literal_column, schema.names))
+
+    def _declare_key(self, keys: DataFrame) -> None:
+        if not self.key_list_pattern():
+            no_rows(self.spark, keys.schema).write.parquet(self._empty_key_list)
+
     def _add_part(self, rows: DataFrame, part: int) -> None:
         with self._files.temporary_folder(self.path) as staging:
             rows.write.parquet(f"{staging}/rows")
@@ -201,5 +302,9 @@ class Table:
         empty.write.parquet(self._part_path(part), mode="overwrite")
 
 
+def _number_in(folder_name: str) -> int:
+    return int(folder_name.partition("=")[2])
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

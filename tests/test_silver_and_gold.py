@@ -2,20 +2,24 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tests.lakes import SILVER_STATEMENTS, append_to_bronze, assert_tables_match, odd_subset
 from tests.support import (
+    Stop,
     assert_same_rows,
     damage,
     data_files,
+    failing,
     records,
+    rows_in,
     sql_rows,
     tuples,
     write_bronze,
 )
-from tillhouse.entities import STORES
+from tillhouse.entities import STORES, TRANSACTIONS
 from tillhouse.lake import raw_table
 from tillhouse.operators.conform import MissingColumnError
 from tillhouse.plans.backfill import backfill_daily_sales, publish_daily_sales
@@ -23,7 +27,7 @@ from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.marts import SALES_COLUMNS
 from tillhouse.plans.queries import products_scd2
 from tillhouse.plans.rollback import withdraw_batch, withdraw_files
-from tillhouse.plans.sales_merge import update_sales
+from tillhouse.plans.sales_merge import merge_sales, update_sales
 from tillhouse.plans.silver import update_silver
 from tillhouse.plans.views import Views
 from tillhouse.sources.tables import Table
@@ -154,6 +158,45 @@ def test_changed_run_moves_only_when_a_row_differs(spark, tmp_path, lake):
     assert untouched_files[0] and untouched_files[0] == untouched_files[-1]
 
 
+def test_a_sales_merge_writes_only_the_rows_that_change(spark, tmp_path, lake):
+    sales = [sale(1, f"T{number}", product=f"P{number % 100}") for number in range(500)]
+    views = Views(spark, write_bronze(tmp_path / "export", transactions=sales))
+    deliveries, table = views.typed(TRANSACTIONS), Table(spark, lake.gold, "sales")
+
+    def merge(rows, price, run):
+        products = spark.createDataFrame([("P1", price), ("P2", 1.0)], ["product_id", "unit_price"])
+        files = data_files(table.path)
+        merge_sales(rows, products, views.current(STORES), lake.gold, run)
+        return rows_in(data_files(table.path) - files - data_files(f"{table.path}/_priced_with"))
+
+    assert merge(deliveries, 5.0, run=1) == 500
+    assert merge(deliveries.limit(0), 6.0, run=2) == 5 + 5
+    assert merge(deliveries, 6.0, run=3) == 0
+    # A run dies after it has restated the sales, and then the price returns to the one it noted.
+    with mock.patch.object(Table, "replace", side_effect=Stop), pytest.raises(Stop):
+        merge(deliveries.limit(0), 7.0, run=4)
+    merge(deliveries.limit(0), 6.0, run=5)
+    assert tuples(table.read().where("product_id = 'P1'"), "unit_price") == [(6.0,)] * 5
+
+
+def test_failed_refreshes_leave_the_published_rows(spark, tmp_path, lake):
+    good = write_bronze(
+        tmp_path / "a", transactions=[sale(1, "T1")], products=[product(1, "P1", "5")]
+    )
+    append_to_bronze(spark, lake, good)
+    update_silver(spark, lake.bronze, lake.silver)
+    refresh_gold(spark, lake.silver, lake.gold)
+    bad = {"transactions": [sale(2, "T2", quantity="two")], "products": [product(2, "P1", "n/a")]}
+    append_to_bronze(spark, lake, write_bronze(tmp_path / "b", **bad))
+    with pytest.raises(Exception, match="two|n/a"):
+        update_silver(spark, lake.bronze, lake.silver, full_refresh=True, strict=True)
+    assert_tables_match(spark, lake.silver, SILVER_STATEMENTS, good)
+    broken = mock.patch("tillhouse.plans.marts.price_sales", lambda rows, *_: failing(rows))
+    with broken, pytest.raises(Exception, match="task failed on purpose"):
+        refresh_gold(spark, lake.silver, lake.gold)
+    assert_tables_match(spark, lake.gold, {"sales": "sales_fact"}, good)
+
+
 def test_a_backfill_replaces_its_range_and_nothing_else(spark, lake):
     def sales(*rows):
         return spark.createDataFrame(rows, "sale_date date, region string, net_sales_amount double")

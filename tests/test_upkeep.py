@@ -6,13 +6,15 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.lakes import SILVER_STATEMENTS, append_to_bronze, assert_tables_match, odd_subset
-from tests.support import data_files, tuples, write_bronze, write_files
+from tests.support import data_files, rows_in, tuples, write_bronze, write_files
 from tillhouse.entities import PRODUCTS
 from tillhouse.lake import raw_table
 from tillhouse.naming import PASCAL_CASE_HEADERS
+from tillhouse.operators.upsert import LatestRows
 from tillhouse.plans.bronze import plan_ingest
 from tillhouse.plans.compaction import compact, compact_silver
 from tillhouse.plans.gold import refresh_gold
@@ -44,9 +46,10 @@ def test_an_export_with_other_names_paths_and_times_moves_in(spark, configure, t
     assert tuples(plan_ingest(spark, landing, lake.bronze), "status") == [("already_loaded",)]
 
 
-def test_compaction_gives_each_file_one_range_of_keys(spark, tmp_path):
+@pytest.mark.parametrize("file_count", [2, 16])
+def test_compaction_gives_each_file_one_range_of_keys(spark, tmp_path, file_count):
     table = Table(spark, str(tmp_path), "things")
-    scattered = spark.range(40_000).repartition(16).withColumn(PART, F.lit(1))
+    scattered = spark.range(40_000).repartition(file_count).withColumn(PART, F.lit(1))
     table.replace(scattered.union(spark.range(-1, 0, numPartitions=1).withColumn(PART, F.lit(2))))
     tidy_files, file_bytes = data_files(f"{table.path}/{PART}=2"), table.part_size(1).bytes // 2
 
@@ -57,6 +60,17 @@ def test_compaction_gives_each_file_one_range_of_keys(spark, tmp_path):
     assert compact(table, ["id"], file_bytes) == []
 
 
+def test_compaction_drops_superseded_rows_and_files_the_increments(spark, tmp_path):
+    latest = LatestRows(Table(spark, str(tmp_path), "things"), "id", "at", F.col("at"))
+    for at in (1, 2, 3):
+        latest.upsert(spark.range(at * 10, at * 10 + 15).withColumn("at", F.lit(at)))
+    rows = tuples(latest.table.read())
+    compact(latest.table, ["id"], part_of=latest.part_of)
+    assert tuples(latest.table.read_with_part()) == [(*row, row[1]) for row in rows]
+    assert rows_in(data_files(latest.table.path)) == len(rows) == 35
+    assert compact(latest.table, ["id"], part_of=latest.part_of) == []
+
+
 def test_compacted_silver_takes_further_increments(spark, configure, lake, odd_bronze):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     append_to_bronze(spark, lake, odd_subset(lake, lambda day, _: day < 40))

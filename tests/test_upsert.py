@@ -6,9 +6,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import damage, data_files, final_plan, flaky, tuples
+from tests.support import damage, data_files, final_plan, flaky, rows_in, tuples
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.upsert import LatestRows
+from tillhouse.sources import tables
 from tillhouse.sources.tables import DamagedTableError, Table
 
 SCHEMA = "id string, value string, at int"
@@ -38,33 +39,37 @@ def test_corrections_replace_rows_and_stale_deliveries_do_not(spark, latest):
     ]
 
 
-def test_only_touched_parts_are_rewritten(spark, latest):
-    latest.rebuild(spark.createDataFrame([("old", "x", 1), ("recent", "x", 11)], SCHEMA))
-    old_files = data_files(f"{latest.table.path}/table_part=0")
-    assert latest.upsert(spark.createDataFrame([("recent", "y", 21)], SCHEMA)) == [1, 2]
-    assert latest.upsert(spark.createDataFrame([], SCHEMA)) == []
-    assert old_files and old_files <= data_files(latest.table.path)
-
-
-def test_a_key_that_keeps_coming_does_not_hold_its_first_part_open(spark, latest):
-    latest.rebuild(spark.createDataFrame([("old", "x", 1), (None, "x", 1)], SCHEMA))
-    assert latest.upsert(spark.createDataFrame([(None, "y", 21)], SCHEMA)) == [0, 2]
-    assert latest.upsert(spark.createDataFrame([(None, "z", 22)], SCHEMA)) == [2]
-
-
-@pytest.mark.parametrize("limit, rival_ids", [(1, ["b"]), (0, ["a", "b"])])
-def test_contested_keys_are_broadcast_only_up_to_a_limit(spark, latest, capsys, limit, rival_ids):
-    stored = [("a", "x", 1), ("b", "x", 2), ("c", "x", 11), ("d", "x", 21)]
+def test_an_upsert_writes_only_its_own_rows_and_the_keys_they_replace(spark, latest):
+    stored = [(key, "x", 1) for key in (None, *map(str, range(1000)))]
     latest.rebuild(spark.createDataFrame(stored, SCHEMA))
-    limited = replace(latest, max_broadcast_keys=limit)
+    rows = [("7", "y", 2), (None, "y", 2), ("new", "y", 2), ("8", "stale", 0), ("9", "x", 1)]
+    for increment, written in [(rows, 3 + 2), (rows, 0), ([], 0), ([(None, "z", 3)], 1 + 1)]:
+        files = data_files(latest.table.path)
+        latest.upsert(spark.createDataFrame(increment, SCHEMA))
+        assert files <= data_files(latest.table.path)
+        assert rows_in(data_files(latest.table.path) - files) == written
+    assert tuples(latest.table.read().groupBy("value").count()) == [("x", 999), ("y", 2), ("z", 1)]
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_keys_are_broadcast_only_up_to_a_limit(
+    spark, configure, monkeypatch, latest, capsys, small
+):
+    thresholds = (
+        "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    )
+    configure(dict.fromkeys(thresholds, "-1"))
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 10**6 * small)
+    latest = replace(latest, max_broadcast_keys=int(small))
+    latest.rebuild(spark.createDataFrame([("a", "x", 1), ("b", "x", 2), ("c", "x", 11)], SCHEMA))
     increment = spark.createDataFrame([("b", "y", 12)], SCHEMA)
-    with limited.overlap(latest.table.read_with_part(), increment) as (parts, rivals, bystanders):
-        assert parts == [0, 1]
-        assert [row[0] for row in tuples(rivals)] == rival_ids
-        assert tuples(rivals.union(bystanders), "id") == [("a",), ("b",), ("c",)]
-        plan = final_plan(bystanders, capsys)
-    assert "Exchange hashpartitioning" not in plan
-    assert ("BroadcastExchange" in plan) == (limit > 0)
+    rivals = latest.rivals(latest.table.read_with_part(), increment)
+    assert tuples(rivals, "id") == [("b",)]
+    latest.upsert(increment)
+    assert tuples(latest.table.read(), "id", "value") == [("a", "x"), ("b", "y"), ("c", "x")]
+    for rows in (rivals, latest.table.read()):
+        plan = final_plan(rows, capsys)
+        assert ("BroadcastExchange" in plan) == small != ("Exchange hashpartitioning" in plan)
 
 
 def test_lost_tasks_neither_lose_nor_repeat_rows(spark, latest):

@@ -1,15 +1,14 @@
-"""A stored table with the latest row of every key, kept up by rewriting only the touched parts."""
+"""A stored table with the latest row of every key, kept up by writing only the rows that change."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import differs, struct_of
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import PART, Table
@@ -17,29 +16,19 @@ from tillhouse.sources.tables import PART, Table
 INSERTED_RUN = "inserted_run"
 LAST_RUN = "last_run"
 
+# The stored row that a row is to replace, as a struct with its part; null for a new key.
+BEFORE = "_before"
+
 # A broadcast table of this many 64-bit hashes takes about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_KEY_HASH = "_key_hash"
-
-
-class Overlap(NamedTuple):
-    """The stored `parts` that an increment touches, and their rows in two groups.
-
-    The `rivals` include every row whose key is in the increment. The `bystanders` can't change.
-    """
-
-    parts: list[int]
-    rivals: DataFrame
-    bystanders: DataFrame
-
 
 @dataclass(frozen=True, eq=False)
 class LatestRows:
     """Keeps `table` equal to `latest_per_key` over all the rows it has been given.
 
-    `part_of` says where a row goes, for instance into its month of loading. Recent keys, which get
-    most corrections, then lie together, and old parts are left alone.
+    Each increment becomes a part of its own that supersedes the rows it corrects. A rebuild or a
+    compaction files the rows by `part_of`, for instance into their month of loading.
     """
 
     table: Table
@@ -62,78 +51,68 @@ class LatestRows:
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the table by the latest of `rows`."""
-        self.table.replace(self.filed(self.latest(rows)))
+        self.table.replace(self.filed(self.latest(rows)), self.key)
 
     def upsert(
         self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None
-    ) -> list[int]:
-        """Insert new keys and replace superseded rows; return the parts that were rewritten.
+    ) -> None:
+        """Insert new keys and replace superseded rows.
 
         A row that is older than the stored one replaces nothing, and ties break as they do in
-        `latest_per_key`. Increments can therefore be applied in any order, and more than once.
+        `latest_per_key`. Increments can therefore be applied in any order, and a repeated one
+        writes nothing.
 
         `enrich` may add columns to the rows. It runs once, while their keys are read thrice.
         """
-        return self._merge(rows, enrich(rows) if enrich else rows, self.latest)
+        self._merge(rows, enrich(rows) if enrich else rows, self.latest)
 
-    def upsert_run(self, rows: DataFrame, run: int) -> list[int]:
+    def upsert_run(self, rows: DataFrame, run: int) -> None:
         """Like `upsert`, for a table that records where its rows came from.
 
         `inserted_run` is the first run that held the key, `last_run` the first that held the row.
         """
 
-        def latest_of_first_run(contenders: DataFrame) -> DataFrame:
+        def latest_of_first_run(contenders: DataFrame, **summaries: Column) -> DataFrame:
             # The greatest row wins, so the run is negated to let the earlier of two copies stay.
-            negated, summaries = -F.col(LAST_RUN), {INSERTED_RUN: F.min(INSERTED_RUN)}
+            negated, summaries[INSERTED_RUN] = -F.col(LAST_RUN), F.min(INSERTED_RUN)
             winners = self.latest(contenders.withColumn(LAST_RUN, negated), **summaries)
             return winners.withColumn(LAST_RUN, negated)
 
         numbered = rows.withColumns({INSERTED_RUN: F.lit(run), LAST_RUN: F.lit(run)})
-        return self._merge(rows, numbered, latest_of_first_run)
-
-    @contextmanager
-    def overlap(
-        self, stored: DataFrame, rows: DataFrame, more_parts: Collection[int] = ()
-    ) -> Iterator[Overlap]:
-        """What `rows` touch of the `stored` table. The result can be used within the block.
-
-        Only keys are read to find it, and only those in the range of the increment: where keys
-        rise with time, Parquet's statistics skip all old files. If few stored keys are contested,
-        they are broadcast to set their rows apart, and the bystanders are never shuffled. Beyond
-        that limit, all rows of the touched parts count as rivals. The rows of `more_parts` are
-        added to the bystanders, for a caller that has other reasons to rewrite them.
-        """
-        key_hash = F.xxhash64(self.key)
-        extent = self.filed(rows).select(F.min(self.key), F.max(self.key), F.collect_set(PART))
-        least, greatest, receiving_parts = extent.first()
-        candidates = stored.where(self.key_within(least, greatest))
-        delivered = rows.select(key_hash.alias(_KEY_HASH)).distinct()
-        known = candidates.select(key_hash.alias(_KEY_HASH), PART)
+        self._merge(rows, numbered, latest_of_first_run)
+
+    def rivals(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The `stored` rows that have the key of one of `rows`, or very rarely just its hash.
 
+        Only the range of those keys is read: where keys rise with time, Parquet's statistics skip
+        all old files. The keys of a small increment are broadcast, so that nothing is shuffled.
+        """
+        least, greatest, count = rows.select(F.min(self.key), F.max(self.key), F.count("*")).first()
+        delivered = rows.select(F.xxhash64(self.key).alias("_key_hash"))
+        small = count <= self.max_broadcast_keys
+        delivered = F.broadcast(delivered) if small else delivered.distinct()
+        in_range = stored.where(self.key_within(least, greatest))
+        return in_range.join(delivered, F.xxhash64(self.key) == F.col("_key_hash"), "semi")
+
+    def store_changes(self, winners: DataFrame) -> None:
+        """Store those of `winners` that differ from the row in their column `BEFORE`."""
+        is_new = differs(struct_of(winners.drop(BEFORE).columns), F.col(BEFORE).dropFields(PART))
         with temporary_folder(self.table.spark) as scratch:
-            contested = materialize(known.join(delivered, _KEY_HASH, "semi"), scratch)
-            key_count, losing_parts = contested.select(F.count("*"), F.collect_set(PART)).first()
-            parts = sorted({*receiving_parts, *losing_parts, *more_parts})
-            contested_rows = stored.where(F.col(PART).isin(losing_parts))
-            bystanders = stored.where(F.col(PART).isin(list(set(parts) - set(losing_parts))))
-            if key_count > self.max_broadcast_keys:
-                yield Overlap(parts, contested_rows, bystanders)
-                return
-            hashes = F.broadcast(contested.select(_KEY_HASH))
-            rivals = contested_rows.join(hashes, key_hash == F.col(_KEY_HASH), "semi")
-            spared = contested_rows.join(hashes, key_hash == F.col(_KEY_HASH), "anti")
-            yield Overlap(parts, rivals, bystanders.unionByName(spared))
-
-    def _merge(
-        self, keys: DataFrame, rows: DataFrame, pick: Callable[[DataFrame], DataFrame]
-    ) -> list[int]:
-        """Merge `rows`, which have the same keys and sequence values as the cheaper `keys`."""
-        incoming = self.filed(rows)
+            changes = materialize(winners.where(is_new), scratch)
+            if not changes.isEmpty():
+                former = changes.where(F.isnotnull(BEFORE)).select(self.key, f"{BEFORE}.{PART}")
+                self.table.supersede(former, changes.drop(BEFORE))
+
+    def _merge(self, keys: DataFrame, rows: DataFrame, pick: Callable[..., DataFrame]) -> None:
+        """Merge `rows`, which have the same keys as the cheaper `keys`."""
         if not self.table.is_mergeable():
-            self.table.create(pick(incoming))
-            return self.table.parts()
-        stored = self.table.read_with_part(schema=rows.schema)
-        with self.overlap(stored, keys) as (parts, rivals, bystanders):
-            winners = pick(rivals.unionByName(incoming))
-            self.table.replace_parts(winners.unionByName(bystanders), parts)
-        return parts
+            self.table.create(self.filed(pick(rows)), self.key)
+            return
+        rivals = with_before(self.rivals(self.table.read_with_part(schema=rows.schema), keys))
+        contenders = rivals.unionByName(rows, allowMissingColumns=True)
+        self.store_changes(pick(contenders, **{BEFORE: F.max(BEFORE)}))
+
+
+def with_before(stored: DataFrame) -> DataFrame:
+    """Let stored rows carry a copy of themselves, and their part, in the column `BEFORE`."""
+    return stored.withColumn(BEFORE, struct_of(stored.columns)).drop(PART)

@@ -1,4 +1,4 @@
-"""Upkeep of silver: rewrite scattered parts as few large files that are sorted by key."""
+"""Upkeep: drop superseded rows, and rewrite scattered parts as few files that are sorted by key."""
 
 from __future__ import annotations
 
@@ -7,13 +7,14 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.entities import DIMENSIONS, TRANSACTIONS
+from tillhouse.entities import DIMENSIONS
 from tillhouse.lake import SilverDimension, latest_transactions
 from tillhouse.operators.history import START
 from tillhouse.session import concurrently
-from tillhouse.sources.tables import PART, Table
+from tillhouse.sources.tables import PART, Table, distinct_parts
 
 logger = logging.getLogger(__name__)
 
@@ -27,24 +28,68 @@ def compact_silver(spark: SparkSession, silver: str, file_bytes: int = TARGET_FI
     part, and every file spans all keys. Afterwards a file holds one range of keys, and an upsert or
     a lookup skips the others by their statistics. Run this after a full refresh, and then weekly.
     """
-    orders = {latest_transactions(spark, silver).table: [TRANSACTIONS.key]}
+    latest = latest_transactions(spark, silver)
+    jobs = [partial(compact, latest.table, [latest.key], file_bytes, latest.part_of)]
     for dimension in DIMENSIONS:
-        orders[SilverDimension(spark, silver, dimension).history.table] = [dimension.key, START]
-    concurrently(spark, [partial(compact, *table, file_bytes) for table in orders.items()])
+        history = SilverDimension(spark, silver, dimension).history.table
+        jobs.append(partial(compact, history, [dimension.key, START], file_bytes))
+    concurrently(spark, jobs)
 
 
-def compact(table: Table, key: Sequence[str], file_bytes: int = TARGET_FILE_BYTES) -> list[int]:
-    """Rewrite the parts that have over twice the files that their size calls for; return them.
+def compact_gold(spark: SparkSession, gold: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Compact the sales tables that are kept up by merges or by a stream, if there are any."""
+    merged, streamed = (latest_transactions(spark, gold, name) for name in ("sales", "live_sales"))
+    compact(merged.table, [merged.key], file_bytes, merged.part_of)
+    # The stream keeps totals per part, so its rows stay in their parts.
+    compact(streamed.table, [streamed.key], file_bytes)
 
+
+def compact(
+    table: Table,
+    key: Sequence[str],
+    file_bytes: int = TARGET_FILE_BYTES,
+    part_of: Column | None = None,
+) -> list[int]:
+    """Give every file of a part its own range of keys, and return the parts that were rewritten.
+
+    A part is left alone only if its files' ranges are apart already, they are not needlessly many,
+    and it has no superseded rows. With `part_of`, rows are also moved to the part that it names.
     `key` must be unique within the table, so that its ranges divide the rows evenly among tasks.
     """
     sizes = {part: table.part_size(part) for part in table.parts()}
-    needed = {part: math.ceil(size.bytes / file_bytes) for part, size in sizes.items()}
-    # A task's range can reach into the neighbouring part, which then has one more file.
-    parts = [part for part, size in sizes.items() if size.files > 2 * needed[part] + 1]
-    if parts:
-        logger.info("compacting parts %s of %s", parts, table.name)
-        tasks = sum(needed[part] for part in parts)
-        rows = table.read_with_part(parts).repartitionByRange(tasks, PART, *key)
-        table.replace_parts(rows.sortWithinPartitions(PART, *key), parts)
-    return parts
+    if not sizes:
+        return []
+    parts = table.unfolded_parts()
+    # A task's range can reach into the neighbouring parts, which then have one more file.
+    parts |= {
+        p for p, size in sizes.items() if size.files > 2 * math.ceil(size.bytes / file_bytes) + 1
+    }
+    parts |= _disordered_parts(table, set(sizes) - parts, key, part_of)
+    if not parts:
+        return []
+    filing = {} if part_of is None else {PART: part_of}
+    if filing:
+        parts |= set(distinct_parts(table.read(parts).withColumns(filing)))
+    logger.info("compacting parts %s of %s", sorted(parts), table.name)
+    tasks = math.ceil(sum(sizes[part].bytes for part in parts & set(sizes)) / file_bytes)
+    rows = table.read_with_part(parts).withColumns(filing).repartitionByRange(tasks, PART, *key)
+    table.replace_parts(rows.sortWithinPartitions(PART, *key), parts)
+    return sorted(parts)
+
+
+def _disordered_parts(
+    table: Table, parts: set[int], key: Sequence[str], part_of: Column | None
+) -> set[int]:
+    """Those of `parts` in which the key ranges of two files overlap, or a row is misfiled."""
+    is_misfiled = F.lit(False) if part_of is None else part_of != F.col(PART)
+    files = (
+        table.read_with_part(parts)
+        .groupBy(PART, F.input_file_name())
+        .agg(
+            F.min(F.struct(*key)).alias("least"),
+            F.max(F.struct(*key)).alias("greatest"),
+            F.max(is_misfiled).alias("misfiled"),
+        )
+    )
+    overlaps = F.lag("greatest").over(Window.partitionBy(PART).orderBy("least")) >= F.col("least")
+    return set(distinct_parts(files.withColumn("overlaps", overlaps).where("overlaps OR misfiled")))

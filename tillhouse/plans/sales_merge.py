@@ -7,6 +7,8 @@ Consumers can use the latter to pick up only what is different.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,47 +17,54 @@ from tillhouse.functions.columns import differs
 from tillhouse.functions.dates import moment, year_month
 from tillhouse.lake import SilverDimension, latest_transactions
 from tillhouse.operators.joins import skew_join
-from tillhouse.plans.marts import SALES_COLUMNS, price_sales
-from tillhouse.sources.tables import PART, distinct_parts
+from tillhouse.operators.upsert import BEFORE, with_before
+from tillhouse.plans.marts import price_sales
+from tillhouse.session import concurrently
+from tillhouse.sources.tables import PART, Table
 
 CHANGED_RUN = "changed_run"
 
-_BEFORE = "_before"
-
 # The amounts follow from these columns, so a row is unchanged if they are.
 _COMPARED = (*TRANSACTIONS.attributes, "unit_price", "region")
 
+# This note says that the copies of the dimensions are those that all stored sales carry.
+_IN_STEP = "priced_in_step"
+
 
 def merge_sales(
     deliveries: DataFrame, products: DataFrame, stores: DataFrame, gold: str, run: int
 ) -> None:
     """Upsert typed transaction `deliveries`, and restate sales whose price or region is outdated.
 
-    `products` and `stores` hold the current row of every key. Only months that hold a delivered
-    transaction or an outdated row are rewritten.
+    `products` and `stores` hold the current row of every key. The table keeps a copy of their
+    prices and regions, from which the next run tells what has changed. Only changed rows are
+    written. After a run that was cut off the copies aren't trusted, and every sale is checked.
     """
-    sales = latest_transactions(deliveries.sparkSession, gold, "sales")
-    incoming = sales.filed(deliveries.select(*TRANSACTIONS.columns, INGESTION_TS))
-    if not sales.table.is_mergeable():
-        sales.table.create(_first_priced(sales.latest(incoming), products, stores, run))
-        return
-
-    stored = sales.table.read_with_part()
-    repriced = _outdated(stored, products, PRODUCTS.key, "unit_price")
-    moved = _outdated(stored, stores, STORES.key, "region")
-    restated_parts = distinct_parts(repriced.union(moved))
-
-    before = F.struct(F.struct(*_COMPARED).alias("row"), CHANGED_RUN).alias(_BEFORE)
-    old = stored.select(*incoming.columns, before)
-    with sales.overlap(old, incoming, restated_parts) as (parts, rivals, bystanders):
+    spark = deliveries.sparkSession
+    sales = latest_transactions(spark, gold, "sales")
+    incoming = deliveries.select(*TRANSACTIONS.columns, INGESTION_TS)
+    copy = partial(Table, spark, f"{sales.table.path}/_priced_with")
+    dimensions = {
+        copy(PRODUCTS.name): products.select(PRODUCTS.key, "unit_price"),
+        copy(STORES.name): stores.select(STORES.key, "region"),
+    }
+    if sales.table.is_mergeable():
+        stored = sales.table.read_with_part()
+        if sales.table.read_note(_IN_STEP):
+            stored = sales.rivals(stored, incoming).union(_outdated(stored, dimensions))
+        sales.table.write_note(_IN_STEP, "")
+        rivals = with_before(stored).select(*incoming.columns, BEFORE)
         contenders = rivals.unionByName(incoming, allowMissingColumns=True)
-        winners = sales.latest(contenders, **{_BEFORE: F.max(_BEFORE)})
-        transactions = winners.unionByName(bystanders)
-        priced = price_sales(transactions, products, stores, INGESTION_TS, PART, _BEFORE)
-        changed = differs(f"{_BEFORE}.row", F.struct(*_COMPARED))
-        changed_run = F.when(changed, run).otherwise(F.col(f"{_BEFORE}.{CHANGED_RUN}"))
-        rows = priced.select(*SALES_COLUMNS, INGESTION_TS, changed_run.alias(CHANGED_RUN), PART)
-        sales.table.replace_parts(rows, parts)
+        winners = sales.latest(contenders, **{BEFORE: F.max(BEFORE)})
+        changed = differs(F.struct(*[f"{BEFORE}.{c}" for c in _COMPARED]), F.struct(*_COMPARED))
+        changed_run = F.when(changed, run).otherwise(F.col(f"{BEFORE}.{CHANGED_RUN}"))
+        priced = price_sales(winners, products, stores, INGESTION_TS, BEFORE)
+        sales.store_changes(priced.withColumn(CHANGED_RUN, changed_run))
+    else:
+        first = sales.filed(sales.latest(incoming))
+        sales.table.create(_first_priced(first, products, stores, run), sales.key)
+    concurrently(spark, [partial(table.replace, rows) for table, rows in dimensions.items()])
+    sales.table.write_note(_IN_STEP, f"after run {run}")
 
 
 def update_sales(spark: SparkSession, silver: str, gold: str, run: int) -> None:
@@ -69,7 +78,7 @@ def update_sales(spark: SparkSession, silver: str, gold: str, run: int) -> None:
     products = SilverDimension(spark, silver, PRODUCTS).history.current()
     stores = SilverDimension(spark, silver, STORES).history.current()
     if not sales.is_mergeable():
-        sales.replace(_first_priced(deliveries, products, stores, run))
+        sales.replace(_first_priced(deliveries, products, stores, run), TRANSACTIONS.key)
         return
     if newest := sales.read().select(F.max(INGESTION_TS)).first()[0]:
         in_recent_part = F.col(PART) >= year_month(moment(newest))
@@ -82,8 +91,13 @@ def _first_priced(latest: DataFrame, products: DataFrame, stores: DataFrame, run
     return sales.withColumn(CHANGED_RUN, F.lit(run))
 
 
-def _outdated(stored: DataFrame, dimension: DataFrame, key: str, column: str) -> DataFrame:
-    """The parts in which a sale's `column` is no longer that of its `key` in the dimension."""
-    used = stored.select(key, F.col(column).alias("_used"), PART).distinct()
-    compared = skew_join(used, dimension.select(key, column), [key], "left")
-    return compared.where(differs("_used", column)).select(PART)
+def _outdated(stored: DataFrame, dimensions: dict[Table, DataFrame]) -> DataFrame:
+    """The sales of the keys in which a dimension, of a key and a value, differs from its copy."""
+    flagged, flags = stored, []
+    for copy, current in dimensions.items():
+        key, value = current.columns
+        both = current.join(copy.read(schema=current.schema).toDF(key, "_former"), key, "full")
+        flags.append(f"_new_{value}")
+        changed = both.where(differs(value, "_former")).select(key, F.lit(True).alias(flags[-1]))
+        flagged = skew_join(flagged, changed, [key], "left")
+    return flagged.where(F.coalesce(*flags)).drop(*flags)

@@ -3,10 +3,13 @@ from __future__ import annotations
 from functools import partial
 from pathlib import Path
 
+import pytest
+
 from tests.lakes import append_to_bronze, odd_subset
 from tests.support import (
     assert_same_rows,
     damage,
+    data_files,
     records,
     sql_rows,
     tuples,
@@ -14,7 +17,9 @@ from tests.support import (
     write_files,
 )
 from tillhouse.entities import CUSTOMERS, INGESTION_TS, PRODUCTS, STORES, TRANSACTIONS
+from tillhouse.lake import StreamedLakeError
 from tillhouse.plans.marts import price_sales
+from tillhouse.plans.rollback import withdraw_batch
 from tillhouse.plans.views import Views
 from tillhouse.quality.lineage import loaded_files
 from tillhouse.sources.tables import Table
@@ -95,8 +100,9 @@ def test_a_correction_takes_its_amount_out_of_the_old_day(spark, tmp_path, lake)
 
 
 def test_each_trigger_loads_the_new_landing_files_once(spark, tmp_path, lake):
-    def trigger(files, arrived):
-        stream_landing(spark, write_files(tmp_path / "drop zone", files, arrived), lake.root)
+    def trigger(files, arrived, sweep=False):
+        landing = write_files(tmp_path / "drop zone", files, arrived)
+        stream_landing(spark, landing, lake.root, sweep=sweep)
         return dict(tuples(loaded_files(spark, lake.bronze), "source_file_path", "row_count"))
 
     # The file contents are made up for the test.
@@ -107,5 +113,33 @@ def test_each_trigger_loads_the_new_landing_files_once(spark, tmp_path, lake):
     forget_last_commit(lake.bronze)
     second = dict.fromkeys(["day_1/products.csv", "_stores.csv", "stores_later.csv"], "b,a\n1,2")
     expected = {"day_2/deep/stores 100%.csv": 2, **dict.fromkeys(second, 1)}
-    assert trigger(second, arrived=-400 * 86_400) == expected
-    assert trigger({}, 0) == expected
+    streamed = {"day_2/deep/stores 100%.csv": 2, "day_1/products.csv": 1}
+    assert trigger(second, arrived=-400 * 86_400) == streamed
+    assert trigger({"staff.csv": "a"}, 0, sweep=True) == expected
+    assert trigger({}, 0, sweep=True) == expected
+
+
+def test_an_entity_without_a_load_streams_as_an_empty_table(spark, tmp_path, lake):
+    export = write_bronze(tmp_path / "export", stores=[(1, "S1")], transactions=[(1, "T1")])
+    append_to_bronze(spark, lake, export, PRODUCTS)
+    streams = [
+        partial(stream_history, spark, lake.bronze, lake.silver, STORES),
+        partial(stream_transactions, spark, lake.bronze, lake.silver),
+        partial(stream_sales_feed, spark, lake.bronze, *dimensions(spark, export), lake.gold),
+        partial(stream_top_region, spark, lake.bronze, *dimensions(spark, export), lake.gold),
+    ]
+    assert [stream().count() for stream in streams] == [0] * 4
+    append_to_bronze(spark, lake, export, STORES, TRANSACTIONS)
+    assert [stream().count() for stream in streams] == [1] * 4
+
+
+def test_a_withdrawal_cannot_make_a_stream_repeat_rows(spark, tmp_path, lake):
+    export = write_bronze(tmp_path / "export", transactions=[(1, "T1"), (2, "T2"), (3, "T3")])
+    append_to_bronze(spark, lake, export, TRANSACTIONS)
+    stream = partial(stream_sales_feed, spark, lake.bronze, *dimensions(spark, export), lake.gold)
+    stream()
+    files = data_files(lake.root)
+    with pytest.raises(StreamedLakeError, match="sales_feed"):
+        withdraw_batch(spark, lake.root, "day_2")
+    assert data_files(lake.root) == files
+    assert tuples(stream(), "transaction_id") == [("T1",), ("T2",), ("T3",)]

@@ -18,6 +18,12 @@ from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.tables import PART, Table, no_rows
 
+CHECKPOINTS = "_checkpoints"
+
+
+class StreamedLakeError(RuntimeError):
+    """A job that rewrites bronze was started on a lake in which streams read bronze."""
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -38,6 +44,16 @@ class Lake:
         return f"{self.root}/gold"
 
 
+def refuse_streamed(spark: SparkSession, lake: Lake) -> None:
+    """Streams know bronze by its files, and would take the rows of a rewritten one for new ones."""
+    files = FileSystem(spark, lake.root)
+    if found := list(files.paths(lake.root, f"{{silver,gold}}/{CHECKPOINTS}/*")):
+        raise StreamedLakeError(
+            f"bronze can't be rewritten while streams follow it ({', '.join(found)}): set silver"
+            " and gold aside, repair the lake, and start the streams on empty folders"
+        )
+
+
 def raw_table(spark: SparkSession, bronze: str, entity_name: str) -> Table:
     """An entity's bronze table. Each load is one part of it."""
     return Table(spark, bronze, f"{entity_name}_raw")

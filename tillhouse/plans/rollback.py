@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, TRANSACTIONS, Entity
-from tillhouse.lake import Lake, SilverDimension, latest_transactions, raw_rows, raw_table
+from tillhouse.lake import (
+    Lake,
+    SilverDimension,
+    latest_transactions,
+    raw_rows,
+    raw_table,
+    refuse_streamed,
+)
 from tillhouse.operators.conform import conform
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.upsert import LatestRows
@@ -27,7 +34,8 @@ def withdraw_batch(spark: SparkSession, lake: str, batch: str) -> DataFrame:
     Only the keys that the batch touched are recomputed, and only the parts that hold them are
     rewritten. A table loses the batch only after everything derived from it has been repaired, so
     an interrupted withdrawal is finished by running it again. Files of the batch that are still in
-    the landing folder count as new afterwards: remove or correct them before the next load.
+    the landing folder count as new afterwards: remove or correct them before the next load. A lake
+    whose silver or gold is fed by streams is refused before anything is changed.
 
     Returns one row per silver table: `rows_before`, `rows_after`, and `rows_rewritten`, the rows
     that it holds now and did not hold before.
@@ -42,15 +50,16 @@ def withdraw_files(spark: SparkSession, lake: str, paths: Sequence[str]) -> Data
 
 def _withdraw(spark: SparkSession, lake: str, is_faulty: Column) -> DataFrame:
     layers = Lake(lake)
+    refuse_streamed(spark, layers)
     update_silver(spark, layers.bronze, layers.silver)
     with temporary_folder(spark) as scratch:
-        withdrawal = _Withdrawal(spark, layers, is_faulty, scratch)
+        withdrawal = Withdrawal(spark, layers, is_faulty, scratch)
         per_entity = concurrently(spark, [partial(withdrawal.run, entity) for entity in ENTITIES])
     outcomes = [outcome for tables in per_entity for outcome in tables]
     return spark.createDataFrame(pa.Table.from_pylist(outcomes))
 
 
-class _Withdrawal:
+class Withdrawal:
     """The steps of one withdrawal. Each repair returns the number of rows that it made anew."""
 
     def __init__(self, spark: SparkSession, lake: Lake, is_faulty: Column, scratch: str):
@@ -59,7 +68,8 @@ class _Withdrawal:
         self._is_faulty = is_faulty
         self._scratch = scratch
 
-    def run(self, entity: Entity) -> list[dict]:
+    def run(self, entity: Entity, spared_load: int | None = None) -> list[dict]:
+        """Withdraw from one entity. `spared_load` is one that silver has not merged yet."""
         if entity is TRANSACTIONS:
             latest = latest_transactions(self._spark, self._lake.silver)
             outcomes = [_measured(latest.table, partial(self._restore_rows, latest))]
@@ -69,7 +79,7 @@ class _Withdrawal:
                 _measured(stored.history.table, partial(self._redo_versions, stored)),
                 _measured(stored.source, partial(self._drop_from_source, stored.source)),
             ]
-        self._drop_from_bronze(raw_table(self._spark, self._lake.bronze, entity.name))
+        self._drop_from_bronze(raw_table(self._spark, self._lake.bronze, entity.name), spared_load)
         return outcomes
 
     def _restore_rows(self, latest: LatestRows) -> int:
@@ -78,15 +88,14 @@ class _Withdrawal:
         stored = latest.table.read_with_part(schema=deliveries.schema)
         withdrawn = stored.where(self._is_faulty).select(F.col(latest.key).alias("_key"), PART)
         withdrawn = materialize(withdrawn, self._scratch)
-        extent = withdrawn.select(F.min("_key"), F.max("_key"), F.collect_set(PART))
-        least, greatest, parts = extent.first()
-        if not parts:
+        extent = withdrawn.select(F.min("_key"), F.max("_key"), F.count("*"))
+        least, greatest, count = extent.first()
+        if not count:
             return 0
         candidates = deliveries.where(~self._is_faulty & latest.key_within(least, greatest))
-        others = candidates.join(withdrawn, F.equal_null(latest.key, "_key"))
-        restored = materialize(latest.latest(others.drop("_key")), self._scratch)
-        kept = stored.where(F.col(PART).isin(parts) & ~self._is_faulty)
-        latest.table.replace_parts(kept.unionByName(restored), parts)
+        others = candidates.join(withdrawn, F.equal_null(latest.key, "_key"), "semi")
+        restored = materialize(latest.latest(others), self._scratch)
+        latest.table.supersede(withdrawn.withColumnRenamed("_key", latest.key), restored)
         return restored.count()
 
     def _redo_versions(self, stored: SilverDimension) -> int:
@@ -109,9 +118,9 @@ class _Withdrawal:
         source.replace_parts(stored.where(F.col(PART).isin(parts) & ~self._is_faulty), parts)
         return 0
 
-    def _drop_from_bronze(self, raw: Table) -> None:
+    def _drop_from_bronze(self, raw: Table, spared_load: int | None) -> None:
         ledger = FileLedger(raw)
-        if loads := distinct_parts(ledger.read().where(self._is_faulty)):
+        if loads := set(distinct_parts(ledger.read().where(self._is_faulty))) - {spared_load}:
             raw.replace_parts(raw.read_with_part(loads).where(~self._is_faulty), loads)
             ledger.refresh(loads)
 

@@ -3,4 +3,5 @@
 Each stream takes what is available, in batches of bounded size, and then stops; the next start
 resumes from its checkpoint. No stream drops late rows or keeps state in memory: the stored tables
 are the state. A table is maintained either by its stream or by the batch job, not by both.
+Jobs that rewrite bronze, such as a withdrawal, refuse a lake in which streams read it.
 """

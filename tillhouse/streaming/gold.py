@@ -21,6 +21,7 @@ from tillhouse.streaming.runner import (
     typed_stream,
 )
 
+_SUMMED = "summed_up_to"
 _SUMMED_COLUMNS = "sale_date date, region string, net_sales_amount double"
 
 
@@ -39,6 +40,8 @@ def stream_sales_feed(
     feed = Table(spark, gold, "sales_feed")
     rows = typed_stream(spark, bronze, TRANSACTIONS, files_per_batch)
     priced = price_sales(rows, products, stores, INGESTION_TS)
+    if not priced.isStreaming:
+        return priced
     writer = priced.writeStream.format("parquet").option("path", feed.path)
     run_until_caught_up(writer, gold, feed.name)
     return feed.read(schema=priced.schema)
@@ -54,7 +57,7 @@ def stream_top_region(
 ) -> DataFrame:
     """Keep `live_top_region`, each day's best region, current, and return the stored ranking.
 
-    A batch is upserted into `live_sales`. The months that it touched are then summed again into
+    A batch is upserted into `live_sales`. The parts that it touched are then summed again into
     `live_region_totals`, from which the ranking is taken. Summing again, rather than adding and
     subtracting, retracts corrected amounts exactly and counts nothing twice on a replay.
     """
@@ -72,9 +75,14 @@ def stream_top_region(
         return groups.agg(F.sum("net_sales_amount").alias("total_sales"))
 
     def apply(batch: DataFrame, _: int) -> None:
-        parts = sales.upsert(batch, enrich=priced)
+        sales.upsert(batch, enrich=priced)
+        # Judged by what is stored, so that a replay makes up for a batch that was cut off here.
+        stored, summed_up_to = sales.table.parts(), int(totals.read_note(_SUMMED) or -1)
+        parts = {part for part in stored if part > summed_up_to}
+        parts |= {found.older for found in sales.table.supersessions() if found.newer in parts}
         fresh = summed(sales.table.read_with_part(parts, _SUMMED_COLUMNS))
         totals.replace_parts(fresh, parts)
+        totals.write_note(_SUMMED, str(max(stored)))
         by_region = region_totals(totals.read(schema=fresh.schema), "total_sales")
         ranking.replace(top_region_per_day(by_region))
 

@@ -13,6 +13,7 @@ from tillhouse.plans.bronze import BronzeLoader, LoadOptions
 from tillhouse.sources.filesystem import escape_glob
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import temporary_folder
+from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import FILE_SOURCE_OPTIONS, for_each_batch
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,6 +25,7 @@ def stream_landing(
     lake: str,
     rules: Sequence[EntityRule] = RETAIL_RULES,
     options: LoadOptions = LoadOptions(),
+    sweep: bool = True,
 ) -> None:
     """Load the files that have appeared since the last trigger, by the rules of the batch load.
 
@@ -31,21 +33,26 @@ def stream_landing(
     goes to the batch loader. That skips what bronze holds, which makes a replayed batch harmless.
 
     Spark's file source offers a path only once, and never one whose name starts with `_` or `.`.
-    A last sweep of the folder therefore picks up such files, and those that were still empty or
-    unreadable when the stream saw them.
+    A closing `sweep` picks up such files, and those that were empty or unreadable at an earlier
+    trigger. It passes over what this trigger has offered, but lists the folder a second time, so
+    a stream that is triggered often may leave it to one trigger a day.
     """
     folder, bronze = Landing(spark, landing), Lake(lake).bronze
     loader = BronzeLoader(folder, bronze, rules, options)
-
-    def load(files: DataFrame) -> None:
-        with temporary_folder(spark) as scratch:
-            loader.load(files, scratch)
-
     source = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     arrivals = source.load(escape_glob(folder.root), **FILE_SOURCE_OPTIONS).select(
         F.substr("path", F.lit(len(f"{folder.root}/") + 1)).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.unix_micros("modificationTime").alias("modified_micros"),
     )
-    for_each_batch(arrivals, lambda files, _: load(files), bronze, "landing")
-    load(folder.list_files())
+    with temporary_folder(spark) as scratch:
+        offered = Table(spark, scratch, "offered")
+
+        def load(files: DataFrame, _: int) -> None:
+            offered.append(loader.load(files, scratch).select("file_path"))
+
+        for_each_batch(arrivals, load, bronze, "landing")
+        if sweep:
+            files = folder.list_files()
+            rest = files.join(offered.read(), "file_path", "anti") if offered.exists() else files
+            loader.load(rest, scratch)

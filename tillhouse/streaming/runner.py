@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.entities import Entity
-from tillhouse.lake import raw_table
+from tillhouse.lake import CHECKPOINTS, raw_rows, raw_table
 from tillhouse.operators.conform import conform
 from tillhouse.sources.filesystem import escape_glob
 
@@ -21,8 +21,13 @@ FILE_SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 def typed_stream(
     spark: SparkSession, bronze: str, entity: Entity, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """An entity's bronze table as a stream of rows in the silver schema."""
+    """An entity's bronze table as a stream of rows in the silver schema.
+
+    Before the entity's first load there is nothing to follow, and the result is an empty batch.
+    """
     table = raw_table(spark, bronze, entity.name)
+    if not table.exists():
+        return conform(raw_rows(spark, bronze, entity), entity)
     reader = spark.readStream.schema(table.read().schema)
     reader = reader.options(**FILE_SOURCE_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return conform(reader.parquet(escape_glob(table.path)), entity)
@@ -30,7 +35,7 @@ def typed_stream(
 
 def run_until_caught_up(writer: DataStreamWriter, folder: str, name: str) -> None:
     """Process all that is available and stop. The checkpoint lies beside the tables in `folder`."""
-    writer = writer.option("checkpointLocation", f"{folder}/_checkpoints/{name}")
+    writer = writer.option("checkpointLocation", f"{folder}/{CHECKPOINTS}/{name}")
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -42,4 +47,7 @@ def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, name: str
 ) -> None:
     """Pass each new batch to `handle`, which must give the same result if it is replayed."""
-    run_until_caught_up(rows.writeStream.foreachBatch(handle), folder, name)
+    if rows.isStreaming:
+        run_until_caught_up(rows.writeStream.foreachBatch(handle), folder, name)
+    else:
+        handle(rows, 0)

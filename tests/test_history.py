@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, records, tuples
+from tests.support import assert_same_rows, data_files, failing, records, tuples
 from tillhouse.functions.dates import minute_index
 from tillhouse.operators.history import build_history, open_versions
 from tillhouse.operators.stored_history import StoredHistory
@@ -105,11 +105,21 @@ def test_a_late_tie_can_remove_all_closed_versions(spark, tmp_path):
     assert tuples(history.table.read()) == [(1, "B", 1, None)]
 
 
-def test_a_delivery_in_order_leaves_closed_versions_untouched(spark, tmp_path):
+def test_a_replay_rewrites_no_file(spark, tmp_path):
+    first, second = [(1, 1, "A"), (1, 2, "B")], [(1, 3, "C"), (2, 3, None)]
+    history = merge_all(spark, tmp_path, [first, second])
+    files = data_files(history.table.path)
+    history.merge(log_of(spark, second), log_of(spark, first + second))
+    assert data_files(history.table.path) == files
+    history.merge(log_of(spark, [*first, (1, 4, "D")]), log_of(spark, first + second))
+    assert_same_rows(records(history.table.read()), history_by_hand([*first, *second, (1, 4, "D")]))
+
+
+def test_a_delivery_in_order_touches_neither_closed_versions_nor_the_log(spark, tmp_path):
     earlier = [(1, 1, "A"), (1, 2, "B"), (2, 1, "A")]
     history = merge_all(spark, tmp_path, [earlier])
     closed_files = data_files(f"{history.table.path}/table_part=1")
-    history.merge(log_of(spark, [(1, 3, "C")]), log_of(spark, earlier))
+    history.merge(log_of(spark, [(1, 3, "C")]), failing(log_of(spark, earlier)))
     assert closed_files and closed_files <= data_files(history.table.path)
 
 

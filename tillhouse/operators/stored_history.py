@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import END, START, build_history, is_placeable, open_versions
 from tillhouse.operators.joins import skew_join
+from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import PART, Table, distinct_parts
 
 OPEN_PART = 0
 
+_NEWEST = "newest"
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True, eq=False)
 class StoredHistory:
@@ -39,63 +47,79 @@ class StoredHistory:
 
     def rebuild(self, changes: DataFrame) -> None:
         """Replace the table by the history of a whole change log."""
-        self.table.replace(_filed(self.versions_of(changes), OPEN_PART + 1))
+        versions = _filed(self.versions_of(changes), OPEN_PART + 1)
+        steps = [partial(self.table.replace, versions), partial(self._extent, changes, None)]
+        _, extent = concurrently(self.table.spark, steps)
+        self.table.write_note(_NEWEST, extent.newest or "")
 
     def merge(self, new: DataFrame, earlier: DataFrame) -> None:
         """Take in the changes `new`, given the log of those that were merged `earlier`.
 
-        A key whose new rows come after everything seen so far continues from its open version.
-        A key with a late row is rebuilt from the log, because versions forget repeats: after A at
-        time 1 and A at 3 there is one version, yet a late B at 2 has to give A, B, A. Rows that
-        are merged a second time change nothing.
+        The table notes the newest sequence value that it has seen. Rows after it continue from the
+        open versions, and the log is not read. A key with a late row is rebuilt from the log,
+        because versions forget repeats: after A at time 1 and A at 3 there is one version, yet a
+        late B at 2 has to give A, B, A. Rows that the log already holds cause no write.
         """
-        new = self._tracked(new)
-        if not self.table.is_mergeable():
-            self.rebuild(self._tracked(earlier).unionByName(new))
+        new, earlier = self._tracked(new), self._tracked(earlier)
+        seen = self.table.read_note(_NEWEST) if self.table.is_mergeable() else None
+        if seen is None:
+            self.rebuild(earlier.unionByName(new))
             return
-
-        # An open version acts like the change that opened it.
-        schema = new.withColumnRenamed(self.sequence, START).schema
-        openers = self.table.read([OPEN_PART], schema).withColumnRenamed(START, self.sequence)
-        seen = earlier.select(self.sequence).union(openers.select(self.sequence))
-        has_rows, has_late_rows = self._compare_in_time(new, seen)
-        if not has_rows:
+        extent = self._extent(new, seen)
+        if not extent.rows:
             return
-
-        touched = new.select(*self.keys).distinct()
-        changes = new.unionByName(openers.join(touched, list(self.keys), "semi"))
-        if not has_late_rows:
-            self._write(self.versions_of(changes), touched, rebuilt=None)
+        # Noted first, as a value that is too new only sends the rows of a retry the longer way.
+        self.table.write_note(_NEWEST, extent.newest)
+        if not extent.late_rows:
+            self._continue(new)
             return
-        late_rows = new.where(F.col(self.sequence) <= seen.select(F.max(self.sequence)).scalar())
+
+        is_late = F.col(self.sequence) <= self._noted(seen, new)
         with temporary_folder(self.table.spark) as scratch:
-            late = materialize(late_rows.select(*self.keys).distinct(), scratch)
-            logged = skew_join(self._tracked(earlier), late, self.keys, "semi")
-            self._write(self.versions_of(changes.unionByName(logged)), touched, rebuilt=late)
+            unknown = new.where(is_late).subtract(earlier.select(*new.columns))
+            late = materialize(unknown.select(*self.keys).distinct(), scratch)
+            if not late.isEmpty():
+                logged = skew_join(earlier.unionByName(new), late, self.keys, "semi")
+                self._continue(new.where(~is_late).unionByName(logged), rebuilt=late)
+            elif extent.rows > extent.late_rows:
+                self._continue(new.where(~is_late))
 
     def replace_keys(self, keys: DataFrame, versions: DataFrame) -> None:
         """Make `versions` the whole history of the distinct `keys`."""
-        self._write(versions, touched=keys, rebuilt=keys)
+        others = self.table.read([OPEN_PART], versions.schema).join(keys, [*self.keys], "anti")
+        self._write(versions.unionByName(others), rebuilt=keys)
 
     def _tracked(self, changes: DataFrame) -> DataFrame:
         untracked = [name for name in self.exclude if name != self.sequence]
         return changes.where(is_placeable(self.keys, self.sequence)).drop(*untracked)
 
-    def _compare_in_time(self, new: DataFrame, seen: DataFrame) -> tuple[bool, bool]:
-        """Whether there are `new` rows at all, and whether any is no later than a `seen` one."""
-        times = new.select(F.col(self.sequence).alias("new")).unionByName(
-            seen.toDF("seen"), allowMissingColumns=True
-        )
-        count, overlaps = times.select(F.count("new"), F.min("new") <= F.max("seen")).first()
-        return count > 0, bool(overlaps)
+    def _noted(self, note: str | None, like: DataFrame) -> Column:
+        """The sequence value in a note."""
+        schema = like.select(self.sequence).schema
+        return F.from_json(F.lit(note).cast("string"), schema, _EXACT_TIMES)[self.sequence]
+
+    def _extent(self, changes: DataFrame, note: str | None) -> Row:
+        """The `rows`, the `late_rows` that aren't after a note, and a note of the `newest`."""
+        sequence, seen = F.col(self.sequence), self._noted(note, changes)
+        newest = F.max(F.greatest(sequence, seen))
+        as_text = F.to_json(F.struct(newest.alias(self.sequence)), _EXACT_TIMES)
+        return changes.select(
+            F.count("*").alias("rows"),
+            F.count_if(sequence <= seen).alias("late_rows"),
+            F.when(newest.isNotNull(), as_text).alias("newest"),
+        ).first()
+
+    def _continue(self, changes: DataFrame, rebuilt: DataFrame | None = None) -> None:
+        """Version `changes` after the open versions, each acting like the change that opened it."""
+        schema = changes.withColumnRenamed(self.sequence, START).schema
+        openers = self.table.read([OPEN_PART], schema).withColumnRenamed(START, self.sequence)
+        self._write(self.versions_of(changes.unionByName(openers)), rebuilt)
 
-    def _write(self, versions: DataFrame, touched: DataFrame, rebuilt: DataFrame | None) -> None:
-        """Swap in `versions`: `touched` keys lose their open version, `rebuilt` keys lose all."""
+    def _write(self, versions: DataFrame, rebuilt: DataFrame | None) -> None:
+        """Swap in `versions`, which hold all open ones. `rebuilt` keys lose their closed ones."""
         stored_parts, schema = self.table.parts(), versions.schema
         new_part = max(stored_parts) + 1
-        parts = [OPEN_PART, new_part]
-        current = self.table.read_with_part([OPEN_PART], schema)
-        rows = _filed(versions, new_part).unionByName(current.join(touched, [*self.keys], "anti"))
+        parts, rows = [OPEN_PART, new_part], _filed(versions, new_part)
         if rebuilt is not None:
             closed = self.table.read_with_part(set(stored_parts) - {OPEN_PART}, schema)
             outdated = distinct_parts(skew_join(closed, rebuilt, self.keys, "semi"))

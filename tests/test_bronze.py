@@ -32,6 +32,7 @@ from tillhouse.quality.layout import check_layout
 from tillhouse.quality.lineage import loaded_files
 from tillhouse.quality.values import column_fill
 from tillhouse.sources.landing import landing_manifest
+from tillhouse.sources.landing_tasks import ArrowStore
 from tillhouse.sources.ledger import FileLedger
 from tillhouse.sources.tables import Table
 
@@ -55,16 +56,37 @@ def stores(spark, lake):
 def test_the_manifest_lists_every_file_at_any_depth(spark, landing):
     files = {f"landing/day_{day}/a/b/Stores.csv": "é" for day in range(40)}
     files |= {"x/landing/_SUCCESS": "", "x/landing/day_1/.products": "ab"}
-    files |= {"x/landing/.a.csv.crc": "a checksum file, which is no delivery"}
+    files |= {"x/landing/.a.csv.crc": "sum"}
     manifest = tuples(landing_manifest(spark, write_files(landing, files)))
-    assert len(manifest) == 42
+    assert len(manifest) == 43
     assert manifest[0] == ("landing/day_0/a/b/Stores.csv", "Stores.csv", 2, "landing", "stores")
-    assert manifest[-2:] == [
+    assert manifest[-3:] == [
+        ("x/landing/.a.csv.crc", ".a.csv.crc", 3, "unknown", None),
         ("x/landing/_SUCCESS", "_SUCCESS", 0, "unknown", None),
         ("x/landing/day_1/.products", ".products", 2, "day_1", "products"),
     ]
 
 
+def test_a_wide_tree_is_listed_by_the_executors_alone(spark, landing, monkeypatch):
+    files = {f"day_{day}/{feed}/stores.csv": "" for day in range(300) for feed in "ab"}
+    opened_here, entries = [], ArrowStore.entries
+    monkeypatch.setattr(
+        ArrowStore, "entries", lambda *args: opened_here.append(1) or entries(*args)
+    )
+    listed = landing_manifest(spark, write_files(landing, files))
+    assert [path for (path,) in tuples(listed, "file_path")] == sorted(files)
+    assert opened_here == []
+
+
+def test_a_folder_that_only_the_session_can_reach_loads(spark, landing, lake):
+    files = {"a/stores.csv": ONE_STORE, "_stores.gz": gzip.compress(ONE_STORE.encode())}
+    write_files(landing, files | {"stores.gz": "junk"})
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.shop.link./drops", landing.parent.as_uri())
+    report = ingest_landing(session, f"viewfs://shop/drops/{landing.name}", lake.root)
+    assert outcomes(report) == dict.fromkeys(files, ("loaded", 1)) | {"stores.gz": ("error", 0)}
+
+
 def test_every_file_gets_one_outcome_and_a_second_run_appends_nothing(spark, landing, lake):
     files = {
         "day_1/stores.csv": ONE_STORE,
@@ -114,6 +136,51 @@ def test_each_file_is_read_by_its_own_header(spark, landing, lake):
     ]
 
 
+def test_only_a_final_carriage_return_is_dropped(spark, landing, lake):
+    lines = [
+        "store_id,city\r", 'S1,"a\rb"', "S2,a\rb\r", 'S3,"a\r"\r', "S4,a\r\r", "S5\r,\r", "\0S6,\0"
+    ]
+    ingest_landing(spark, write_files(landing, {"stores.csv": "\n".join(lines)}), lake.root)
+    assert dict(tuples(stores(spark, lake), "store_id", "city")) == {
+        **{"S1": "a\rb", "S2": "a\rb", "S3": "a\r", "S4": "a\r"},
+        **{"S5\r": None, "\0S6": "\0"},
+    }
+    assert tuples(check_layout(spark, str(landing)), "data_lines", "short_lines") == [(6, 0)]
+
+
+def test_every_codec_of_spark_loads_unless_the_file_is_cut(spark, tmp_path, landing, lake):
+    text = "\n".join(["store_id", *(f"S{number}" for number in range(200_000))])
+    whole = {}
+    for codec in ("gzip", "bzip2", "deflate", "lz4", "snappy"):
+        spark.createDataFrame([(text,)]).coalesce(1).write.text(str(tmp_path / codec), codec)
+        [file] = (tmp_path / codec).glob("part-*")
+        whole[f"stores{file.suffix}"] = file.read_bytes()
+    cut = {f"cut/{name}": packed[: len(packed) * 9 // 10] for name, packed in whole.items()}
+    report = ingest_landing(spark, write_files(landing, whole | cut), lake.root)
+    expected = dict.fromkeys(whole, ("loaded", 200_000)) | dict.fromkeys(cut, ("error", 0))
+    assert outcomes(report) == expected
+
+
+def test_bad_files_never_redo_the_files_stored_before_them(spark, landing, lake, monkeypatch):
+    cut = gzip.compress(b"store_id\n" + b"S1234567890123456789\n" * 120_000)[:-20]
+    files = {f"stores_{number}.csv": ONE_STORE for number in range(6)}
+    files |= {"stores_6.gz": cut, "stores_7.gz": cut}
+    attempts, append = [], Table.append
+    monkeypatch.setattr(
+        Table, "append", lambda table, rows: attempts.append(
+            rows.inputFiles()
+        ) or append(table, rows)
+    )
+    in_threes = LoadOptions(bytes_per_load=3 * len(ONE_STORE))
+    for options, tries in [(LoadOptions(), 2), (in_threes, 1)]:
+        attempts.clear()
+        report = ingest_landing(
+            spark, write_files(landing, files), f"{lake.root}{tries}", options=options
+        )
+        assert report.where("status = 'loaded'").count() == 6
+        assert sum("stores_0" in str(paths) for paths in attempts) == tries
+
+
 def test_a_backslash_only_escapes_a_quote(spark, landing, lake):
     files = {"stores.csv": 'store_id,city\nS1,"a\\b"\nS2,"a\\\\b"\nS3,a\\\\b'}
     ingest_landing(spark, write_files(landing, files), lake.root)

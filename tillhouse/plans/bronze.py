@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from functools import partial, reduce
-from itertools import count
+from itertools import accumulate, count, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,19 +51,21 @@ class UnreadableFileError(OSError):
 class LoadOptions:
     """How files are loaded.
 
-    `renames` maps header names, in any case, to column names. `files_per_load` is the most files
-    that are stored in one step; a longer backlog takes several. With `fail_fast`, an unreadable
-    file fails the run instead of being reported.
+    `renames` maps header names, in any case, to column names. `files_per_load` and `bytes_per_load`
+    bound what is stored in one step; a longer backlog takes several. With `fail_fast`, an
+    unreadable file fails the run instead of being reported.
     """
 
     renames: Mapping[str, str] = field(default_factory=dict)
     files_per_load: int = FILES_PER_SCAN
     fail_fast: bool = False
+    bytes_per_load: int = 256 * 2**30
 
 
 class _Delivery(NamedTuple):
-    """A file that is about to be read: its header, then the lineage that its rows get."""
+    """A file that is about to be read: its size and header, then the lineage that its rows get."""
 
+    size_bytes: int
     header: list[str]
     source_file_path: str
     source_file_name: str
@@ -74,7 +76,7 @@ class _Delivery(NamedTuple):
     @classmethod
     def of(cls, file: Row, load_time: datetime) -> _Delivery:
         lineage = (file.file_path, file.file_name, file.snapshot_batch, load_time, file.entity_name)
-        return cls(file.header, *lineage)
+        return cls(file.size_bytes, file.header, *lineage)
 
 
 class BronzeLoader:
@@ -101,7 +103,7 @@ class BronzeLoader:
 
     def plan(self, files: DataFrame) -> DataFrame:
         """Give each of `files`, a listing of the landing folder, its status. Nothing is written."""
-        return self._classify(files, self._stored_files())
+        return self._classify(files, self._stored_files(), verify_all=True)
 
     def load(self, files: DataFrame, scratch: str | None = None) -> DataFrame:
         """Load the pending ones among `files`, and return them all with their status before.
@@ -112,7 +114,7 @@ class BronzeLoader:
         concurrently(self._spark, [ledger.catch_up for ledger in self._ledgers.values()])
         stored = self._stored_files()
         steps = [
-            partial(materialize, self._classify(files, stored), scratch),
+            partial(materialize, self._classify(files, stored, verify_all=False), scratch),
             stored.select(F.max(INGESTION_TS)).first,
         ]
         plan, (newest,) = concurrently(self._spark, steps)
@@ -155,7 +157,7 @@ class BronzeLoader:
             .agg(F.max(INGESTION_TS).alias(INGESTION_TS), F.sum("row_count").alias("row_count"))
         )
 
-    def _classify(self, files: DataFrame, stored: DataFrame) -> DataFrame:
+    def _classify(self, files: DataFrame, stored: DataFrame, verify_all: bool) -> DataFrame:
         """Only files that are routed and new are opened, and only for their first two lines."""
         seen = stored.select(*_FILE_KEY, F.lit(True).alias("is_stored"))
         known = with_routing(files, self._rules).join(seen, _FILE_KEY, "left")
@@ -167,27 +169,35 @@ class BronzeLoader:
             .when(F.col("has_rows"), PENDING)
             .otherwise(EMPTY)
         )
-        return self._landing.with_headers(known, is_new).withColumn("status", status)
+        return self._landing.with_headers(known, is_new, verify_all).withColumn("status", status)
 
     def _append(self, entity_name: str, files: list[_Delivery]) -> None:
-        """Store files as one load.
+        """Store files in their order, in loads of bounded size.
 
-        A file can still break after its header was read. The load is then repeated without it,
-        rather than keeping a part of the file that no later run would complete.
+        A file can still break after its header was read. Its load is then given up, rather than
+        keeping a part of the file that no later run would complete, and the other files are stored
+        in two halves. A further bad file so costs only its own half, and never what is stored.
         """
-        while files:
-            with temporary_folder(self._spark) as scratch:
-                locations = self._landing.locate([file.source_file_path for file in files], scratch)
-                rows = _read(self._spark, files, locations, self._options.renames)
-                try:
-                    self._tables[entity_name].append(rows)
-                    return
-                except (PySparkException, Py4JJavaError) as error:
-                    culprit = dict(zip(locations, files)).get(failed_file(error))
-                    if culprit is None:
-                        raise
-            self._give_up_on(culprit.source_file_path, _BROKE_OFF)
-            files = [file for file in files if file is not culprit]
+        loads = _by_size(files, self._options.bytes_per_load)
+        while loads:
+            load = loads.pop(0)
+            if culprit := self._try_to_append(entity_name, load):
+                self._give_up_on(culprit.source_file_path, _BROKE_OFF)
+                load.remove(culprit)
+                loads[:0] = filter(None, (load[: len(load) // 2], load[len(load) // 2 :]))
+
+    def _try_to_append(self, entity_name: str, files: list[_Delivery]) -> _Delivery | None:
+        """Store files as one load, or else return the one that could not be read."""
+        with temporary_folder(self._spark) as scratch:
+            locations = self._landing.locate([file.source_file_path for file in files], scratch)
+            rows = _read(self._spark, files, locations, self._options.renames)
+            try:
+                self._tables[entity_name].append(rows)
+            except (PySparkException, Py4JJavaError) as error:
+                if culprit := dict(zip(locations, files)).get(failed_file(error)):
+                    return culprit
+                raise
+        return None
 
     def _give_up_on(self, file_path: str, reason: str) -> None:
         if self._options.fail_fast:
@@ -195,6 +205,13 @@ class BronzeLoader:
         logger.warning("%s was not loaded and will be tried again: %s", file_path, reason)
 
 
+def _by_size(files: Sequence[_Delivery], limit: int) -> list[list[_Delivery]]:
+    """Consecutive groups of files that each hold `limit` bytes, plus one file at most."""
+    starts = zip(accumulate((file.size_bytes for file in files), initial=0), files)
+    groups = groupby(starts, key=lambda placed: placed[0] // limit)
+    return [[file for _, file in group] for _, group in groups]
+
+
 def _load_times(after: datetime | None) -> Iterator[datetime]:
     """Distinct, rising times from now on, or from `after` on if the clock is behind it."""
     now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -269,15 +286,27 @@ def preview_landing(
     folder, scratch = Landing(spark, landing), scratch_folder(spark)
     routed = with_routing(folder.list_files(), rules).where(F.col("entity_name") == entity_name)
     files = materialize(folder.with_headers(routed, F.lit(True)).where("has_rows"), scratch)
-    rows, load_times = no_rows(spark, ddl(BRONZE_LINEAGE)), _load_times(after=None)
+    rows = no_rows(spark, ddl(BRONZE_LINEAGE))
     for page in in_arrival_order(files, options.files_per_load):
-        locations = folder.locate([file.file_path for file in page], scratch)
-        deliveries = [_Delivery.of(file, next(load_times)) for file in page]
-        scan = _read(spark, deliveries, locations, options.renames)
+        scan = read_as_loaded(folder, page, _load_times(after=None), options.renames, scratch)
         rows = scan.unionByName(rows, allowMissingColumns=True)
     return rows.drop(INGESTION_TS)
 
 
+def read_as_loaded(
+    landing: Landing,
+    files: Sequence[Row],
+    load_times: Iterable[datetime],
+    renames: Mapping[str, str],
+    scratch: str,
+) -> DataFrame:
+    """The bronze rows that routed files with headers would give if loaded at these times."""
+    if not files:
+        return no_rows(landing.spark, ddl(BRONZE_LINEAGE))
+    locations = landing.locate([file.file_path for file in files], scratch)
+    return _read(landing.spark, list(map(_Delivery.of, files, load_times)), locations, renames)
+
+
 def summarise_ingest(report: DataFrame) -> DataFrame:
     """Files and loaded rows per entity and status: the figures to log or alert on after a run."""
     return report.groupBy("entity_name", "status").agg(

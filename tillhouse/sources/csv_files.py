@@ -21,7 +21,11 @@ from tillhouse.sources.filesystem import escape_glob
 _FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] [\w ]+ reading file (\S+)\. ")
 
 # Within quotes, a backslash before a quote makes it part of the value. Other backslashes stay.
-_DIALECT = {"header": True, "quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\0"}
+_DIALECT = {"quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\0"}
+
+# Left to split lines itself, Spark would also end one at a carriage return within a value. With
+# these options its reader only drops the header and blank lines, and returns the others whole.
+_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\uffff"}
 
 # Whatever the session says: the rest of a file that was stored in part would never be loaded.
 _ALL_OR_NOTHING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
@@ -64,20 +68,27 @@ def read_csv_files(
     positions = [[h.index(name) if name in h else None for name in names] for h in headers]
     per_file = constants.append_column("_positions", pa.array(positions, pa.list_(pa.int32())))
 
-    # With a column to prune, the parser pads and cuts lines instead of raising on each of them.
-    fields = [f"_field{position}" for position in range(max(map(len, headers)))]
-    schema = ", ".join(f"{field} string" for field in (*fields, "_unused"))
-    reader = spark.read.options(**_DIALECT, **_ALL_OR_NOTHING)
-    lines = reader.csv([escape_glob(path) for path in locations.values()], schema)
+    reader = spark.read.options(**_WHOLE_LINES, **_ALL_OR_NOTHING)
+    lines = reader.csv([escape_glob(path) for path in locations.values()], "_line string")
+    lines = lines.withColumn("_fields", _fields(F.col("_line"), max(map(len, headers))))
 
-    values = [f"get(array({', '.join(fields)}), _positions[{at}])" for at in range(len(names))]
+    values = [f"nullif(get(_fields, _positions[{at}]), '')" for at in range(len(names))]
     rows = with_file_constants(lines, locations, per_file)
     return rows.selectExpr(*values, *constants.column_names).toDF(*names, *constants.column_names)
 
 
+def _fields(line: Column, most: int) -> Column:
+    """The fields of a line without its final carriage return. Only quotes call for the parser."""
+    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    names = [f"field{position}" for position in range(most)]
+    parsed = F.array(F.from_csv(line, ", ".join(f"{name} string" for name in names), _DIALECT))
+    unquoted = F.transform(parsed, lambda row: F.array(*[row[name] for name in names]))[0]
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
 def read_lines(spark: SparkSession, locations: Mapping[str, str], constants: pa.Table) -> DataFrame:
     """The non-blank lines of all files, headers too, as `value` beside the file's constants."""
-    lines = spark.read.text([escape_glob(path) for path in locations.values()])
+    lines = spark.read.text([escape_glob(path) for path in locations.values()], lineSep="\n")
     return with_file_constants(lines, locations, constants).where(F.col("value").rlike(_NOT_BLANK))
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial, reduce
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from tillhouse.entities import RETAIL_RULES, EntityRule
 from tillhouse.functions.paths import batch_label, file_name, routed_entity
 from tillhouse.sources import landing_tasks
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import no_rows
 
 cloudpickle.register_pickle_by_value(landing_tasks)
 
@@ -27,8 +29,25 @@ _CLOSED_TO_SPARK = r"(^|/)[_.][^/]*$|\._COPYING_$|:"
 FILES_PER_SCAN = 10_000
 
 
+class _SessionStore:
+    """A store that is opened with the session's Hadoop settings, which executors' Python lacks."""
+
+    def __init__(self, files: FileSystem, root: str):
+        self._files, self._root = files, root
+
+    def entries(self, folder: str) -> Iterator[tuple[str, int | None, int]]:
+        return self._files.entries(f"{self._root}/{folder}")
+
+    def open(self, path: str) -> BinaryIO:
+        return self._files.open(f"{self._root}/{path}")
+
+
 class Landing:
-    """A folder that sources drop files into. Files are known by their path relative to it."""
+    """A folder that sources drop files into. Files are known by their path relative to it.
+
+    Executors list it and read headers through Arrow. Where Arrow lacks the scheme or the
+    credentials, the session's own file system does both instead, one file at a time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -38,38 +57,28 @@ class Landing:
     def list_files(self) -> DataFrame:
         """Every file at any depth: `file_path`, `size_bytes` and `modified_micros`.
 
-        The top of the tree is opened until there is a folder for every core; executors do the rest.
+        Each task lists a bounded number of folders, and those it leaves are spread over the next.
         """
-        uri = self._arrow_uri(self.root)
-        files, root = landing_tasks.open_location(uri)
-        opened, closed = [], [root]
-        while 0 < len(closed) < self.spark.sparkContext.defaultParallelism:
-            opened += closed
-            closed = [
-                info.path
-                for folder in closed
-                for info in files.get_file_info(pyarrow.fs.FileSelector(folder))
-                if info.type == pyarrow.fs.FileType.Directory
-            ]
-        recursive = [False] * len(opened) + [True] * len(closed)
-        folders = pa.table({"folder": opened + closed, "recursive": recursive})
-        return self.spark.createDataFrame(folders).mapInArrow(
-            partial(landing_tasks.list_folders, uri),
-            "file_path string, size_bytes bigint, modified_micros bigint",
-        )
-
-    def with_headers(self, files: DataFrame, wanted: Column) -> DataFrame:
+        if not self._files.exists(self.root):
+            raise FileNotFoundError(f"there is no landing folder at {self.root}")
+        schema = "file_path string, size_bytes bigint, modified_micros bigint"
+        folders, found = self.spark.sql("SELECT '' AS file_path"), []
+        while not (found and folders.isEmpty()):
+            spread = self._spread(folders) if found else folders
+            found.append(materialize(self._run(landing_tasks.list_folders, spread, schema)))
+            folders = found[-1].where(F.isnull("size_bytes"))
+        return reduce(DataFrame.union, found).where(F.isnotnull("size_bytes"))
+
+    def with_headers(self, files: DataFrame, wanted: Column, verify_all: bool = True) -> DataFrame:
         """Open the `wanted` files and add their `header`, `has_rows` and, if unreadable, `error`.
 
-        All three stay null for the other files and for those of zero bytes.
+        All three stay null for the other files and for those of zero bytes. Compressed files are
+        read to their end; without `verify_all`, only the kinds whose damage Spark might not notice.
         """
         marked = files.withColumn("wanted", wanted & (F.col("size_bytes") > 0))
         schema = f"{marked.schema.toDDL()}, header array<string>, has_rows boolean, error string"
-        return (
-            marked.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
-            .mapInArrow(partial(landing_tasks.read_headers, self._arrow_uri(self.root)), schema)
-            .drop("wanted")
-        )
+        task = partial(landing_tasks.read_headers, verify_all=verify_all)
+        return self._run(task, self._spread(marked), schema).drop("wanted")
 
     def locate(self, file_paths: Sequence[str], scratch: str) -> dict[str, str]:
         """Where Spark can read each file, in the given order: the plain path by its encoded URI.
@@ -77,19 +86,46 @@ class Landing:
         Files with names that Spark would pass over are first copied to the folder `scratch`.
         """
         scratch = FileSystem(self.spark, scratch).qualify(scratch)
-        paths, copies = [], []
-        for file_path in file_paths:
-            path = source = f"{self.root}/{file_path}"
-            if re.search(_CLOSED_TO_SPARK, file_path):
-                ending = re.search(r"(\.[A-Za-z0-9]+)?$", file_path)[0]
-                path = f"{scratch}/{uuid.uuid4().hex}{ending}"
-                copies.append({"source": self._arrow_uri(source), "target": self._arrow_uri(path)})
-            paths.append(path)
-        if copies:
-            orders = self.spark.createDataFrame(pa.Table.from_pylist(copies))
-            orders.mapInArrow(landing_tasks.copy_files, orders.schema).count()
+        copies = {
+            path: f"{scratch}/{uuid.uuid4().hex}" + re.search(r"(\.[A-Za-z0-9]+)?$", path)[0]
+            for path in file_paths
+            if re.search(_CLOSED_TO_SPARK, path)
+        }
+        self._copy(copies)
+        paths = [copies.get(path, f"{self.root}/{path}") for path in file_paths]
         return {self._files.uri(path): path for path in paths}
 
+    @cached_property
+    def _store(self) -> landing_tasks.Store:
+        try:
+            return landing_tasks.ArrowStore(self._arrow_uri(self.root))
+        except (OSError, pa.ArrowException):
+            return _SessionStore(self._files, self.root)
+
+    def _spread(self, files: DataFrame) -> DataFrame:
+        return files.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+
+    def _run(self, task: Callable, files: DataFrame, schema: str) -> DataFrame:
+        if not isinstance(self._store, _SessionStore):
+            return files.mapInArrow(partial(task, self._store), schema)
+        found = [batch for batch in task(self._store, files.toArrow().to_batches()) if len(batch)]
+        if not found:
+            return no_rows(self.spark, schema)
+        return self.spark.createDataFrame(pa.Table.from_batches(found), schema)
+
+    def _copy(self, targets: dict[str, str]) -> None:
+        if isinstance(self._store, _SessionStore):
+            for file_path, target in targets.items():
+                with self._store.open(file_path) as source:
+                    FileSystem(self.spark, target).write_from(target, source)
+        elif targets:
+            ends = {
+                "source": [f"{self.root}/{path}" for path in targets], "target": targets.values()
+            }
+            uris = {name: list(map(self._arrow_uri, paths)) for name, paths in ends.items()}
+            orders = self.spark.createDataFrame(pa.table(uris))
+            orders.mapInArrow(landing_tasks.copy_files, orders.schema).count()
+
     def _arrow_uri(self, qualified_path: str) -> str:
         return quote(self._files.uri(qualified_path), safe="%/:@")
 

@@ -1,9 +1,9 @@
 """What executors do per landing folder and per file: list it, and read its header.
 
 Spark's own listing leaves out zero-byte files and names that start with `_` or `.`, and its CSV
-reader takes one header for all files. These helpers fill those gaps through Arrow's file systems;
-the data lines are left to Spark. The module is shipped by value with the tasks that use it, so it
-imports nothing from the rest of the package.
+reader takes one header for all files. These helpers fill those gaps; the data lines are left to
+Spark. The module is shipped by value with the tasks that use it, so it imports nothing from the
+rest of the package.
 """
 
 from __future__ import annotations
@@ -12,22 +12,30 @@ import csv
 import io
 import posixpath
 import re
+import zlib
+from collections import deque
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+from typing import BinaryIO, Protocol
 
 import pyarrow as pa
 import pyarrow.fs
 
-# File name endings that Spark decompresses, and Arrow's names for those it can read as well.
-_CODECS = {".gz": "gzip", ".gzip": "gzip", ".bz2": "bz2", ".zst": "zstd", ".zstd": "zstd"}
-_UNSUPPORTED_CODECS = (".deflate", ".lz4", ".snappy")
-
 # Spark's CSV reader skips lines that hold nothing above the space character.
 _NOT_BLANK = re.compile(r"[^\x00-\x20]")
 
-# Hadoop keeps such checksum files next to the files it writes to a local disk.
-_CHECKSUM_FILE = re.compile(r"\..+\.crc")
+_PLAIN_BLOCK_BYTES = 1 << 16
+_UNPACKED_BLOCK_BYTES = 1 << 20
+
+# After this many subfolders, a task hands the rest back to be spread over the cluster.
+_FOLDERS_PER_TASK = 256
+
+# The most text that Hadoop's block codecs put into one chunk, with their default buffer of 256 KiB.
+_CHUNK_BYTES = {"lz4_raw": 261_100, "snappy": 218_422}
 
-_BLOCK_BYTES = 1 << 20
+# Spark fails on a cut-off file of these kinds. Other decoders may silently stop where it ends.
+_CHECKED_BY_SPARK = (".gz", ".deflate")
 
 LISTING_SCHEMA = pa.schema(
     {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()}
@@ -36,65 +44,147 @@ HEADER_SCHEMA = pa.schema(
     {"header": pa.list_(pa.string()), "has_rows": pa.bool_(), "error": pa.string()}
 )
 
+Batches = Iterator[pa.RecordBatch]
+
+
+class Store(Protocol):
+    """Access to the files below a root, by relative paths."""
+
+    def entries(self, folder: str) -> Iterator[tuple[str, int | None, int]]:
+        """Each entry's name, its size unless it is a folder, and its time in microseconds."""
+
+    def open(self, path: str) -> BinaryIO:
+        """A file's bytes as they are stored."""
+
+
+class ArrowStore:
+    """A store that every executor can open for itself."""
 
-def open_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop URI, and the path within it."""
+    def __init__(self, root_uri: str):
+        self._files, self._root = _open_location(root_uri)
+        if self._files.get_file_info(self._root).type != pyarrow.fs.FileType.Directory:
+            raise FileNotFoundError(root_uri)
+
+    def entries(self, folder: str) -> Iterator[tuple[str, int | None, int]]:
+        for info in self._files.get_file_info(pyarrow.fs.FileSelector(f"{self._root}/{folder}")):
+            if info.is_file:
+                yield info.base_name, info.size, info.mtime_ns // 1000
+            elif info.type == pyarrow.fs.FileType.Directory:
+                yield info.base_name, None, 0
+
+    def open(self, path: str) -> BinaryIO:
+        return self._files.open_input_stream(f"{self._root}/{path}", compression=None)
+
+
+def _open_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def list_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the files of each (`folder`, `recursive`) row, with paths relative to the root."""
-    files, root = open_location(root_uri)
-    for batch in batches:
-        for row in batch.to_pylist():
-            selector = pyarrow.fs.FileSelector(row["folder"], recursive=row["recursive"])
-            found = [
-                {
-                    "file_path": posixpath.relpath(info.path, root),
-                    "size_bytes": info.size,
-                    "modified_micros": info.mtime_ns // 1000,
-                }
-                for info in files.get_file_info(selector)
-                if info.is_file and not _CHECKSUM_FILE.fullmatch(info.base_name)
-            ]
-            yield pa.RecordBatch.from_pylist(found, LISTING_SCHEMA)
-
-
-def read_headers(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def list_folders(store: Store, batches: Batches) -> Batches:
+    """The files below each `file_path`, and without a size the folders left to other tasks."""
+    folders = deque(path for batch in batches for path in batch["file_path"].to_pylist())
+    allowance = _FOLDERS_PER_TASK
+    while folders:
+        folder, found = folders.popleft(), []
+        for name, size, modified in store.entries(folder):
+            path = posixpath.join(folder, name)
+            if size is None and allowance:
+                folders.append(path)
+                allowance -= 1
+            else:
+                found.append(dict(zip(LISTING_SCHEMA.names, (path, size, modified))))
+        yield pa.RecordBatch.from_pylist(found, LISTING_SCHEMA)
+
+
+def read_headers(store: Store, batches: Batches, verify_all: bool) -> Batches:
     """Add `header`, `has_rows` and `error`; they stay null in rows that are not `wanted`."""
-    files, root = open_location(root_uri)
     for batch in batches:
         rows = batch.to_pylist()
         for row in rows:
             if row["wanted"]:
                 try:
-                    row["header"], row["has_rows"] = _read_head(files, f"{root}/{row['file_path']}")
-                except (OSError, ValueError, csv.Error) as error:
+                    row["header"], row["has_rows"] = _read_head(store, row["file_path"], verify_all)
+                except (OSError, ValueError, csv.Error, zlib.error) as error:
                     row["error"] = str(error)
         yield pa.RecordBatch.from_pylist(rows, pa.schema([*batch.schema, *HEADER_SCHEMA]))
 
 
-def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def copy_files(batches: Batches) -> Batches:
     """Copy the file at each row's `source` URI to its `target` URI."""
     for batch in batches:
         for row in batch.to_pylist():
-            source_files, source = open_location(row["source"])
-            target_files, target = open_location(row["target"])
+            source_files, source = _open_location(row["source"])
+            target_files, target = _open_location(row["target"])
             pyarrow.fs.copy_files(source, target, source_files, target_files)
         yield batch
 
 
-def _read_head(files: pyarrow.fs.FileSystem, path: str) -> tuple[list[str], bool]:
+def _read_head(store: Store, path: str, verify_all: bool) -> tuple[list[str], bool]:
     """The names in the first non-blank line, and whether another non-blank line follows."""
     ending = posixpath.splitext(path)[1].lower()
-    if ending in _UNSUPPORTED_CODECS:
-        raise ValueError(f"{ending} compression is not supported")
-    with files.open_input_stream(path, compression=_CODECS.get(ending)) as stream:
-        text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace")
-        lines = filter(_NOT_BLANK.search, text)
-        header_line, data_line = next(lines, ""), next(lines, None)
+    with store.open(path) as stream:
+        blocks = _DECODERS.get(ending, _plain)(stream)
+        lines = list(islice(filter(_NOT_BLANK.search, _lines(blocks)), 2))
         # A compressed file shows only at its end whether it is whole.
-        while ending in _CODECS and stream.read(_BLOCK_BYTES):
-            pass
-    names = next(csv.reader([header_line.rstrip("\n").replace('\\"', '""')]))
-    return names, data_line is not None
+        if ending in _DECODERS and (verify_all or ending not in _CHECKED_BY_SPARK):
+            deque(blocks, maxlen=0)
+    header_line = lines[0].removesuffix("\r") if lines else ""
+    return next(csv.reader([header_line.replace('\\"', '""')])), len(lines) == 2
+
+
+def _lines(blocks: Iterator[bytes]) -> Iterator[str]:
+    """Only a line feed ends a line, and a byte-order mark before the first is dropped."""
+    pieces, encoding = [], "utf-8-sig"
+    for block in blocks:
+        for piece in io.BytesIO(block):
+            pieces.append(piece)
+            if piece.endswith(b"\n"):
+                yield b"".join(pieces)[:-1].decode(encoding, "replace")
+                pieces, encoding = [], "utf-8"
+    yield b"".join(pieces).decode(encoding, "replace")
+
+
+def _plain(stream: BinaryIO, size: int = _PLAIN_BLOCK_BYTES) -> Iterator[bytes]:
+    return iter(partial(stream.read, size), b"")
+
+
+def _streamed(codec: str, stream: BinaryIO) -> Iterator[bytes]:
+    return _plain(pa.CompressedInputStream(stream, codec), _UNPACKED_BLOCK_BYTES)
+
+
+def _inflated(stream: BinaryIO) -> Iterator[bytes]:
+    decoder = zlib.decompressobj()
+    yield from map(decoder.decompress, _plain(stream))
+    if not decoder.eof:
+        raise OSError("the compressed file is cut off")
+
+
+def _in_hadoop_blocks(codec: str, stream: BinaryIO) -> Iterator[bytes]:
+    """Each block states its unpacked size, and each of its chunks its packed size."""
+
+    def read(size: int) -> bytes:
+        if len(data := stream.read(size)) < size:
+            raise OSError("the compressed file is cut off")
+        return data
+
+    while first_byte := stream.read(1):
+        left = int.from_bytes(first_byte + read(3), "big")
+        while left:
+            size, packed_size = min(left, _CHUNK_BYTES[codec]), int.from_bytes(read(4), "big")
+            if packed_size > _UNPACKED_BLOCK_BYTES:
+                raise OSError("the file is not in Hadoop's block format")
+            yield pa.decompress(read(packed_size), size, codec, asbytes=True)
+            left -= size
+
+
+# The file name endings that Spark decompresses.
+_DECODERS = {
+    ".gz": partial(_streamed, "gzip"),
+    ".gzip": partial(_streamed, "gzip"),
+    ".bz2": partial(_streamed, "bz2"),
+    ".zst": partial(_streamed, "zstd"),
+    ".zstd": partial(_streamed, "zstd"),
+    ".deflate": _inflated,
+    ".lz4": partial(_in_hadoop_blocks, "lz4_raw"),
+    ".snappy": partial(_in_hadoop_blocks, "snappy"),
+}

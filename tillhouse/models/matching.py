@@ -1,14 +1,16 @@
 """Score pairs of customer accounts that are probably one person, despite errors and changes.
 
-Candidates come from match keys, each of which tolerates one kind of difference. They are scored
-by the model of Fellegi and Sunter (1969): every field multiplies the odds by how much likelier its
-level of agreement is for one person than for two strangers.
+Pairs are scored by the model of Fellegi and Sunter (1969): every field multiplies the odds by how
+much likelier its level of agreement is for one person than for two strangers. What is compared are
+profiles, the distinct combinations of names, birth date and city, however many accounts share one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
-from operator import and_
+from itertools import permutations
+from operator import mul
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,11 @@ from tillhouse.operators.ranking import latest_per_key
 from tillhouse.plans.views import open_views
 from tillhouse.sources.scratch import materialize
 
+_IDENTIFYING = ("first_name", "last_name", "birth_date")
+
+# A block of more profiles than this is split by a further field. That changes no result.
+_CROWDED_BLOCK = 32
+
 
 class Agreement(NamedTuple):
     """How often two accounts of one person hold the `same` value, and how often a `close` one.
@@ -51,124 +58,170 @@ def fuzzy_customer_matching(
     from the two delivered versions that agree best. `duplicates_per_account` is the prior: how
     many other accounts of its owner an account is expected to have.
 
-    Accounts that share a match key are each paired with the first of them, not with one another,
-    so the pairs grow only linearly. Two accounts that agree in more than the key also share a
-    finer key, whose first account agrees with both just as well. They are therefore connected,
-    directly or through it, however crowded the coarser key is.
+    Two profiles are scored if one identifying field is the same and another is the same or close,
+    or else the city is the same. Each accepted pair of profiles, and each accepted profile of
+    several accounts, is a group. Its accounts are paired with the first of the other profile and
+    not all with one another, so two accounts match if they are in rows that share one of
+    `group_ids`.
     """
-    details = materialize(personal_details(open_views(spark, folder).typed(CUSTOMERS)).distinct())
-    levels = {f"{name}_match": _agreement_level(name) for name in AGREEMENT}
-    pairs = _with_evidence(_candidate_pairs(details).withColumns(levels), details)
-
-    accounts = details.select(F.count_distinct("customer_id")).scalar()
-    odds = F.try_divide(F.col("evidence") * duplicates_per_account, accounts)
-    scored = pairs.select(
-        F.least("one.customer_id", "other.customer_id").alias("customer_id"),
-        F.greatest("one.customer_id", "other.customer_id").alias("other_customer_id"),
-        (1 - 1 / (1 + odds)).alias("score"),
-        *levels,
-    )
-    likely = scored.where(F.col("score") >= min_score)
-    return latest_per_key(likely, ["customer_id", "other_customer_id"], "score")
+    details = personal_details(open_views(spark, folder).typed(CUSTOMERS)).distinct()
+    details = materialize(details.withColumn("profile", F.md5(F.to_json(F.struct(*AGREEMENT)))))
+    prior = duplicates_per_account / max(details.select("customer_id").distinct().count(), 1)
 
+    def score(evidence: Column) -> Column:
+        return 1 - 1 / (1 + evidence * prior)
 
-def _candidate_pairs(details: DataFrame) -> DataFrame:
-    """Pair `one` version of an account with the first version, `other`, under each match key."""
-    keyed = _with_match_keys(details)
-    # Most keys belong to a single account, and are weeded out while the rows are still narrow.
-    account = F.xxhash64("one.customer_id")
-    owners = keyed.groupBy("key").agg((F.min(account) < F.max(account)).alias("several"))
-    shared = materialize(skew_join(keyed, owners.where("several"), ["key"], "semi"))
-
-    # Among namesakes, the one without a birth date is the one that the others may be.
-    first_version = F.min(F.struct(F.isnotnull("one.birth_date"), "one"))["one"]
-    firsts = shared.groupBy("key").agg(first_version.alias("other"))
-    pairs = skew_join(shared, firsts, ["key"], "inner")
-    return pairs.where("one.customer_id <> other.customer_id").select("one", "other").distinct()
-
+    profiles = materialize(_profiles(details))
+    shared = profiles.where("accounts > 1").select("one", F.col("one").alias("other"))
+    pairs = _candidate_pairs(profiles, lambda evidence: score(evidence) >= min_score).union(shared)
+    levels = {f"{name}_match": _agreement_level(name) for name in AGREEMENT}
+    scored = pairs.withColumns(levels).withColumn(
+        "score", score(reduce(mul, map(_ratio, AGREEMENT)))
+    )
+    matches = materialize(scored.where(F.col("score") >= min_score))
 
-def _with_match_keys(details: DataFrame) -> DataFrame:
-    """One row per version of an account and match key.
+    def side(own: str, partner: str) -> Column:
+        return F.struct(F.col(f"{own}.profile"), F.col(f"{partner}.first_account"))
 
-    The keys are any two of the names and the birth date, with and without the city, and all three
-    with a typing error in the date or in a name.
-    """
-    first, last, born = (F.col(name) for name in ("first_name", "last_name", "birth_date"))
-
-    def key(kind: str, *pieces: Column) -> Column:
-        is_complete = reduce(and_, map(F.isnotnull, pieces))
-        return F.when(is_complete, F.xxhash64(F.lit(kind), *pieces))
-
-    two_fields = {"first": (first, born), "last": (last, born), "name": (first, last)}
-    keys = [key(kind, *fields) for kind, fields in two_fields.items()]
-    keys += [key(kind, *fields, F.col("city")) for kind, fields in two_fields.items()]
-    keys += [key("date", first, last, variant) for variant in _date_variants(born)]
-    version, full_name = F.struct(*details.columns).alias("one"), F.concat(first, F.lit(" "), last)
-    plain = details.select(version, F.explode(F.array(*keys)).alias("key"))
-    mistyped = details.withColumn("position", F.explode(_positions(full_name))).select(
-        version, key("typo", _without(full_name, F.col("position")), born)
+    group = F.md5(F.concat("one.profile", "other.profile")).alias("group_ids")
+    sides = F.inline(F.array_distinct(F.array(side("one", "other"), side("other", "one"))))
+    members = skew_join(
+        details, matches.select("score", *levels, group, sides), ["profile"], "inner"
+    )
+    ends = {"customer_id": F.least, "other_customer_id": F.greatest}
+    rows = members.where("customer_id <> first_account").select(
+        *[end("customer_id", "first_account").alias(name) for name, end in ends.items()],
+        *["score", *levels, "group_ids"],
+    )
+    return latest_per_key(
+        rows, [*ends], "score", group_ids=F.sort_array(F.collect_set("group_ids"))
     )
-    return plain.union(mistyped).where(F.isnotnull("key"))
 
 
-def _positions(text: Column) -> Column:
-    """The position of each character, and the one after the last."""
-    return F.sequence(F.lit(1), F.length(text) + 1)
+def _profiles(details: DataFrame) -> DataFrame:
+    """Each profile as a struct `one`, with the share of profiles that has each of its values."""
+    distinct = materialize(
+        details.groupBy("profile", *AGREEMENT).agg(
+            F.min("customer_id").alias("first_account"), F.count("*").alias("accounts")
+        )
+    )
+    profiles, total = distinct, distinct.count()
+    for name in AGREEMENT:
+        chances = distinct.groupBy(name).agg((F.count("*") / total).alias(f"{name}_chance"))
+        profiles = skew_join(profiles, chances, [name], "left")
+    return profiles.select(F.struct("*").alias("one"), "profile", "accounts")
 
 
-def _without(text: Column, position: Column) -> Column:
-    """A variant of the text that lacks one character, or none if `position` is past the end.
+def _candidate_pairs(profiles: DataFrame, is_enough: Callable[[Column], Column]) -> DataFrame:
+    """All pairs of profiles, `one` and `other`, within each block.
 
-    Two texts share a variant if one character was added, lost, replaced or swapped with the next.
+    The members of a crowded block go on to finer blocks, one for each further field in which they
+    may agree. They also stay in it, but only if its own fields alone could be evidence enough.
     """
-    return F.overlay(text, F.lit(""), position, 1)
-
-
-def _date_variants(day: Column) -> list[Column]:
-    """Two dates share a variant if they differ in only the year, the month or the day."""
-    year, month, day_of_month = F.year(day) * 10_000, F.month(day) * 100, F.dayofmonth(day)
-    return [year + month, year + day_of_month, month + day_of_month]
+    two_fields = [
+        (same, near, _variants(near, "one")) for same, near in permutations(_IDENTIFYING, 2)
+    ]
+    two_fields += [(same, "city", F.array("one.city")) for same in _IDENTIFYING]
+    keys = [
+        F.when(
+            F.isnotnull(f"one.{same}"),
+            _keys(F.xxhash64(F.lit(same), f"one.{same}"), F.lit([same]), near, variants),
+        )
+        for same, near, variants in two_fields
+    ]
+    members, settled = _in_blocks(profiles, keys), []
+    for field_count in range(2, len(AGREEMENT) + 1):
+        sizes = members.groupBy("key").count().where(F.col("count") > 1)
+        members = materialize(skew_join(members, sizes, ["key"], "inner"))
+        is_crowded = F.col("count") > _CROWDED_BLOCK
+        if field_count == len(AGREEMENT) or members.where(is_crowded).isEmpty():
+            settled.append(members)
+            break
+        crowded = members.where(is_crowded).join(profiles, "profile")
+        settled += [members.where(~is_crowded), crowded.where(is_enough(_most_evidence()))]
+        finer = [
+            F.when(
+                ~F.array_contains("fields", name),
+                _keys(F.col("key"), F.col("fields"), name, _variants(name, "one")),
+            )
+            for name in AGREEMENT
+        ]
+        members = _in_blocks(crowded, finer)
+
+    blocks = reduce(DataFrame.union, [rows.select("key", "profile") for rows in settled])
+    in_order = F.col("profile") < F.col("partner")
+    pairs = skew_join(blocks, blocks.toDF("key", "partner"), ["key"], "inner", in_order).drop("key")
+    described = profiles.select("profile", "one")
+    pairs = skew_join(pairs.distinct(), described, ["profile"], "inner")
+    pairs = skew_join(pairs, described.toDF("partner", "other"), ["partner"], "inner")
+    return pairs.select("one", "other")
+
+
+def _keys(key: Column, fields: Column, name: str, variants: Column) -> Column:
+    """A block's `key` and `fields`, extended by each variant of one more field; null if it is."""
+
+    def extended(variant: Column) -> Column:
+        finer = F.xxhash64(key, F.lit(name), variant)
+        return F.struct(finer.alias("key"), F.array_append(fields, name).alias("fields"))
+
+    return F.when(F.isnotnull(f"one.{name}"), F.transform(variants, extended))
+
+
+def _in_blocks(profiles: DataFrame, keys: list[Column]) -> DataFrame:
+    return profiles.select("profile", F.inline(F.flatten(F.array_compact(F.array(*keys)))))
+
+
+def _variants(name: str, side: str) -> Column:
+    """Values are the same or close if they share a variant.
+
+    Dates do if they differ only in the year, the month or the day. Texts do if one character was
+    added, lost, replaced or moved.
+    """
+    value = F.col(f"{side}.{name}")
+    if name == "birth_date":
+        year, month, day = F.year(value) * 10_000, F.month(value) * 100, F.dayofmonth(value)
+        return F.array(year + month, year + day, month + day)
+    positions = F.sequence(F.lit(1), F.length(value) + 1)
+    return F.array_distinct(
+        F.transform(positions, lambda at: F.xxhash64(F.overlay(value, F.lit(""), at, 1)))
+    )
 
 
 def _agreement_level(name: str) -> Column:
-    def variants(value: Column) -> Column:
-        if name == "birth_date":
-            return F.array(*_date_variants(value))
-        return F.transform(_positions(value), lambda position: _without(value, position))
-
     one, other = F.col(f"one.{name}"), F.col(f"other.{name}")
     return (
         F.when(one.isNull() | other.isNull(), "missing")
         .when(one == other, "same")
-        .when(F.arrays_overlap(variants(one), variants(other)), "close")
+        .when(F.arrays_overlap(_variants(name, "one"), _variants(name, "other")), "close")
         .otherwise("different")
     )
 
 
-def _with_evidence(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Add the product of the fields' likelihood ratios. A shared rare value counts for more."""
-    # Accounts with equal details count once, or one person's many accounts would look common.
-    people = details.drop("customer_id").distinct()
-    as_text = [F.col(name).cast("string").alias(name) for name in AGREEMENT]
-    holders = people.unpivot([], as_text, "field", "value").groupBy("field", "value").count()
-    chance = F.try_divide("count", people.select(F.count("*")).scalar())
-
-    fields = [
-        F.struct(
-            F.lit(name).alias("field"),
-            F.col(f"one.{name}").cast("string").alias("value"),
-            F.col(f"{name}_match").alias("level"),
-            *[F.lit(float(rate)).alias(label) for label, rate in rates._asdict().items()],
-        )
-        for name, rates in AGREEMENT.items()
-    ]
-    level, same, close = F.col("level"), F.col("same"), F.col("close")
-    ratio = (
-        F.when(level == "same", same / chance)
-        .when(level == "close", close / F.least(chance * F.col("neighbours"), F.lit(1.0)))
-        .when(level == "different", 1 - same - close)
+def _ratios_of_agreement(name: str, chance: Column) -> tuple[Column, Column]:
+    """The likelihood ratios of the same and of a close value. A rare value counts for more."""
+    rates = AGREEMENT[name]
+    return rates.same / chance, rates.close / F.least(chance * rates.neighbours, F.lit(1.0))
+
+
+def _ratio(name: str) -> Column:
+    """Of two close values the commoner is taken for the true one."""
+    rates, level = AGREEMENT[name], F.col(f"{name}_match")
+    same, close = _ratios_of_agreement(
+        name, F.greatest(f"one.{name}_chance", f"other.{name}_chance")
+    )
+    return (
+        F.when(level == "same", same)
+        .when(level == "close", close)
+        .when(level == "different", 1 - rates.same - rates.close)
         .otherwise(1.0)
     )
-    by_field = pairs.select("*", F.inline(F.array(*fields)))
-    weighed = skew_join(by_field, holders, ["field", "value"], "left")
-    return weighed.groupBy(*pairs.columns).agg(F.product(ratio).alias("evidence"))
+
+
+def _most_evidence() -> Column:
+    """A bound for the evidence of `one` with any profile that agrees only in a block's `fields`."""
+
+    def most(name: str) -> Column:
+        best = F.greatest(*_ratios_of_agreement(name, F.col(f"one.{name}_chance")))
+        return F.when(F.array_contains("fields", name), best).otherwise(1.0)
+
+    return reduce(mul, map(most, AGREEMENT))

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, data_folder, records, sql_rows, tuples
+from tests.support import assert_same_rows, data_folder, records, sql_rows, tuples, write_bronze
 from tillhouse.models.baskets import frequent_product_sets
 from tillhouse.models.forecast import region_sales_forecast
 from tillhouse.models.lapse import customer_lapse_prediction
@@ -83,6 +83,25 @@ def test_segments(spark, bronze, sample):
         assert ((points - centres[labels]) ** 2).sum() <= 0.3 * (points**2).sum()
 
 
+@pytest.mark.parametrize("ordinary, segments", [(0, 1), (1, 2), (200, 5)])
+def test_segments_of_few_customers_and_an_outlier(spark, tmp_path, ordinary, segments):
+    sales = [(1, f"T{n}", "2026-01-01", f"C{n}", "P1", "S1", str(n + 1)) for n in range(ordinary)]
+    sales.append((1, "T", "2026-01-01", "outlier", "P2", "S1", "1"))
+    products = [(1, "P1", None, None, None, "5"), (1, "P2", None, None, None, "99999999.00")]
+    found = customer_segments(spark, write_bronze(tmp_path, transactions=sales, products=products))
+    labels = [segment for (segment,) in tuples(found, "segment")]
+    assert len(labels) == ordinary + 1 and set(labels) == set(range(segments))
+
+
+def test_an_infinite_spend_is_reported_as_it_is(spark, tmp_path):
+    sales = [(1, f"T{n}", "2026-01-01", f"C{n}", f"P{n}", "S1", "9") for n in range(3)]
+    products = [
+        (1, f"P{n}", None, None, None, price) for n, price in enumerate(["1", "2", "1e308"])
+    ]
+    found = customer_segments(spark, write_bronze(tmp_path, transactions=sales, products=products))
+    assert tuples(found, "spend") == [(9.0,), (18.0,), (math.inf,)]
+
+
 def test_forecast(spark, bronze, sample):
     found = records(region_sales_forecast(spark, bronze))
     forecasts = [row.pop("forecast_sales") for row in found]

@@ -96,8 +96,8 @@ def _best_unbought(
 ) -> DataFrame:
     """Each customer's `count` highest scored products among those they have not bought.
 
-    Nearly everyone finds them in the first `shortlist` products of their taste. Only a customer
-    who has bought almost all of those is taken through the rest of the catalogue.
+    Nearly everyone finds them in the first `shortlist` products of their taste. A customer who
+    has bought almost all of those needs the first ranks only, as many as they own plus `count`.
     """
     order = [F.desc("score"), F.asc("product_id")]
     listed = materialize(top_per_group(scores, ["taste"], order, shortlist, place="rank"))
@@ -107,12 +107,16 @@ def _best_unbought(
         "customer_id", F.posexplode("picks").alias("position", "product_id")
     )
     settled = settled.withColumn("place", F.col("position") + 1)
-    remaining = (
-        picks.where(~F.col("settled"))
-        .select("customer_id", "taste")
-        .join(scores, "taste")
-        .join(bought, _PURCHASE, "anti")
+    depths = materialize(
+        skew_join(bought, picks.where(~F.col("settled")), ["customer_id"], "inner")
+        .groupBy("customer_id", "taste")
+        .agg((F.count("*") + count).cast("int").alias("depth"))
     )
+    deepest = depths.select(F.max("depth")).first()[0] or 0
+    ranked = top_per_group(scores, ["taste"], order, deepest, place="rank")
+    needed = depths.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
+    remaining = skew_join(needed, ranked, ["taste", "rank"], "inner")
+    remaining = remaining.join(bought, _PURCHASE, "anti")
     searched = top_per_group(remaining, ["customer_id"], order, count, place="place")
     return settled.select(*_PURCHASE, "place").union(searched.select(*_PURCHASE, "place"))
 

@@ -23,29 +23,27 @@ def customer_segments(
     """Give every customer with a sale before `as_of` one of `segments` k-means clusters.
 
     The three measures are taken as ln(1 + x) and standardised, so that none dominates by its unit
-    or its outliers. The centres are fitted on a grid of a tenth of a standard deviation, weighted
-    by customers, so the iterations cost the same however many customers there are.
+    or its outliers, and the centres are fitted on all customers. A spend that is infinite or not a
+    number is reported as it is, and counts as average. With fewer distinct points than `segments`,
+    each point is a segment.
     """
     customers = materialize(_measures(open_views(spark, folder), as_of))
-    logs = [F.log1p(name) for name in _MEASURES]
+    logs = [F.when(F.col(name) < float("inf"), F.log1p(name)) for name in _MEASURES]
     moments = [F.array(*map(statistic, logs)) for statistic in (F.avg, F.stddev_pop)]
     means, spreads = customers.select(*moments).first()
-    if not any(spreads):
+    axes = [(log - F.lit(mean)) / (spread or 1) for log, mean, spread in zip(logs, means, spreads)]
+    point = F.array(*[F.coalesce(axis, F.lit(0.0)) for axis in axes])
+    count = customers.select(point).distinct().limit(segments).count()
+    if count < 2:
         return customers.withColumn("segment", F.lit(0))
 
-    axes = [(log - mean) / (spread or 1) for log, mean, spread in zip(logs, means, spreads)]
-    cells = customers.groupBy(*[F.round(axis, 1) for axis in axes]).agg(
-        array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("weight")
-    )
-    clustering = KMeans(k=segments, weightCol="weight", predictionCol="segment", tol=0.01, seed=1)
-    model = clustering.fit(cells)
-    points = customers.withColumn("features", array_to_vector(F.array(*axes)))
-    return model.transform(points).drop("features")
+    points = customers.withColumn("features", array_to_vector(point))
+    clustering = KMeans(k=count, predictionCol="segment", initSteps=5, maxIter=50, tol=0.01, seed=1)
+    return clustering.fit(points).transform(points).drop("features")
 
 
 def _measures(views: Views, as_of: date) -> DataFrame:
-    """Spend is 0 where returns outweigh purchases, or where there is no finite total."""
-    total = F.sum("net_sales_amount")
+    """Spend is 0 where returns outweigh purchases, or where there is no total."""
     return (
         views.priced()
         .where((F.col("sale_date") < as_of) & (F.col("customer_id") != WALK_IN_CUSTOMER))
@@ -53,6 +51,6 @@ def _measures(views: Views, as_of: date) -> DataFrame:
         .agg(
             F.datediff(F.lit(as_of), F.max("sale_date")).alias("recency_days"),
             F.count_distinct("sale_date").alias("active_days"),
-            F.when((total > 0) & (total < float("inf")), total).otherwise(0.0).alias("spend"),
+            F.greatest(F.sum("net_sales_amount"), F.lit(0.0)).alias("spend"),
         )
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from tillhouse.operators import itemsets
 from tillhouse.operators.itemsets import frequent_sets
 
 
@@ -16,8 +17,9 @@ def lines_of(spark, baskets):
     return spark.createDataFrame(rows, "basket bigint, item string")
 
 
-@pytest.mark.parametrize("least", [1, 4])
-def test_sets_equal_counting_every_subset(spark, least):
+@pytest.mark.parametrize("least, baskets_per_item", [(1, 1000), (4, 1000), (2, 40)])
+def test_sets_equal_counting_every_subset(spark, monkeypatch, least, baskets_per_item):
+    monkeypatch.setattr(itemsets, "_BASKETS_PER_ITEM", baskets_per_item)
     chance = random.Random(2)
     items = ["bag"] * 30 + ["", "é", "🍵", "0"] * 4 + [f"P{number}" for number in range(50)]
     baskets = [chance.choices(items, k=chance.randint(1, 9)) for _ in range(400)]
@@ -40,3 +42,24 @@ def test_baskets_that_hold_the_whole_catalogue_count_without_being_paired(spark)
     lines = spark.range(100_000).select(holders, item).union(lines_of(spark, [["7", "8"]]))
     found = frequent_sets(lines, ["basket"], "item", least=3)
     assert tuples(found, "items", "basket_count") == [(["7", "8"], 3)]
+
+
+def test_the_baskets_of_a_popular_item_are_split_among_shards(spark, monkeypatch):
+    chance, largest, search = random.Random(3), [], itemsets._search
+
+    def measured_search(sharded, *settings):
+        largest.extend(row["count"] for row in sharded.groupBy("prefix", "shard").count().collect())
+        return search(sharded, *settings)
+
+    monkeypatch.setattr(itemsets, "_search", measured_search)
+    monkeypatch.setattr(itemsets, "_BASKETS_PER_ITEM", 100)
+    monkeypatch.setattr(itemsets, "_ITEMS_PER_SHARD", 1)
+    # Each item is in about 300 baskets, nearly all of them different.
+    baskets = [sorted(map(str, chance.sample(range(40), 4))) for _ in range(3000)]
+    counts = Counter(
+        s for basket in baskets for size in (2, 3, 4) for s in combinations(basket, size)
+    )
+    found = frequent_sets(lines_of(spark, baskets), ["basket"], "item", least=3)
+    expected = sorted((list(subset), n) for subset, n in counts.items() if n >= 3)
+    assert tuples(found, "items", "basket_count") == expected
+    assert max(largest) <= 100

@@ -15,14 +15,15 @@ import pandas as pd
 Basket = tuple[frozenset[str], int]
 
 
-def search_shard(rows: pd.DataFrame, shard_count: int, least: int) -> pd.DataFrame:
+def search_shard(rows: pd.DataFrame, heavy_from: str, least: int) -> pd.DataFrame:
     """The sets of two or more items that `least` baskets hold and whose rarest is this shard's."""
-    shard = int(rows["shard"].iloc[0])
+    prefix, shard_count, shard = rows[["prefix", "shard_count", "shard"]].iloc[0]
     baskets = list(zip(map(frozenset, rows["items"]), rows["count"]))
-    items = set().union(*(items for items, _ in baskets))
-    own_items = {item for item in items if zlib.crc32(item.encode()) % shard_count == shard}
+    light = (item for item in set().union(*(items for items, _ in baskets)) if item < heavy_from)
+    own_items = {item for item in light if zlib.crc32(item.encode()) % shard_count == shard}
     found = _extensions([], own_items, baskets, least)
-    return pd.DataFrame([row for row in found if len(row[0]) > 1], columns=["items", "count"])
+    sets = [(prefix, items, count) for items, count in found if len(items) > 1]
+    return pd.DataFrame(sets, columns=["prefix", "items", "count"])
 
 
 def _extensions(

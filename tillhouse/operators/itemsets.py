@@ -2,17 +2,19 @@
 
 The work is divided as in Li et al., "PFP: Parallel FP-Growth for Query Recommendation" (RecSys
 2008). Every item belongs to a shard, which finds the sets in which that item is the rarest. For
-this it needs only the commoner items of each basket, so the commoner an item is, the fewer distinct
-rows its baskets make: a best seller's all collapse into one.
+this it needs only the commoner items of each basket. An item that is in too many baskets for one
+shard is heavy. It becomes a prefix, and its baskets are counted, pruned and divided anew by the
+next item, as often as that is needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import itemset_tasks
@@ -24,6 +26,9 @@ cloudpickle.register_pickle_by_value(itemset_tasks)
 # A shard is searched in memory, so the number of shards grows with the baskets.
 _ITEMS_PER_SHARD = 200_000
 
+# An item that is in more baskets than this is heavy.
+_BASKETS_PER_ITEM = 20_000
+
 # Each item is prefixed with its number of rows in this many digits, so that rare ones sort first.
 _COUNT_DIGITS = 14
 
@@ -36,43 +41,95 @@ def frequent_sets(lines: DataFrame, basket: Sequence[str], item: str, least: int
     """
     if least < 1:
         raise ValueError("a frequent set must be in at least one basket")
-    baskets = materialize(_baskets(lines, basket, item, least))
-    basket_count, item_count = baskets.select(F.count("*"), F.sum(F.size("items"))).first()
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    shard_count = max(4 * cores, (item_count or 0) // _ITEMS_PER_SHARD)
+    lines = lines.select(
+        F.array().cast("array<string>").alias("prefix"),
+        F.struct(*basket).alias("basket"),
+        F.lit(1).cast("long").alias("copies"),
+        F.col(item).alias("item"),
+    )
+    heavy_from = str(_BASKETS_PER_ITEM + 1).zfill(_COUNT_DIGITS)
+    found, levels = [], []
+    while True:
+        counts = materialize(_frequent_items(lines, least))
+        levels.append(materialize(_baskets(lines, counts)))
+        found.append(_search(_sharded(levels[-1], counts, heavy_from), heavy_from, least))
+        prefixed = counts.where(F.size("prefix") > 0)
+        found.append(prefixed.select(F.array_append("prefix", F.col("item")), "baskets"))
+        if counts.where(F.col("ranked") >= heavy_from).isEmpty():
+            break
+        lines = _after_heavy_items(levels[-1], heavy_from)
+    return reduce(DataFrame.union, found).select(
+        F.sort_array("items").alias("items"),
+        F.col("count").alias("basket_count"),
+        F.try_divide("count", F.lit(levels[0].count())).alias("support"),
+    )
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        return itemset_tasks.search_shard(rows, shard_count, least)
 
-    shards = _sharded(baskets, shard_count).groupBy("shard")
-    names = F.transform("items", lambda text: F.substr(text, F.lit(_COUNT_DIGITS + 1)))
-    return shards.applyInPandas(search, "items array<string>, count bigint").select(
-        F.sort_array(names).alias("items"),
-        F.col("count").alias("basket_count"),
-        F.try_divide("count", F.lit(basket_count)).alias("support"),
+def _name(ranked: Column) -> Column:
+    return F.substr(ranked, F.lit(_COUNT_DIGITS + 1))
+
+
+def _frequent_items(lines: DataFrame, least: int) -> DataFrame:
+    """The items that could be frequent together with each prefix, and their `ranked` names."""
+    return (
+        lines.groupBy("prefix", "item")
+        .agg(F.count("*").alias("rows"), F.sum("copies").alias("baskets"))
+        .where(F.col("baskets") >= least)
+        .withColumn(
+            "ranked", F.concat(F.lpad(F.col("rows").cast("string"), _COUNT_DIGITS, "0"), "item")
+        )
     )
 
 
-def _baskets(lines: DataFrame, basket: Sequence[str], item: str, least: int) -> DataFrame:
+def _baskets(lines: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per basket with those of its `items` that could be frequent, the rarest first."""
-    counts = lines.groupBy(item).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= least)
-    prefixed = F.concat(F.lpad(F.col("_rows").cast("string"), _COUNT_DIGITS, "0"), item)
     return (
-        skew_join(lines, counts.select(item, prefixed.alias("_prefixed")), [item], "left")
-        .groupBy(*basket)
-        .agg(F.sort_array(F.collect_set("_prefixed")).alias("items"))
-        .select("items")
+        skew_join(lines, counts, ["prefix", "item"], "left")
+        .groupBy("prefix", "basket", "copies")
+        .agg(F.sort_array(F.collect_set("ranked")).alias("items"))
+        .drop("basket")
     )
 
 
-def _sharded(baskets: DataFrame, shard_count: int) -> DataFrame:
+def _sharded(baskets: DataFrame, counts: DataFrame, heavy_from: str) -> DataFrame:
     """Give each shard a basket from its first own item on, unless that is the basket's last."""
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    needed = F.greatest(
+        F.ceil(F.sum("rows") / _ITEMS_PER_SHARD), F.least(F.count("*"), F.lit(4 * cores))
+    )
+    shard_counts = counts.groupBy("prefix").agg(needed.alias("shard_count"))
     size = F.size("items")
+    light = F.filter(F.slice("items", 1, size - 1), lambda text: text < heavy_from)
     first_own = F.array_position("shards", F.col("shard")).cast("int")
     return (
-        baskets.where(size > 1)
-        .withColumn("shards", F.transform("items", lambda text: F.crc32(text) % shard_count))
-        .withColumn("shard", F.explode(F.array_distinct(F.slice("shards", 1, size - 1))))
-        .groupBy("shard", F.slice("items", first_own, size).alias("items"))
-        .count()
+        skew_join(baskets.where(size > 1), shard_counts, ["prefix"], "inner")
+        .withColumn("shards", F.transform(light, lambda text: F.crc32(text) % F.col("shard_count")))
+        .withColumn("shard", F.explode(F.array_distinct("shards")))
+        .groupBy("prefix", "shard_count", "shard", F.slice("items", first_own, size).alias("items"))
+        .agg(F.sum("copies").alias("count"))
+    )
+
+
+def _search(sharded: DataFrame, heavy_from: str, least: int) -> DataFrame:
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        return itemset_tasks.search_shard(rows, heavy_from, least)
+
+    schema = "prefix array<string>, items array<string>, count bigint"
+    sets = sharded.groupBy("prefix", "shard").applyInPandas(search, schema)
+    return sets.select(F.concat("prefix", F.transform("items", _name)).alias("items"), "count")
+
+
+def _after_heavy_items(baskets: DataFrame, heavy_from: str) -> DataFrame:
+    """The lines of the next level: each heavy item joins the prefix of what follows it."""
+    heavy = baskets.withColumn("items", F.filter("items", lambda text: text >= heavy_from))
+    rests = (
+        heavy.select("*", F.posexplode("items"))
+        .where(F.col("pos") + 1 < F.size("items"))
+        .groupBy(
+            F.array_append("prefix", _name(F.col("col"))).alias("prefix"),
+            F.slice("items", F.col("pos") + 2, F.size("items")).alias("items"),
+        )
+        .agg(F.sum("copies").alias("copies"))
     )
+    numbered = materialize(rests.withColumn("basket", F.monotonically_increasing_id()))
+    return numbered.withColumn("item", F.explode(F.transform("items", _name))).drop("items")

@@ -59,10 +59,11 @@ def _add_landing_commands(add: AddCommand) -> None:
         add("check-layout", commands.layout, "landing"),
     ]
     plan = add("plan", commands.plan, "landing", "lake")
-    for parser in (*loads, *inspections, plan):
+    reload = add("reload", commands.reload, "landing", "lake")
+    for parser in (*loads, *inspections, plan, reload):
         hint = "route files by a word in their name; repeat it for all rules, in order"
         parser.add_argument("--rule", action="append", type=_rule, metavar="WORD=ENTITY", help=hint)
-    for parser in (*loads, *inspections):
+    for parser in (*loads, *inspections, reload):
         _add_pascal_case(parser)
     for parser in loads:
         parser.add_argument("--fail-fast", action="store_true", help="stop at an unreadable file")
@@ -84,6 +85,10 @@ def _add_upkeep_commands(add: AddCommand) -> None:
     faulty = add("withdraw", commands.withdraw, "lake").add_mutually_exclusive_group(required=True)
     faulty.add_argument("batch", nargs="?")
     faulty.add_argument("--file", action="append", metavar="PATH", help="as in source_file_path")
+    whom = add("erase", commands.erase, "lake").add_mutually_exclusive_group(required=True)
+    whom.add_argument("--ids", metavar="TABLE", help="a Parquet table with a column customer_id")
+    whom.add_argument("--absent-since", type=date.fromisoformat, metavar="DAY")
+    add("gate", commands.gate, "lake").add_argument("--require", action="append", metavar="COLUMN")
     add("publish", commands.publish, "lake")
     backfill = add("backfill", commands.backfill, "lake")
     backfill.add_argument("first_day", type=date.fromisoformat)

@@ -20,10 +20,13 @@ from tillhouse.plans.bronze import (
     preview_landing,
     summarise_ingest,
 )
-from tillhouse.plans.compaction import compact_silver
+from tillhouse.plans.compaction import compact_gold, compact_silver
+from tillhouse.plans.erasure import departed_customers, erase_customers
+from tillhouse.plans.gate import REQUIRED_COLUMNS, gate_sales
 from tillhouse.plans.gold import refresh_gold, refresh_rankings
 from tillhouse.plans.medallion import run_medallion
 from tillhouse.plans.migration import import_bronze
+from tillhouse.plans.reload import reload_rewritten_files
 from tillhouse.plans.rollback import withdraw_batch, withdraw_files
 from tillhouse.plans.sales_merge import update_sales
 from tillhouse.plans.silver import update_silver
@@ -116,6 +119,29 @@ def withdraw(spark: SparkSession, args: Arguments) -> DataFrame:
     return outcome
 
 
+def reload(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace, in all layers, the rows of files that were rewritten after their load."""
+    options = LoadOptions(renames=_renames(args))
+    files = reload_rewritten_files(spark, args.landing, args.lake, _rules(args), options)
+    return files.where(files.status != "unchanged").orderBy("file_path")
+
+
+def erase(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Erase customers from all layers, and keep their sales without the link to them."""
+    if args.ids:
+        return erase_customers(spark, args.lake, spark.read.parquet(args.ids))
+    return erase_customers(
+        spark, args.lake, departed_customers(spark, args.lake, args.absent_since)
+    )
+
+
+def gate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Divide the sales into published ones and incomplete ones in quarantine."""
+    sales = open_views(spark, args.lake).sales()
+    moves = gate_sales(sales, Lake(args.lake).gold, args.require or REQUIRED_COLUMNS)
+    return moves.groupBy("outcome", "last_faults").count().orderBy("outcome", "last_faults")
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Store the daily totals of the sales table."""
     publish_daily_sales(open_views(spark, args.lake).sales(), Lake(args.lake).gold)
@@ -128,8 +154,9 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite silver's small files as large ones that are sorted by key."""
+    """Drop superseded rows, and rewrite small files as large ones that are sorted by key."""
     compact_silver(spark, Lake(args.lake).silver)
+    compact_gold(spark, Lake(args.lake).gold)
 
 
 def audit(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -73,8 +73,8 @@ def timeline_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     `overlap`. It is `redundant` if the next one holds the same values, and `unfinished` if it is
     a key's last and yet closed.
     """
-    timeline = Window.partitionBy(*keys).orderBy(START, F.asc_nulls_last(END))
     state, end = F.struct(*_attributes(history, keys)), F.col(END)
+    timeline = Window.partitionBy(*keys).orderBy(START, F.asc_nulls_last(END), state)
     next_start = F.lead(START).over(timeline)
     faults = {
         "gap": end < next_start,

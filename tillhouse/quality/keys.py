@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import DIMENSIONS, INGESTION_TS, Entity
-from tillhouse.operators.history import END
+from tillhouse.operators.history import END, START
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.summaries import IS_ROW, grouped_by_name
 from tillhouse.operators.temporal import timeline_faults
 from tillhouse.plans.views import Views, open_views
+from tillhouse.sources.tables import Table
 
 _KEY = ["entity_name", "record_id"]
 
@@ -59,9 +61,26 @@ def history_integrity(spark: SparkSession, folder: str) -> DataFrame:
     The sales join relies on one open version per key: a second would count every sale twice. Run
     this after a history has been edited or restored by hand; the last four counts must be 0.
     """
-    views = open_views(spark, folder)
+    return _count_faults(open_views(spark, folder).history)
+
+
+def legacy_history_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """The same counts for the tables `<dimension>_legacy`, histories that another system has kept.
+
+    Run this before trusting them. Versions without a key or a start lie on no timeline, and are
+    left out.
+    """
+
+    def placeable(dimension: Entity) -> DataFrame:
+        versions = Table(spark, folder, f"{dimension.name}_legacy").read()
+        return versions.select(*dimension.columns, START, END).dropna(subset=[dimension.key, START])
+
+    return _count_faults(placeable)
+
+
+def _count_faults(history_of: Callable[[Entity], DataFrame]) -> DataFrame:
     flagged = {
-        d.name: timeline_faults(views.history(d), [d.key]).select(
+        d.name: timeline_faults(history_of(d), [d.key]).select(
             F.col(d.key).alias("key"), END, "gap", "overlap", "redundant", "unfinished"
         )
         for d in DIMENSIONS

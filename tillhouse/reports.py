@@ -47,6 +47,7 @@ REPORTS = {
         keys.orphan_keys,
         keys.stale_dimension_keys,
         keys.history_integrity,
+        keys.legacy_history_integrity,
         deliveries.redelivery_audit,
         deliveries.copied_files,
         deliveries.layer_reconciliation,

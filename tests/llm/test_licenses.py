@@ -43,7 +43,7 @@ def test_files_headers_and_notices_are_found(spark):
     texts = [
         "Copyright (c) 2020 Ann Example\n" + full["BSD-3-Clause"],
         f"{header}\n\n{prose(1, 500)}",
-        f"{prose(2, 30_000)}\nRELEASED under the MIT licence!\n© 2021 Bo Example. All rights reserved",
+        f"{prose(2, 30_000)}\nRELEASED under the MIT licence!\n© 2021 Bo. All rights reserved",
         "Nobody asked which license the MIT students released their work under.",
     ]
     rows = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())

@@ -11,6 +11,7 @@ from tillhouse.plans.events import event_type_history
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.migration import import_bronze
 from tillhouse.plans.silver import update_silver
+from tillhouse.quality.keys import legacy_history_integrity
 from tillhouse.reports import REPORTS
 from tillhouse.sql import load_sql
 
@@ -56,3 +57,7 @@ def test_on_the_stored_tables_of_a_lake(spark, odd_lake, odd_bronze, job):
 
 def test_event_type_history(spark):
     check(spark, event_type_history, data_folder("sf0.01"))
+
+
+def test_the_faults_of_the_legacy_histories(spark):
+    check(spark, legacy_history_integrity, data_folder("sf0.01"))

@@ -111,6 +111,7 @@ def test_each_trigger_loads_the_new_landing_files_once(spark, tmp_path, lake):
     assert trigger(first, 0) == {"day_2/deep/stores 100%.csv": 2}
 
     forget_last_commit(lake.bronze)
+    assert trigger({}, 0) == {"day_2/deep/stores 100%.csv": 2}
     second = dict.fromkeys(["day_1/products.csv", "_stores.csv", "stores_later.csv"], "b,a\n1,2")
     expected = {"day_2/deep/stores 100%.csv": 2, **dict.fromkeys(second, 1)}
     streamed = {"day_2/deep/stores 100%.csv": 2, "day_1/products.csv": 1}

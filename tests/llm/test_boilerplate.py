@@ -23,7 +23,7 @@ def test_lines_are_judged_by_their_share_of_their_own_site(spark):
         return uses[host, line] < 2 or uses[host, line] / hosts.count(host) <= 0.25
 
     rows = [(i, f"https://{host}.test/{i}", "\n".join(pages[i])) for i, host in enumerate(hosts)]
-    cleaned = drop_boilerplate_lines(spark.createDataFrame(rows, PAGES), max_ratio=0.25)
+    cleaned = drop_boilerplate_lines(spark.createDataFrame(rows, PAGES), 0.25, min_pages=2)
     kept = [[line for line in lines if stays(host, line)] for host, lines in zip(hosts, pages)]
     assert counted(cleaned, "page_id", "text", "n_lines", "n_dropped") == Counter(
         (i, "\n".join(lines), 8, 8 - len(lines)) for i, lines in enumerate(kept)
@@ -47,7 +47,7 @@ def test_odd_pages(spark):
     ]
     pages = spark.createDataFrame([case[:3] for case in cases], PAGES)
     extras = {name: F.lit(name) for name in (*CLASHING, "host")}
-    cleaned = drop_boilerplate_lines(pages.withColumns(extras), max_ratio=0.5)
+    cleaned = drop_boilerplate_lines(pages.withColumns(extras), 0.5, min_pages=2)
     assert counted(cleaned, "page_id", "url", "text") == Counter((*c[:2], c[3]) for c in cases)
     assert counted(cleaned, "host")["a.test",] == 4
     assert_extras_unchanged(cleaned)

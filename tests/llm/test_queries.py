@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import struct
 import zlib
+from collections import Counter
 from hashlib import sha256
+from urllib.parse import urlsplit
 
 import pytest
 import tiktoken
@@ -15,6 +17,7 @@ from tests.llm.corpora import counted, tokenizer_file
 from tests.support import data_folder, final_plan
 from tillhouse.llm import queries
 from tillhouse.llm.kernels.byte_pairs import SPLIT_PATTERN
+from tillhouse.llm.markup import visible_text
 from tillhouse.llm.vocabulary import read_ranks
 
 
@@ -72,9 +75,23 @@ def test_licence_notices_are_found_without_a_shuffle_or_python(spark, folder, te
     assert expected and found.where("license IS NOT NULL").count() < 0.05 * len(texts)
 
 
-def test_pages_lose_their_menus_and_keep_their_articles(spark):
-    # The smaller samples have too few pages per site for any menu to come twice.
+def test_pages_lose_exactly_the_lines_that_their_site_shares(spark):
     folder = data_folder("sf0.1")
-    pages = queries.pages_without_boilerplate(spark, folder).toPandas()
-    assert len(pages) == queries.read_table(spark, folder, "pages").count()
-    assert 0.2 < pages.n_dropped.sum() / pages.n_lines.sum() < 0.5
+    pages = queries.read_table(spark, folder, "pages").select(
+        "page_id", "url", visible_text("html")
+    )
+    pages = [(i, urlsplit(url).hostname, text.split("\n")) for i, url, text in pages.collect()]
+    sizes = Counter(host for _, host, _ in pages)
+    uses = Counter(
+        (host, line) for _, host, lines in pages for line in {line.strip(" ") for line in lines}
+    )
+
+    def stays(host: str, line: str) -> bool:
+        return not line.strip() or uses[host, line.strip(" ")] <= max(2, sizes[host] / 100)
+
+    cleaned = queries.pages_without_boilerplate(spark, folder)
+    assert set(counted(cleaned, "page_id", "text")) == {
+        (i, "\n".join(line for line in lines if stays(host, line))) for i, host, lines in pages
+    }
+    [(largest, size)] = sizes.most_common(1)
+    assert cleaned.where(f"text LIKE '%© {largest}%'").count() < 0.1 * size

@@ -16,14 +16,14 @@ _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 2, identifier: str = "page_id"
+    pages: DataFrame, max_ratio: float = 0.01, min_pages: int = 3, identifier: str = "page_id"
 ) -> DataFrame:
     """Remove from each `text` the lines that over `max_ratio` of its host's pages contain.
 
     Returns every row with all its columns, and with `host`, `n_lines` and `n_dropped` in place of
     any columns of those names. The host comes from `url`, in lower case. Lines are compared without
     the spaces around them, by a 64-bit hash. A line must also be on `min_pages` pages, or a small
-    site would lose everything.
+    site would lose everything. The default ratio is low because sites rotate dozens of menus.
 
     Blank lines stay, and so do all lines of a page without a host. A null text stays null and
     counts as a page without lines. Rows that are equal in id, url and text count as one page. A

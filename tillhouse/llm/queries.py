@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """The visible text of each page, less the lines that over a tenth of its site shares."""
+    """The visible text of each page, less the lines that over 1% of its site shares."""
     pages = read_table(spark, folder, "pages")
     return drop_boilerplate_lines(
         pages.select("page_id", "url", visible_text("html").alias("text"))

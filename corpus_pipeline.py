@@ -16,6 +16,7 @@ from tillhouse.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces
 from tillhouse.llm.repetition import drop_repetitive
 from tillhouse.llm.steps import stored
 from tillhouse.llm.substring_dedup import drop_repeated_passages
+from tillhouse.sources.scratch import temporary_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +56,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each one's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, last = [stage for _, stage in STAGES]
+    with temporary_folder(spark) as scratch:
+        for stage in cleaning:
+            docs = stored(stage(spark, docs, sf_dir), scratch)
+        return stored(last(spark, docs, sf_dir))

@@ -56,7 +56,8 @@ def merge_sales(
         rivals = with_before(stored).select(*incoming.columns, BEFORE)
         contenders = rivals.unionByName(incoming, allowMissingColumns=True)
         winners = sales.latest(contenders, **{BEFORE: F.max(BEFORE)})
-        changed = differs(F.struct(*[f"{BEFORE}.{c}" for c in _COMPARED]), F.struct(*_COMPARED))
+        former = F.struct(*[f"{BEFORE}.{name}" for name in _COMPARED])
+        changed = F.isnull(BEFORE) | differs(former, F.struct(*_COMPARED))
         changed_run = F.when(changed, run).otherwise(F.col(f"{BEFORE}.{CHANGED_RUN}"))
         priced = price_sales(winners, products, stores, INGESTION_TS, BEFORE)
         sales.store_changes(priced.withColumn(CHANGED_RUN, changed_run))

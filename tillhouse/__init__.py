@@ -1,3 +1,3 @@
 """Tillhouse: daily retail CSV drops turned into bronze, silver and gold tables on stock Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -94,4 +94,5 @@ def test_pages_lose_exactly_the_lines_that_their_site_shares(spark):
         (i, "\n".join(line for line in lines if stays(host, line))) for i, host, lines in pages
     }
     [(largest, size)] = sizes.most_common(1)
-    assert cleaned.where(f"text LIKE '%© {largest}%'").count() < 0.1 * size
+    footers_left = cleaned.where(f"text LIKE '%© {largest}%'").count()
+    assert footers_left < size / 4

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +44,8 @@ def drop_boilerplate_lines(
 
     positions = F.coalesce("dropped", F.array())
     ends = F.transform(positions, lambda position: position + 1)
-    kept = F.flatten(between(positions, ends, F.size("lines"), partial(F.slice, "lines")))
+    stays = F.flatten(between(positions, ends, F.size("lines"), _kept_then_dropped))
+    kept = F.zip_with("lines", stays, lambda line, keep: F.when(keep, line))
     text = F.col("row.text")
     cleaned = (
         F.col("row")
@@ -58,6 +57,10 @@ def drop_boilerplate_lines(
     return keyed.join(dropped, ROW_KEY, "left").select(cleaned.alias("row")).select("row.*")
 
 
+def _kept_then_dropped(_: Column, count: Column) -> Column:
+    return F.array_append(F.array_repeat(F.lit(True), count), False)
+
+
 def _host(url: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(F.trim(url), _HOST, 1)), F.lit(""))
 

@@ -51,10 +51,20 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, ROW_KEY, "left_semi").select("row.*")
 
 
+def read_once(data: Column | str, use: Callable[[Column], Column]) -> Column:
+    """`use(data)` for a function that cuts many pieces from a binary column.
+
+    Spark would copy the whole value for each piece, which is quadratic in a long text.
+    """
+    return F.transform(F.array(data), lambda value: use(value))[0]
+
+
 def overlapping_chunks(data: Column, step: int, overlap: int) -> Column:
     """Binary `data` as an array of chunks that start every `step` bytes and share `overlap`."""
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length(data) - overlap, F.lit(1)), F.lit(step))
-    return F.transform(starts, lambda start: F.substring(data, start, step + overlap))
+    return read_once(
+        data, lambda whole: F.transform(starts, lambda at: F.substring(whole, at, step + overlap))
+    )
 
 
 def between(starts: Column, ends: Column, size: Column, cut: Callable[..., Column]) -> Column:

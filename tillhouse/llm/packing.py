@@ -5,12 +5,13 @@ from __future__ import annotations
 import struct
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import POSITION_BITS, address, whole_row
+from tillhouse.llm.corpus import POSITION_BITS, address, read_once, whole_row
 from tillhouse.llm.kernels.byte_pairs import ID_BYTES
 from tillhouse.llm.pack_plan import Pattern, plan_patterns
 from tillhouse.llm.steps import stored
@@ -30,17 +31,17 @@ def cut_into_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame
     total = (F.octet_length("ids") / ID_BYTES).cast("int")
     ends = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity))
 
-    def piece(end: Column, number: Column) -> Column:
+    def piece(whole: Column, end: Column, number: Column) -> Column:
         start = F.greatest(end - capacity, F.lit(0))
         return F.struct(
             number.alias("piece"),
             start.cast("long").alias("start"),
             (end - start).cast("long").alias("length"),
-            F.substring("ids", start * ID_BYTES + 1, (end - start) * ID_BYTES).alias("token_ids"),
+            F.substring(whole, start * ID_BYTES + 1, (end - start) * ID_BYTES).alias("token_ids"),
         )
 
-    ended = encoded.select("doc_id", ids.alias("ids"))
-    return ended.select("doc_id", F.inline(F.transform(ends, piece)))
+    pieces = read_once("ids", lambda whole: F.transform(ends, partial(piece, whole)))
+    return encoded.select("doc_id", ids.alias("ids")).select("doc_id", F.inline(pieces))
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -24,6 +24,7 @@ from tillhouse.llm.corpus import (
     WORD,
     between,
     overlapping_chunks,
+    read_once,
     row_key,
     whole_row,
     whole_text,
@@ -74,19 +75,18 @@ def drop_repeated_passages(
     stays. Other columns, and null and empty texts, are returned unchanged.
     """
 
-    def is_long(span: Column) -> Column:
+    def is_long(data: Column, span: Column) -> Column:
         length = span["end"] - span["start"]
-        passage = F.substring("data", span["start"] + 1, length).cast("string")
+        passage = F.substring(data, span["start"] + 1, length).cast("string")
         return (length > max_bytes) | (F.regexp_count(passage, F.lit(WORD)) > max_words)
 
-    def narrowed(span: Column) -> Column:
-        start, end = _character_start(span["start"], 1), _character_start(span["end"], -1)
-        return F.struct(start.alias("start"), end.alias("end"))
+    def passages(data: Column) -> Column:
+        return F.transform(F.filter("spans", partial(is_long, data)), partial(_narrowed, data))
 
     untouched = F.size("spans") == 0
     return (
         _with_spans(docs, min_bytes)
-        .withColumn("spans", F.transform(F.filter("spans", is_long), narrowed))
+        .withColumn("spans", read_once("data", passages))
         .withColumn("text", F.when(untouched, F.col("row.text")).otherwise(_remaining()))
         .where(untouched | F.col("text").rlike(WORD))
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
@@ -94,19 +94,26 @@ def drop_repeated_passages(
     )
 
 
-def _character_start(offset: Column, direction: int) -> Column:
+def _narrowed(data: Column, span: Column) -> Column:
+    start, end = _character_start(data, span["start"], 1), _character_start(data, span["end"], -1)
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _character_start(data: Column, offset: Column, direction: int) -> Column:
     """The nearest offset in `data`, going in one direction, that isn't within a character."""
     offsets = [offset + direction * distance for distance in range(4)]
-    within = [F.substring("data", at + 1, 1).between(b"\x80", b"\xbf") for at in offsets]
+    within = [F.substring(data, at + 1, 1).between(b"\x80", b"\xbf") for at in offsets]
     return F.coalesce(*[F.when(~inside, at) for inside, at in zip(within, offsets)], offset)
 
 
 def _remaining() -> Column:
-    def part(position: Column, length: Column) -> Column:
-        return F.substring("data", position, length).cast("string")
+    def parts(data: Column) -> Column:
+        def part(position: Column, length: Column) -> Column:
+            return F.substring(data, position, length).cast("string")
+
+        return between(F.col("spans.start"), F.col("spans.end"), F.octet_length(data), part)
 
-    parts = between(F.col("spans.start"), F.col("spans.end"), F.octet_length("data"), part)
-    return F.array_join(parts, "")
+    return F.array_join(read_once("data", parts), "")
 
 
 def _with_spans(docs: DataFrame, width: int) -> DataFrame:
@@ -177,12 +184,13 @@ def _distinct_with_data(fragments: DataFrame, texts: DataFrame) -> DataFrame:
         )
     )
 
-    def with_data(cut: Column) -> Column:
-        data = F.substring("data", cut["start"] + 1, cut["length"])
+    def with_data(whole: Column, cut: Column) -> Column:
+        data = F.substring(whole, cut["start"] + 1, cut["length"])
         return cut.withField("data", data).dropFields("start", "length")
 
     sources = texts.select(*ROW_KEY, "data").dropDuplicates(ROW_KEY).join(wanted, ROW_KEY)
-    return sources.select(F.inline(F.transform("cuts", with_data)))
+    cuts = read_once("data", lambda whole: F.transform("cuts", partial(with_data, whole)))
+    return sources.select(F.inline(cuts))
 
 
 def _search(fragments: DataFrame, width: int) -> DataFrame:

@@ -14,9 +14,14 @@ PACKETS = "shard int, packet binary"
 
 
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Bytes of the same significance are stored together, where they compress far better."""
-    planes = [column[:, None].view(np.uint8).T.tobytes() for column in (keys, values)]
-    return zstandard.compress(b"".join(planes), 1)
+    """Bytes of the same significance form one block, which gets an entropy code of its own."""
+    encoder = zstandard.ZstdCompressor(level=1).compressobj(keys.nbytes + values.nbytes)
+    blocks = [
+        encoder.compress(plane.tobytes()) + encoder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for column in (keys, values)
+        for plane in column[:, None].view(np.uint8).T
+    ]
+    return b"".join(blocks) + encoder.flush()
 
 
 def unpack(packet: bytes, value_type: type) -> tuple[np.ndarray, np.ndarray]:

@@ -53,8 +53,7 @@ def train(
         words = texts.mapInArrow(trigrams.count_words, "word string, count long").groupBy("word")
         words = stored(words.agg(F.sum("count").alias("count")), scratch)
         distinct, running = words.select(F.count("*"), F.sum("count")).first()
-        commonest = words.where("count > 1").orderBy(F.desc("count"), "word").limit(vocabulary_size)
-        vocabulary = pa.array([row.word for row in commonest.collect()], pa.string())
+        vocabulary = _commonest(words.where("count > 1"), vocabulary_size)
         shared = spark.sparkContext.broadcast(vocabulary)
         count = max(shuffle_partitions(spark), (running or 0) // _WORDS_PER_SHARD)
 
@@ -89,6 +88,17 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
+def _commonest(words: DataFrame, size: int) -> pa.Array:
+    """The least count that qualifies is found first, or every partition would send `size` words."""
+    least, found = 0, 0
+    for least, tied in words.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(size):
+        found += tied
+        if found >= size:
+            break
+    commonest = words.where(F.col("count") >= least).orderBy(F.desc("count"), "word").take(size)
+    return pa.array([row.word for row in commonest], pa.string())
+
+
 def _discounts(seen_once_to_four_times: Sequence[int | None]) -> np.ndarray:
     """What is taken from counts of 0, 1, 2 and more."""
     if all(seen_once_to_four_times):

@@ -116,6 +116,7 @@ def final_plan(rows: DataFrame, capsys: pytest.CaptureFixture) -> str:
 
 def damage(table: Table) -> None:
     """Leave a table as a write does that is cut off while it swaps the files."""
+    FileSystem(table.spark, table.path).make_folder(table.path)
     with mock.patch.object(FileSystem, "rename", side_effect=Stop), pytest.raises(Stop):
         table.replace(table.spark.range(1))
 

@@ -170,12 +170,10 @@ class Table:
             staged._keep_schema(rows)
             if key:
                 staged._declare_key(rows.select(literal_column(key), PART))
-            with self._files.marker(self._marker, ""):
-                nothing = no_rows(self.spark, f"value int, {PART} int")
-                writer = nothing.write.option("partitionOverwriteMode", "static")
-                writer.parquet(self.path, mode="overwrite", partitionBy=PART)
-                for name in self._files.names(staged.path, f"{{{_VISIBLE_NAMES},{_SUPERSEDED}}}"):
-                    self._files.rename(f"{staged.path}/{name}", f"{self.path}/{name}")
+            if self._files.exists(self.path) or self._files.exists(self._marker):
+                self._overwrite_with(staged)
+            else:
+                self._files.rename(staged.path, self.path)
 
     def create(self, rows: DataFrame, key: str | None = None) -> None:
         """Like `replace`, for a first increment that must not take the place of earlier rows."""
@@ -247,6 +245,14 @@ class Table:
         self._refuse_single_piece()
         self._add_part(rows, part)
 
+    def _overwrite_with(self, staged: Table) -> None:
+        with self._files.marker(self._marker, ""):
+            nothing = no_rows(self.spark, f"value int, {PART} int")
+            writer = nothing.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, mode="overwrite", partitionBy=PART)
+            for name in self._files.names(staged.path, f"{{{_VISIBLE_NAMES},{_SUPERSEDED}}}"):
+                self._files.rename(f"{staged.path}/{name}", f"{self.path}/{name}")
+
     def _scan(self, parts: Collection[int] | None, schema: StructType) -> DataFrame:
         paths = [self.path] if parts is None else [self._part_path(part) for part in sorted(parts)]
         if not paths:

@@ -68,22 +68,25 @@ def read_csv_files(
     positions = [[h.index(name) if name in h else None for name in names] for h in headers]
     per_file = constants.append_column("_positions", pa.array(positions, pa.list_(pa.int32())))
 
+    # With a column to prune, the reader doesn't check the number of fields on each line.
     reader = spark.read.options(**_WHOLE_LINES, **_ALL_OR_NOTHING)
-    lines = reader.csv([escape_glob(path) for path in locations.values()], "_line string")
-    lines = lines.withColumn("_fields", _fields(F.col("_line"), max(map(len, headers))))
+    lines = reader.csv([*map(escape_glob, locations.values())], "_line string, _unused string")
+    lines = _with_fields(lines, max(map(len, headers)))
 
     values = [f"nullif(get(_fields, _positions[{at}]), '')" for at in range(len(names))]
     rows = with_file_constants(lines, locations, per_file)
     return rows.selectExpr(*values, *constants.column_names).toDF(*names, *constants.column_names)
 
 
-def _fields(line: Column, most: int) -> Column:
-    """The fields of a line without its final carriage return. Only quotes call for the parser."""
-    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _with_fields(lines: DataFrame, most: int) -> DataFrame:
+    """Split each `_line`, less its final carriage return. Only quotes call for the CSV parser."""
+    line = F.expr("if(endswith(_line, '\\r'), left(_line, length(_line) - 1), _line)")
     names = [f"field{position}" for position in range(most)]
-    parsed = F.array(F.from_csv(line, ", ".join(f"{name} string" for name in names), _DIALECT))
-    unquoted = F.transform(parsed, lambda row: F.array(*[row[name] for name in names]))[0]
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), _DIALECT)
+    unquoted = F.expr(f"array({', '.join(f'_parsed.{name}' for name in names)})")
+    return lines.withColumn("_parsed", F.when(F.col("_line").contains('"'), parsed)).withColumn(
+        "_fields", F.when(F.isnull("_parsed"), F.split(line, ",")).otherwise(unquoted)
+    )
 
 
 def read_lines(spark: SparkSession, locations: Mapping[str, str], constants: pa.Table) -> DataFrame:

@@ -140,10 +140,12 @@ def _with_spans(docs: DataFrame, width: int) -> DataFrame:
 def _repeats(texts: DataFrame, width: int, anchor_widths: Sequence[int], scratch: str) -> DataFrame:
     """The `start` and `end` of spans, which may overlap, that repeated windows cover in `texts`."""
     anchor_width, *longer = anchor_widths
-    fragments = stored(_fragments(texts, width, anchor_width), scratch)
-    uses = F.sum(F.col("copies") + F.col("periodic").cast("long")).alias("uses")
-    shared = fragments.groupBy("anchor").agg(uses).where(F.col("uses") > 1).select("anchor")
-    candidates = stored(skew_join(fragments, shared, ["anchor"], "semi"), scratch)
+    # The list of all fragments is given up before the texts are shuffled.
+    with temporary_folder(texts.sparkSession) as briefly:
+        fragments = stored(_fragments(texts, width, anchor_width), briefly)
+        uses = F.sum(F.col("copies") + F.col("periodic").cast("long")).alias("uses")
+        shared = fragments.groupBy("anchor").agg(uses).where(F.col("uses") > 1).select("anchor")
+        candidates = stored(skew_join(fragments, shared, ["anchor"], "semi"), scratch)
     distinct = stored(_distinct_with_data(candidates, texts), scratch)
 
     sizes = distinct.groupBy("anchor").count()

@@ -126,9 +126,10 @@ def _with_spans(docs: DataFrame, width: int) -> DataFrame:
     anchor_widths = sorted({max(width // 4, 1), width - width // 16, width})
     with temporary_folder(docs.sparkSession) as scratch:
         spans = stored(_merged(_repeats(texts, width, anchor_widths, scratch)))
+    # The spans grow with the corpus, but are far smaller than the texts, which so need no sorting.
     return (
         docs.select(*row_key(), whole_row())
-        .join(spans, ROW_KEY, "left")
+        .join(spans.hint("shuffle_hash"), ROW_KEY, "left")
         .select(
             "row",
             F.coalesce("row.text", F.lit("")).cast("binary").alias("data"),

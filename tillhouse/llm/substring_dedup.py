@@ -156,7 +156,7 @@ def _repeats(texts: DataFrame, width: int, anchor_widths: Sequence[int], scratch
         inner = skew_join(distinct, crowded, ["anchor"], "semi").drop("anchor")
         inner = stored(inner.withColumnsRenamed(dict(zip(_DIGEST, ROW_KEY))), scratch)
         found = _search(skew_join(distinct, crowded, ["anchor"], "anti"), width)
-        found = found.union(_repeats(inner, width, longer, scratch))
+        found = found.union(stored(_repeats(inner, width, longer, scratch), scratch))
     else:
         found = _search(distinct, width)
     return skew_join(candidates, found, _DIGEST, "inner").select(

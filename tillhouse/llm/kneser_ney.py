@@ -131,7 +131,8 @@ def _lower_orders(shards: DataFrame, known_words: int, unknown_words: int) -> Lo
 def _score(texts: DataFrame, model: TrigramModel) -> DataFrame:
     spark, count = texts.sparkSession, model.shard_count
     vocabulary = spark.sparkContext.broadcast(model.vocabulary)
-    lower = spark.sparkContext.broadcast(model.lower_orders)
+    # A broadcast refers to classes by name, so only a plain tuple reaches bare executors.
+    lower = spark.sparkContext.broadcast(tuple(model.lower_orders))
     document = f"{texts.drop('text').schema.toDDL()}, n_words long"
     schema = f"documents array<struct<{document}>>, requests array<struct<{PACKETS}>>"
     with temporary_folder(spark) as scratch:
@@ -143,7 +144,10 @@ def _score(texts: DataFrame, model: TrigramModel) -> DataFrame:
         requests = stored(blocks.select("block", "col.*", documents), scratch)
         sums = (
             _beside_shards(requests.drop("documents"), model)
-            .mapInArrow(lambda batches: answer(batches, lower.value), "block long, packet binary")
+            .mapInArrow(
+                lambda batches: answer(batches, LowerOrders(*lower.value)),
+                "block long, packet binary",
+            )
             .groupBy("block")
             .applyInArrow(trigrams.sum_answers, "block long, log_probability array<double>")
         )
@@ -158,7 +162,8 @@ def _beside_shards(requests: DataFrame, model: TrigramModel) -> DataFrame:
     """Partitions that each hold one shard of the model, and then requests for it.
 
     A shard that is asked far more than others, for a very common pair of words, is copied to
-    several partitions, which share its requests.
+    several partitions, which share its requests. The routes that are collected and broadcast have
+    one row per shard.
     """
     loads = requests.groupBy("shard").agg(F.sum(F.octet_length("packet")).alias("bytes")).toArrow()
     load = loads["bytes"].to_numpy()

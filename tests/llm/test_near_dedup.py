@@ -60,7 +60,7 @@ def test_no_link_is_lost_between_small_blocks(spark, monkeypatch):
     assert counted(found) == brute_force(rows, 5)
 
 
-def test_a_large_group_of_near_copies_needs_no_second_round(spark, monkeypatch):
+def test_a_large_group_of_near_copies_is_joined_through_its_leading_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_BLOCK_BYTES", 50_000)
     monkeypatch.setattr(near_dedup, "_open_meetings", None)
     rows = [(i // 2 + 1, f"{prose(1, 100)} {i}") for i in range(1500)]

@@ -14,21 +14,32 @@ PACKETS = "shard int, packet binary"
 
 
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Bytes of the same significance form one block, which gets an entropy code of its own."""
-    encoder = zstandard.ZstdCompressor(level=1).compressobj(keys.nbytes + values.nbytes)
+    """Bytes of the same significance form one block, which gets an entropy code of its own.
+
+    The bytes of a float are no use apart, so floats are numbered first, the commonest from 0.
+    """
+    table = values[:0]
+    if values.dtype.kind == "f":
+        table, numbers, uses = np.unique(values, return_inverse=True, return_counts=True)
+        by_use = np.argsort(-uses, kind="stable")
+        table, values = table[by_use], np.argsort(by_use).astype(f"i{table.itemsize}")[numbers]
+    planes = [plane for column in (keys, values) for plane in column[:, None].view(np.uint8).T]
+    parts = [np.int64([len(table)]), table, *planes]
+    encoder = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
     blocks = [
-        encoder.compress(plane.tobytes()) + encoder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for column in (keys, values)
-        for plane in column[:, None].view(np.uint8).T
+        encoder.compress(part.tobytes()) + encoder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for part in parts
     ]
     return b"".join(blocks) + encoder.flush()
 
 
 def unpack(packet: bytes, value_type: type) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit keys and the values of a packet."""
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8)
-    planes = planes.reshape(8 + np.dtype(value_type).itemsize, -1)
-    return planes[:8].T.copy().view(np.int64).ravel(), planes[8:].T.copy().view(value_type).ravel()
+    data = zstandard.decompress(packet)
+    table = np.frombuffer(data, value_type, count=np.frombuffer(data, np.int64, 1)[0], offset=8)
+    planes = np.frombuffer(data, np.uint8, offset=8 + table.nbytes).reshape(8 + table.itemsize, -1)
+    keys, values = (rows.T.copy().view(f"i{len(rows)}").ravel() for rows in np.split(planes, [8]))
+    return keys, table[values] if table.dtype.kind == "f" else values
 
 
 def deal(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extras_unchanged, counted, documents, odd_documents
+from tillhouse.llm import packing
 from tillhouse.llm.least_squares import fit_non_negative
 from tillhouse.llm.pack_plan import best_fit, plan_patterns
 from tillhouse.llm.packing import assemble_sequences, cut_into_pieces, pack
@@ -51,7 +52,9 @@ def test_patterns_fill_sequences_that_best_fit_leaves_open():
     assert sequences(best_fit(histogram, 100)) == 700
 
 
-def test_sequences_hold_every_token_at_its_offset(spark):
+@pytest.mark.parametrize("broadcast_shifts", [0, 10_000])
+def test_sequences_hold_every_token_at_its_offset(spark, monkeypatch, broadcast_shifts):
+    monkeypatch.setattr(packing, "_BROADCAST_SHIFTS", broadcast_shifts)
     chance = random.Random(5)
     sizes = [0, 63, 64, 127, 20_000, *[5] * 200, *[chance.randrange(150) for _ in range(400)]]
     ids = [chance.choices(range(3, 60_000), k=size) for size in sizes]

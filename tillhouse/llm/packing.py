@@ -16,6 +16,7 @@ from tillhouse.llm.kernels.byte_pairs import ID_BYTES
 from tillhouse.llm.pack_plan import Pattern, plan_patterns
 from tillhouse.llm.steps import stored
 
+_BROADCAST_SHIFTS = 1_000_000
 _PLACE_COLUMNS = (
     "place_length", "first_rank", "end_rank", "times", "first_sequence", "first_offset"
 )
@@ -48,7 +49,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row a `sequence_id`, and an `offset` there that leaves no gap, by its `length`.
 
     Patterns of up to three lengths that fill a sequence are fitted to the histogram of all lengths,
-    and what rounding leaves over is packed by best fit. Only the histogram is collected, and only
+    and what rounding leaves over is packed by best fit. Only the histogram is collected, and
     the plan is broadcast; `capacity` bounds both. The n-th piece of a length then takes the n-th
     place for that length, so ties go by the order of the table.
 
@@ -97,13 +98,16 @@ def _ranked(rows: DataFrame) -> DataFrame:
     """Number the rows of each length from 0, without bringing them together.
 
     Within a source the rows of a length have consecutive addresses, so one shift for each source
-    and length turns addresses into ranks.
+    and length turns addresses into ranks. Where the shifts are too many to broadcast, the join
+    spreads even the commonest length over all sources.
     """
     runs = rows.groupBy("length", "source").agg(
         F.count("*").alias("size"), F.min("address").alias("first")
     )
     earlier = F.sum("size").over(Window.partitionBy("length").orderBy("source")) - F.col("size")
-    shifts = runs.select("length", "source", (earlier - F.col("first")).alias("shift"))
+    shifts = stored(runs.select("length", "source", (earlier - F.col("first")).alias("shift")))
+    if shifts.count() <= _BROADCAST_SHIFTS:
+        shifts = F.broadcast(shifts)
     return rows.join(shifts, ["length", "source"]).withColumn("rank", F.expr("address + shift"))
 
 

@@ -20,7 +20,7 @@ ID_BYTES = 4
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PIECES = 100_000
 _REMEMBERED_PIECE_BYTES = 32
 
 

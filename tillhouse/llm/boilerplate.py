@@ -54,7 +54,9 @@ def drop_boilerplate_lines(
         .withField("n_lines", F.when(text != "", F.size("lines")).otherwise(0).cast("long"))
         .withField("n_dropped", F.size(positions).cast("long"))
     )
-    return keyed.join(dropped, ROW_KEY, "left").select(cleaned.alias("row")).select("row.*")
+    # The positions grow with the pages, but are far smaller than the texts, which need no sorting.
+    marked = keyed.join(dropped.hint("shuffle_hash"), ROW_KEY, "left")
+    return marked.select(cleaned.alias("row")).select("row.*")
 
 
 def _kept_then_dropped(_: Column, count: Column) -> Column:

@@ -13,8 +13,8 @@ from tillhouse.operators.history import END, START
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.summaries import IS_ROW, grouped_by_name
 from tillhouse.operators.temporal import timeline_faults
+from tillhouse.plans.legacy import legacy_versions
 from tillhouse.plans.views import Views, open_views
-from tillhouse.sources.tables import Table
 
 _KEY = ["entity_name", "record_id"]
 
@@ -72,8 +72,7 @@ def legacy_history_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def placeable(dimension: Entity) -> DataFrame:
-        versions = Table(spark, folder, f"{dimension.name}_legacy").read()
-        return versions.select(*dimension.columns, START, END).dropna(subset=[dimension.key, START])
+        return legacy_versions(spark, folder, dimension).dropna(subset=[dimension.key, START])
 
     return _count_faults(placeable)
 

@@ -19,6 +19,7 @@ from tillhouse.models import (
     recommendations,
     segments,
 )
+from tillhouse.plans import legacy
 from tillhouse.quality import deliveries, keys, lineage, prices, values
 
 REPORTS = {
@@ -48,6 +49,9 @@ REPORTS = {
         keys.stale_dimension_keys,
         keys.history_integrity,
         keys.legacy_history_integrity,
+        legacy.legacy_history_repair,
+        legacy.legacy_cutover_check,
+        legacy.full_history,
         deliveries.redelivery_audit,
         deliveries.copied_files,
         deliveries.layer_reconciliation,

@@ -53,6 +53,13 @@ def test_odd_pages(spark):
     assert_extras_unchanged(cleaned)
 
 
+def test_indentation_and_line_endings_do_not_hide_boilerplate(spark):
+    texts = ["menu\r\n\r\none\r", "\t\tmenu\n\r\ntwo", "\r\nthree\nmenu"]
+    pages = spark.createDataFrame([(1, "http://a.test", text) for text in texts], PAGES)
+    cleaned = counted(drop_boilerplate_lines(pages), "text")
+    assert set(cleaned) == {("\r\none\r",), ("\r\ntwo",), ("\r\nthree",)}
+
+
 def test_no_pages(spark):
     assert drop_boilerplate_lines(spark.createDataFrame([], PAGES)).collect() == []
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import ROW_KEY, WORD, between, row_key, whole_row, whole_text
+from tillhouse.llm.corpus import ROW_KEY, between, row_key, whole_row, whole_text
 from tillhouse.llm.steps import stored
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import temporary_folder
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
+_WHITE_SPACE = " \t\r\v\f"
 
 
 def drop_boilerplate_lines(
@@ -20,8 +21,8 @@ def drop_boilerplate_lines(
 
     Returns every row with all its columns, and with `host`, `n_lines` and `n_dropped` in place of
     any columns of those names. The host comes from `url`, in lower case. Lines are compared without
-    the spaces around them, by a 64-bit hash. A line must also be on `min_pages` pages, or a small
-    site would lose everything. The default ratio is low because sites rotate dozens of menus.
+    the ASCII white space around them, by a 64-bit hash. A line must also be on `min_pages` pages,
+    or a small site would lose everything. The default ratio is low as sites rotate dozens of menus.
 
     Blank lines stay, and so do all lines of a page without a host. A null text stays null and
     counts as a page without lines. Rows that are equal in id, url and text count as one page. A
@@ -72,7 +73,8 @@ def _hashed_lines(pages: DataFrame) -> DataFrame:
     lines = pages.where(F.col("host").isNotNull()).select(
         *ROW_KEY, "host", F.posexplode_outer("lines").alias("position", "line")
     )
-    return lines.withColumn("line", F.when(F.col("line").rlike(WORD), F.xxhash64(F.trim("line"))))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
+    return lines.withColumn("line", F.when(F.col("line") != "", F.xxhash64("line")))
 
 
 def _boilerplate(lines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:

@@ -45,6 +45,14 @@ def test_one_whole_row_of_each_text_stays(spark):
     assert_extras_unchanged(kept)
 
 
+def test_of_rows_with_one_id_and_text_the_first_in_the_table_stays(spark):
+    docs = spark.range(0, 400, numPartitions=40).selectExpr(
+        "id % 5 AS doc_id", "string(id % 5) AS text", "map('delivery', id) AS tags"
+    )
+    kept = drop_exact_duplicates(docs)
+    assert counted(kept, "doc_id", "tags.delivery") == Counter((i, i) for i in range(5))
+
+
 def test_colliding_digests_never_merge_different_texts(spark, monkeypatch):
     docs = documents(spark, [(1, "ab"), (2, "cd"), (3, "ab")])
     _, length, witness = exact_dedup._identity()

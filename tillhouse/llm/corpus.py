@@ -46,9 +46,10 @@ def whole_row() -> Column:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose `ROW_KEY` is in `keys`, one row for each key."""
-    rows = docs.select(*row_key(), whole_row()).dropDuplicates(ROW_KEY)
-    return rows.join(keys, ROW_KEY, "left_semi").select("row.*")
+    """The documents whose `ROW_KEY` is in `keys`: for each key, the first row in the table."""
+    copies = docs.select(*row_key(), whole_row(), address()).groupBy(ROW_KEY)
+    firsts = copies.agg(F.min_by("row", "address").alias("row"))
+    return firsts.join(keys, ROW_KEY, "left_semi").select("row.*")
 
 
 def read_once(data: Column | str, use: Callable[[Column], Column]) -> Column:

@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_extras_unchanged, counted, documents, odd_documents, prose
 from tillhouse.llm import substring_dedup
+from tillhouse.llm.kernels.fragments import keep_dense
 from tillhouse.llm.substring_dedup import drop_repeated_passages, remove_repeated_bytes
 
 
@@ -79,5 +81,32 @@ def test_passages_are_cut_at_characters_and_stock_phrases_stay(spark):
     assert_extras_unchanged(cleaned)
 
 
+def test_a_passage_of_over_fifty_short_words_is_cut_too(spark):
+    chance = random.Random(0)
+    digits = " ".join(chance.choices("0123456789", k=51))
+    phrase, passage = " ".join(str(chance.randint(10, 99)) for _ in range(50)), prose(1, 60)
+    cases = [
+        (f"a{digits}b{passage}c", "abc"),
+        (f"d{digits}e", "de"),
+        (f"f{passage}g", "fg"),
+        *[(text, text) for text in (f"h{phrase}i j", f"k{phrase}l m", None)],
+    ]
+    cleaned = drop_repeated_passages(documents(spark, [(7, text) for text, _ in cases]))
+    assert counted(cleaned, "text") == Counter((text,) for _, text in cases)
+
+
+@pytest.mark.parametrize(("words", "width"), [(1, 4), (3, 10), (3, 7), (5000, 9)])
+def test_dense_texts_are_those_of_brute_force(words, width):
+    chance = random.Random(words)
+    texts = [bytes(chance.choices(b"abc \n", k=size % 30)) for size in range(300)]
+    batch = pa.record_batch({"data": [b"cut off", *texts]}).slice(1)
+    found = pa.Table.from_batches(keep_dense(iter([batch]), words, width))
+    assert found["data"].to_pylist() == [
+        text
+        for text in texts
+        if any(len(text[at : at + width - 1].split()) > words for at in range(len(text)))
+    ]
+
+
 def test_no_documents(spark):
     assert_equals_brute_force(spark, [], 400)

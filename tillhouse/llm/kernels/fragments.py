@@ -24,6 +24,22 @@ _SHARD_BYTES = 3 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
+def keep_dense(
+    batches: Iterator[pa.RecordBatch], words: int, width: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows in whose `data` some stretch of under `width` bytes touches over `words` words."""
+    for batch in sliced(batches, _SHARD_BYTES):
+        data, offsets = byte_view(batch["data"])
+        blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+        edges = np.diff(blank, prepend=False, append=False).nonzero()[0]
+        # The shortest stretches reach from the byte before a gap to the byte after a later gap.
+        lasts = edges[1::2][words - 1 :]
+        firsts = edges[0::2][: len(lasts)] - 1
+        short = lasts - firsts + 1 < width
+        owners = np.searchsorted(offsets, [firsts[short], lasts[short]], side="right") - 1
+        yield batch.take(np.unique(owners[0][owners[0] == owners[1]]))
+
+
 def cut_fragments(
     batches: Iterator[pa.RecordBatch], width: int, anchor_width: int
 ) -> Iterator[pa.RecordBatch]:

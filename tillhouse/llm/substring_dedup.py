@@ -35,6 +35,7 @@ from tillhouse.llm.kernels.fragments import (
     SECTION_BYTES,
     cut_fragments,
     find_repeats,
+    keep_dense,
 )
 from tillhouse.llm.steps import shuffle_partitions, stored
 from tillhouse.operators.joins import skew_join
@@ -57,7 +58,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     null or repeated ids each get their own result. Texts of any length are searched in sections.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    return _with_spans(docs.select("doc_id", "text"), min_bytes).select(
+    spans = _spans(_texts(docs, min_bytes), min_bytes)
+    return _with_spans(docs.select("doc_id", "text"), spans).select(
         "row.doc_id",
         F.octet_length("data").cast("long").alias("n_bytes"),
         "spans",
@@ -73,7 +75,12 @@ def drop_repeated_passages(
     Passages are the spans of `remove_repeated_bytes`, narrowed to whole characters. One that has
     neither over `max_words` words nor over `max_bytes` bytes is taken for a stock phrase, and
     stays. Other columns, and null and empty texts, are returned unchanged.
+
+    Short words can exceed `max_words` in under `min_bytes`. The texts in which they do are searched
+    once more, for repeats of the least length that so many words can have, so none is missed.
     """
+    if max_words < 1 or max_bytes + 1 < min_bytes:
+        raise ValueError("max_words must be positive, and max_bytes at least min_bytes - 1")
 
     def is_long(data: Column, span: Column) -> Column:
         length = span["end"] - span["start"]
@@ -85,7 +92,7 @@ def drop_repeated_passages(
 
     untouched = F.size("spans") == 0
     return (
-        _with_spans(docs, min_bytes)
+        _with_spans(docs, _passage_spans(docs, min_bytes, max_words))
         .withColumn("spans", read_once("data", passages))
         .withColumn("text", F.when(untouched, F.col("row.text")).otherwise(_remaining()))
         .where(untouched | F.col("text").rlike(WORD))
@@ -116,16 +123,35 @@ def _remaining() -> Column:
     return F.array_join(read_once("data", parts), "")
 
 
-def _with_spans(docs: DataFrame, width: int) -> DataFrame:
-    """Each whole `row`, with its text as binary `data` and its maximal repeated `spans`."""
-    if width < 2:
-        raise ValueError("a repeat must be at least two bytes long")
-    texts = docs.select(
+def _texts(docs: DataFrame, width: int) -> DataFrame:
+    return docs.select(
         *row_key(), F.lit(1).cast("long").alias("copies"), whole_text().cast("binary").alias("data")
     ).where(F.octet_length("data") >= width)
+
+
+def _spans(texts: DataFrame, width: int) -> DataFrame:
+    """The maximal `spans` of each text that repeats of `width` bytes cover."""
+    if width < 2:
+        raise ValueError("a repeat must be at least two bytes long")
     anchor_widths = sorted({max(width // 4, 1), width - width // 16, width})
+    with temporary_folder(texts.sparkSession) as scratch:
+        return stored(_merged(_repeats(texts, width, anchor_widths, scratch)))
+
+
+def _passage_spans(docs: DataFrame, width: int, words: int) -> DataFrame:
+    """Spans that cover every repeat of `width` bytes, and every shorter one of over `words`."""
+    spans, least = _spans(_texts(docs, width), width), 2 * words + 1
+    texts, dense_only = _texts(docs, least), partial(keep_dense, words=words, width=width)
     with temporary_folder(docs.sparkSession) as scratch:
-        spans = stored(_merged(_repeats(texts, width, anchor_widths, scratch)))
+        dense = stored(texts.mapInArrow(dense_only, texts.schema), scratch)
+        if dense.isEmpty():
+            return spans
+        both = spans.union(_spans(dense, least))
+    return stored(_merged(both.select(*ROW_KEY, F.inline("spans"))))
+
+
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each whole `row`, with its text as binary `data` and its `spans`."""
     # The spans grow with the corpus, but are far smaller than the texts, which so need no sorting.
     return (
         docs.select(*row_key(), whole_row())

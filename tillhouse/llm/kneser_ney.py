@@ -37,25 +37,26 @@ class TrigramModel(NamedTuple):
     shards: DataFrame
 
 
-def train(
-    docs: DataFrame, vocabulary_size: int = 100_000, folder: str | None = None
-) -> TrigramModel:
+def train(docs: DataFrame, one_in: int = 2_000_000, folder: str | None = None) -> TrigramModel:
     """Estimate a model from every `text`, and store its shards below `folder` or in scratch space.
 
     Words are lower-cased and split at ASCII white space; a text is one sentence. The vocabulary is
-    the commonest words that occur twice or more, ties going by alphabet. The others count as one
-    unknown word, whose probability is shared evenly among them, or gibberish would look likely.
+    every word that occurs twice or more and makes up at least `one_in` so many running words. No
+    more than `one_in` words can have that share, which bounds what is collected and broadcast.
+
+    Rarer words count as one unknown word, whose probability is shared evenly among them, or
+    gibberish would look likely.
     """
-    if not 0 < vocabulary_size < trigrams.CONTEXT - trigrams.FIRST_WORD:
-        raise ValueError("the vocabulary must have from one to two million words")
+    if not 0 < one_in < trigrams.CONTEXT - trigrams.FIRST_WORD:
+        raise ValueError("one_in must be from one to two million")
     spark, texts = docs.sparkSession, docs.select(_valid_text())
     with temporary_folder(spark) as scratch:
         words = texts.mapInArrow(trigrams.count_words, "word string, count long").groupBy("word")
         words = stored(words.agg(F.sum("count").alias("count")), scratch)
-        distinct, running = words.select(F.count("*"), F.sum("count")).first()
-        vocabulary = _commonest(words.where("count > 1"), vocabulary_size)
+        distinct, running = words.select(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        vocabulary = _by_frequency(words, least=max(2, -(-running // one_in)))
         shared = spark.sparkContext.broadcast(vocabulary)
-        count = max(shuffle_partitions(spark), (running or 0) // _WORDS_PER_SHARD)
+        count = max(shuffle_partitions(spark), running // _WORDS_PER_SHARD)
 
         counts = stored(
             texts.mapInArrow(lambda batches: count_trigrams(batches, shared.value, count), PACKETS)
@@ -88,15 +89,10 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
-def _commonest(words: DataFrame, size: int) -> pa.Array:
-    """The least count that qualifies is found first, or every partition would send `size` words."""
-    least, found = 0, 0
-    for least, tied in words.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(size):
-        found += tied
-        if found >= size:
-            break
-    commonest = words.where(F.col("count") >= least).orderBy(F.desc("count"), "word").take(size)
-    return pa.array([row.word for row in commonest], pa.string())
+def _by_frequency(words: DataFrame, least: int) -> pa.Array:
+    """The words that occur `least` times or more. Common ones get small ids, which pack well."""
+    known = words.where(F.col("count") >= least).toArrow()
+    return known.sort_by([("count", "descending"), ("word", "ascending")])["word"].combine_chunks()
 
 
 def _discounts(seen_once_to_four_times: Sequence[int | None]) -> np.ndarray:

@@ -4,13 +4,15 @@ from collections import Counter
 from math import comb, prod
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extras_unchanged, counted, documents, odd_documents
 from tests.support import flaky
 from tillhouse.llm.kernels.hypergeometric import matrix_row
-from tillhouse.llm.sharding import shuffle_into_shards
+from tillhouse.llm.sharding import shuffle_into_shards, write_shards
 
 
 def test_rows_drawn_apart_form_one_matrix_at_any_size():
@@ -51,3 +53,19 @@ def test_odd_rows_are_placed_like_any_other(spark):
     assert counted(sharded, "doc_id", "text") == Counter(odd_documents())
     assert counted(sharded, "shard") == {(0,): 6, (1,): 5}
     assert_extras_unchanged(sharded)
+
+
+@pytest.mark.parametrize("size", [0, 500])
+def test_the_index_leads_through_the_written_files_in_slot_order(spark, tmp_path, size):
+    folder, numbers = tmp_path / "train [1]", spark.range(size, numPartitions=3)
+    places = Counter()
+    for file in write_shards(numbers, str(folder), shards=3, seed=4).collect():
+        ids = pq.read_table(folder / f"shard={file.shard}" / file.file_name)["id"].to_pylist()
+        assert len(ids) == file.n_rows
+        places.update((i, file.shard, slot) for slot, i in enumerate(ids, file.first_slot))
+    assert places == counted(shuffle_into_shards(numbers, 3, seed=4))
+
+
+def test_shards_are_not_written_over_a_folder(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(spark.range(3), str(tmp_path), shards=2)

@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import POSITION_BITS, address, whole_row
 from tillhouse.llm.kernels.hypergeometric import matrix_row
 from tillhouse.llm.steps import shuffle_partitions, stored
+from tillhouse.sources.filesystem import escape_glob
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Give every row a `shard`, and a `slot` there that counts from 0 without gaps.
 
     The shards' row counts differ by one at most. Each partition of the result holds consecutive
-    slots of one shard in order, ready for `write.partitionBy("shard")`. The same seed, input
-    partitions and number of shuffle partitions give the same order.
+    slots of one shard. The same seed, input partitions and number of shuffle partitions give the
+    same order.
 
     No value is looked at: nulls, long texts and repeated rows are placed like any other row. All
     columns are returned, but for any called `shard` or `slot`, which are replaced. An empty table
@@ -58,6 +59,22 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     )
 
 
+def write_shards(rows: DataFrame, folder: str, shards: int, seed: int = 0) -> DataFrame:
+    """Store `shuffle_into_shards` as Parquet, with a subfolder `shard=N` for each shard with rows.
+
+    Each file holds consecutive slots in order. The result is the index by which a data loader
+    resumes at any slot: each file's `shard`, `file_name`, `first_slot` and `n_rows`. A `folder`
+    that exists is refused, and an empty table gives an empty folder and index.
+    """
+    # The writer sorts by shard, and keeps the order of slots only if it is asked for as well.
+    in_order = shuffle_into_shards(rows, shards, seed).sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(folder, partitionBy="shard")
+    written = rows.sparkSession.read.schema("slot long, shard int").parquet(escape_glob(folder))
+    return written.groupBy("shard", F.col("_metadata.file_name")).agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("n_rows")
+    )
+
+
 def _target_block(
     spark: SparkSession, source_sizes: dict[int, int], block_sizes: np.ndarray, seed: int
 ) -> Column:

@@ -103,3 +103,12 @@ def test_the_help_describes_every_report(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])
     assert set(REPORTS) <= set(capsys.readouterr().out.split())
+
+
+def test_a_quick_trigger_leaves_hidden_names_to_the_next_sweep(spark, tmp_path, lake):
+    landing = write_files(tmp_path / "landing", {"stores.csv": "a\n1", "_stores.csv": "a\n2"})
+    stores = Table(spark, lake.bronze, "stores_raw")
+    main(["stream", landing, lake.root, "--no-sweep"])
+    assert tuples(stores.read(), "a") == [("1",)]
+    main(["stream", landing, lake.root])
+    assert tuples(stores.read(), "a") == [("1",), ("2",)]

@@ -52,7 +52,7 @@ def _add_landing_commands(add: AddCommand) -> None:
     loads = [
         add("run", commands.run, "landing", "lake"),
         add("bronze", commands.bronze, "landing", "lake"),
-        add("stream", commands.stream, "landing", "lake"),
+        stream := add("stream", commands.stream, "landing", "lake"),
     ]
     inspections = [
         add("preview", commands.preview, "landing", "entity"),
@@ -67,6 +67,8 @@ def _add_landing_commands(add: AddCommand) -> None:
         _add_pascal_case(parser)
     for parser in loads:
         parser.add_argument("--fail-fast", action="store_true", help="stop at an unreadable file")
+    hint = "list the folder only once, leaving hidden names and retries to a later trigger"
+    stream.add_argument("--no-sweep", dest="sweep", action="store_false", help=hint)
 
 
 def _add_layer_commands(add: AddCommand) -> None:

@@ -75,7 +75,7 @@ def merge_gold(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Load the new files by a triggered stream."""
-    stream_landing(spark, args.landing, args.lake, _rules(args), _load_options(args))
+    stream_landing(spark, args.landing, args.lake, _rules(args), _load_options(args), args.sweep)
 
 
 def stream_silver(spark: SparkSession, args: Arguments) -> None:

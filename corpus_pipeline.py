@@ -2,6 +2,10 @@
 
 The cheap filters come first, so that the costly ones see less text. Whole copies go before repeated
 passages do, because cutting a passage removes every occurrence of it.
+
+Every stage reads whole texts of any length, and turns an empty table into an empty one. Only
+`doc_id` and `text` decide anything: the cleaning stages pass other columns on, whatever their names
+and nulls.
 """
 
 from __future__ import annotations
@@ -20,27 +24,47 @@ from tillhouse.sources.scratch import temporary_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves."""
+    """Drop documents that are too short or repeat themselves.
+
+    Null and empty texts are too short, and a text exactly at a limit stays. Each row is judged
+    alone, so repeated rows share one fate and ids may be null.
+    """
     return drop_repetitive(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ in white space at most."""
+    """Keep one of the documents that are equal once each run of white space is one space.
+
+    The least id stays, a null id ranks last, and of repeated rows the first stays. Null and empty
+    texts form one group.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share four fifths of their five-word shingles."""
+    """Keep one of each group of documents that share four fifths of their five-word shingles.
+
+    The least id stays, a null id ranks last, and of repeated rows the first stays. Null and blank
+    texts are like no other text, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages of over 50 words or of 400 bytes."""
+    """Cut out repeated passages of over 50 words or of 400 bytes, and count `n_chars` anew.
+
+    All occurrences go, whatever their ids, so there are no ties and repeated rows repeat each
+    other. A document that loses all its words goes. Null and empty texts stay as they are.
+    """
     return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ids and the documents they come from."""
+    """One row per training sequence, with its token ids and the documents they come from.
+
+    A null or empty text is just the end mark, and a long one spans several sequences. Repeated
+    rows and null ids are packed like any other, and pieces of one length go by the table's order.
+    """
     return assemble_sequences(pack(training_pieces(docs), SEQUENCE_TOKENS))
 
 

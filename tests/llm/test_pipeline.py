@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -17,6 +18,13 @@ from tests.llm.corpora import (
 )
 from tillhouse.llm.steps import stored
 
+ODD_TEXTS = {1: None, 2: "", 3: " \n", 4: prose(4, 60), None: prose(5, 60)}
+
+
+def with_nulls_and_repeats(spark):
+    nulls = {"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    return documents(spark, [*ODD_TEXTS.items(), (4, ODD_TEXTS[4])]).withColumns(nulls)
+
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
     passage = prose(9, 51)
@@ -49,6 +57,30 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
     assert max(row.n_tokens for row in sequences) == 1024
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_rules", [4, 4, None]),
+        ("exact_dedup", [1, 3, 4, None]),
+        ("near_dedup", [1, 2, 3, 4, None]),
+        ("suffix_array_dedup", [1, 2, 3, None]),
+    ],
+)
+def test_each_cleaning_stage_meets_nulls_and_repeats_by_itself(spark, stage, kept):
+    docs = with_nulls_and_repeats(spark)
+    result = dict(STAGES)[stage](spark, docs, "")
+    assert result.dtypes == docs.dtypes
+    expected = Counter((doc_id, ODD_TEXTS[doc_id], None) for doc_id in kept)
+    assert counted(result, "doc_id", "text", "lang") == expected
+
+
+def test_packing_gives_every_row_a_place(spark):
+    sequences = dict(STAGES)["packing"](spark, with_nulls_and_repeats(spark), "").collect()
+    pieces = [piece for row in sequences for piece in zip(row.doc_ids, row.lengths)]
+    assert Counter(doc_id for doc_id, _ in pieces) == Counter([*ODD_TEXTS, 4])
+    assert {(1, 1), (2, 1)} <= set(pieces)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, [], clashing=False).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []

@@ -12,7 +12,7 @@ from tests.lakes import append_to_bronze
 from tests.support import Stop, data_files, tuples, write_bronze, write_files
 from tests.test_medallion import DAY_1, DAY_2, PRODUCTS, SALE_DAY, TRANSACTIONS, top_regions
 from tillhouse.cli import main
-from tillhouse.plans.erasure import departed_customers, erase_customers
+from tillhouse.plans.erasure import ErasedLakeError, departed_customers, erase_customers
 from tillhouse.plans.gate import PUBLISHED, gate_sales
 from tillhouse.plans.medallion import run_medallion
 from tillhouse.plans.reload import reload_rewritten_files
@@ -71,6 +71,23 @@ def test_rewritten_files_are_replaced_even_after_an_interrupted_attempt(spark, t
     assert audit_lake(spark, lake.root).where("NOT in_step").isEmpty()
 
 
+def test_a_reload_does_not_undo_an_erasure(spark, tmp_path, lake):
+    def deliver(customer: str) -> str:
+        sales = f"{TRANSACTIONS}\nT1,2026-03-15,{customer},P1,S1,3,1,Card"
+        return write_files(tmp_path / "landing", {"transactions.csv": sales})
+
+    landing = deliver("C1")
+    run_medallion(spark, landing, lake.root)
+    erase_customers(spark, lake.root, spark.sql("SELECT 'C1' AS customer_id"))
+    files = data_files(lake.root)
+    with pytest.raises(ErasedLakeError):
+        main(["reload", landing, lake.root])
+    assert data_files(lake.root) == files
+
+    main(["reload", deliver("C2"), lake.root, "--landing-is-erased"])
+    assert tuples(Table(spark, lake.gold, "sales").read(), "customer_id") == [("C2",)]
+
+
 def test_sales_move_between_publication_and_quarantine(spark, lake):
     def gate(*rows):
         sales = spark.createDataFrame(

@@ -69,6 +69,8 @@ def _add_landing_commands(add: AddCommand) -> None:
         parser.add_argument("--fail-fast", action="store_true", help="stop at an unreadable file")
     hint = "list the folder only once, leaving hidden names and retries to a later trigger"
     stream.add_argument("--no-sweep", dest="sweep", action="store_false", help=hint)
+    hint = "confirm that the customers erased from the lake are gone from the files too"
+    reload.add_argument("--landing-is-erased", action="store_true", help=hint)
 
 
 def _add_layer_commands(add: AddCommand) -> None:

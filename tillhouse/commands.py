@@ -122,7 +122,9 @@ def withdraw(spark: SparkSession, args: Arguments) -> DataFrame:
 def reload(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace, in all layers, the rows of files that were rewritten after their load."""
     options = LoadOptions(renames=_renames(args))
-    files = reload_rewritten_files(spark, args.landing, args.lake, _rules(args), options)
+    files = reload_rewritten_files(
+        spark, args.landing, args.lake, _rules(args), options, args.landing_is_erased
+    )
     return files.where(files.status != "unchanged").orderBy("file_path")
 
 

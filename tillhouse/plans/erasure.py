@@ -17,12 +17,29 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.operators.summaries import IS_ROW, grouped_by_name
 from tillhouse.plans.gate import PUBLISHED, QUARANTINED
 from tillhouse.session import concurrently
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.ledger import FileLedger
 from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import Table, distinct_parts
 
 _PERSON, _ERASED = "_person", "_erased"
 
+# This empty file in bronze says that there has been an erasure, but not of whom.
+_NOTE = "_customers_erased"
+
+
+class ErasedLakeError(RuntimeError):
+    """A job would bring erased customers back from the landing folder."""
+
+
+def refuse_erased(spark: SparkSession, lake: Lake) -> None:
+    """After an erasure, every landing file that names an erased customer differs from bronze."""
+    if FileSystem(spark, lake.root).exists(f"{lake.bronze}/{_NOTE}"):
+        raise ErasedLakeError(
+            f"customers were erased from {lake.root}, and reading its files again would restore"
+            " them: erase them in the landing folder too, and confirm that with --landing-is-erased"
+        )
+
 
 def departed_customers(spark: SparkSession, lake: str, since: date) -> DataFrame:
     """The customers whom the source has not sent, under any spelling, from `since` on."""
@@ -38,7 +55,7 @@ def erase_customers(spark: SparkSession, lake: str, customers: DataFrame) -> Dat
     Ids match whatever their ASCII case and surrounding spaces, and the list may have any size. The
     files that held a value are rewritten, those of superseded rows too. The raw customers go last,
     so an interrupted erasure is finished by running it again. Landing files belong to their sources
-    and are not touched; they stay known as loaded.
+    and are not touched; they stay known as loaded, and are reloaded only after a confirmation.
 
     Returns for each table its `rows_before`, `rows_after`, `null_customer_rows` and
     `customer_count`.
@@ -58,6 +75,8 @@ def erase_customers(spark: SparkSession, lake: str, customers: DataFrame) -> Dat
     with temporary_folder(spark) as scratch:
         people = customers.select(_person().alias(_PERSON), F.lit(True).alias(_ERASED)).distinct()
         people = materialize(people, scratch)
+        if not people.isEmpty():
+            FileSystem(spark, lake).write_text(f"{layers.bronze}/{_NOTE}", "")
         for step in (edits, {raw: _without_rows}):
             jobs = {t: partial(_rewrite, t, people, edit) for t, edit in step.items() if t.exists()}
             rows_before.update(zip(jobs, concurrently(spark, jobs.values())))

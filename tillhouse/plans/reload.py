@@ -19,6 +19,7 @@ from tillhouse.entities import (
 from tillhouse.functions.columns import literal_column
 from tillhouse.lake import Lake, raw_table, refuse_streamed, silver_tables
 from tillhouse.plans.bronze import LoadOptions, read_as_loaded
+from tillhouse.plans.erasure import refuse_erased
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.rollback import Withdrawal
 from tillhouse.plans.silver import update_silver
@@ -38,6 +39,7 @@ def reload_rewritten_files(
     lake: str,
     rules: Sequence[EntityRule] = RETAIL_RULES,
     options: LoadOptions = LoadOptions(),
+    landing_is_erased: bool = False,
 ) -> DataFrame:
     """Compare each loaded landing file with its bronze rows, and mend the lake where they differ.
 
@@ -46,11 +48,16 @@ def reload_rewritten_files(
     win, and silver and gold end up as a full build would. No new file is loaded. The new rows are
     stored before the old ones go, so an interrupted run is finished by running it again.
 
+    A lake from which customers were erased is refused, unless `landing_is_erased` confirms that the
+    files no longer hold them either.
+
     Returns one row per file: its `status` (error, unchanged or reloaded), `rows_removed`,
     `rows_added`, and the `silver_rows` that now come from it.
     """
     folder, layers = Landing(spark, landing), Lake(lake)
     refuse_streamed(spark, layers)
+    if not landing_is_erased:
+        refuse_erased(spark, layers)
     files = with_routing(folder.list_files(), rules)
     update_silver(spark, layers.bronze, layers.silver)
     with temporary_folder(spark) as scratch:

@@ -17,10 +17,8 @@ from tillhouse.llm.queries import read_table
 class TextbookModel:
     """The recursive definition of interpolated modified Kneser-Ney, on dictionaries."""
 
-    def __init__(self, texts: list[str], one_in: int):
-        words = Counter(word for text in texts for word in text.split())
-        self.known = {word for word, n in words.items() if n > 1 and n * one_in >= words.total()}
-        self.unknown = max(len(words) - len(self.known), 1)
+    def __init__(self, texts: list[str]):
+        self.known = {word for text in texts for word in text.split()}
         self.following, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         for order in (3, 2, 1):
@@ -50,10 +48,7 @@ class TextbookModel:
 
     def perplexity(self, text: str) -> float:
         grams = Counter(self.trigrams(text))
-        logs = [
-            times * math.log(self.probability(gram) / (self.unknown if gram[2] == "<unk>" else 1))
-            for gram, times in grams.items()
-        ]
+        logs = [times * math.log(self.probability(gram)) for gram, times in grams.items()]
         return math.exp(-sum(logs) / grams.total())
 
 
@@ -66,24 +61,26 @@ def test_perplexities_equal_the_textbook_model(spark):
     texts = [
         " ".join(f"w{int(chance.paretovariate(0.6))}" for _ in range(n)) for n in range(1, 120)
     ]
-    textbook = TextbookModel(texts[::2], one_in=1200)
+    textbook = TextbookModel(texts[::2])
     for context in (("w1", "w2"), ("<s>", "<s>"), ("</s>", "</s>")):
         total = sum(textbook.probability((*context, w)) for w in (*textbook.known, "<unk>", "</s>"))
         assert total == pytest.approx(1)
 
-    model = train(documents(spark, enumerate(texts[::2])), one_in=1200)
+    model = train(documents(spark, enumerate(texts[::2])))
     texts += ["W1 never Seen", " ".join(f"w{i % 97} w1 w1" for i in range(30_000))]
     scores = perplexities(in_language(documents(spark, enumerate(texts))), model, passes=2)
     found = [row.perplexity for row in scores.orderBy("doc_id").collect()]
     assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-4)
 
 
-@pytest.mark.parametrize("copies", [1, 50])
-def test_a_word_is_known_by_its_share_at_any_size(spark, copies):
-    counts = {"often": 6, "tied": 3, "equal": 3, "level": 3, "twice": 2, "once": 1}
-    text = " ".join(Counter(counts).elements())
-    model = train(documents(spark, enumerate([text] * copies)), one_in=6)
-    assert model.vocabulary.to_pylist() == ["often", "equal", "level", "tied"]
+@pytest.mark.parametrize("copies", [1, 4100])
+def test_a_rare_word_is_known_at_any_size(spark, copies):
+    trusted = ["often " * 1000] * copies + ["twice", "twice", "once"]
+    model = train(documents(spark, enumerate(trusted)))
+    docs = in_language(documents(spark, enumerate(["twice", "once", "never"])))
+    scores = perplexities(docs, model, passes=1).orderBy("doc_id").collect()
+    twice, once, never = (row.perplexity for row in scores)
+    assert twice < once < never
 
 
 def test_held_out_documents_are_told_apart_in_each_language(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,9 @@ from tillhouse.llm.kernels.arrays import run_starts
 
 PACKETS = "shard int, packet binary"
 
+# Below this size, separate entropy codes cost more than they save.
+_SMALL_BYTES = 1 << 13
+
 
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
     """Bytes of the same significance form one block, which gets an entropy code of its own.
@@ -42,11 +45,45 @@ def unpack(packet: bytes, value_type: type) -> tuple[np.ndarray, np.ndarray]:
     return keys, table[values] if table.dtype.kind == "f" else values
 
 
-def deal(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Flat arrays of any lengths, with one entropy code for each byte of each."""
+    planes = [plane for array in arrays for plane in array[:, None].view(np.uint8).T]
+    parts = [np.int64([len(array) for array in arrays]), *planes]
+    size = sum(part.nbytes for part in parts)
+    if size < _SMALL_BYTES:
+        return zstandard.compress(b"".join(part.tobytes() for part in parts), 1)
+    encoder = zstandard.ZstdCompressor(level=1).compressobj(size)
+    blocks = [
+        encoder.compress(part.tobytes()) + encoder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for part in parts
+    ]
+    return b"".join(blocks) + encoder.flush()
+
+
+def unpack_arrays(packet: bytes, *types: type) -> list[np.ndarray]:
+    data, arrays, at = zstandard.decompress(packet), [], 8 * len(types)
+    for kind, length in zip(map(np.dtype, types), np.frombuffer(data, np.int64, len(types))):
+        planes = np.frombuffer(data, np.uint8, length * kind.itemsize, at)
+        arrays.append(planes.reshape(kind.itemsize, length).T.copy().view(kind).ravel())
+        at += len(planes)
+    return arrays
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, the commonest first, and each value's place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    numbers = encoded.indices.to_numpy()
+    by_use = np.argsort(-np.bincount(numbers), kind="stable")
+    return encoded.dictionary.to_numpy()[by_use], np.argsort(by_use).astype(np.int32)[numbers]
+
+
+def deal(
+    shards: np.ndarray, keys: np.ndarray, values: np.ndarray, packer: Callable = pack
+) -> pa.RecordBatch:
     """The columns `PACKETS`: the records of each shard as one packet, in their given order."""
-    order = np.sort(shards << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+    order = np.sort(shards << 32 | np.arange(len(shards))) & 0xFFFFFFFF
     firsts = run_starts(shards[order])
-    packets = [pack(keys[own], values[own]) for own in np.split(order, firsts)[1:]]
+    packets = [packer(keys.take(own, -1), values[own]) for own in np.split(order, firsts)[1:]]
     return pa.record_batch(
         {"shard": shards[order[firsts]].astype(np.int32), "packet": pa.array(packets, pa.binary())}
     )

@@ -1,200 +1,290 @@
 """What the tasks of a sharded Kneser-Ney trigram model do with their packets.
 
-A trigram u v w is one integer of three word ids in the order v, w, u, so sorted keys are grouped by
-the last two words. With a discount D and a back-off weight g for each context,
+A word is a 64-bit hash, and n-grams are the columns of three rows u, v, w, in which `NONE` fills
+the first places of pairs and single words. With a discount D and a back-off weight g per context,
 
     p(w | u v) = g(u v) * (r(u v w) + p(w | v))
     r(u v w) = (count - D) / (the mass that the discounts take from the context u v)
 
-The shard of a pair holds r for the trigrams that end in it, and its own g as a context. It counts
-those trigrams to get the pair's continuation count, and charges g to the word before the one that
-needs it. A word's score therefore takes one lookup in one shard.
+and likewise for p(w | v). If each g is charged to the word before the one that needs it, a text's
+log probability is that of as many unseen words, plus one weight for each word, pair and trigram
+that the model knows. An n-gram belongs to the shard of its last two places, where it is looked up
+by a 64-bit hash of all three.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.kernels.arrays import mixed, run_starts, sliced, split_words
-from tillhouse.llm.kernels.packets import deal, each_row, pack, unpack
+from tillhouse.llm.kernels.arrays import byte_view, mixed, ranges, run_starts, sliced, split_words
+from tillhouse.llm.kernels.packets import (
+    deal,
+    each_row,
+    numbered,
+    pack,
+    pack_arrays,
+    unpack,
+    unpack_arrays,
+)
 
-UNKNOWN, START, END, FIRST_WORD = range(4)
-WORD_BITS = 21
-
-# In the place of a first word, this id marks the entry of a context.
-CONTEXT = (1 << WORD_BITS) - 1
+NONE, START, END = range(3)
 
 # Log probabilities are summed as integers of this unit, so no sum depends on the sharding.
 LOG_UNIT = 2.0**-16
 
 WORD_STATISTICS = ("total", "followers", "n1", "n2", "n3", "n4", "predecessors")
 
-_BLOCK_BYTES = 4 << 20
-
-Batches = Iterator[pa.RecordBatch]
+# `lift` is a word's unigram probability as a multiple of an unseen word's.
+WORD_TABLE = {"word": np.int64, "total": np.int64, "back_off": np.float64, "lift": np.float64}
 
+_BLOCK_BYTES = 4 << 20
 
-class LowerOrders(NamedTuple):
-    """The parts of the model that have one number per word, and the bigrams' discounts."""
+# So many keys are hashed at a time, which keeps the work within the processor's cache.
+_CACHED_KEYS = 1 << 13
 
-    unigram: np.ndarray
-    back_off: np.ndarray
-    total: np.ndarray
-    discounts: np.ndarray
-    unknown_words: int
+Batches = Iterator[pa.RecordBatch]
+Records = tuple[np.ndarray, np.ndarray]
 
 
 def count_words(batches: Batches) -> Batches:
     for block in sliced(batches, _BLOCK_BYTES):
-        counts = split_words(pc.utf8_lower(block["text"]))[0].value_counts()
-        yield pa.record_batch(counts.flatten(), ["word", "count"])
+        yield pa.record_batch({"count": [len(split_words(block["text"])[0])]})
 
 
-def count_trigrams(batches: Batches, vocabulary: pa.Array, shards: int) -> Batches:
+def count_trigrams(batches: Batches, shards: int) -> Batches:
     """Count within each block of texts, and address the counts to the shards of their contexts."""
     for block in sliced(batches, _BLOCK_BYTES):
-        keys = _trigrams(block["text"], vocabulary)[0]
-        keys, counts = np.unique(keys[_last_word(keys) != START], return_counts=True)
-        yield deal(_shard(_context(keys), shards), keys, counts)
+        grams = _trigrams(*_hashed_words(block["text"]))[0]
+        grams = grams.compress(grams[2] != START, 1)
+        grams, counts = _summed([(grams, np.ones(grams.shape[1], np.int64))])
+        yield deal(_shard(grams[:2], shards), grams, counts, _pack_grams)
 
 
 def sum_counts(batches: Batches) -> Batches:
     """Merge one shard's counts, and tell how many of its trigrams occur one to four times."""
     parts, waiting = [], 0
     for row in each_row(batches):
-        parts.append(unpack(row["packet"], np.int64))
-        waiting += len(parts[-1][0])
-        if waiting > 2 * len(parts[0][0]) + 1_000_000:
+        parts.append(_unpack_grams(row["packet"], np.int64))
+        waiting += len(parts[-1][1])
+        if waiting > 2 * len(parts[0][1]) + 1_000_000:
             parts, waiting = [_summed(parts)], 0
     if parts:
-        keys, counts = _summed(parts)
+        grams, counts = _summed(parts)
         rare = {f"n{count}": [int((counts == count).sum())] for count in range(1, 5)}
-        yield pa.record_batch({"packet": [pack(keys, counts)], **rare})
+        yield pa.record_batch({"packet": [_pack_grams(grams, counts)], **rare})
 
 
 def discount_counts(batches: Batches, discounts: np.ndarray, shards: int) -> Batches:
     """Turn counts into r and log g, and address each to the shard that will be asked for it."""
     for row in each_row(batches):
-        keys, counts = unpack(row["packet"], np.int64)
-        contexts, own = np.unique(_context(keys), return_inverse=True)
+        grams, counts = _unpack_grams(row["packet"], np.int64)
+        contexts, own = _distinct(grams[:2])
         taken = discounts[np.minimum(counts, 3)]
         mass = np.bincount(own, taken)
-        keys = np.r_[keys, contexts << WORD_BITS | CONTEXT]
+        grams = np.hstack([grams, _padded(contexts)])
         values = np.r_[(counts - taken) / mass[own], np.log(mass / np.bincount(own, counts))]
-        yield deal(_shard(keys >> WORD_BITS, shards), keys, values.astype(np.float32))
+        yield deal(_shard(grams[1:], shards), grams, values.astype(np.float32), _pack_grams)
 
 
 def gather_shard(batches: Batches) -> Batches:
-    """One shard's entries as a single sorted packet."""
+    """One shard's entries as a single packet."""
     if rows := list(each_row(batches)):
-        keys, values = _summed([unpack(row["packet"], np.float32) for row in rows])
+        entries = map(np.hstack, zip(*[_unpack_grams(row["packet"], np.float32) for row in rows]))
         yield pa.record_batch(
-            {"shard": np.int32([rows[0]["shard"]]), "packet": [pack(keys, values)]}
+            {"shard": np.int32([rows[0]["shard"]]), "packet": [_pack_grams(*entries)]}
         )
 
 
-def word_statistics(batches: Batches) -> Batches:
-    """A shard's share of the `WORD_STATISTICS` of the bigrams' continuation counts."""
+def word_statistics(batches: Batches, shards: int) -> Batches:
+    """A shard's share of the `WORD_STATISTICS` of the bigrams' continuation counts.
+
+    `home` is the shard that is asked for the word by itself.
+    """
     for row in each_row(batches):
-        pairs, counts = _continuation_counts(unpack(row["packet"], np.float32)[0])
-        words, own = np.unique(np.r_[pairs >> WORD_BITS, pairs & CONTEXT], return_inverse=True)
+        grams = _unpack_grams(row["packet"], np.float32)[0]
+        pairs, own = _distinct(grams[1:].compress(grams[0] != NONE, 1))
+        counts = np.bincount(own)
+        words, own = numbered(pairs.ravel())
         first, second = np.split(own, 2)
         weights = [counts, None, *[counts == count for count in range(1, 5)]]
         sums = [np.bincount(first, weight, len(words)).astype(np.int64) for weight in weights]
         predecessors = np.bincount(second, minlength=len(words))
-        yield pa.record_batch([words, *sums, predecessors], ["word", *WORD_STATISTICS])
+        places = [np.full(len(words), row["shard"]), _shard(words[None], shards)]
+        yield pa.record_batch(
+            [words, *places, *sums, predecessors], ["word", "shard", "home", *WORD_STATISTICS]
+        )
+
 
+def gather_words(batches: Batches) -> Batches:
+    """One shard's rows of the `WORD_TABLE` as a single packet."""
+    if batches := list(batches):
+        rows = pa.Table.from_batches(batches).sort_by("word")
+        packet = pack_arrays(*[rows[name].to_numpy() for name in WORD_TABLE])
+        yield pa.record_batch({"shard": np.int32([rows["shard"][0].as_py()]), "words": [packet]})
 
-def ask(batches: Batches, vocabulary: pa.Array, shards: int) -> Batches:
-    """One row per block of texts: its `documents`, and the `requests` for their trigrams."""
+
+def encode(batches: Batches, shards: int) -> Batches:
+    """One row per block of texts: its `documents`, their `words`, and the `loads` on the shards."""
     for block in sliced(batches, _BLOCK_BYTES):
-        keys, owner, counts = _trigrams(block["text"], vocabulary)
-        order = np.argsort(keys)
-        requests = deal(_shard(keys[order] >> WORD_BITS, shards), keys[order], owner[order])
+        words, counts = _hashed_words(block["text"])
         documents = block.drop_columns("text").append_column("n_words", pa.array(counts))
+        loads = np.bincount(_shard(_questions(words, counts)[0][1:], shards))
         yield pa.record_batch(
             {
-                name: pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
-                for name, rows in (("documents", documents), ("requests", requests))
+                "documents": pa.ListArray.from_arrays([0, len(block)], documents.to_struct_array()),
+                "words": [pack_arrays(*numbered(words), counts)],
+                "loads": [loads],
             }
         )
 
 
-def answer(batches: Batches, lower: LowerOrders) -> Batches:
+def ask(batches: Batches, shards: int) -> Batches:
+    """Address each block's trigrams and single words to the shards that hold their weights."""
+    for row in each_row(batches):
+        words, numbers, counts = unpack_arrays(row["words"], np.int64, np.int32, np.int64)
+        grams, owner = _questions(words[numbers], counts)
+        requests = deal(_shard(grams[1:], shards), grams, owner, _pack_grams)
+        yield requests.append_column("block", pa.array(np.full(len(requests), row["block"])))
+
+
+def answer(batches: Batches, discounts: np.ndarray, unseen: float) -> Batches:
     """Join a stream of requests to one shard, which comes first, and sum each document's share."""
-    keys = pairs = counts = np.zeros(0, np.int64)
-    values = np.zeros(0, np.float32)
+    shard, table = {}, None
     for row in each_row(batches):
         if row["block"] is None:
-            keys, values = unpack(row["packet"], np.float32)
-            pairs, counts = _continuation_counts(keys)
+            shard |= {name: row[name] for name in ("packet", "words") if row[name]}
             continue
-        asked, owner = unpack(row["packet"], np.int32)
-        before, word = asked >> 2 * WORD_BITS, _last_word(asked)
-        seen = _look_up(pairs, counts, asked >> WORD_BITS)
-        bigram = (seen - lower.discounts[np.minimum(seen, 3)]) / lower.total[before]
-        bigram += lower.back_off[before] * lower.unigram[word]
-        scores = np.log(np.where(word == START, 1, _look_up(keys, values, asked) + bigram))
-        scores += _look_up(keys, values, asked | CONTEXT)
-        scores -= (word == UNKNOWN) * np.log(lower.unknown_words)
+        table = table or _weights(shard.get("packet"), shard.get("words"), discounts, unseen)
+        asked, owner = _unpack_grams(row["packet"], np.int32)
+        scores = _look_up(*table, _key(asked))
+        whole = asked[0] != NONE
+        scores[whole] += _look_up(*table, _key(asked[1:].compress(whole, 1)))
         documents = np.bincount(owner).nonzero()[0]
-        sums = np.bincount(owner, np.rint(scores / LOG_UNIT))[documents].astype(np.int64)
+        sums = np.bincount(owner, scores)[documents].astype(np.int64)
         yield pa.record_batch({"block": [row["block"]], "packet": [pack(documents, sums)]})
 
 
 def sum_answers(answers: pa.Table) -> pa.Table:
-    """The log probabilities of one block's documents, in their order."""
-    sums = _summed([unpack(packet, np.int64) for packet in answers["packet"].to_pylist()])[1]
-    return pa.table({"block": answers["block"][:1], "log_probability": [sums * LOG_UNIT]})
+    """The summed weights of one block's documents, in their order."""
+    parts = [unpack(packet, np.int64) for packet in answers["packet"].to_pylist()]
+    sums = np.bincount(*map(np.concatenate, zip(*parts)))
+    return pa.table({"block": answers["block"][:1], "weight": [sums * LOG_UNIT]})
+
+
+def _weights(
+    entries: bytes | None, word_table: bytes | None, discounts: np.ndarray, unseen: float
+) -> Records:
+    """A shard's sorted keys, and what each n-gram adds to a log probability, in `LOG_UNIT`."""
+    entries = entries or _pack_grams(np.zeros((3, 0), np.int64), np.zeros(0, np.float32))
+    word_table = word_table or pack_arrays(*[np.zeros(0, kind) for kind in WORD_TABLE.values()])
+    words, total, back_off, lift = unpack_arrays(word_table, *WORD_TABLE.values())
+    grams, values = _unpack_grams(entries, np.float32)
+    whole = grams[0] != NONE
+    parts = [
+        _weighted(words[None], np.log(back_off * lift)),
+        _weighted(grams.compress(~whole, 1), values[~whole]),
+    ]
+    grams, values = grams.compress(whole, 1), values[whole]
+    pairs, own = _distinct(grams[1:])
+    seen = np.bincount(own)
+    before, word = (pc.index_in(pa.array(row), pa.array(words)).to_numpy() for row in pairs)
+    backed_off = back_off[before] * lift[word] * unseen
+    bigram = (seen - discounts[np.minimum(seen, 3)]) / total[before] + backed_off
+    parts.append(_weighted(pairs, np.log(bigram / backed_off)))
+    parts.append(_weighted(grams, np.log1p(values / bigram[own])))
+    del grams, pairs, own, seen, backed_off, bigram
+    keys, weights = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = run_starts(keys)
+    return keys[firsts], np.add.reduceat(weights[order], firsts, dtype=np.int32)
+
+
+def _weighted(grams: np.ndarray, logs: np.ndarray) -> Records:
+    return _key(grams), np.rint(logs / LOG_UNIT).astype(np.int32)
 
 
-def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys that end in each text's start mark, words and end mark; their text; word counts."""
+def _hashed_words(texts: pa.Array) -> Records:
+    """The words of all texts in order, and how many each text has."""
     words, owner = split_words(pc.utf8_lower(texts))
-    counts = np.bincount(owner, minlength=len(texts))
-    known = pc.index_in(words, value_set=vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy()
-    ids = np.full(len(words) + 4 * len(texts), START)
-    ids[np.arange(len(words)) + 4 * owner + 3] = known + FIRST_WORD
-    ids[np.cumsum(counts + 4) - 1] = END
-    keys = ids[1:-1] << 2 * WORD_BITS | ids[2:] << WORD_BITS | ids[:-2]
-    within = (ids[:-2] != END) & (ids[1:-1] != END)
-    return keys[within], np.repeat(np.arange(len(texts), dtype=np.int32), counts + 2), counts
+    words = words.dictionary_encode()
+    data, offsets = byte_view(words.dictionary)
+    # Tabulation hashing: each byte adds a hash of itself and its place in the word.
+    hashes = np.add.reduceat(mixed(ranges(1, np.diff(offsets)) << 8 | data), offsets[:-1])
+    hashes = mixed(hashes).view(np.int64)
+    return hashes[words.indices.to_numpy()], np.bincount(owner, minlength=len(texts))
+
+
+def _trigrams(words: np.ndarray, counts: np.ndarray) -> Records:
+    """The trigrams that end in each text's start mark, words and end mark, and their text."""
+    texts = np.arange(len(counts), dtype=np.int32)
+    marked = np.full(len(words) + 4 * len(texts), START)
+    marked[np.arange(len(words)) + 4 * np.repeat(texts, counts) + 3] = words
+    marked[np.cumsum(counts + 4) - 1] = END
+    within = (marked[:-2] != END) & (marked[1:-1] != END)
+    grams = np.stack([marked[:-2][within], marked[1:-1][within], marked[2:][within]])
+    return grams, np.repeat(texts, counts + 2)
+
 
+def _questions(words: np.ndarray, counts: np.ndarray) -> Records:
+    grams, owner = _trigrams(words, counts)
+    return np.hstack([grams, _padded(grams[2:])]), np.tile(owner, 2)
 
-def _last_word(keys: np.ndarray) -> np.ndarray:
-    return keys >> WORD_BITS & CONTEXT
 
+def _padded(grams: np.ndarray) -> np.ndarray:
+    return np.vstack([np.full((3 - len(grams), grams.shape[1]), NONE), grams])
 
-def _context(keys: np.ndarray) -> np.ndarray:
-    return (keys & CONTEXT) << WORD_BITS | keys >> 2 * WORD_BITS
+
+def _key(grams: np.ndarray) -> np.ndarray:
+    """A hash of each n-gram. `mixed` leaves 0 as it is, so padding makes no difference."""
+    keys = np.zeros(grams.shape[1], np.uint64)
+    for at in range(0, len(keys), _CACHED_KEYS):
+        part = keys[at : at + _CACHED_KEYS]
+        for row in grams:
+            part[:] = mixed(part + row[at : at + _CACHED_KEYS].view(np.uint64))
+    return keys
 
 
 def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
-    return ((mixed(pairs) >> 32) * np.uint64(shards) >> 32).astype(np.int64)
+    return ((_key(pairs) >> 32) * np.uint64(shards) >> 32).astype(np.int64)
 
 
-def _continuation_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a shard, and after how many different words it was seen."""
-    pairs = keys[keys & CONTEXT != CONTEXT] >> WORD_BITS
-    firsts = run_starts(pairs)
-    return pairs[firsts], np.diff(firsts, append=len(pairs))
+def _pack_grams(grams: np.ndarray, values: np.ndarray) -> bytes:
+    """Hashes don't compress, so a packet lists each of its words once and numbers them."""
+    words, numbers = numbered(grams.ravel())
+    numbers = numbers.reshape(grams.shape)
+    order = np.argsort(numbers[1].astype(np.int64) << 32 | numbers[2])
+    return pack_arrays(words, *numbers.take(order, 1), *numbered(values[order]))
 
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    return keys[order[firsts]], np.add.reduceat(values[order], firsts)
+def _unpack_grams(packet: bytes, value_type: type) -> Records:
+    types = (np.int64, np.int32, np.int32, np.int32, value_type, np.int32)
+    words, *numbers, values, places = unpack_arrays(packet, *types)
+    return words[np.stack(numbers)], values[places]
+
+
+def _distinct(grams: np.ndarray) -> Records:
+    """The distinct n-grams, and each n-gram's place among them."""
+    keys, own = np.unique(_key(grams), return_inverse=True)
+    examples = np.zeros(len(keys), np.int64)
+    examples[own] = np.arange(len(own))
+    return grams.take(examples, 1), own
+
+
+def _summed(parts: list[Records]) -> Records:
+    grams, counts = map(np.hstack, zip(*parts))
+    grams, own = _distinct(grams)
+    return grams, np.bincount(own, counts).astype(np.int64)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
     """The value of each key asked for, or 0."""
     if not len(keys):
         return np.zeros(len(asked), values.dtype)
-    places = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    order, places = np.argsort(asked), np.zeros(len(asked), np.int64)
+    places[order] = np.minimum(np.searchsorted(keys, asked[order]), len(keys) - 1)
     return values[places] * (keys[places] == asked)

@@ -1,8 +1,8 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998), kept in shards.
 
 The model grows with its training text and is never collected. To score, each block of documents
-sends its trigrams to the shards that hold their counts, and gets partial sums back. Only tables
-with one entry per word of the bounded vocabulary pass through the application's own process.
+sends its n-grams to the shards that hold their counts, and gets partial sums back. Words are known
+by their hashes, so no vocabulary passes through the application's own process.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import address, whole_text
 from tillhouse.llm.kernels import trigrams
 from tillhouse.llm.kernels.packets import PACKETS
-from tillhouse.llm.kernels.trigrams import LowerOrders, answer, ask, count_trigrams
+from tillhouse.llm.kernels.trigrams import answer, ask, count_trigrams, encode
 from tillhouse.llm.steps import shuffle_partitions, stored
 from tillhouse.sources.scratch import temporary_folder
 
@@ -31,35 +31,26 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 class TrigramModel(NamedTuple):
-    vocabulary: pa.Array
-    lower_orders: LowerOrders
+    bigram_discounts: np.ndarray
+    unseen_probability: float
     shard_count: int
     shards: DataFrame
 
 
-def train(docs: DataFrame, one_in: int = 2_000_000, folder: str | None = None) -> TrigramModel:
+def train(docs: DataFrame, folder: str | None = None) -> TrigramModel:
     """Estimate a model from every `text`, and store its shards below `folder` or in scratch space.
 
     Words are lower-cased and split at ASCII white space; a text is one sentence. The vocabulary is
-    every word that occurs twice or more and makes up at least `one_in` so many running words. No
-    more than `one_in` words can have that share, which bounds what is collected and broadcast.
-
-    Rarer words count as one unknown word, whose probability is shared evenly among them, or
-    gibberish would look likely.
+    every word that occurs, however rare and however long the text. A word that never occurs has
+    only its share of the uniform distribution with which the unigrams are interpolated.
     """
-    if not 0 < one_in < trigrams.CONTEXT - trigrams.FIRST_WORD:
-        raise ValueError("one_in must be from one to two million")
     spark, texts = docs.sparkSession, docs.select(_valid_text())
+    sizes = texts.mapInArrow(trigrams.count_words, "count long")
+    running = sizes.select(F.zeroifnull(F.sum("count"))).first()[0]
+    count = max(shuffle_partitions(spark), running // _WORDS_PER_SHARD)
     with temporary_folder(spark) as scratch:
-        words = texts.mapInArrow(trigrams.count_words, "word string, count long").groupBy("word")
-        words = stored(words.agg(F.sum("count").alias("count")), scratch)
-        distinct, running = words.select(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        vocabulary = _by_frequency(words, least=max(2, -(-running // one_in)))
-        shared = spark.sparkContext.broadcast(vocabulary)
-        count = max(shuffle_partitions(spark), running // _WORDS_PER_SHARD)
-
         counts = stored(
-            texts.mapInArrow(lambda batches: count_trigrams(batches, shared.value, count), PACKETS)
+            texts.mapInArrow(partial(count_trigrams, shards=count), PACKETS)
             .repartitionById(count, "shard")
             .mapInArrow(trigrams.sum_counts, "packet binary, n1 long, n2 long, n3 long, n4 long"),
             scratch,
@@ -69,8 +60,9 @@ def train(docs: DataFrame, one_in: int = 2_000_000, folder: str | None = None) -
         entries = counts.select("packet").mapInArrow(discounted, PACKETS)
         shards = entries.repartitionById(count, "shard").mapInArrow(trigrams.gather_shard, PACKETS)
         shards = stored(shards, folder)
-    lower = _lower_orders(shards, len(vocabulary), unknown_words=max(distinct - len(vocabulary), 1))
-    return TrigramModel(vocabulary, lower, count, shards)
+    with temporary_folder(spark) as scratch:
+        words = stored(_word_statistics(shards, count), scratch)
+        return _with_lower_orders(shards, count, words, folder)
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataFrame:
@@ -89,12 +81,6 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
-def _by_frequency(words: DataFrame, least: int) -> pa.Array:
-    """The words that occur `least` times or more. Common ones get small ids, which pack well."""
-    known = words.where(F.col("count") >= least).toArrow()
-    return known.sort_by([("count", "descending"), ("word", "ascending")])["word"].combine_chunks()
-
-
 def _discounts(seen_once_to_four_times: Sequence[int | None]) -> np.ndarray:
     """What is taken from counts of 0, 1, 2 and more."""
     if all(seen_once_to_four_times):
@@ -105,64 +91,85 @@ def _discounts(seen_once_to_four_times: Sequence[int | None]) -> np.ndarray:
     return np.r_[0, _FALLBACK_DISCOUNTS]
 
 
-def _lower_orders(shards: DataFrame, known_words: int, unknown_words: int) -> LowerOrders:
+def _word_statistics(shards: DataFrame, count: int) -> DataFrame:
+    """For each `word` its `WORD_STATISTICS`, and the `shards` that need its probabilities."""
     names = trigrams.WORD_STATISTICS
-    schema = ", ".join(f"{name} long" for name in ("word", *names))
-    rows = shards.mapInArrow(trigrams.word_statistics, schema).groupBy("word").sum(*names).toArrow()
-    statistics = np.zeros((len(names), trigrams.FIRST_WORD + known_words), np.int64)
-    statistics[:, rows["word"].to_numpy()] = [column.to_numpy() for column in rows.columns[1:]]
-    total, followers, *seen, predecessors = statistics
-
-    discounts = _discounts([times.sum() for times in seen])
-    mass = discounts[1:] @ [seen[0], seen[1], followers - seen[0] - seen[1]]
-    back_off = np.divide(mass, total, out=np.ones(len(total)), where=total > 0)
-
-    # Unigrams are interpolated with the uniform distribution over all but the start mark.
-    taken = _discounts(np.bincount(predecessors, minlength=5)[1:5])[np.minimum(predecessors, 3)]
-    unigram = predecessors - taken + (taken.sum() or 1) / (len(total) - 1)
-    unigram[trigrams.START] = 0
-    return LowerOrders(unigram / unigram.sum(), back_off, total.clip(1), discounts, unknown_words)
+    schema = ", ".join(f"{name} long" for name in ("word", "shard", "home", *names))
+    shares = shards.mapInArrow(partial(trigrams.word_statistics, shards=count), schema)
+    users = F.array_union(F.collect_list("shard"), F.array(F.min("home"))).cast("array<int>")
+    sums = [F.sum(name).alias(name) for name in names]
+    return shares.groupBy("word").agg(*sums, users.alias("shards"))
+
+
+def _with_lower_orders(
+    shards: DataFrame, count: int, words: DataFrame, folder: str | None
+) -> TrigramModel:
+    """Give each shard the unigram probabilities and back-off weights of its own words."""
+    total, followers, n1, n2, n3, n4, predecessors = map(F.col, trigrams.WORD_STATISTICS)
+    rare_pairs, rare_words, continued, size, pairs = words.select(
+        F.array(*map(F.sum, (n1, n2, n3, n4))),
+        F.array(*[F.count_if(predecessors == times) for times in range(1, 5)]),
+        F.count_if(predecessors > 0),
+        F.count("*"),
+        F.sum(predecessors),
+    ).first()
+    discounts = _discounts(rare_pairs)
+    _, once, twice, more = discounts.tolist()
+    mass = once * n1 + twice * n2 + more * (followers - n1 - n2)
+
+    # The uniform distribution covers the words, the end mark and one unseen word.
+    taken = _discounts(rare_words)
+    freed = float(taken[1:] @ [*rare_words[:2], continued - sum(rare_words[:2])])
+    uniform = (freed or 1) / max(size, 2)
+    own = predecessors - F.get(F.lit(taken.tolist()), F.least(predecessors, F.lit(3)).cast("int"))
+    tables = words.select(
+        F.explode("shards").alias("shard"),
+        "word",
+        "total",
+        F.when(total > 0, mass / total).otherwise(1.0).alias("back_off"),
+        (1 + own / uniform).alias("lift"),
+    ).repartitionById(count, "shard")
+    tables = stored(tables.mapInArrow(trigrams.gather_words, "shard int, words binary"), folder)
+    shards = shards.unionByName(tables, allowMissingColumns=True)
+    return TrigramModel(discounts, uniform / (pairs or 1), count, shards)
 
 
 def _score(texts: DataFrame, model: TrigramModel) -> DataFrame:
-    spark, count = texts.sparkSession, model.shard_count
-    vocabulary = spark.sparkContext.broadcast(model.vocabulary)
-    # A broadcast refers to classes by name, so only a plain tuple reaches bare executors.
-    lower = spark.sparkContext.broadcast(tuple(model.lower_orders))
+    spark, count, unseen = texts.sparkSession, model.shard_count, model.unseen_probability
     document = f"{texts.drop('text').schema.toDDL()}, n_words long"
-    schema = f"documents array<struct<{document}>>, requests array<struct<{PACKETS}>>"
+    schema = f"documents array<struct<{document}>>, words binary, loads array<long>"
     with temporary_folder(spark) as scratch:
-        blocks = texts.mapInArrow(lambda batches: ask(batches, vocabulary.value, count), schema)
-        blocks = blocks.withColumn("block", address())
-        # Each request becomes a row, and the first of a block carries its documents.
-        blocks = blocks.select("block", "documents", F.posexplode("requests"))
-        documents = F.when(F.col("pos") == 0, F.col("documents")).alias("documents")
-        requests = stored(blocks.select("block", "col.*", documents), scratch)
+        blocks = texts.mapInArrow(partial(encode, shards=count), schema)
+        blocks = stored(blocks.withColumn("block", address()), scratch)
+        requests = blocks.select("block", "words").mapInArrow(
+            partial(ask, shards=count), f"{PACKETS}, block long"
+        )
+        loads = blocks.select(F.posexplode("loads").alias("shard", "load")).where("load > 0")
         sums = (
-            _beside_shards(requests.drop("documents"), model)
+            _beside_shards(requests, loads, model)
             .mapInArrow(
-                lambda batches: answer(batches, LowerOrders(*lower.value)),
+                partial(answer, discounts=model.bigram_discounts, unseen=unseen),
                 "block long, packet binary",
             )
             .groupBy("block")
-            .applyInArrow(trigrams.sum_answers, "block long, log_probability array<double>")
+            .applyInArrow(trigrams.sum_answers, "block long, weight array<double>")
         )
-        scored = requests.where("documents IS NOT NULL").join(sums, "block")
+        scored = blocks.select("block", "documents").join(sums, "block")
         words = F.col("documents.n_words")
-        perplexity = F.when(words > 0, F.exp(-F.col("log_probability") / (words + 1)))
-        zipped = scored.select(F.inline(F.arrays_zip("documents", "log_probability")))
+        perplexity = F.when(words > 0, F.exp(-F.col("weight") / (words + 1)) / unseen)
+        zipped = scored.select(F.inline(F.arrays_zip("documents", "weight")))
         return stored(zipped.select("documents.*", perplexity.alias("perplexity")))
 
 
-def _beside_shards(requests: DataFrame, model: TrigramModel) -> DataFrame:
+def _beside_shards(requests: DataFrame, loads: DataFrame, model: TrigramModel) -> DataFrame:
     """Partitions that each hold one shard of the model, and then requests for it.
 
     A shard that is asked far more than others, for a very common pair of words, is copied to
     several partitions, which share its requests. The routes that are collected and broadcast have
     one row per shard.
     """
-    loads = requests.groupBy("shard").agg(F.sum(F.octet_length("packet")).alias("bytes")).toArrow()
-    load = loads["bytes"].to_numpy()
+    loads = loads.groupBy("shard").agg(F.sum("load").alias("load")).toArrow()
+    load = loads["load"].to_numpy()
     copies = np.ceil(load * (len(load) / max(2 * load.sum(), 1))).astype(np.int64)
     routes = pa.table(
         {"shard": loads["shard"], "copies": copies, "first": copies.cumsum() - copies}
@@ -173,7 +180,7 @@ def _beside_shards(requests: DataFrame, model: TrigramModel) -> DataFrame:
     return (
         requests.unionByName(model.shards, allowMissingColumns=True)
         .join(F.broadcast(requests.sparkSession.createDataFrame(routes)), "shard")
-        .select("block", "packet", "first", F.explode(copy).alias("copy"))
+        .select("block", "packet", "words", "first", F.explode(copy).alias("copy"))
         .repartitionById(max(int(copies.sum()), 1), (F.col("first") + F.col("copy")).cast("int"))
         .sortWithinPartitions(F.asc_nulls_first("block"))
     )

@@ -12,13 +12,20 @@ from tillhouse.llm.license_templates import TEMPLATES
 from tillhouse.llm.licenses import scan_licenses
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
+def bigrams(text: str) -> list[tuple[str, str]]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
 
 
-def dice(left: set, right: set) -> float:
-    return 2 * len(left & right) / (len(left) + len(right))
+def best_dice(text: str, template: str) -> float:
+    """The highest coefficient of any run of words, by trying them all."""
+    pairs, wanted, best = bigrams(text), set(bigrams(template)), 0.0
+    for start in (at for at, pair in enumerate(pairs) if pair in wanted):
+        shared = 0
+        for size, pair in enumerate(dict.fromkeys(pairs[start:]), 1):
+            shared += pair in wanted
+            best = max(best, 2 * shared / (size + len(wanted)))
+    return best
 
 
 def test_pruning_loses_no_match(spark):
@@ -30,7 +37,7 @@ def test_pruning_loses_no_match(spark):
     ]
     expected = Counter()
     for doc_id, text in enumerate(texts):
-        rank, name = min((-dice(bigrams(text), bigrams(own)), name) for name, own in TEMPLATES)
+        rank, name = min((-best_dice(text, own), name) for name, own in TEMPLATES)
         expected[(doc_id, name, -rank) if -rank >= 0.8 else (doc_id, None, None)] += 1
     found = scan_licenses(documents(spark, enumerate(texts)))
     assert counted(found, "doc_id", "license", "dice") == expected
@@ -56,6 +63,25 @@ def test_files_headers_and_notices_are_found(spark):
     assert rows[2].license == "LicenseRef-All-Rights-Reserved"
 
 
+def test_licences_are_found_in_the_middle_of_a_long_text(spark):
+    cases = [(name, text, gap) for name, text in TEMPLATES for gap in ("\n\n", " ")]
+    texts = [gap.join([prose(1, 400), text.strip(), prose(2, 400)]) for _, text, gap in cases]
+    rows = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [(row.licenses, row.dice) for row in rows] == [([name], 1.0) for name, _, _ in cases]
+
+
+def test_neighbouring_licences_and_holders_hide_none_and_add_none(spark):
+    full = dict(reversed(TEMPLATES))
+    names = ["BSD-3-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-3.0", "MIT"]
+    # The copyright holder is made up.
+    texts = [
+        "\n".join(full[name] for name in names),
+        "Copyright (c) 2020 Ann Example " + " ".join(full["MIT"].split()),
+    ]
+    rows = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [row.licenses for row in rows] == [sorted(set(names)), ["MIT"]]
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_documents_without_a_licence(spark, rows):
     found = counted(scan_licenses(documents(spark, rows)), "doc_id", "license")

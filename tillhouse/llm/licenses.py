@@ -2,7 +2,7 @@
 
 For sets of n and m bigrams that share s, the coefficient is 2s / (n + m). As s is at most the
 smaller size, a template can only reach a threshold t if t / (2 - t) <= m / n <= (2 - t) / t. That
-bound rules out most templates before any set is intersected.
+bound rules out most templates before any set is intersected, and tells how far a passage can reach.
 """
 
 from __future__ import annotations
@@ -12,24 +12,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.corpus import read_once, whole_text
 from tillhouse.llm.license_templates import TEMPLATES
 
 # A copyright line names a holder and a year, which differ between copies of one licence.
 _HOLDER = r"(?m)^[^\w\n©]*+(?:copyright +(?:\(c\)|©|\d{4})|©).*?(?=all rights reserved|$)"
-_BLANK_LINE = r"\n[ \t\r]*+\n"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
+_RECENT = "array<struct<bigram: long, at: int, shared: boolean>>"
+_MATCHES = "array<struct<rank: double, id: string, first: int, last: int>>"
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
     """For each document its `doc_id`, best `license` and `dice`, and all its `licenses`, sorted.
 
-    `templates` are pairs of a licence's name and a text. The whole document, each paragraph and
-    each line is matched to its closest template, if that reaches `threshold`. This finds licence
-    files, comment headers and one-line notices in texts of any length. Case, punctuation, copyright
-    holders and the spelling "licence" make no difference. Ties go to the first name by alphabet.
+    `templates` are pairs of a licence's name and a text. Every run of consecutive words is a
+    passage, wherever lines and paragraphs end, and matches a template if it reaches `threshold`.
+    This finds licence files, comment headers and notices anywhere in texts of any length. Related
+    licences share most of their words, so a match doesn't count if better ones cover half of it.
+    Case, punctuation, copyright holders and the spelling "licence" make no difference. Ties go to
+    the first name by alphabet.
 
     Without a match, as for a null or empty text, `license` and `dice` are null and the list is
     empty. Every row is judged alone and without a shuffle, whatever its id; other columns are
@@ -48,33 +52,31 @@ def scan_licenses(
         ]
     )
 
-    def profile(bigrams: Column) -> Column:
-        in_templates = F.filter(bigrams, lambda bigram: bigram.isin(known))
-        return F.struct(F.size(bigrams).alias("size"), in_templates.alias("known"))
-
-    def closest(passage: Column) -> Column:
-        def dice(shared: Column, template: Column) -> Column:
-            return 2 * shared / (passage["size"] + F.size(template["bigrams"]))
+    def matches_in(bigrams: Column) -> Column:
+        def candidates(present: Column) -> Column:
+            def within_bounds(template: Column) -> Column:
+                def suffices(shared: Column) -> Column:
+                    return _dice(shared, shared, template) >= threshold
 
-        def within_bounds(template: Column) -> Column:
-            most_shared = F.least(F.size(passage["known"]), F.size(template["bigrams"]))
-            return dice(most_shared, template) >= threshold
+                shared = F.size(F.array_intersect(present, template["bigrams"]))
+                return suffices(F.size(present)) & suffices(shared)
 
-        def scored(template: Column) -> Column:
-            shared = F.size(F.array_intersect(passage["known"], template["bigrams"]))
-            return F.struct(
-                (-dice(shared, template)).alias("rank"), template["license"].alias("id")
-            )
+            return F.filter(catalogue, within_bounds)
 
-        return F.array_min(F.transform(F.filter(catalogue, within_bounds), scored))
+        present = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(known)))
+        found = F.transform(
+            read_once(present, candidates), lambda template: _matches(bigrams, template, threshold)
+        )
+        return _best_in_each_place(F.flatten(found))
 
-    passages = F.transform(F.transform(_passages(F.col("paragraphs")), _bigrams), profile)
-    promising = F.filter(passages, lambda passage: F.size(passage["known"]) > 0)
-    matches = F.filter(F.transform(promising, closest), lambda match: -match["rank"] >= threshold)
+    # A notice can follow a holder on the same line, so such lines are also read as they stand.
+    readings = read_once(
+        _normalised(whole_text()), lambda text: F.array_distinct(F.array(text, _no_holders(text)))
+    )
+    matches = F.flatten(F.transform(F.transform(readings, _bigrams), matches_in))
     best = F.array_min("matches")
     return (
-        docs.select("doc_id", _paragraphs(whole_text()).alias("paragraphs"))
-        .select("doc_id", matches.alias("matches"))
+        docs.select("doc_id", matches.alias("matches"))
         .select(
             "doc_id",
             best["id"].alias("license"),
@@ -84,37 +86,88 @@ def scan_licenses(
     )
 
 
-def _paragraphs(text: Column) -> Column:
-    """The normalised text as paragraphs of lines of words."""
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return 2 * shared / (size + F.size(template["bigrams"]))
+
+
+def _matches(bigrams: Column, template: Column, threshold: float) -> Column:
+    """For each place, the passage ending there that is closest to `template`, if close enough.
+
+    A closest passage starts and ends with a bigram of the template. One pass keeps the distinct
+    bigrams seen last, the latest first, so the first n are the set of a passage of size n.
+    """
+    longest = F.ceil(F.size(template["bigrams"]) * ((2 - threshold) / threshold))
+    longest = F.least(longest, F.size(bigrams)).cast("int")
+
+    def placed(bigram: Column, at: Column) -> Column:
+        shared = F.array_contains(template["bigrams"], bigram)
+        return F.struct(bigram.alias("bigram"), at.alias("at"), shared.alias("shared"))
+
+    def closest(recent: Column) -> Column:
+        def scored(size: Column, shared_before: Column) -> Column:
+            return F.struct(
+                (-_dice(shared_before + 1, size, template)).alias("rank"),
+                template["license"].alias("id"),
+                F.element_at(recent, size)["at"].alias("first"),
+                recent[0]["at"].alias("last"),
+            )
+
+        sizes = F.transform(recent, lambda start, index: F.when(start["shared"], index + 1))
+        return F.array_min(F.transform(F.filter(sizes, lambda size: size.isNotNull()), scored))
+
+    def step(state: Column, last: Column) -> Column:
+        def recorded(recent: Column) -> Column:
+            close = F.filter(F.array(closest(recent)), lambda match: -match["rank"] >= threshold)
+            found = F.when(last["shared"], F.concat(state["found"], close))
+            return F.struct(recent.alias("recent"), found.otherwise(state["found"]).alias("found"))
+
+        others = F.filter(state["recent"], lambda earlier: earlier["bigram"] != last["bigram"])
+        return read_once(F.slice(F.concat(F.array(last), others), 1, longest), recorded)
+
+    nothing = F.struct(
+        F.array().cast(_RECENT).alias("recent"), F.array().cast(_MATCHES).alias("found")
+    )
+    return F.aggregate(F.transform(bigrams, placed), nothing, step)["found"]
+
+
+def _best_in_each_place(matches: Column) -> Column:
+    """The matches from the best down, without those that the ones before cover by half or more."""
+
+    def step(kept: Column, match: Column) -> Column:
+        def add_overlap(covered: Column, other: Column) -> Column:
+            first = F.greatest(match["first"], other["first"])
+            return covered + F.greatest(F.least(match["last"], other["last"]) - first + 1, F.lit(0))
+
+        free = 2 * F.aggregate(kept, F.lit(0), add_overlap) <= match["last"] - match["first"]
+        return F.when(free, F.concat(kept, F.array(match))).otherwise(kept)
+
+    return F.aggregate(F.sort_array(matches), F.array().cast(_MATCHES), step)
+
+
+def _normalised(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
 
-    def words(line: Column) -> Column:
-        return F.array_remove(F.split(line, _BETWEEN_WORDS), "")
 
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    paragraphs = F.split(F.regexp_replace(spelled, _HOLDER, "."), _BLANK_LINE)
-    return F.transform(paragraphs, lambda paragraph: F.transform(F.split(paragraph, "\n"), words))
+def _no_holders(text: Column) -> Column:
+    return F.regexp_replace(text, _HOLDER, ".")
 
 
-def _passages(paragraphs: Column) -> Column:
-    """The words of each line, of each paragraph of several lines, and of several paragraphs."""
-    lines = F.flatten(paragraphs)
-    longer = F.filter(paragraphs, lambda paragraph: F.size(paragraph) > 1)
-    whole = F.when(F.size(paragraphs) > 1, F.array(F.flatten(lines))).otherwise(F.array())
-    return F.concat(lines, F.transform(longer, lambda paragraph: F.flatten(paragraph)), whole)
+def _bigrams(text: Column) -> Column:
+    """The pairs of neighbouring words in their order, as 64-bit hashes."""
 
+    def pairs(words: Column) -> Column:
+        count = F.greatest(F.size(words) - 1, F.lit(0))
+        firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+        return F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b))
 
-def _bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words, as 64-bit hashes."""
-    count = F.greatest(F.size(words) - 1, F.lit(0))
-    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
-    return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
+    return read_once(F.array_remove(F.split(text, _BETWEEN_WORDS), ""), pairs)
 
 
 def _template_bigrams(spark: SparkSession, texts: Sequence[str]) -> list[list[int]]:
     """Templates go through the expressions that documents go through, so the two can't differ."""
     sets = F.transform(
         F.lit(list(texts)).cast("array<string>"),
-        lambda text: _bigrams(F.flatten(F.flatten(_paragraphs(text)))),
+        lambda text: F.array_distinct(_bigrams(_no_holders(_normalised(text)))),
     )
     return spark.range(0, 1, numPartitions=1).select(sets).first()[0]
 

@@ -6,6 +6,7 @@ import bz2
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     Stop,
@@ -31,7 +32,8 @@ from tillhouse.plans.migration import import_bronze
 from tillhouse.quality.layout import check_layout
 from tillhouse.quality.lineage import loaded_files
 from tillhouse.quality.values import column_fill
-from tillhouse.sources.landing import landing_manifest
+from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.landing import Landing, landing_manifest
 from tillhouse.sources.landing_tasks import ArrowStore
 from tillhouse.sources.ledger import FileLedger
 from tillhouse.sources.tables import Table
@@ -87,6 +89,29 @@ def test_a_folder_that_only_the_session_can_reach_loads(spark, landing, lake):
     assert outcomes(report) == dict.fromkeys(files, ("loaded", 1)) | {"stores.gz": ("error", 0)}
 
 
+def test_executors_check_compressed_files_that_only_the_session_reaches(
+    spark, landing, monkeypatch
+):
+    packed = bz2.compress(ONE_STORE.encode())
+    # The second file is cut off on purpose; both are made up for the test.
+    write_files(landing, {"a [1].bz2": packed, "b.bz2": packed[:-9]})
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.depot.link./drops", landing.parent.as_uri())
+    folder = Landing(session, f"viewfs://depot/drops/{landing.name}")
+    files, opened_here, open_file = folder.list_files(), [], FileSystem.open
+    monkeypatch.setattr(FileSystem, "open", lambda *args: opened_here.append(1) or open_file(*args))
+
+    def checked():
+        rows = folder.with_headers(files, F.lit(True)).collect()
+        return {row.file_path: (row.header, row.error is None) for row in rows}
+
+    expected = {"a [1].bz2": (["store_id", "region"], True), "b.bz2": (None, False)}
+    assert checked() == expected
+    assert opened_here == []
+    (landing / "b.bz2").unlink()
+    assert checked() == expected
+
+
 def test_every_file_gets_one_outcome_and_a_second_run_appends_nothing(spark, landing, lake):
     files = {
         "day_1/stores.csv": ONE_STORE,

@@ -95,6 +95,14 @@ def read_lines(spark: SparkSession, locations: Mapping[str, str], constants: pa.
     return with_file_constants(lines, locations, constants).where(F.col("value").rlike(_NOT_BLANK))
 
 
+def read_bytes(spark: SparkSession, locations: Mapping[str, str], constants: pa.Table) -> DataFrame:
+    """Each file's bytes as they are stored, as `content` beside the file's constants."""
+    reader = spark.read.format("binaryFile").options(**_ALL_OR_NOTHING)
+    files = reader.load([escape_glob(path) for path in locations.values()])
+    rows = with_file_constants(files, locations, constants)
+    return rows.select(*constants.column_names, "content")
+
+
 def with_file_constants(scan: DataFrame, uris: Collection[str], constants: pa.Table) -> DataFrame:
     """Join the rows of a file scan to their file's constants. A row without any fails the job."""
     table = constants.append_column("_uri", [list(uris)])

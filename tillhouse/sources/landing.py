@@ -10,13 +10,16 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import RETAIL_RULES, EntityRule
 from tillhouse.functions.paths import batch_label, file_name, routed_entity
 from tillhouse.sources import landing_tasks
+from tillhouse.sources.csv_files import failed_file, read_bytes
 from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import no_rows
@@ -26,8 +29,13 @@ cloudpickle.register_pickle_by_value(landing_tasks)
 # Paths that Spark's file sources pass over, and colons, which Hadoop can't open on every disk.
 _CLOSED_TO_SPARK = r"(^|/)[_.][^/]*$|\._COPYING_$|:"
 
+_HEADER_COLUMNS = "header array<string>, has_rows boolean, error string"
+
 FILES_PER_SCAN = 10_000
 
+# Spark hands a task a file's bytes as one value, of which several copies must fit in memory.
+_FETCHED_BYTES = 128 << 20
+
 
 class _SessionStore:
     """A store that is opened with the session's Hadoop settings, which executors' Python lacks."""
@@ -46,7 +54,8 @@ class Landing:
     """A folder that sources drop files into. Files are known by their path relative to it.
 
     Executors list it and read headers through Arrow. Where Arrow lacks the scheme or the
-    credentials, the session's own file system does both instead, one file at a time.
+    credentials, the session's own file system does both instead, one file at a time. There, Spark
+    fetches the compressed files for executors to check, unless their name or size prevents it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -76,9 +85,25 @@ class Landing:
         read to their end; without `verify_all`, only the kinds whose damage Spark might not notice.
         """
         marked = files.withColumn("wanted", wanted & (F.col("size_bytes") > 0))
-        schema = f"{marked.schema.toDDL()}, header array<string>, has_rows boolean, error string"
+        schema = f"{marked.schema.toDDL()}, {_HEADER_COLUMNS}"
         task = partial(landing_tasks.read_headers, verify_all=verify_all)
-        return self._run(task, self._spread(marked), schema).drop("wanted")
+        if not isinstance(self._store, _SessionStore):
+            return self._run(task, self._spread(marked), schema).drop("wanted")
+
+        marked, path = materialize(marked), F.col("file_path")
+        ending = F.lower(F.regexp_extract(path, r"\.[^./]*$", 0))
+        fetched = (
+            F.col("wanted").eqNullSafe(True)
+            & ending.isin(landing_tasks.verified_endings(verify_all))
+            & ~path.rlike(_CLOSED_TO_SPARK)
+            & (F.col("size_bytes") <= _FETCHED_BYTES)
+        )
+        parts = [self._run(task, marked.where(~fetched), schema)]
+        by_path = marked.where(fetched).select("file_path", F.lit(0).alias("modified_micros"))
+        for page in in_arrival_order(by_path.distinct()):
+            headers = self._fetched_headers([file.file_path for file in page], verify_all)
+            parts.append(marked.join(headers, ["file_path", "wanted"]))
+        return reduce(DataFrame.unionByName, parts).drop("wanted")
 
     def locate(self, file_paths: Sequence[str], scratch: str) -> dict[str, str]:
         """Where Spark can read each file, in the given order: the plain path by its encoded URI.
@@ -113,6 +138,21 @@ class Landing:
             return no_rows(self.spark, schema)
         return self.spark.createDataFrame(pa.Table.from_batches(found), schema)
 
+    def _fetched_headers(self, file_paths: Sequence[str], verify_all: bool) -> DataFrame:
+        paths = [f"{self.root}/{path}" for path in file_paths]
+        files = pa.table({"file_path": file_paths, "wanted": [True] * len(paths)})
+        schema = f"file_path string, wanted boolean, {_HEADER_COLUMNS}"
+        try:
+            contents = read_bytes(self.spark, {self._files.uri(p): p for p in paths}, files)
+            task = partial(landing_tasks.read_fetched_headers, verify_all=verify_all)
+            return materialize(contents.mapInArrow(task, schema))
+        except (Py4JJavaError, PySparkException) as error:
+            if not failed_file(error) and "PATH_NOT_FOUND" not in str(error):
+                raise
+        # One file that can't be opened fails the scan; opened one by one, it costs only itself.
+        task = partial(landing_tasks.read_headers, verify_all=verify_all)
+        return self._run(task, self.spark.createDataFrame(files), schema)
+
     def _copy(self, targets: dict[str, str]) -> None:
         if isinstance(self._store, _SessionStore):
             for file_path, target in targets.items():

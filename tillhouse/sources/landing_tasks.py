@@ -76,6 +76,16 @@ class ArrowStore:
         return self._files.open_input_stream(f"{self._root}/{path}", compression=None)
 
 
+class _FetchedFile:
+    """A store of the one file whose bytes Spark has handed to the task."""
+
+    def __init__(self, content: pa.Buffer):
+        self._content = content
+
+    def open(self, path: str) -> BinaryIO:
+        return pa.BufferReader(self._content)
+
+
 def _open_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
@@ -109,6 +119,19 @@ def read_headers(store: Store, batches: Batches, verify_all: bool) -> Batches:
         yield pa.RecordBatch.from_pylist(rows, pa.schema([*batch.schema, *HEADER_SCHEMA]))
 
 
+def read_fetched_headers(batches: Batches, verify_all: bool) -> Batches:
+    """Like `read_headers` for rows that bring their file's bytes as `content`."""
+    for batch in batches:
+        for at, content in enumerate(batch["content"]):
+            file = batch.select(["file_path", "wanted"]).slice(at, 1)
+            yield from read_headers(_FetchedFile(content.as_buffer()), [file], verify_all)
+
+
+def verified_endings(verify_all: bool) -> list[str]:
+    """The endings of the files that are read to their end."""
+    return [ending for ending in _DECODERS if verify_all or ending not in _CHECKED_BY_SPARK]
+
+
 def copy_files(batches: Batches) -> Batches:
     """Copy the file at each row's `source` URI to its `target` URI."""
     for batch in batches:
@@ -126,7 +149,7 @@ def _read_head(store: Store, path: str, verify_all: bool) -> tuple[list[str], bo
         blocks = _DECODERS.get(ending, _plain)(stream)
         lines = list(islice(filter(_NOT_BLANK.search, _lines(blocks)), 2))
         # A compressed file shows only at its end whether it is whole.
-        if ending in _DECODERS and (verify_all or ending not in _CHECKED_BY_SPARK):
+        if ending in verified_endings(verify_all):
             deque(blocks, maxlen=0)
     header_line = lines[0].removesuffix("\r") if lines else ""
     return next(csv.reader([header_line.replace('\\"', '""')])), len(lines) == 2

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.shuffle.sort.bypassMergeThreshold": "1",
         "spark.sql.shuffle.partitions": "8",
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     # Like a cluster, this session tries a failed task again.

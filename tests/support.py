@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import BRONZE_LINEAGE, ENTITIES, INGESTION_TS, Entity
@@ -114,6 +115,21 @@ def final_plan(rows: DataFrame, capsys: pytest.CaptureFixture) -> str:
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run `job`, and return the size of the shuffle files that it has left."""
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in Path(spark.conf.get("spark.local.dir")).glob("*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    earlier = sizes()
+    job()
+    return sum(size for file, size in sizes().items() if file not in earlier)
+
+
 def damage(table: Table) -> None:
     """Leave a table as a write does that is cut off while it swaps the files."""
     FileSystem(table.spark, table.path).make_folder(table.path)

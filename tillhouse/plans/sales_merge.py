@@ -16,10 +16,12 @@ from tillhouse.entities import INGESTION_TS, PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.functions.columns import differs
 from tillhouse.functions.dates import moment, year_month
 from tillhouse.lake import SilverDimension, latest_transactions
-from tillhouse.operators.joins import skew_join
-from tillhouse.operators.upsert import BEFORE, with_before
+from tillhouse.operators.joins import broadcast_if_small, skew_join
+from tillhouse.operators.ranking import settle_repeats
+from tillhouse.operators.upsert import BEFORE
 from tillhouse.plans.marts import price_sales
 from tillhouse.session import concurrently
+from tillhouse.sources.scratch import temporary_folder
 from tillhouse.sources.tables import PART, Table
 
 CHANGED_RUN = "changed_run"
@@ -53,16 +55,19 @@ def merge_sales(
         if sales.table.read_note(_IN_STEP):
             stored = sales.rivals(stored, incoming).union(_outdated(stored, dimensions))
         sales.table.write_note(_IN_STEP, "")
-        rivals = with_before(stored).select(*incoming.columns, BEFORE)
-        contenders = rivals.unionByName(incoming, allowMissingColumns=True)
-        winners = sales.latest(contenders, **{BEFORE: F.max(BEFORE)})
         former = F.struct(*[f"{BEFORE}.{name}" for name in _COMPARED])
         changed = F.isnull(BEFORE) | differs(former, F.struct(*_COMPARED))
         changed_run = F.when(changed, run).otherwise(F.col(f"{BEFORE}.{CHANGED_RUN}"))
-        priced = price_sales(winners, products, stores, INGESTION_TS, BEFORE)
-        sales.store_changes(priced.withColumn(CHANGED_RUN, changed_run))
+        with temporary_folder(spark) as scratch:
+            contenders, new = sales.contest(stored, incoming, incoming, scratch)
+            winners = sales.latest(contenders, **{BEFORE: F.max(BEFORE)})
+            priced = price_sales(winners, products, stores, INGESTION_TS, BEFORE)
+            new = price_sales(new, products, stores, INGESTION_TS)
+            sales.store_changes(
+                priced.withColumn(CHANGED_RUN, changed_run), new.withColumn(CHANGED_RUN, F.lit(run))
+            )
     else:
-        first = sales.filed(sales.latest(incoming))
+        first = sales.filed(settle_repeats(incoming, sales.key, sales.latest))
         sales.table.create(_first_priced(first, products, stores, run), sales.key)
     concurrently(spark, [partial(table.replace, rows) for table, rows in dimensions.items()])
     sales.table.write_note(_IN_STEP, f"after run {run}")
@@ -100,5 +105,5 @@ def _outdated(stored: DataFrame, dimensions: dict[Table, DataFrame]) -> DataFram
         both = current.join(copy.read(schema=current.schema).toDF(key, "_former"), key, "full")
         flags.append(f"_new_{value}")
         changed = both.where(differs(value, "_former")).select(key, F.lit(True).alias(flags[-1]))
-        flagged = skew_join(flagged, changed, [key], "left")
+        flagged = skew_join(flagged, broadcast_if_small(changed), [key], "left")
     return flagged.where(F.coalesce(*flags)).drop(*flags)

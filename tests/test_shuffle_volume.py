@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import shuffled_bytes, tuples, write_bronze
 from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
+from tillhouse.lake import SilverDimension
 from tillhouse.operators import key_filter
 from tillhouse.operators.ranking import latest_per_key, settle_repeats
 from tillhouse.plans.sales_merge import merge_sales
@@ -67,3 +68,13 @@ def test_merged_sales_are_written_and_read_without_a_full_shuffle(spark, monkeyp
         assert tuples(counts) == [(1, 1, 3920), (2, 1, 4000), (2, 2, 80)]
 
     assert shuffled_bytes(spark, merge) < FEW_BYTES
+
+
+def test_a_rebuilt_history_shuffles_its_deliveries_once(spark, lake, tmp_path):
+    chance = random.Random(2)
+    stores = [(1 + n % 2, f"S{n // 2}", chance.randbytes(500).hex()) for n in range(2000)]
+    typed = Views(spark, write_bronze(tmp_path, stores=[*stores, (1, "S0", "z")])).typed(STORES)
+    history = SilverDimension(spark, lake.silver, STORES).history
+    assert shuffled_bytes(spark, lambda: history.rebuild(typed)) < 1500 * len(stores)
+    versions = history.table.read()
+    assert (versions.count(), versions.where("store_name = 'z'").count()) == (2000, 1)

@@ -12,8 +12,12 @@ from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.lake import SilverDimension
 from tillhouse.operators import key_filter
 from tillhouse.operators.ranking import latest_per_key, settle_repeats
+from tillhouse.plans.gold import refresh_gold
+from tillhouse.plans.migration import import_bronze
 from tillhouse.plans.sales_merge import merge_sales
+from tillhouse.plans.silver import update_silver
 from tillhouse.plans.views import Views
+from tillhouse.quality.audit import audit_lake
 from tillhouse.sources import tables
 from tillhouse.sources.tables import Table
 
@@ -78,3 +82,18 @@ def test_a_rebuilt_history_shuffles_its_deliveries_once(spark, lake, tmp_path):
     assert shuffled_bytes(spark, lambda: history.rebuild(typed)) < 1500 * len(stores)
     versions = history.table.read()
     assert (versions.count(), versions.where("store_name = 'z'").count()) == (2000, 1)
+
+
+@pytest.fixture
+def built(spark, lake, export):
+    import_bronze(spark, export, lake.root)
+    update_silver(spark, lake.bronze, lake.silver)
+    refresh_gold(spark, lake.silver, lake.gold)
+    return lake
+
+
+def test_an_audit_shuffles_few_sales(spark, built):
+    def audit():
+        assert tuples(audit_lake(spark, built.root), "in_step") == [(True,)] * 8
+
+    assert shuffled_bytes(spark, audit) < FEW_BYTES

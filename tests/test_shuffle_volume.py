@@ -7,11 +7,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import shuffled_bytes, tuples, write_bronze
+from tests.support import data_files, rows_in, shuffled_bytes, tuples, write_bronze
 from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.lake import SilverDimension
 from tillhouse.operators import key_filter
 from tillhouse.operators.ranking import latest_per_key, settle_repeats
+from tillhouse.plans import compaction
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.migration import import_bronze
 from tillhouse.plans.sales_merge import merge_sales
@@ -19,7 +20,7 @@ from tillhouse.plans.silver import update_silver
 from tillhouse.plans.views import Views
 from tillhouse.quality.audit import audit_lake
 from tillhouse.sources import tables
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import PART, Table
 
 SALES = 8000
 
@@ -97,3 +98,13 @@ def test_an_audit_shuffles_few_sales(spark, built):
         assert tuples(audit_lake(spark, built.root), "in_step") == [(True,)] * 8
 
     assert shuffled_bytes(spark, audit) < FEW_BYTES
+
+
+def test_compaction_bounds_the_rows_that_a_task_sorts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(compaction, "TARGET_FILE_ROWS", 5000)
+    table = Table(spark, str(tmp_path), "things")
+    table.replace(spark.range(40_000).repartition(2).withColumn(PART, F.lit(1)))
+    assert compaction.compact(table, ["id"]) == [1]
+    sizes = [rows_in([file]) for file in data_files(table.path)]
+    assert sum(sizes) == 40_000 and max(sizes) < 7500
+    assert compaction.compact(table, ["id"]) == []

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, SparkSession, Window
@@ -20,6 +21,9 @@ logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A task sorts the rows of a file, which can take twenty times its bytes in memory.
+TARGET_FILE_ROWS = 2_000_000
+
 
 def compact_silver(spark: SparkSession, silver: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Compact the transactions and the three histories. No row changes.
@@ -60,10 +64,14 @@ def compact(
     if not sizes:
         return []
     parts = table.unfolded_parts()
+    counts = Counter(dict(table.read_with_part().groupBy(PART).count().collect()))
+
+    def files_needed(chosen: Collection[int]) -> int:
+        by_bytes = sum(sizes[part].bytes for part in chosen) / file_bytes
+        return math.ceil(max(by_bytes, sum(counts[part] for part in chosen) / TARGET_FILE_ROWS))
+
     # A task's range can reach into the neighbouring parts, which then have one more file.
-    parts |= {
-        p for p, size in sizes.items() if size.files > 2 * math.ceil(size.bytes / file_bytes) + 1
-    }
+    parts |= {part for part, size in sizes.items() if size.files > 2 * files_needed([part]) + 1}
     parts |= _disordered_parts(table, set(sizes) - parts, key, part_of)
     if not parts:
         return []
@@ -71,7 +79,7 @@ def compact(
     if filing:
         parts |= set(distinct_parts(table.read(parts).withColumns(filing)))
     logger.info("compacting parts %s of %s", sorted(parts), table.name)
-    tasks = math.ceil(sum(sizes[part].bytes for part in parts & set(sizes)) / file_bytes)
+    tasks = files_needed(parts & set(sizes))
     rows = table.read_with_part(parts).withColumns(filing).repartitionByRange(tasks, PART, *key)
     table.replace_parts(rows.sortWithinPartitions(PART, *key), parts)
     return sorted(parts)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import data_files, rows_in, shuffled_bytes, tuples, write_bronze
@@ -13,12 +15,14 @@ from tillhouse.lake import SilverDimension
 from tillhouse.operators import key_filter
 from tillhouse.operators.ranking import latest_per_key, settle_repeats
 from tillhouse.plans import compaction
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.migration import import_bronze
 from tillhouse.plans.sales_merge import merge_sales
 from tillhouse.plans.silver import update_silver
 from tillhouse.plans.views import Views
 from tillhouse.quality.audit import audit_lake
+from tillhouse.session import concurrently
 from tillhouse.sources import tables
 from tillhouse.sources.tables import PART, Table
 
@@ -108,3 +112,28 @@ def test_compaction_bounds_the_rows_that_a_task_sorts(spark, monkeypatch, tmp_pa
     sizes = [rows_in([file]) for file in data_files(table.path)]
     assert sum(sizes) == 40_000 and max(sizes) < 7500
     assert compaction.compact(table, ["id"]) == []
+
+
+def test_parts_are_written_unsorted_and_the_setting_is_restored(spark, configure, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    configure({setting: "0"})
+    in_task = F.udf(lambda: TaskContext.get().getLocalProperty(setting))
+    rows = spark.range(1).select(in_task().alias("writers"), F.lit(1).alias(PART))
+    targets = [Table(spark, str(tmp_path), name) for name in "abc"]
+    concurrently(spark, [partial(table.replace, rows) for table in targets])
+    targets[0].replace_parts(rows, [1])
+    assert [tuples(table.read()) for table in targets] == [[("6",)]] * 3
+    assert spark.conf.get(setting) == "0"
+
+
+@pytest.fixture
+def large_lookups(configure):
+    """Plan as if every table were too large for Spark to broadcast of its own accord."""
+    names = ("autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold")
+    configure({f"spark.sql.{name}": "1" for name in names})
+
+
+def test_an_erasure_shuffles_no_sales(spark, built, large_lookups):
+    people = spark.createDataFrame([("C1",)], "customer_id string")
+    assert shuffled_bytes(spark, lambda: erase_customers(spark, built.root, people)) < FEW_BYTES
+    assert tuples(Table(spark, built.gold, "sales").read(), "customer_id") == [(None,)] * SALES

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS, INGESTION_TS, TRANSACTIONS
 from tillhouse.functions.dates import moment
 from tillhouse.lake import Lake, SilverDimension, raw_rows, raw_table, refuse_streamed
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import broadcast_if_small, skew_join
 from tillhouse.operators.summaries import IS_ROW, grouped_by_name
 from tillhouse.plans.gate import PUBLISHED, QUARANTINED
 from tillhouse.session import concurrently
@@ -74,7 +74,7 @@ def erase_customers(spark: SparkSession, lake: str, customers: DataFrame) -> Dat
     rows_before = {}
     with temporary_folder(spark) as scratch:
         people = customers.select(_person().alias(_PERSON), F.lit(True).alias(_ERASED)).distinct()
-        people = materialize(people, scratch)
+        people = broadcast_if_small(materialize(people, scratch))
         if not people.isEmpty():
             FileSystem(spark, lake).write_text(f"{layers.bronze}/{_NOTE}", "")
         for step in (edits, {raw: _without_rows}):

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import data_files, rows_in, shuffled_bytes, tuples, write_bronze
+from tillhouse.analytics.customers import customer_value
 from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.lake import SilverDimension
 from tillhouse.operators import key_filter
@@ -137,3 +138,10 @@ def test_an_erasure_shuffles_no_sales(spark, built, large_lookups):
     people = spark.createDataFrame([("C1",)], "customer_id string")
     assert shuffled_bytes(spark, lambda: erase_customers(spark, built.root, people)) < FEW_BYTES
     assert tuples(Table(spark, built.gold, "sales").read(), "customer_id") == [(None,)] * SALES
+
+
+def test_customer_value_shuffles_few_sales(spark, export):
+    def report():
+        assert tuples(customer_value(spark, export), "sale_count", "total_sales") == [(8000, 16160)]
+
+    assert shuffled_bytes(spark, report) < FEW_BYTES

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import data_files, rows_in, shuffled_bytes, tuples, write_bronze
 from tillhouse.analytics.customers import customer_value
 from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
-from tillhouse.lake import SilverDimension
+from tillhouse.lake import SilverDimension, raw_table
 from tillhouse.operators import key_filter
 from tillhouse.operators.ranking import latest_per_key, settle_repeats
 from tillhouse.plans import compaction
@@ -24,8 +24,9 @@ from tillhouse.plans.silver import update_silver
 from tillhouse.plans.views import Views
 from tillhouse.quality.audit import audit_lake
 from tillhouse.session import concurrently
-from tillhouse.sources import tables
+from tillhouse.sources import scratch, tables
 from tillhouse.sources.tables import PART, Table
+from tillhouse.streaming.silver import stream_transactions
 
 SALES = 8000
 
@@ -145,3 +146,23 @@ def test_customer_value_shuffles_few_sales(spark, export):
         assert tuples(customer_value(spark, export), "sale_count", "total_sales") == [(8000, 16160)]
 
     assert shuffled_bytes(spark, report) < FEW_BYTES
+
+
+def test_several_tasks_share_a_large_file(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "ROW_GROUP_BYTES", 100_000)
+    configure({"spark.sql.files.maxPartitionBytes": "100000"})
+    table = Table(spark, str(tmp_path), "things")
+    table.append(spark.range(100_000, numPartitions=1).select(F.xxhash64("id").alias("key")))
+    assert table.read().select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_stream_of_transactions_shuffles_few_of_them(spark, lake, export):
+    raw = Views(spark, export).raw(TRANSACTIONS)
+
+    def stream():
+        for batches in ("snapshot_batch <> 'day_1'", "snapshot_batch = 'day_1'"):
+            raw_table(spark, lake.bronze, TRANSACTIONS.name).append(raw.where(batches))
+            stored = stream_transactions(spark, lake.bronze, lake.silver)
+        assert tuples(stored.groupBy("quantity").count()) == [(1, 7920), (2, 80)]
+
+    assert shuffled_bytes(spark, stream) < FEW_BYTES

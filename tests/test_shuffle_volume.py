@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import data_files, rows_in, shuffled_bytes, tuples, write_bronze
 from tillhouse.analytics.customers import customer_value
 from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
-from tillhouse.lake import SilverDimension, raw_table
+from tillhouse.lake import SilverDimension, latest_transactions, raw_table
 from tillhouse.operators import key_filter
 from tillhouse.operators.ranking import latest_per_key, settle_repeats
 from tillhouse.plans import compaction
@@ -166,3 +166,8 @@ def test_a_stream_of_transactions_shuffles_few_of_them(spark, lake, export):
         assert tuples(stored.groupBy("quantity").count()) == [(1, 7920), (2, 80)]
 
     assert shuffled_bytes(spark, stream) < FEW_BYTES
+
+
+def test_a_silver_build_shuffles_few_transactions(spark, lake, export):
+    assert shuffled_bytes(spark, lambda: update_silver(spark, export, lake.silver)) < FEW_BYTES
+    assert latest_transactions(spark, lake.silver).table.read().count() == SALES

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -171,3 +172,12 @@ def test_a_stream_of_transactions_shuffles_few_of_them(spark, lake, export):
 def test_a_silver_build_shuffles_few_transactions(spark, lake, export):
     assert shuffled_bytes(spark, lambda: update_silver(spark, export, lake.silver)) < FEW_BYTES
     assert latest_transactions(spark, lake.silver).table.read().count() == SALES
+
+
+def test_a_large_upsert_shuffles_few_stored_rows(spark, lake, export, large_lookups):
+    latest = replace(latest_transactions(spark, lake.silver), max_broadcast_keys=0)
+    typed, is_first = Views(spark, export).typed(TRANSACTIONS), F.col("snapshot_batch") == "day_1"
+    latest.upsert_run(typed.where(is_first), 1)
+    assert shuffled_bytes(spark, lambda: latest.upsert_run(typed.where(~is_first), 2)) < FEW_BYTES
+    counts = latest.table.read().groupBy("inserted_run", "last_run").count()
+    assert tuples(counts) == [(1, 1, 3920), (1, 2, 80), (2, 2, 4000)]

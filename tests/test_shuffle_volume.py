@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, rows_in, shuffled_bytes, tuples, write_bronze
 from tillhouse.analytics.customers import customer_value
+from tillhouse.analytics.sales import sales_restatement
 from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.lake import SilverDimension, latest_transactions, raw_table
 from tillhouse.operators import key_filter
@@ -181,3 +183,11 @@ def test_a_large_upsert_shuffles_few_stored_rows(spark, lake, export, large_look
     assert shuffled_bytes(spark, lambda: latest.upsert_run(typed.where(~is_first), 2)) < FEW_BYTES
     counts = latest.table.read().groupBy("inserted_run", "last_run").count()
     assert tuples(counts) == [(1, 1, 3920), (1, 2, 80), (2, 2, 4000)]
+
+
+def test_a_restatement_shuffles_few_sales(spark, export):
+    def report():
+        restated = sales_restatement(spark, export, date(2026, 1, 3))
+        assert tuples(restated, "corrected", "old_net", "new_net") == [(True, 2, 4)] * 80
+
+    assert shuffled_bytes(spark, report) < FEW_BYTES

@@ -11,6 +11,7 @@ from tillhouse.cutoffs import LAST_PUBLICATION
 from tillhouse.entities import INGESTION_TS, PRODUCTS, STORES, TRANSACTIONS, Entity
 from tillhouse.functions.columns import differs, in_cents
 from tillhouse.functions.dates import moment, month_start
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.temporal import join_as_of
 from tillhouse.plans.marts import (
@@ -64,11 +65,18 @@ def sales_restatement(
 
 
 def _old_and_new(deliveries: DataFrame, cutoff: date) -> DataFrame:
-    """Each transaction as it stood at `cutoff` and as it stands now, without a self-join."""
-    delivery = F.struct(INGESTION_TS, F.struct(*TRANSACTIONS.attributes).alias("state"))
+    """Each transaction as it stood at `cutoff` and as it stands now.
+
+    One that was sent only once is the same at both times, and is not shuffled.
+    """
+    state = F.struct(*TRANSACTIONS.attributes)
+    delivery = F.struct(INGESTION_TS, state.alias("state"))
     was_loaded = F.col(INGESTION_TS) < moment(cutoff)
+    deliveries = deliveries.where(F.isnotnull(TRANSACTIONS.key))
+    repeated = KeyFilter.of_repeated(deliveries, TRANSACTIONS.key)
+    sent_once = repeated.others(deliveries, TRANSACTIONS.key).where(was_loaded)
     return (
-        deliveries.where(F.isnotnull(TRANSACTIONS.key))
+        repeated.passing(deliveries, TRANSACTIONS.key)
         .select(TRANSACTIONS.key, delivery.alias("delivery"), was_loaded.alias("was_loaded"))
         .groupBy(TRANSACTIONS.key)
         .agg(
@@ -76,6 +84,7 @@ def _old_and_new(deliveries: DataFrame, cutoff: date) -> DataFrame:
             F.max("delivery")["state"].alias("new"),
         )
         .where(F.isnotnull("old"))
+        .union(sent_once.select(TRANSACTIONS.key, state.alias("old"), state.alias("new")))
     )
 
 

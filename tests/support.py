@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -14,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +117,7 @@ def final_plan(rows: DataFrame, capsys: pytest.CaptureFixture) -> str:
 
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
-    """Run `job`, and return the size of the shuffle files that it has left."""
+    """Run `job`, and return the size of the shuffle files that it writes."""
 
     def sizes() -> dict[Path, int]:
         found = {}
@@ -125,9 +126,14 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
                 found[file] = file.stat().st_size
         return found
 
-    earlier = sizes()
-    job()
-    return sum(size for file, size in sizes().items() if file not in earlier)
+    # Spark removes a shuffle whenever it is garbage collected, so the files are watched meanwhile.
+    earlier, seen = sizes(), {}
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job))
+        while wait([running], timeout=0.02).not_done:
+            seen |= sizes()
+    running.result()
+    return sum(size for file, size in (seen | sizes()).items() if file not in earlier)
 
 
 def damage(table: Table) -> None:

@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import data_files, rows_in, shuffled_bytes, tuples, write_bronze
+from tests.support import data_files, rows_in, shuffled_bytes, tuples, write_bronze, write_files
 from tillhouse.analytics.customers import customer_value
 from tillhouse.analytics.sales import sales_restatement
 from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
@@ -22,6 +22,7 @@ from tillhouse.plans import compaction
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.migration import import_bronze
+from tillhouse.plans.reload import reload_rewritten_files
 from tillhouse.plans.sales_merge import merge_sales
 from tillhouse.plans.silver import update_silver
 from tillhouse.plans.views import Views
@@ -171,6 +172,15 @@ def test_a_stream_of_transactions_shuffles_few_of_them(spark, lake, export):
     assert shuffled_bytes(spark, stream) < FEW_BYTES
 
 
+def test_a_reload_shuffles_few_sales(spark, lake, export, tmp_path):
+    import_bronze(spark, export, lake.root)
+    files = {"lake/landing/day_1/stores.csv": "store_id,store_name,city,region\nS1,Corner,Ayr,West"}
+    landing = write_files(tmp_path / "landing", files)
+    shuffled = shuffled_bytes(spark, lambda: reload_rewritten_files(spark, landing, lake.root))
+    assert tuples(Table(spark, lake.gold, "sales").read(), "region") == [("West",)] * SALES
+    assert shuffled < FEW_BYTES
+
+
 def test_a_silver_build_shuffles_few_transactions(spark, lake, export):
     assert shuffled_bytes(spark, lambda: update_silver(spark, export, lake.silver)) < FEW_BYTES
     assert latest_transactions(spark, lake.silver).table.read().count() == SALES

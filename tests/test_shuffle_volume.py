@@ -11,7 +11,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import data_files, rows_in, shuffled_bytes, tuples, write_bronze, write_files
+from tests.support import (
+    Stop,
+    data_files,
+    rows_in,
+    shuffled_bytes,
+    stop_after,
+    tuples,
+    write_bronze,
+    write_files,
+)
 from tillhouse.analytics.customers import customer_value
 from tillhouse.analytics.sales import sales_restatement
 from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
@@ -21,6 +30,7 @@ from tillhouse.operators.ranking import latest_per_key, settle_repeats
 from tillhouse.plans import compaction
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.gold import refresh_gold
+from tillhouse.plans.medallion import run_medallion
 from tillhouse.plans.migration import import_bronze
 from tillhouse.plans.reload import reload_rewritten_files
 from tillhouse.plans.sales_merge import merge_sales
@@ -201,3 +211,16 @@ def test_a_restatement_shuffles_few_sales(spark, export):
         assert tuples(restated, "corrected", "old_net", "new_net") == [(True, 2, 4)] * 80
 
     assert shuffled_bytes(spark, report) < FEW_BYTES
+
+
+def test_a_restarted_run_shuffles_few_sales(spark, lake, export, tmp_path):
+    import_bronze(spark, export, lake.root)
+    landing = write_files(tmp_path / "landing", {})
+
+    def run():
+        with pytest.raises(Stop):
+            run_medallion(spark, landing, lake.root, on_stored=stop_after("bronze"))
+        run_medallion(spark, landing, lake.root)
+
+    assert shuffled_bytes(spark, run) < FEW_BYTES
+    assert Table(spark, lake.gold, "sales").read().count() == SALES

@@ -40,6 +40,7 @@ from tillhouse.quality.audit import audit_lake
 from tillhouse.session import concurrently
 from tillhouse.sources import scratch, tables
 from tillhouse.sources.tables import PART, Table
+from tillhouse.streaming.gold import stream_top_region
 from tillhouse.streaming.silver import stream_transactions
 
 SALES = 8000
@@ -224,3 +225,14 @@ def test_a_restarted_run_shuffles_few_sales(spark, lake, export, tmp_path):
 
     assert shuffled_bytes(spark, run) < FEW_BYTES
     assert Table(spark, lake.gold, "sales").read().count() == SALES
+
+
+def test_the_streamed_ranking_shuffles_few_sales(spark, lake, export):
+    import_bronze(spark, export, lake.root)
+    products, stores = dimensions(Views(spark, export))
+
+    def stream():
+        ranking = stream_top_region(spark, lake.bronze, products, stores, lake.gold)
+        assert tuples(ranking) == [(date(2026, 1, 1), "North", 16160)]
+
+    assert shuffled_bytes(spark, stream) < FEW_BYTES

@@ -33,6 +33,7 @@ from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.medallion import run_medallion
 from tillhouse.plans.migration import import_bronze
 from tillhouse.plans.reload import reload_rewritten_files
+from tillhouse.plans.rollback import withdraw_batch
 from tillhouse.plans.sales_merge import merge_sales
 from tillhouse.plans.silver import update_silver
 from tillhouse.plans.views import Views
@@ -236,3 +237,9 @@ def test_the_streamed_ranking_shuffles_few_sales(spark, lake, export):
         assert tuples(ranking) == [(date(2026, 1, 1), "North", 16160)]
 
     assert shuffled_bytes(spark, stream) < FEW_BYTES
+
+
+def test_a_withdrawal_shuffles_few_other_deliveries(spark, built, large_lookups):
+    assert shuffled_bytes(spark, lambda: withdraw_batch(spark, built.root, "day_3")) < FEW_BYTES
+    stored = latest_transactions(spark, built.silver).table.read()
+    assert tuples(stored, "quantity") == [(1,)] * SALES

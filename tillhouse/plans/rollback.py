@@ -20,6 +20,7 @@ from tillhouse.lake import (
 )
 from tillhouse.operators.conform import conform
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.upsert import LatestRows
 from tillhouse.plans.silver import update_silver
 from tillhouse.session import concurrently
@@ -93,6 +94,7 @@ class Withdrawal:
         if not count:
             return 0
         candidates = deliveries.where(~self._is_faulty & latest.key_within(least, greatest))
+        candidates = KeyFilter.of(withdrawn, "_key").passing(candidates, latest.key)
         others = candidates.join(withdrawn, F.equal_null(latest.key, "_key"), "semi")
         restored = materialize(latest.latest(others), self._scratch)
         latest.table.supersede(withdrawn.withColumnRenamed("_key", latest.key), restored)

@@ -25,6 +25,7 @@ from tillhouse.analytics.customers import customer_value
 from tillhouse.analytics.sales import sales_restatement
 from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.lake import SilverDimension, latest_transactions, raw_table
+from tillhouse.models.lapse import customer_lapse_prediction
 from tillhouse.operators import key_filter
 from tillhouse.operators.ranking import latest_per_key, settle_repeats
 from tillhouse.plans import compaction
@@ -243,3 +244,10 @@ def test_a_withdrawal_shuffles_few_other_deliveries(spark, built, large_lookups)
     assert shuffled_bytes(spark, lambda: withdraw_batch(spark, built.root, "day_3")) < FEW_BYTES
     stored = latest_transactions(spark, built.silver).table.read()
     assert tuples(stored, "quantity") == [(1,)] * SALES
+
+
+def test_lapse_prediction_shuffles_few_sales(spark, export):
+    def predict():
+        assert tuples(customer_lapse_prediction(spark, export), "customer_id") == [("C1",)]
+
+    assert shuffled_bytes(spark, predict) < FEW_BYTES

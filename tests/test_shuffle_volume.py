@@ -22,7 +22,7 @@ from tests.support import (
     write_files,
 )
 from tillhouse.analytics.customers import customer_value
-from tillhouse.analytics.sales import sales_restatement
+from tillhouse.analytics.sales import sales_restatement, sales_rollup
 from tillhouse.entities import PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.lake import SilverDimension, latest_transactions, raw_table
 from tillhouse.models.lapse import customer_lapse_prediction
@@ -251,3 +251,10 @@ def test_lapse_prediction_shuffles_few_sales(spark, export):
         assert tuples(customer_lapse_prediction(spark, export), "customer_id") == [("C1",)]
 
     assert shuffled_bytes(spark, predict) < FEW_BYTES
+
+
+def test_the_rollup_shuffles_few_sales(spark, export):
+    def report():
+        assert tuples(sales_rollup(spark, export), "sale_count", "units") == [(8000, 8080)] * 4
+
+    assert shuffled_bytes(spark, report) < FEW_BYTES

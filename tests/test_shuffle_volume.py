@@ -30,6 +30,7 @@ from tillhouse.operators import key_filter
 from tillhouse.operators.ranking import latest_per_key, settle_repeats
 from tillhouse.plans import compaction
 from tillhouse.plans.erasure import erase_customers
+from tillhouse.plans.gate import gate_sales
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.medallion import run_medallion
 from tillhouse.plans.migration import import_bronze
@@ -258,3 +259,13 @@ def test_the_rollup_shuffles_few_sales(spark, export):
         assert tuples(sales_rollup(spark, export), "sale_count", "units") == [(8000, 8080)] * 4
 
     assert shuffled_bytes(spark, report) < FEW_BYTES
+
+
+def test_the_gate_compares_few_published_sales(spark, built, large_lookups):
+    sales = Table(spark, built.gold, "sales").read()
+    gate_sales(sales.withColumn("quantity", F.nullif("quantity", F.lit(2))), built.gold)
+
+    def gate():
+        assert tuples(gate_sales(sales, built.gold), "outcome") == [("released",)] * 80
+
+    assert shuffled_bytes(spark, gate) < FEW_BYTES

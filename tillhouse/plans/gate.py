@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import TRANSACTIONS
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table, no_rows
@@ -49,6 +50,9 @@ def gate_sales(
         .when(F.col("_known") & ~was_held, "recalled")
         .otherwise("held")
     )
+    ids = before.where(was_held).select("_id").union(after.where(is_held).select(TRANSACTIONS.key))
+    ever_held = KeyFilter.of(ids, "_id")
+    before, after = ever_held.passing(before, "_id"), ever_held.passing(after, TRANSACTIONS.key)
     both = before.join(after, F.equal_null("_id", TRANSACTIONS.key), "full")
     return both.where(was_held | is_held).select(
         F.coalesce(TRANSACTIONS.key, "_id").alias(TRANSACTIONS.key),

@@ -269,3 +269,10 @@ def test_the_gate_compares_few_published_sales(spark, built, large_lookups):
         assert tuples(gate_sales(sales, built.gold), "outcome") == [("released",)] * 80
 
     assert shuffled_bytes(spark, gate) < FEW_BYTES
+
+
+def test_a_daily_run_shuffles_few_sales(spark, lake, export, tmp_path):
+    import_bronze(spark, export, lake.root)
+    landing = write_files(tmp_path / "landing", {"day_4/transactions.csv": "transaction_id\nT1"})
+    assert shuffled_bytes(spark, lambda: run_medallion(spark, landing, lake.root)) < FEW_BYTES
+    assert Table(spark, lake.gold, "sales").read().count() == SALES + 1

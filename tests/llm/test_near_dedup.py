@@ -69,6 +69,21 @@ def test_a_large_group_of_near_copies_is_joined_through_its_leading_blocks(spark
     assert_extras_unchanged(kept)
 
 
+def test_no_join_repeats_the_members_of_a_leading_block(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_BLOCK_BYTES", 50_000)
+    join, sizes = near_dedup.skew_join, []
+
+    def counted_join(*arguments):
+        joined = join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(near_dedup, "skew_join", counted_join)
+    rows = [(i, f"{prose(1, 100)} {i}") for i in range(400)]
+    assert counted(near_duplicates(documents(spark, rows)), "component_id") == {(0,): 400}
+    assert max(sizes) <= len(rows) * Similarity().bands
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize("edits", [0, 10, 60, 200])
 def test_corrected_estimates_are_unbiased(bits, edits):

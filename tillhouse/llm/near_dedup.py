@@ -137,12 +137,22 @@ def _in_blocks(members: DataFrame, suspects: DataFrame) -> DataFrame:
 def _links(
     placed: DataFrame, meetings: DataFrame, suspects: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Compare the members of each `bucket` in a `block` with those in an `other` block."""
+    """Compare the members of each `bucket` in a `block` with those in an `other` block.
+
+    A block's members in a bucket are joined as one list. Near copies share most of their buckets,
+    and a node gets its seat in a cell once, not once for each of them.
+    """
     cell = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("cell")
     calls = meetings.select("bucket", cell, F.explode(F.array("block", "other")).alias("block"))
-    seats = skew_join(calls.distinct(), placed, ["bucket", "block"], "inner").select("cell", "node")
+    lists = placed.groupBy("bucket", "block").agg(F.collect_set("node").alias("nodes"))
+    seats = (
+        skew_join(calls.distinct(), lists, ["bucket", "block"], "inner")
+        .groupBy("cell", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
+        .select("cell", F.explode("nodes").alias("node"))
+    )
     return (
-        skew_join(seats.distinct(), suspects, ["node"], "inner")
+        skew_join(seats, suspects, ["node"], "inner")
         .select("cell", "node", "component", "buckets", "signature", "text")
         .repartition(shuffle_partitions(placed.sparkSession), "cell")
         .sortWithinPartitions("cell")

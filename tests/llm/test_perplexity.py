@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import counted, documents, odd_documents
 from tests.support import data_folder
+from tillhouse.llm import kneser_ney
 from tillhouse.llm.kneser_ney import perplexities, train
 from tillhouse.llm.perplexity_filter import classify_by_perplexity, trusted_documents
 from tillhouse.llm.queries import read_table
@@ -114,3 +115,21 @@ def test_one_bad_or_missing_label_ends_trust(spark):
     labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
     docs = documents(spark, [(doc_id, "text") for doc_id in (None, 1, 2, 3, 4, 5)])
     assert counted(trusted_documents(docs, labels), "doc_id") == {(1,): 1}
+
+
+def test_words_score_alike_with_and_without_a_code(spark, monkeypatch):
+    chance = random.Random(9)
+    texts = [" ".join(f"w{int(chance.paretovariate(0.4))}" for _ in range(n)) for n in range(1, 90)]
+    monkeypatch.setattr(kneser_ney, "_CODED_WORDS", 5)
+    model, textbook = train(documents(spark, enumerate(texts[::2]))), TextbookModel(texts[::2])
+    assert 0 < len(model.code_book.value[0]) <= 5
+    scores = perplexities(in_language(documents(spark, enumerate(texts))), model, passes=1)
+    found = [row.perplexity for row in scores.orderBy("doc_id").collect()]
+    assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-4)
+
+
+def test_a_model_takes_few_bytes_per_word_of_its_text(spark):
+    chance = random.Random(10)
+    texts = [" ".join(f"w{chance.randrange(20_000)}" for _ in range(1000)) for _ in range(100)]
+    shards = train(documents(spark, enumerate(texts))).shards
+    assert shards.select(F.sum(F.length(F.coalesce("packet", "words")))).first()[0] < 12 * 100_000

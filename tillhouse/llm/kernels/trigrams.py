@@ -1,7 +1,8 @@
 """What the tasks of a sharded Kneser-Ney trigram model do with their packets.
 
-A word is a 64-bit hash, and n-grams are the columns of three rows u, v, w, in which `NONE` fills
-the first places of pairs and single words. With a discount D and a back-off weight g per context,
+A common word is a short code, and any other its 64-bit hash. N-grams are the columns of three rows
+u, v, w, in which `NONE` fills the first places of pairs and single words. With a discount D and a
+back-off weight g per context,
 
     p(w | u v) = g(u v) * (r(u v w) + p(w | v))
     r(u v w) = (count - D) / (the mass that the discounts take from the context u v)
@@ -14,7 +15,7 @@ by a 64-bit hash of all three.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,10 @@ from tillhouse.llm.kernels.packets import (
     unpack_arrays,
 )
 
-NONE, START, END = range(3)
+# In a packet, `_HASHED` stands for the next of the hashes that the packet lists.
+NONE, START, END, _HASHED, FIRST_CODE = range(5)
+
+_CODE_BITS = 20
 
 # Log probabilities are summed as integers of this unit, so no sum depends on the sharding.
 LOG_UNIT = 2.0**-16
@@ -39,7 +43,7 @@ LOG_UNIT = 2.0**-16
 WORD_STATISTICS = ("total", "followers", "n1", "n2", "n3", "n4", "predecessors")
 
 # `lift` is a word's unigram probability as a multiple of an unseen word's.
-WORD_TABLE = {"word": np.int64, "total": np.int64, "back_off": np.float64, "lift": np.float64}
+WORD_TABLE = ("total", "back_off", "lift")
 
 _BLOCK_BYTES = 4 << 20
 
@@ -50,15 +54,45 @@ Batches = Iterator[pa.RecordBatch]
 Records = tuple[np.ndarray, np.ndarray]
 
 
+class _Lookup:
+    """Values by distinct, sorted hashes, whose leading bits tell where to start looking."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        bits = max(len(keys).bit_length(), 1)
+        self._shift = 64 - bits
+        sizes = np.bincount((keys >> self._shift).view(np.int64), minlength=1 << bits)
+        self._starts = (sizes.cumsum() - sizes).astype(np.int32)
+        self._keys, self._values = np.append(keys, ~np.uint64(0)), np.append(values, np.int32(0))
+
+    def __call__(self, asked: np.ndarray) -> np.ndarray:
+        """The value of each key asked for, or 0."""
+        places = self._starts[(asked >> self._shift).view(np.int64)].astype(np.int64)
+        early = (self._keys[places] < asked).nonzero()[0]
+        while len(early):
+            places[early] += 1
+            early = early[self._keys[places[early]] < asked[early]]
+        return self._values[places] * (self._keys[places] == asked)
+
+
 def count_words(batches: Batches) -> Batches:
+    """The hash of each `word` of a block of texts, and its `uses` there."""
     for block in sliced(batches, _BLOCK_BYTES):
-        yield pa.record_batch({"count": [len(split_words(block["text"])[0])]})
+        hashes, numbers, _ = _hashed_words(block["text"])
+        yield pa.record_batch({"word": hashes.view(np.int64), "uses": np.bincount(numbers)})
+
+
+def code_book(hashes: np.ndarray, uses: np.ndarray) -> Records:
+    """The sorted hashes, and their codes, of which the commonest word gets the least."""
+    order = np.argsort(hashes.view(np.uint64))
+    ranks = np.argsort(np.argsort(-uses[order], kind="stable"))
+    return hashes[order].view(np.uint64), (FIRST_CODE + ranks).astype(np.int32)
 
 
-def count_trigrams(batches: Batches, shards: int) -> Batches:
+def count_trigrams(batches: Batches, book: Records, shards: int) -> Batches:
     """Count within each block of texts, and address the counts to the shards of their contexts."""
+    code_of = _Lookup(*book)
     for block in sliced(batches, _BLOCK_BYTES):
-        grams = _trigrams(*_hashed_words(block["text"]))[0]
+        grams = _trigrams(*_coded_words(block["text"], code_of))[0]
         grams = grams.compress(grams[2] != START, 1)
         grams, counts = _summed([(grams, np.ones(grams.shape[1], np.int64))])
         yield deal(_shard(grams[:2], shards), grams, counts, _pack_grams)
@@ -78,8 +112,11 @@ def sum_counts(batches: Batches) -> Batches:
         yield pa.record_batch({"packet": [_pack_grams(grams, counts)], **rare})
 
 
-def discount_counts(batches: Batches, discounts: np.ndarray, shards: int) -> Batches:
-    """Turn counts into r and log g, and address each to the shard that will be asked for it."""
+def discount_counts(batches: Batches, discounts: np.ndarray, served: np.ndarray) -> Batches:
+    """Turn counts into r and log g, and address each to the shard that will be asked for it.
+
+    `served` tells for every shard whether it gets its entries this time.
+    """
     for row in each_row(batches):
         grams, counts = _unpack_grams(row["packet"], np.int64)
         contexts, own = _distinct(grams[:2])
@@ -87,7 +124,7 @@ def discount_counts(batches: Batches, discounts: np.ndarray, shards: int) -> Bat
         mass = np.bincount(own, taken)
         grams = np.hstack([grams, _padded(contexts)])
         values = np.r_[(counts - taken) / mass[own], np.log(mass / np.bincount(own, counts))]
-        yield deal(_shard(grams[1:], shards), grams, values.astype(np.float32), _pack_grams)
+        yield deal(*_addressed(grams, values.astype(np.float32), served), _pack_grams)
 
 
 def gather_shard(batches: Batches) -> Batches:
@@ -102,7 +139,7 @@ def gather_shard(batches: Batches) -> Batches:
 def word_statistics(batches: Batches, shards: int) -> Batches:
     """A shard's share of the `WORD_STATISTICS` of the bigrams' continuation counts.
 
-    `home` is the shard that is asked for the word by itself.
+    It is addressed to the word's home, the shard that is asked for the word by itself.
     """
     for row in each_row(batches):
         grams = _unpack_grams(row["packet"], np.float32)[0]
@@ -113,56 +150,83 @@ def word_statistics(batches: Batches, shards: int) -> Batches:
         weights = [counts, None, *[counts == count for count in range(1, 5)]]
         sums = [np.bincount(first, weight, len(words)).astype(np.int64) for weight in weights]
         predecessors = np.bincount(second, minlength=len(words))
-        places = [np.full(len(words), row["shard"]), _shard(words[None], shards)]
+        shares = np.stack([np.full(len(words), row["shard"]), *sums, predecessors], 1)
+        yield deal(_shard(words[None], shards), words[None], shares.astype(np.int32), _pack_rows)
+
+
+def sum_word_statistics(batches: Batches) -> Batches:
+    """For each `word` of one `home`, the shards that are its `users`, and its `WORD_STATISTICS`."""
+    if rows := list(each_row(batches)):
+        (words,), users, *shares = _gathered(rows, [np.int32] * (1 + len(WORD_STATISTICS)))
+        order = np.argsort(words, kind="stable")
+        firsts = run_starts(words[order])
+        users = pa.ListArray.from_arrays(np.r_[firsts, len(order)].astype(np.int32), users[order])
+        home = np.full(len(firsts), rows[0]["shard"], np.int32)
+        sums = [np.add.reduceat(share[order], firsts, dtype=np.int64) for share in shares]
         yield pa.record_batch(
-            [words, *places, *sums, predecessors], ["word", "shard", "home", *WORD_STATISTICS]
+            [words[order[firsts]], users, home, *sums], ["word", "users", "home", *WORD_STATISTICS]
         )
 
 
+def deal_words(batches: Batches) -> Batches:
+    """Address the row that each `word` has in the `WORD_TABLE` to all of its `shards`."""
+    for batch in batches:
+        own = pc.list_parent_indices(batch["shards"]).to_numpy()
+        table = np.stack([batch[name].to_numpy().astype(float) for name in WORD_TABLE], 1)
+        shards = batch["shards"].flatten().to_numpy().astype(np.int64)
+        yield deal(shards, batch["word"].to_numpy()[None, own], table[own], _pack_rows)
+
+
 def gather_words(batches: Batches) -> Batches:
     """One shard's rows of the `WORD_TABLE` as a single packet."""
-    if batches := list(batches):
-        rows = pa.Table.from_batches(batches).sort_by("word")
-        packet = pack_arrays(*[rows[name].to_numpy() for name in WORD_TABLE])
-        yield pa.record_batch({"shard": np.int32([rows["shard"][0].as_py()]), "words": [packet]})
+    if rows := list(each_row(batches)):
+        packet = _pack_table(*_gathered(rows, [np.float64] * len(WORD_TABLE)))
+        yield pa.record_batch({"shard": np.int32([rows[0]["shard"]]), "words": [packet]})
+
 
+def encode(batches: Batches, book: Records, weights: np.ndarray, shards: int) -> Batches:
+    """One row per block of texts: its `documents`, their `words`, and the `loads` on the shards.
 
-def encode(batches: Batches, shards: int) -> Batches:
-    """One row per block of texts: its `documents`, their `words`, and the `loads` on the shards."""
+    Coded words have their own `weights` at hand. A document's sum of these is its `coded_weight`.
+    """
+    code_of = _Lookup(*book)
     for block in sliced(batches, _BLOCK_BYTES):
-        words, counts = _hashed_words(block["text"])
+        words, counts = _coded_words(block["text"], code_of)
+        grams, owner = _questions(words, counts)
+        coded = np.bincount(owner, weights[_shortened(grams[2])]) * LOG_UNIT
         documents = block.drop_columns("text").append_column("n_words", pa.array(counts))
-        loads = np.bincount(_shard(_questions(words, counts)[0][1:], shards))
+        documents = documents.append_column("coded_weight", pa.array(coded))
         yield pa.record_batch(
             {
                 "documents": pa.ListArray.from_arrays([0, len(block)], documents.to_struct_array()),
-                "words": [pack_arrays(*numbered(words), counts)],
-                "loads": [loads],
+                "words": [_pack_words(words[None], counts)],
+                "loads": [np.bincount(_shard(grams[1:], shards))],
             }
         )
 
 
-def ask(batches: Batches, shards: int) -> Batches:
-    """Address each block's trigrams and single words to the shards that hold their weights."""
+def ask(batches: Batches, served: np.ndarray) -> Batches:
+    """Address each block's trigrams and hashed words to those of their shards that are `served`."""
     for row in each_row(batches):
-        words, numbers, counts = unpack_arrays(row["words"], np.int64, np.int32, np.int64)
-        grams, owner = _questions(words[numbers], counts)
-        requests = deal(_shard(grams[1:], shards), grams, owner, _pack_grams)
+        (words,), counts = _unpack_words(row["words"], 1, np.int64)
+        requests = deal(*_addressed(*_questions(words, counts), served), _pack_questions)
         yield requests.append_column("block", pa.array(np.full(len(requests), row["block"])))
 
 
 def answer(batches: Batches, discounts: np.ndarray, unseen: float) -> Batches:
     """Join a stream of requests to one shard, which comes first, and sum each document's share."""
-    shard, table = {}, None
+    shard, weight_of = {}, None
     for row in each_row(batches):
         if row["block"] is None:
             shard |= {name: row[name] for name in ("packet", "words") if row[name]}
             continue
-        table = table or _weights(shard.get("packet"), shard.get("words"), discounts, unseen)
-        asked, owner = _unpack_grams(row["packet"], np.int32)
-        scores = _look_up(*table, _key(asked))
+        weight_of = weight_of or _Lookup(
+            *_weights(shard.get("packet"), shard.get("words"), discounts, unseen)
+        )
+        asked, steps = _unpack_words(row["packet"], 3, np.int32)
+        scores, owner = weight_of(_key(asked)), steps.cumsum()
         whole = asked[0] != NONE
-        scores[whole] += _look_up(*table, _key(asked[1:].compress(whole, 1)))
+        scores[whole] += weight_of(_key(asked[1:].compress(whole, 1)))
         documents = np.bincount(owner).nonzero()[0]
         sums = np.bincount(owner, scores)[documents].astype(np.int64)
         yield pa.record_batch({"block": [row["block"]], "packet": [pack(documents, sums)]})
@@ -180,43 +244,53 @@ def _weights(
 ) -> Records:
     """A shard's sorted keys, and what each n-gram adds to a log probability, in `LOG_UNIT`."""
     entries = entries or _pack_grams(np.zeros((3, 0), np.int64), np.zeros(0, np.float32))
-    word_table = word_table or pack_arrays(*[np.zeros(0, kind) for kind in WORD_TABLE.values()])
-    words, total, back_off, lift = unpack_arrays(word_table, *WORD_TABLE.values())
+    word_table = word_table or _pack_table(np.zeros((1, 0), np.int64), *np.zeros((3, 0)))
+    words, total, back_off, lift = _unpack_table(word_table)
     grams, values = _unpack_grams(entries, np.float32)
-    whole = grams[0] != NONE
+    whole, hashed = grams[0] != NONE, _is_hashed(words)
     parts = [
-        _weighted(words[None], np.log(back_off * lift)),
+        _weighted(words[None, hashed], np.log(back_off * lift)[hashed]),
         _weighted(grams.compress(~whole, 1), values[~whole]),
     ]
     grams, values = grams.compress(whole, 1), values[whole]
     pairs, own = _distinct(grams[1:])
     seen = np.bincount(own)
-    before, word = (pc.index_in(pa.array(row), pa.array(words)).to_numpy() for row in pairs)
+    before, word = np.split(pc.index_in(pa.array(pairs.ravel()), pa.array(words)).to_numpy(), 2)
     backed_off = back_off[before] * lift[word] * unseen
     bigram = (seen - discounts[np.minimum(seen, 3)]) / total[before] + backed_off
     parts.append(_weighted(pairs, np.log(bigram / backed_off)))
     parts.append(_weighted(grams, np.log1p(values / bigram[own])))
     del grams, pairs, own, seen, backed_off, bigram
     keys, weights = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
+    order = _sorting(keys)
     keys = keys[order]
     firsts = run_starts(keys)
     return keys[firsts], np.add.reduceat(weights[order], firsts, dtype=np.int32)
 
 
+def in_units(logs: np.ndarray) -> np.ndarray:
+    return np.rint(logs / LOG_UNIT).astype(np.int32)
+
+
 def _weighted(grams: np.ndarray, logs: np.ndarray) -> Records:
-    return _key(grams), np.rint(logs / LOG_UNIT).astype(np.int32)
+    return _key(grams), in_units(logs)
 
 
-def _hashed_words(texts: pa.Array) -> Records:
+def _coded_words(texts: pa.Array, code_of: _Lookup) -> Records:
     """The words of all texts in order, and how many each text has."""
+    hashes, numbers, counts = _hashed_words(texts)
+    codes = code_of(hashes)
+    return np.where(codes, codes, hashes.view(np.int64))[numbers], counts
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words' hashes, each word's place among them, and how many each text has."""
     words, owner = split_words(pc.utf8_lower(texts))
     words = words.dictionary_encode()
     data, offsets = byte_view(words.dictionary)
     # Tabulation hashing: each byte adds a hash of itself and its place in the word.
     hashes = np.add.reduceat(mixed(ranges(1, np.diff(offsets)) << 8 | data), offsets[:-1])
-    hashes = mixed(hashes).view(np.int64)
-    return hashes[words.indices.to_numpy()], np.bincount(owner, minlength=len(texts))
+    return mixed(hashes), words.indices.to_numpy(), np.bincount(owner, minlength=len(texts))
 
 
 def _trigrams(words: np.ndarray, counts: np.ndarray) -> Records:
@@ -232,7 +306,15 @@ def _trigrams(words: np.ndarray, counts: np.ndarray) -> Records:
 
 def _questions(words: np.ndarray, counts: np.ndarray) -> Records:
     grams, owner = _trigrams(words, counts)
-    return np.hstack([grams, _padded(grams[2:])]), np.tile(owner, 2)
+    hashed = _is_hashed(grams[2]).nonzero()[0]
+    return np.hstack([grams, _padded(grams[2:, hashed])]), np.r_[owner, owner[hashed]]
+
+
+def _addressed(grams: np.ndarray, values: np.ndarray, served: np.ndarray) -> list[np.ndarray]:
+    """The shards, n-grams and values of the records whose shard is `served`."""
+    shards = _shard(grams[1:], len(served))
+    own = served[shards].nonzero()[0]
+    return [shards[own], grams.take(own, 1), values[own]]
 
 
 def _padded(grams: np.ndarray) -> np.ndarray:
@@ -253,38 +335,98 @@ def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
     return ((_key(pairs) >> 32) * np.uint64(shards) >> 32).astype(np.int64)
 
 
+def _is_hashed(words: np.ndarray) -> np.ndarray:
+    return words.view(np.uint64) >= 1 << _CODE_BITS
+
+
+def _shortened(words: np.ndarray) -> np.ndarray:
+    codes = words.astype(np.int32)
+    codes[_is_hashed(words)] = _HASHED
+    return codes
+
+
+def _restored(codes: Sequence[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    words = np.stack(codes, dtype=np.int64)
+    words[words == _HASHED] = hashes
+    return words
+
+
+def _pack_words(words: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Rows of words, and any flat arrays. Hashes don't compress, so they are listed apart."""
+    codes = _shortened(words)
+    return pack_arrays(words[codes == _HASHED], *codes, *columns)
+
+
+def _unpack_words(packet: bytes, rows: int, *types: type) -> list[np.ndarray]:
+    hashes, *arrays = unpack_arrays(packet, np.int64, *[np.int32] * rows, *types)
+    return [_restored(arrays[:rows], hashes), *arrays[rows:]]
+
+
+def _pack_rows(words: np.ndarray, rows: np.ndarray) -> bytes:
+    return _pack_words(words, *rows.T.copy())
+
+
+def _gathered(rows: list[dict], types: list[type]) -> Iterator[np.ndarray]:
+    """The single words and the columns of several packets, end to end."""
+    return map(np.hstack, zip(*[_unpack_words(row["packet"], 1, *types) for row in rows]))
+
+
+def _pack_questions(grams: np.ndarray, owner: np.ndarray) -> bytes:
+    return _pack_words(grams, np.diff(owner, prepend=0).astype(np.int32))
+
+
+def _pack_table(words: np.ndarray, *columns: np.ndarray) -> bytes:
+    order = np.argsort(words[0])
+    parts = [part for column in columns for part in numbered(column[order])]
+    return _pack_words(words.take(order, 1), *parts)
+
+
+def _unpack_table(packet: bytes) -> list[np.ndarray]:
+    (words,), *parts = _unpack_words(packet, 1, *[np.float64, np.int32] * len(WORD_TABLE))
+    return [words, *map(np.take, parts[::2], parts[1::2])]
+
+
 def _pack_grams(grams: np.ndarray, values: np.ndarray) -> bytes:
-    """Hashes don't compress, so a packet lists each of its words once and numbers them."""
-    words, numbers = numbered(grams.ravel())
-    numbers = numbers.reshape(grams.shape)
-    order = np.argsort(numbers[1].astype(np.int64) << 32 | numbers[2])
-    return pack_arrays(words, *numbers.take(order, 1), *numbered(values[order]))
+    """Sorted by v and w, a record needs only its step from the last v, and within a v from w."""
+    v, w = _shortened(grams[1:]).astype(np.uint64)
+    order = _sorting((v << _CODE_BITS | w) << 64 - 2 * _CODE_BITS)
+    grams = grams.take(order, 1)
+    codes = _shortened(grams)
+    v_steps, w_steps = np.diff(codes[1:], prepend=np.int32(0))
+    steps = [v_steps, np.where(v_steps, codes[2], w_steps)]
+    return pack_arrays(grams[codes == _HASHED], codes[0], *steps, *numbered(values[order]))
 
 
 def _unpack_grams(packet: bytes, value_type: type) -> Records:
     types = (np.int64, np.int32, np.int32, np.int32, value_type, np.int32)
-    words, *numbers, values, places = unpack_arrays(packet, *types)
-    return words[np.stack(numbers)], values[places]
+    hashes, u, v_steps, w_steps, values, places = unpack_arrays(packet, *types)
+    w = w_steps.cumsum()
+    w -= np.maximum.accumulate(np.where(v_steps, w - w_steps, 0))
+    return _restored([u, v_steps.cumsum(), w], hashes), values[places]
+
+
+def _sorting(keys: np.ndarray) -> np.ndarray:
+    """The order of unsigned 64-bit keys.
+
+    Sorting is far faster than `argsort`, so positions ride in the keys' last bits. A stable sort
+    then mends the few places where those bits mattered.
+    """
+    bits = len(keys).bit_length()
+    tagged = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    order = tagged.view(np.int64) & (1 << bits) - 1
+    return order[np.argsort(keys[order], kind="stable")]
 
 
 def _distinct(grams: np.ndarray) -> Records:
     """The distinct n-grams, and each n-gram's place among them."""
-    keys, own = np.unique(_key(grams), return_inverse=True)
-    examples = np.zeros(len(keys), np.int64)
-    examples[own] = np.arange(len(own))
-    return grams.take(examples, 1), own
+    keys = _key(grams)
+    order = _sorting(keys)
+    firsts, own = run_starts(keys[order]), np.empty(len(keys), np.int64)
+    own[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(keys)))
+    return grams.take(order[firsts], 1), own
 
 
 def _summed(parts: list[Records]) -> Records:
     grams, counts = map(np.hstack, zip(*parts))
     grams, own = _distinct(grams)
     return grams, np.bincount(own, counts).astype(np.int64)
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """The value of each key asked for, or 0."""
-    if not len(keys):
-        return np.zeros(len(asked), values.dtype)
-    order, places = np.argsort(asked), np.zeros(len(asked), np.int64)
-    places[order] = np.minimum(np.searchsorted(keys, asked[order]), len(keys) - 1)
-    return values[places] * (keys[places] == asked)

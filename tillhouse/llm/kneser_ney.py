@@ -2,7 +2,8 @@
 
 The model grows with its training text and is never collected. To score, each block of documents
 sends its n-grams to the shards that hold their counts, and gets partial sums back. Words are known
-by their hashes, so no vocabulary passes through the application's own process.
+by their hashes. A bounded list of the commonest is broadcast, so that these travel as short codes;
+whether a word is on it changes no probability.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ from tillhouse.sources.scratch import temporary_folder
 # A task holds one shard in memory, so their number grows with the training text.
 _WORDS_PER_SHARD = 2_000_000
 
+_CODED_WORDS = 500_000
+
+# Shards are filled, and asked, in so many turns, of which each frees its shuffle before the next.
+_FILLING_TURNS = 2
+_ASKING_TURNS = 3
+
 # The customary discounts for counts of 1, 2 and more, where too little text allows no estimate.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -35,6 +43,8 @@ class TrigramModel(NamedTuple):
     unseen_probability: float
     shard_count: int
     shards: DataFrame
+    code_book: Broadcast
+    coded_weights: Broadcast
 
 
 def train(docs: DataFrame, folder: str | None = None) -> TrigramModel:
@@ -44,25 +54,19 @@ def train(docs: DataFrame, folder: str | None = None) -> TrigramModel:
     every word that occurs, however rare and however long the text. A word that never occurs has
     only its share of the uniform distribution with which the unigrams are interpolated.
     """
-    spark, texts = docs.sparkSession, docs.select(_valid_text())
-    sizes = texts.mapInArrow(trigrams.count_words, "count long")
-    running = sizes.select(F.zeroifnull(F.sum("count"))).first()[0]
-    count = max(shuffle_partitions(spark), running // _WORDS_PER_SHARD)
+    spark = docs.sparkSession
     with temporary_folder(spark) as scratch:
-        counts = stored(
-            texts.mapInArrow(partial(count_trigrams, shards=count), PACKETS)
-            .repartitionById(count, "shard")
-            .mapInArrow(trigrams.sum_counts, "packet binary, n1 long, n2 long, n3 long, n4 long"),
-            scratch,
-        )
+        with temporary_folder(spark) as briefly:
+            texts = stored(docs.select(_valid_text()), briefly)
+            book, running = _code_book(texts, briefly)
+            count = max(shuffle_partitions(spark), running // _WORDS_PER_SHARD)
+            counts = stored(_trigram_counts(texts, book, count), scratch)
         discounts = _discounts(counts.groupBy().sum("n1", "n2", "n3", "n4").first())
-        discounted = partial(trigrams.discount_counts, discounts=discounts, shards=count)
-        entries = counts.select("packet").mapInArrow(discounted, PACKETS)
-        shards = entries.repartitionById(count, "shard").mapInArrow(trigrams.gather_shard, PACKETS)
-        shards = stored(shards, folder)
+        turns = [_filled(counts, discounts, served) for served in _turns(count, _FILLING_TURNS)]
+        shards = reduce(DataFrame.union, [stored(turn, folder) for turn in turns])
     with temporary_folder(spark) as scratch:
         words = stored(_word_statistics(shards, count), scratch)
-        return _with_lower_orders(shards, count, words, folder)
+        return _with_lower_orders(shards, count, words, book, folder)
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataFrame:
@@ -91,18 +95,52 @@ def _discounts(seen_once_to_four_times: Sequence[int | None]) -> np.ndarray:
     return np.r_[0, _FALLBACK_DISCOUNTS]
 
 
+def _code_book(texts: DataFrame, scratch: str) -> tuple[Broadcast, int]:
+    """Codes for at most `_CODED_WORDS` of the commonest words, and the number of running words."""
+    words = texts.mapInArrow(trigrams.count_words, "word long, uses long")
+    words = stored(words.groupBy("word").agg(F.sum("uses").alias("uses")), scratch)
+    # Among n running words there are fewer than the root of 2n different numbers of uses.
+    histogram = words.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+    uses, sizes = (column.to_numpy() for column in histogram.columns)
+    too_rare = int(uses[sizes.cumsum() > _CODED_WORDS].max(initial=0))
+    common = words.where(F.col("uses") > too_rare).toArrow()
+    book = trigrams.code_book(common["word"].to_numpy(), common["uses"].to_numpy())
+    return texts.sparkSession.sparkContext.broadcast(book), int(uses @ sizes)
+
+
+def _trigram_counts(texts: DataFrame, book: Broadcast, count: int) -> DataFrame:
+    return (
+        texts.mapInArrow(lambda batches: count_trigrams(batches, book.value, count), PACKETS)
+        .repartitionById(count, "shard")
+        .mapInArrow(trigrams.sum_counts, "packet binary, n1 long, n2 long, n3 long, n4 long")
+    )
+
+
+def _turns(count: int, turns: int) -> list[np.ndarray]:
+    """For each turn, which of `count` shards it serves."""
+    return [np.arange(count) % turns == turn for turn in range(min(turns, count))]
+
+
+def _filled(counts: DataFrame, discounts: np.ndarray, served: np.ndarray) -> DataFrame:
+    discounted = partial(trigrams.discount_counts, discounts=discounts, served=served)
+    entries = counts.select("packet").mapInArrow(discounted, PACKETS)
+    return entries.repartitionById(len(served), "shard").mapInArrow(trigrams.gather_shard, PACKETS)
+
+
 def _word_statistics(shards: DataFrame, count: int) -> DataFrame:
     """For each `word` its `WORD_STATISTICS`, and the `shards` that need its probabilities."""
     names = trigrams.WORD_STATISTICS
-    schema = ", ".join(f"{name} long" for name in ("word", "shard", "home", *names))
-    shares = shards.mapInArrow(partial(trigrams.word_statistics, shards=count), schema)
-    users = F.array_union(F.collect_list("shard"), F.array(F.min("home"))).cast("array<int>")
-    sums = [F.sum(name).alias(name) for name in names]
-    return shares.groupBy("word").agg(*sums, users.alias("shards"))
+    sums = ", ".join(f"{name} long" for name in names)
+    return (
+        shards.mapInArrow(partial(trigrams.word_statistics, shards=count), PACKETS)
+        .repartitionById(count, "shard")
+        .mapInArrow(trigrams.sum_word_statistics, f"word long, users array<int>, home int, {sums}")
+        .select("word", *names, F.array_union("users", F.array("home")).alias("shards"))
+    )
 
 
 def _with_lower_orders(
-    shards: DataFrame, count: int, words: DataFrame, folder: str | None
+    shards: DataFrame, count: int, words: DataFrame, book: Broadcast, folder: str | None
 ) -> TrigramModel:
     """Give each shard the unigram probabilities and back-off weights of its own words."""
     total, followers, n1, n2, n3, n4, predecessors = map(F.col, trigrams.WORD_STATISTICS)
@@ -122,58 +160,84 @@ def _with_lower_orders(
     freed = float(taken[1:] @ [*rare_words[:2], continued - sum(rare_words[:2])])
     uniform = (freed or 1) / max(size, 2)
     own = predecessors - F.get(F.lit(taken.tolist()), F.least(predecessors, F.lit(3)).cast("int"))
-    tables = words.select(
-        F.explode("shards").alias("shard"),
+    table = words.select(
+        "shards",
         "word",
         "total",
         F.when(total > 0, mass / total).otherwise(1.0).alias("back_off"),
         (1 + own / uniform).alias("lift"),
-    ).repartitionById(count, "shard")
+    )
+    tables = table.mapInArrow(trigrams.deal_words, PACKETS).repartitionById(count, "shard")
     tables = stored(tables.mapInArrow(trigrams.gather_words, "shard int, words binary"), folder)
     shards = shards.unionByName(tables, allowMissingColumns=True)
-    return TrigramModel(discounts, uniform / (pairs or 1), count, shards)
+    weights = _coded_weights(table, trigrams.FIRST_CODE + len(book.value[0]))
+    return TrigramModel(discounts, uniform / (pairs or 1), count, shards, book, weights)
+
+
+def _coded_weights(table: DataFrame, codes: int) -> Broadcast:
+    """What the word of each code adds to a log probability by itself."""
+    factor = (F.col("back_off") * F.col("lift")).alias("factor")
+    coded = table.where(F.col("word").between(0, codes - 1)).select("word", factor).toArrow()
+    weights = np.zeros(codes, np.int32)
+    weights[coded["word"].to_numpy()] = trigrams.in_units(np.log(coded["factor"].to_numpy()))
+    return table.sparkSession.sparkContext.broadcast(weights)
 
 
 def _score(texts: DataFrame, model: TrigramModel) -> DataFrame:
     spark, count, unseen = texts.sparkSession, model.shard_count, model.unseen_probability
-    document = f"{texts.drop('text').schema.toDDL()}, n_words long"
+    book, weights = model.code_book, model.coded_weights
+    document = f"{texts.drop('text').schema.toDDL()}, n_words long, coded_weight double"
     schema = f"documents array<struct<{document}>>, words binary, loads array<long>"
     with temporary_folder(spark) as scratch:
-        blocks = texts.mapInArrow(partial(encode, shards=count), schema)
-        blocks = stored(blocks.withColumn("block", address()), scratch)
-        requests = blocks.select("block", "words").mapInArrow(
-            partial(ask, shards=count), f"{PACKETS}, block long"
+        blocks = texts.mapInArrow(
+            lambda batches: encode(batches, book.value, weights.value, count), schema
         )
-        loads = blocks.select(F.posexplode("loads").alias("shard", "load")).where("load > 0")
+        blocks = stored(blocks.withColumn("block", address()), scratch)
+        copies = _copies(blocks, count)
+        turns = [_answers(blocks, copies * own, model) for own in _turns(count, _ASKING_TURNS)]
         sums = (
-            _beside_shards(requests, loads, model)
-            .mapInArrow(
-                partial(answer, discounts=model.bigram_discounts, unseen=unseen),
-                "block long, packet binary",
-            )
+            reduce(DataFrame.union, [stored(turn, scratch) for turn in turns])
             .groupBy("block")
             .applyInArrow(trigrams.sum_answers, "block long, weight array<double>")
         )
         scored = blocks.select("block", "documents").join(sums, "block")
-        words = F.col("documents.n_words")
-        perplexity = F.when(words > 0, F.exp(-F.col("weight") / (words + 1)) / unseen)
+        words, weight = F.col("n_words"), F.col("weight") + F.col("coded_weight")
+        perplexity = F.when(words > 0, F.exp(-weight / (words + 1)) / unseen)
         zipped = scored.select(F.inline(F.arrays_zip("documents", "weight")))
-        return stored(zipped.select("documents.*", perplexity.alias("perplexity")))
+        rows = zipped.select("documents.*", "weight").withColumn("perplexity", perplexity)
+        return stored(rows.drop("weight", "coded_weight"))
 
 
-def _beside_shards(requests: DataFrame, loads: DataFrame, model: TrigramModel) -> DataFrame:
-    """Partitions that each hold one shard of the model, and then requests for it.
+def _copies(blocks: DataFrame, count: int) -> np.ndarray:
+    """For each shard, the number of partitions that share its requests.
 
-    A shard that is asked far more than others, for a very common pair of words, is copied to
-    several partitions, which share its requests. The routes that are collected and broadcast have
-    one row per shard.
+    A shard that is asked far more than others, for a very common pair of words, gets several.
     """
+    loads = blocks.select(F.posexplode("loads").alias("shard", "load"))
     loads = loads.groupBy("shard").agg(F.sum("load").alias("load")).toArrow()
-    load = loads["load"].to_numpy()
-    copies = np.ceil(load * (len(load) / max(2 * load.sum(), 1))).astype(np.int64)
-    routes = pa.table(
-        {"shard": loads["shard"], "copies": copies, "first": copies.cumsum() - copies}
+    load = np.bincount(loads["shard"].to_numpy(), loads["load"].to_numpy(), count)
+    return np.ceil(load * (np.count_nonzero(load) / max(2 * load.sum(), 1))).astype(np.int64)
+
+
+def _answers(blocks: DataFrame, copies: np.ndarray, model: TrigramModel) -> DataFrame:
+    """The partial sums that each block gets from the shards that have `copies`."""
+    requests = blocks.select("block", "words").mapInArrow(
+        partial(ask, served=copies > 0), f"{PACKETS}, block long"
+    )
+    return _beside_shards(requests, copies, model).mapInArrow(
+        partial(answer, discounts=model.bigram_discounts, unseen=model.unseen_probability),
+        "block long, packet binary",
     )
+
+
+def _beside_shards(requests: DataFrame, copies: np.ndarray, model: TrigramModel) -> DataFrame:
+    """Partitions that each hold one of the `copies` of a shard, and then requests for it.
+
+    The routes that are broadcast have one row per shard.
+    """
+    routes = pa.table(
+        {"shard": np.arange(len(copies)), "copies": copies, "first": copies.cumsum() - copies}
+    ).filter(copies > 0)
     copy = F.when(F.isnull("block"), F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("block"), "copies"))
     )

@@ -35,9 +35,7 @@ def classify_by_perplexity(
     if not 0 < keep_percent <= 100:
         raise ValueError("keep_percent must be above 0 and at most 100")
     with temporary_folder(docs.sparkSession) as model_folder:
-        with temporary_folder(docs.sparkSession) as scratch:
-            model = train(stored(trusted.select("text"), scratch), folder=model_folder)
-        scores = perplexities(docs, model)
+        scores = perplexities(docs, train(trusted, model_folder))
     # Unlike a null, a struct that holds a null equals itself in a join.
     scores = scores.withColumns(
         {"language": F.struct("lang"), "level": F.ceil(F.log("perplexity") * _LEVELS_PER_UNIT)}

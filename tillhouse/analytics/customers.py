@@ -12,6 +12,7 @@ from tillhouse.entities import CUSTOMERS
 from tillhouse.functions.dates import month_index, month_start
 from tillhouse.operators.temporal import field_changes
 from tillhouse.plans.views import open_views
+from tillhouse.task_size import in_small_tasks
 
 
 def customer_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +45,7 @@ def customer_value(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY
         most_used["payment_method"].alias("usual_payment"),
     )
     customers = views.current(CUSTOMERS, "city").join(figures, "customer_id", "left")
-    return customers.fillna(0, ["sale_count", "active_days"])
+    return in_small_tasks(customers.fillna(0, ["sale_count", "active_days"]))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -276,3 +276,10 @@ def test_a_daily_run_shuffles_few_sales(spark, lake, export, tmp_path):
     landing = write_files(tmp_path / "landing", {"day_4/transactions.csv": "transaction_id\nT1"})
     assert shuffled_bytes(spark, lambda: run_medallion(spark, landing, lake.root)) < FEW_BYTES
     assert Table(spark, lake.gold, "sales").read().count() == SALES + 1
+
+
+def test_a_reload_stores_the_sales_compactly(spark, lake, export, tmp_path):
+    import_bronze(spark, export, lake.root)
+    reload_rewritten_files(spark, write_files(tmp_path / "landing", {}), lake.root)
+    for layer in (lake.silver, lake.gold):
+        assert sum(file.stat().st_size for file in data_files(layer)) < SALES * 300

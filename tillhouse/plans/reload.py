@@ -28,6 +28,7 @@ from tillhouse.sources.landing import Landing, in_arrival_order, with_routing
 from tillhouse.sources.ledger import FileLedger
 from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import PART, no_rows
+from tillhouse.task_size import small_tasks
 
 _PATH = "source_file_path"
 _DIFFERENCES = "file_path string, rows_removed bigint, rows_added bigint"
@@ -60,7 +61,8 @@ def reload_rewritten_files(
         refuse_erased(spark, layers)
     files = with_routing(folder.list_files(), rules)
     update_silver(spark, layers.bronze, layers.silver)
-    with temporary_folder(spark) as scratch:
+    size = max(raw_table(spark, layers.bronze, entity.name).size() for entity in ENTITIES)
+    with small_tasks(spark, size), temporary_folder(spark) as scratch:
         reload = _Reload(folder, layers, options, scratch)
         outcomes = concurrently(spark, [partial(reload.run, entity, files) for entity in ENTITIES])
         update_silver(spark, layers.bronze, layers.silver)

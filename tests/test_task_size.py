@@ -11,6 +11,7 @@ import pytest
 from tests.support import tuples, write_bronze
 from tillhouse import task_size
 from tillhouse.analytics.customers import customer_value
+from tillhouse.plans.silver import describe_silver, update_silver
 
 SALES = 2000
 
@@ -70,3 +71,14 @@ def test_smaller_settings_stay_and_all_are_restored(spark, configure):
         assert (spark.conf.get(split), spark.conf.get(partitions)) == (str(2**20), "40")
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_silver_is_built_and_described_by_more_tasks(spark, monkeypatch, lake, export):
+    def describe():
+        figures = describe_silver(spark, lake.silver).where("table_name = 'transactions'")
+        assert tuples(figures, "row_count", "key_count") == [(SALES, SALES)]
+
+    assert most_tasks(spark, lambda: update_silver(spark, export, lake.silver)) > MANY_TASKS
+    # Stored, the ids take half the bytes that they do in the export.
+    monkeypatch.setattr(task_size, "TASK_BYTES", TASK_BYTES // 2)
+    assert most_tasks(spark, describe) > MANY_TASKS

@@ -15,6 +15,7 @@ from tillhouse.operators.history import START
 from tillhouse.operators.summaries import IS_ROW, grouped_by_name
 from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.task_size import in_small_tasks, small_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +33,8 @@ def update_silver(
     With `strict`, a value that doesn't parse fails the run instead of becoming null.
     """
     update = partial(_update_entity, spark, bronze, silver, full_refresh, strict)
-    concurrently(spark, [partial(update, entity) for entity in ENTITIES])
+    with small_tasks(spark, max(raw_table(spark, bronze, e.name).size() for e in ENTITIES)):
+        concurrently(spark, [partial(update, entity) for entity in ENTITIES])
 
 
 def _update_entity(
@@ -81,9 +83,10 @@ def describe_silver(spark: SparkSession, silver: str) -> DataFrame:
         table.name: table.read(schema=f"{key} string, {time} timestamp_ntz").toDF("id", "time")
         for table, key, time in tables
     }
-    return grouped_by_name(rows, "table_name").agg(
+    figures = grouped_by_name(rows, "table_name").agg(
         F.count(IS_ROW).alias("row_count"),
         F.count_distinct("id").alias("key_count"),
         (F.count(IS_ROW) - F.count("id")).alias("null_key_rows"),
         F.max("time").alias("newest"),
     )
+    return in_small_tasks(figures)

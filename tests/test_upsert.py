@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import damage, data_files, final_plan, flaky, rows_in, tuples
+from tillhouse.operators import key_filter
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.upsert import LatestRows
 from tillhouse.sources import tables
@@ -98,3 +100,21 @@ def test_an_increment_never_takes_the_place_of_a_table(spark, latest):
     damage(latest.table)
     with pytest.raises(DamagedTableError):
         latest.upsert(rows)
+
+
+@pytest.mark.parametrize("words", [1, 500])
+def test_a_large_increment_compares_its_keys_once(spark, monkeypatch, latest, words):
+    def rows(first: int, at: int):
+        ids = spark.range(first, first + 1000)
+        return ids.selectExpr("string(id) AS id", "'x' AS value", f"{at} AS at")
+
+    monkeypatch.setattr(key_filter, "_WORDS", words)
+    latest = replace(latest, max_broadcast_keys=0)
+    latest.upsert_run(rows(0, 1), 1)
+    files = data_files(latest.table.path)
+    with mock.patch.object(key_filter, "_digests", wraps=key_filter._digests) as digests:
+        latest.upsert_run(rows(990, 2), 2)
+    assert digests.call_count == 1
+    assert rows_in(data_files(latest.table.path) - files) == 1000 + 10
+    counts = latest.table.read().groupBy("inserted_run", "last_run").count()
+    assert tuples(counts) == [(1, 1, 990), (1, 2, 10), (2, 2, 990)]

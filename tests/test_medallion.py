@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import Stop, stop_after, tuples, write_files
+from tests.support import Stop, data_files, stop_after, tuples, write_files
 from tillhouse.cli import main
 from tillhouse.operators.conform import MissingColumnError
 from tillhouse.plans.medallion import run_medallion
@@ -90,3 +90,15 @@ def test_a_withdrawn_batch_can_be_delivered_again(spark, tmp_path, lake):
     write_files(tmp_path / "landing", {"day_2/products.csv": f"{PRODUCTS}\nP1,Tea,Food,Tins,11,4"})
     main(["run", landing, lake.root])
     assert top_regions(spark, lake) == [(SALE_DAY, "East", 44.0)]
+
+
+def test_a_restart_keeps_the_stored_sales_unless_silver_has_changed(spark, tmp_path, lake):
+    sales, written = Table(spark, lake.gold, "sales"), []
+    for arrived, day in ((0, DAY_1), (100, DAY_2)):
+        landing = write_files(tmp_path / "landing", day, arrived)
+        with pytest.raises(Stop):
+            run_medallion(spark, landing, lake.root, on_stored=stop_after("gold.sales"))
+        written.append(data_files(sales.path))
+    run_medallion(spark, landing, lake.root)
+    assert written[0] != written[1] == data_files(sales.path)
+    assert top_regions(spark, lake) == [(SALE_DAY, "East", 80.0)]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from tillhouse.sources.tables import Table, store
 
 MARTS = ("sales", "region_highest_sales", "payment_preference")
 
+# From the storing of the sales until that of the rankings, this note names the silver files used.
+_AWAITS_RANKINGS = "awaits_rankings"
+
 
 def refresh_gold(
     spark: SparkSession, silver: str, gold: str, on_stored: Callable[[str], None] = log_stored
@@ -25,23 +29,35 @@ def refresh_gold(
     """Replace the three current dimensions in silver and the three marts in gold.
 
     Sales carry the current price and region, so one change to a dimension restates all past days;
-    that is why the marts are rebuilt. Nothing depends on what the six tables held before, so an
-    interrupted run is simply run again.
+    that is why the marts are rebuilt. An interrupted run is simply run again. If it had stored the
+    sales, and the silver tables behind them have not changed since, they are not written again.
     """
     reads = [SilverDimension(spark, silver, dimension).history.current for dimension in DIMENSIONS]
     reads.append(latest_transactions(spark, silver).table.read)
     *open_versions, transactions = concurrently(spark, reads)
     current = dict(zip(DIMENSIONS, open_versions))
 
-    sales = marts.price_sales(transactions, current[PRODUCTS], current[STORES])
-    writes = [partial(store, sales, gold, "sales")]
-    writes += [partial(store, rows, silver, f"{d.name}_current") for d, rows in current.items()]
-    stored_sales = concurrently(spark, writes)[0]
+    sales, inputs = Table(spark, gold, "sales"), [transactions, current[PRODUCTS], current[STORES]]
+    source = _fingerprint(inputs)
+    if sales.read_note(_AWAITS_RANKINGS) == source and sales.exists() and not sales.is_damaged():
+        steps = [sales.read]
+    else:
+        steps = [partial(store, marts.price_sales(*inputs), gold, "sales")]
+    steps += [partial(store, rows, silver, f"{d.name}_current") for d, rows in current.items()]
+    stored_sales = concurrently(spark, steps)[0]
+    sales.write_note(_AWAITS_RANKINGS, source)
     on_stored("gold.sales")
     refresh_rankings(stored_sales, gold)
+    sales.write_note(_AWAITS_RANKINGS, "")
     on_stored("gold.rankings")
 
 
+def _fingerprint(tables: Iterable[DataFrame]) -> str:
+    """Every write names its files anew, so their names tell whether stored rows have changed."""
+    files = sorted(file for rows in tables for file in rows.inputFiles())
+    return sha256("\n".join(files).encode()).hexdigest()
+
+
 def refresh_rankings(sales: DataFrame, gold: str) -> None:
     """Replace `region_highest_sales` and `payment_preference`, in one pass over the `sales`."""
     spark = sales.sparkSession

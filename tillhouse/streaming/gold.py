@@ -16,7 +16,7 @@ from tillhouse.plans.views import Views
 from tillhouse.sources.tables import PART, Table
 from tillhouse.streaming.runner import (
     FILES_PER_BATCH,
-    for_each_batch,
+    for_each_typed_batch,
     run_until_caught_up,
     typed_stream,
 )
@@ -89,6 +89,7 @@ def stream_top_region(
     if sales.table.is_damaged() or totals.is_damaged():
         sales.rebuild(priced(Views(spark, bronze).typed(TRANSACTIONS)))
         totals.replace(summed(sales.table.read_with_part()))
-    transactions = typed_stream(spark, bronze, TRANSACTIONS, files_per_batch)
-    for_each_batch(transactions, apply, gold, ranking.name)
+    for_each_typed_batch(
+        spark, bronze, TRANSACTIONS, files_per_batch, apply, gold, ranking.name, [INGESTION_TS]
+    )
     return ranking.read()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tillhouse.entities import Entity
+from tillhouse.entities import SILVER_LINEAGE, Entity
 from tillhouse.lake import CHECKPOINTS, raw_rows, raw_table
 from tillhouse.operators.conform import conform
 from tillhouse.sources.filesystem import escape_glob
@@ -25,12 +27,41 @@ def typed_stream(
 
     Before the entity's first load there is nothing to follow, and the result is an empty batch.
     """
+    return conform(_raw_stream(spark, bronze, entity, files_per_batch), entity)
+
+
+def for_each_typed_batch(
+    spark: SparkSession,
+    bronze: str,
+    entity: Entity,
+    files_per_batch: int,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    name: str,
+    lineage: Sequence[str] = SILVER_LINEAGE,
+) -> StructType:
+    """Like `for_each_batch` over a `typed_stream` with only this `lineage`; returns the schema.
+
+    Each reading of a batch computes all columns of the stream, whichever it needs. So the stream
+    carries text, and values are typed within the batch, only in the readings that use them.
+    """
+    raw = _raw_stream(spark, bronze, entity, files_per_batch)
+    typed = partial(conform, entity=entity, lineage=lineage)
+    schema = typed(raw).schema
+    texts = raw.select(schema.names)
+    for_each_batch(texts, lambda batch, number: handle(typed(batch), number), folder, name)
+    return schema
+
+
+def _raw_stream(
+    spark: SparkSession, bronze: str, entity: Entity, files_per_batch: int
+) -> DataFrame:
     table = raw_table(spark, bronze, entity.name)
     if not table.exists():
-        return conform(raw_rows(spark, bronze, entity), entity)
+        return raw_rows(spark, bronze, entity)
     reader = spark.readStream.schema(table.read().schema)
     reader = reader.options(**FILE_SOURCE_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return conform(reader.parquet(escape_glob(table.path)), entity)
+    return reader.parquet(escape_glob(table.path))
 
 
 def run_until_caught_up(writer: DataStreamWriter, folder: str, name: str) -> None:

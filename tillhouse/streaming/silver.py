@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import TRANSACTIONS, Entity
 from tillhouse.lake import SilverDimension, SilverTransactions
 from tillhouse.plans.views import Views
-from tillhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, typed_stream
+from tillhouse.streaming.runner import FILES_PER_BATCH, for_each_typed_batch
 
 
 def stream_transactions(
@@ -20,9 +20,10 @@ def stream_transactions(
     stored = SilverTransactions(spark, silver)
     if stored.latest.table.is_damaged():
         stored.rebuild(Views(spark, bronze).typed(TRANSACTIONS))
-    rows = typed_stream(spark, bronze, TRANSACTIONS, files_per_batch)
-    for_each_batch(rows, stored.merge, silver, TRANSACTIONS.name)
-    return stored.latest.table.read(schema=rows.schema)
+    schema = for_each_typed_batch(
+        spark, bronze, TRANSACTIONS, files_per_batch, stored.merge, silver, TRANSACTIONS.name
+    )
+    return stored.latest.table.read(schema=schema)
 
 
 def stream_history(
@@ -38,6 +39,7 @@ def stream_history(
     batch number names the batch's part of the source table, so a replay adds no row twice.
     """
     stored = SilverDimension(spark, silver, dimension)
-    rows = typed_stream(spark, bronze, dimension, files_per_batch)
-    for_each_batch(rows, stored.merge, silver, dimension.name)
+    for_each_typed_batch(
+        spark, bronze, dimension, files_per_batch, stored.merge, silver, dimension.name
+    )
     return stored.history.table.read()

@@ -11,6 +11,7 @@ import pytest
 from tests.support import tuples, write_bronze
 from tillhouse import task_size
 from tillhouse.analytics.customers import customer_value
+from tillhouse.models.lapse import customer_lapse_prediction
 from tillhouse.plans.silver import describe_silver, update_silver
 
 SALES = 2000
@@ -82,3 +83,11 @@ def test_silver_is_built_and_described_by_more_tasks(spark, monkeypatch, lake, e
     # Stored, the ids take half the bytes that they do in the export.
     monkeypatch.setattr(task_size, "TASK_BYTES", TASK_BYTES // 2)
     assert most_tasks(spark, describe) > MANY_TASKS
+
+
+def test_visits_are_counted_by_more_tasks(spark, export):
+    def predict():
+        cases = tuples(customer_lapse_prediction(spark, export), "customer_id", "recency_days")
+        assert cases == [("C0", 39), ("C1", 39)]
+
+    assert most_tasks(spark, predict) > MANY_TASKS

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.cutoffs import LAPSE_HOLDOUT_START
 from tillhouse.plans.views import open_views
 from tillhouse.sources.scratch import materialize
+from tillhouse.task_size import input_bytes, small_tasks
 
 # Visits are counted over fixed spans, so that they mean the same when learning and when scoring.
 _RECENT_DAYS = 28
@@ -34,11 +35,12 @@ def customer_lapse_prediction(
         .distinct()
     )
     past, now = _record(as_of - timedelta(days), days), _record(as_of, days)
-    customers = materialize(
-        visits.groupBy("customer_id")
-        .agg(past.alias("past"), now.alias("now"))
-        .where(F.isnotnull("now.recency_days"))
-    )
+    with small_tasks(spark, input_bytes(visits)):
+        customers = materialize(
+            visits.groupBy("customer_id")
+            .agg(past.alias("past"), now.alias("now"))
+            .where(F.isnotnull("now.recency_days"))
+        )
     examples = _with_features(customers.select("past.*").where(F.isnotnull("recency_days")))
     cases = _with_features(customers.select("customer_id", "now.*"))
 

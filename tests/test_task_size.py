@@ -11,6 +11,7 @@ import pytest
 from tests.support import tuples, write_bronze
 from tillhouse import task_size
 from tillhouse.analytics.customers import customer_value
+from tillhouse.analytics.sales import sales_rollup
 from tillhouse.models.lapse import customer_lapse_prediction
 from tillhouse.plans.silver import describe_silver, update_silver
 
@@ -91,3 +92,11 @@ def test_visits_are_counted_by_more_tasks(spark, export):
         assert cases == [("C0", 39), ("C1", 39)]
 
     assert most_tasks(spark, predict) > MANY_TASKS
+
+
+def test_the_rollup_is_shared_among_more_tasks(spark, export):
+    def report():
+        figures = tuples(sales_rollup(spark, export), "sale_count", "customer_count")
+        assert figures == [(SALES, 2)] * 4
+
+    assert most_tasks(spark, report) > MANY_TASKS

@@ -22,6 +22,7 @@ from tillhouse.plans.marts import (
     with_amounts,
 )
 from tillhouse.plans.views import Views, open_views
+from tillhouse.task_size import in_small_tasks
 
 
 def as_sold(transactions: DataFrame, views: Views, dimension: Entity, column: str) -> DataFrame:
@@ -179,7 +180,8 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("quantity").alias("units"),
         F.sum("amount").alias("total_sales"),
     )
-    return totals.select("grain", *levels, "sale_count", "customer_count", "units", "total_sales")
+    figures = ("sale_count", "customer_count", "units", "total_sales")
+    return in_small_tasks(totals.select("grain", *levels, *figures))
 
 
 def store_rolling_sales(spark: SparkSession, folder: str) -> DataFrame:

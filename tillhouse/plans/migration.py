@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from tillhouse.lake import Lake, raw_table
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import column_names
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.tables import PART
+from tillhouse.sources.landing import Landing
+from tillhouse.sources.tables import PART, Table
 
 
 def import_bronze(
@@ -30,6 +32,8 @@ def import_bronze(
     rebuilt in full. Columns are named as a load would name them, by the same `renames`. If the
     export recorded absolute paths, `former_landing` is the folder that they were loaded from.
 
+    Where the rows need no change, executors copy the files instead of decoding and encoding them.
+
     Tables that the lake already has are left alone, which makes it safe to repeat an import.
     """
 
@@ -37,13 +41,42 @@ def import_bronze(
         exported = raw_table(spark, source, entity_name)
         target = raw_table(spark, Lake(lake).bronze, entity_name)
         if exported.exists() and not target.exists():
-            target.append(_as_loaded_here(exported.read(), renames or {}, former_landing))
+            given = exported.read_with_part()
+            rows = _as_loaded_here(given.drop(PART), renames or {}, former_landing)
+            is_unchanged = not former_landing and rows.schema == given.schema
+            if not (is_unchanged and _copy_files(exported, given, target)):
+                target.append(rows)
 
     if not FileSystem(spark, source).exists(source):
         raise FileNotFoundError(f"there is no export at {source}")
     concurrently(spark, [partial(copy, entity.name) for entity in ENTITIES])
 
 
+def _copy_files(exported: Table, rows: DataFrame, target: Table) -> bool:
+    """Make copies of the files behind `rows` the first load of `target`, if they give those rows.
+
+    Files in subfolders may owe columns to the folders' names, and are not copied.
+    """
+    spark = exported.spark
+    is_single = FileSystem(spark, exported.folder).is_file(exported.path)
+    source = Landing(spark, exported.folder if is_single else exported.path)
+    files, found = FileSystem(spark, source.root), map(unquote, rows.inputFiles())
+    names = [files.qualify(path).removeprefix(f"{source.root}/") for path in found]
+    if any("/" in name for name in names):
+        return False
+    lake = FileSystem(spark, target.folder)
+    with lake.temporary_folder(target.path) as staging:
+        copy = Table(spark, staging, "rows")
+        lake.make_folder(copy.path)
+        if not source.copy_on_executors(names, copy.path):
+            return False
+        copied = copy.read()
+        if copied.schema != rows.schema or copied.count() != rows.count():
+            return False
+        lake.rename(copy.path, f"{target.path}/{PART}=1")
+    return True
+
+
 def _as_loaded_here(
     exported: DataFrame, renames: Mapping[str, str], former_landing: str | None
 ) -> DataFrame:

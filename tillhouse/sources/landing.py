@@ -120,6 +120,14 @@ class Landing:
         paths = [copies.get(path, f"{self.root}/{path}") for path in file_paths]
         return {self._files.uri(path): path for path in paths}
 
+    def copy_on_executors(self, file_paths: Sequence[str], folder: str) -> bool:
+        """Copy files into `folder`, under new names in the same order, if Arrow reaches both."""
+        target, prefix = Landing(self.spark, folder), f"part-{uuid.uuid4().hex}"
+        if any(isinstance(end._store, _SessionStore) for end in (self, target)):
+            return False
+        self._copy({path: f"{target.root}/{prefix}-{path}" for path in file_paths})
+        return True
+
     @cached_property
     def _store(self) -> landing_tasks.Store:
         try:

@@ -10,6 +10,7 @@ import pytest
 from tests.llm.corpora import assert_extras_unchanged, counted, documents, odd_documents, prose
 from tillhouse.llm import substring_dedup
 from tillhouse.llm.kernels.fragments import keep_dense
+from tillhouse.llm.queries import repeated_substrings
 from tillhouse.llm.substring_dedup import drop_repeated_passages, remove_repeated_bytes
 
 
@@ -110,3 +111,24 @@ def test_dense_texts_are_those_of_brute_force(words, width):
 
 def test_no_documents(spark):
     assert_equals_brute_force(spark, [], 400)
+
+
+def test_passages_too_short_to_be_removed_are_reported(spark, tmp_path):
+    def words(count: int, letters: int) -> str:
+        chance = random.Random(count * letters)
+        return " ".join("".join(chance.choices("abcdefgh", k=letters)) for _ in range(count))
+
+    # For each repeated text, the bytes that are removed and those that are reported.
+    cases = {
+        words(51, 1): (0, 101),
+        words(51, 5): (0, 305),
+        words(50, 5): (0, 0),
+        words(60, 9): (599, 599),
+        words(45, 9): (449, 0),
+    }
+    rows = [(n, f"{mark}{text}{mark}") for n, text in enumerate(cases) for mark in "XY"]
+    documents(spark, [*rows, (None, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_substrings(spark, str(tmp_path))
+    assert counted(found, "doc_id", "n_removed", "n_passage_bytes") == {
+        (None, 0, 0): 1, **{(n, *sizes): 2 for n, sizes in enumerate(cases.values())}
+    }

@@ -108,7 +108,13 @@ def find_repeats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         stretches = np.c_[np.diff(offsets) - width + 1, np.full(len(shard), width - 1)]
         weights = np.repeat(np.c_[copies, np.zeros_like(copies)].ravel(), stretches.ravel())
 
-        repeated = _repeated_windows(data, weights, width)
+        # Only a window that occurs once can gain from the sort, and only within its anchor.
+        firsts = run_starts(shard["anchor"].to_numpy())
+        anchor_bytes = np.diff(offsets[firsts], append=len(data))
+        undecided = np.repeat(np.minimum.reduceat(copies, firsts) == 1, anchor_bytes)
+        repeated = weights > 1
+        if undecided.any():
+            repeated[undecided] = _repeated_windows(data[undecided], weights[undecided], width)
         edges = np.diff(repeated, prepend=False, append=False).nonzero()[0]
         starts, ends = edges[0::2], edges[1::2] + width - 1
         owner = np.searchsorted(offsets, starts, side="right") - 1

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
@@ -93,14 +93,23 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes, and a digest of what remains."""
-    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
-    return remove_repeated_bytes(read_table(spark, folder, "documents"), min_bytes=400).select(
+    """What each document loses to repeats of 400 bytes, and a digest of what remains.
+
+    `n_passage_bytes` counts the bytes in repeated passages of over 50 words, removed or not.
+    """
+
+    def covered(spans: str) -> Column:
+        lengths = F.transform(spans, lambda span: span["end"] - span["start"])
+        return F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    docs = read_table(spark, folder, "documents")
+    return remove_repeated_bytes(docs, min_bytes=400, passage_words=50).select(
         "doc_id",
         "n_bytes",
-        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
+        covered("passages").alias("n_passage_bytes"),
     )
 
 

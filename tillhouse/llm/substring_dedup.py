@@ -8,7 +8,8 @@ meet, and each shard's suffix array, built by induced sorting, finds them exactl
 
 Three steps keep the shards small and even. A fragment whose anchor occurs once can't repeat, and
 stays behind. Copies of a fragment travel as one, with their count. And the fragments of an anchor
-that too many share are cut again by longer anchors, at last by the whole window.
+that too many share are cut again by longer anchors, at last by the whole window. A fragment with
+copies repeats as a whole, so its suffixes are sorted only if a single fragment shares its anchor.
 """
 
 from __future__ import annotations
@@ -46,24 +47,43 @@ _DIGEST = ["digest_high", "digest_low"]
 # An anchor with more distinct fragments than this is crowded.
 _FRAGMENTS_PER_ANCHOR = 1024
 
+# Few passages have under so many bytes per word. The texts that hold one are searched once more.
+_USUAL_WORD_BYTES = 4
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 400, passage_words: int | None = None
+) -> DataFrame:
     """For each row its `doc_id`, `n_bytes`, the removed `spans` and the `remaining` bytes.
 
     A byte of UTF-8 is removed if it lies in a string of `min_bytes` that also starts anywhere else,
     in the same or another document. All occurrences go, and no match crosses documents. Spans are
     maximal and in order, each a `start` from 0 and an exclusive `end`.
 
+    With `passage_words`, a further column lists the repeated `passages` of over that many words,
+    however few bytes they have. They are found as in `drop_repeated_passages`, but only reported.
+
     A null text counts as empty. Repeated rows repeat each other, whatever their ids, and rows with
     null or repeated ids each get their own result. Texts of any length are searched in sections.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    spans = _spans(_texts(docs, min_bytes), min_bytes)
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
+
+    def passages(data: Column) -> Column:
+        return F.filter("passages", lambda span: _words_in(data, span) > passage_words)
+
+    spans, reported = _spans(_texts(docs, min_bytes), min_bytes), []
+    if passage_words:
+        shorter = _passage_spans(docs, _USUAL_WORD_BYTES * passage_words, passage_words)
+        spans = spans.join(shorter.withColumnRenamed("spans", "passages"), ROW_KEY, "full")
+        reported = [read_once("data", passages).alias("passages")]
     return _with_spans(docs.select("doc_id", "text"), spans).select(
         "row.doc_id",
         F.octet_length("data").cast("long").alias("n_bytes"),
         "spans",
         _remaining().cast("binary").alias("remaining"),
+        *reported,
     )
 
 
@@ -83,9 +103,7 @@ def drop_repeated_passages(
         raise ValueError("max_words must be positive, and max_bytes at least min_bytes - 1")
 
     def is_long(data: Column, span: Column) -> Column:
-        length = span["end"] - span["start"]
-        passage = F.substring(data, span["start"] + 1, length).cast("string")
-        return (length > max_bytes) | (F.regexp_count(passage, F.lit(WORD)) > max_words)
+        return (span["end"] - span["start"] > max_bytes) | (_words_in(data, span) > max_words)
 
     def passages(data: Column) -> Column:
         return F.transform(F.filter("spans", partial(is_long, data)), partial(_narrowed, data))
@@ -101,6 +119,11 @@ def drop_repeated_passages(
     )
 
 
+def _words_in(data: Column, span: Column) -> Column:
+    passage = F.substring(data, span["start"] + 1, span["end"] - span["start"])
+    return F.regexp_count(passage.cast("string"), F.lit(WORD))
+
+
 def _narrowed(data: Column, span: Column) -> Column:
     start, end = _character_start(data, span["start"], 1), _character_start(data, span["end"], -1)
     return F.struct(start.alias("start"), end.alias("end"))
@@ -151,7 +174,8 @@ def _passage_spans(docs: DataFrame, width: int, words: int) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each whole `row`, with its text as binary `data` and its `spans`."""
+    """Each whole `row`, with its text as binary `data` and each of its lists of `spans`."""
+    lists = spans.drop(*ROW_KEY).columns
     # The spans grow with the corpus, but are far smaller than the texts, which so need no sorting.
     return (
         docs.select(*row_key(), whole_row())
@@ -159,7 +183,7 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         .select(
             "row",
             F.coalesce("row.text", F.lit("")).cast("binary").alias("data"),
-            F.coalesce("spans", F.array()).alias("spans"),
+            *[F.coalesce(name, F.array()).alias(name) for name in lists],
         )
     )
 
